@@ -17,6 +17,8 @@ from tallyhouse.operators.validation import validate_records
 from tallyhouse.sources.schemas import RENT_REQUEST
 
 _KEY = ["id"]
+# With fewer listings than this, a category is most likely a misspelling.
+_MIN_CATEGORY_LISTINGS = 10
 
 
 def fit_rent_model(listings: DataFrame, **forest) -> Fitted:
@@ -33,7 +35,7 @@ def fit_rent_model(listings: DataFrame, **forest) -> Fitted:
     train = rows.where("NOT is_test")
 
     fills = medians(train, RENT_PREDICTORS)
-    categories = commonest_categories(train, TEXT_COLUMNS, MAX_CATEGORIES)
+    categories = commonest_categories(train, TEXT_COLUMNS, MAX_CATEGORIES, _MIN_CATEGORY_LISTINGS)
     inputs = [
         *(number_input(name, fills.get(name, 0.0)) for name in RENT_PREDICTORS),
         *(category_input(name, categories[name]) for name in TEXT_COLUMNS),

@@ -11,6 +11,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,6 @@ _PREPARED = "_input_"
 _FEATURES = "_features"
 _PREDICTION = "_prediction"
 _PROBABILITY = "_probability"
-_CLASSIFIER_COLUMNS = {"probabilityCol": _PROBABILITY, "rawPredictionCol": "_raw_prediction"}
 
 _MIN_BINS = 32
 # Below this many rows, a tree's bootstrap sample could come out empty.
@@ -96,18 +96,16 @@ def train_forest_classifier(train: TrainingRows, trees: int = 300, depth: int =
     """A random forest in which all classes weigh the same."""
     weighted = replace(train, rows=balanced_class_weights(train.rows, train.label))
     forest = RandomForestClassifier(
-        numTrees=trees,
-        maxDepth=depth,
-        featureSubsetStrategy="sqrt",
-        weightCol="class_weight",
-        **_CLASSIFIER_COLUMNS,
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", weightCol="class_weight"
     )
     return _fit(forest, weighted, trees_at_once=trees)
 
 
 def train_forest_regressor(train: TrainingRows, trees: int = 200, depth: int = 8) -> TreeModel:
-    """A random forest whose splits consider every input."""
-    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all")
+    """A random forest whose splits consider every input, and whose leaves hold five rows or more."""
+    forest = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", minInstancesPerNode=5
+    )
     return _fit(forest, train, trees_at_once=trees)
 
 
@@ -115,9 +113,7 @@ def train_boosted_classifier(
     train: TrainingRows, trees: int = 100, depth: int = 3, learning_rate: float = 0.1
 ) -> TreeModel:
     """Gradient-boosted trees with logistic loss."""
-    boosting = GBTClassifier(
-        maxIter=trees, maxDepth=depth, stepSize=learning_rate, **_CLASSIFIER_COLUMNS
-    )
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate)
     return _fit(boosting, train, trees_at_once=1)
 
 
@@ -151,8 +147,14 @@ def _fit(estimator: Estimator, train: TrainingRows, trees_at_once: int) -> TreeM
         seed=SEED,
     )
     if estimator.hasParam("bootstrap"):
-        estimator.setBootstrap(count >= _MIN_BOOTSTRAP_ROWS)
-    return TreeModel(PipelineModel([prepare, assemble, estimator.fit(vectors)]))
+        estimator.setParams(bootstrap=count >= _MIN_BOOTSTRAP_ROWS, cacheNodeIds=True)
+    if estimator.hasParam("probabilityCol"):
+        estimator.setProbabilityCol(_PROBABILITY).setRawPredictionCol("_raw_prediction")
+    trees = estimator.fit(vectors)
+    if isinstance(trees, HasTrainingSummary):
+        # The summary would travel to every scoring task, and holds a session, which cannot.
+        trees._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return TreeModel(PipelineModel([prepare, assemble, trees]))
 
 
 def _task_count(spark: SparkSession, rows: int, trees_at_once: int) -> int:

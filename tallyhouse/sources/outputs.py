@@ -5,8 +5,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import InputError
 from tallyhouse.session import run_together
@@ -29,9 +28,8 @@ class OutputFolder:
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the table ``name``, report its shape, and return it as stored."""
-        written = Observation()
-        stored = sink_parquet(df.observe(written, F.count("*").alias("rows")), self.path(name))
-        self.report(f"{name}_shape", {"rows": written.get["rows"], "columns": len(df.columns)})
+        stored = sink_parquet(df, self.path(name))
+        self.report(f"{name}_shape", {"rows": stored.count(), "columns": len(df.columns)})
         return stored
 
     def read_table(self, name: str) -> DataFrame:
