@@ -7,7 +7,7 @@ below are possessive, so that long texts neither backtrack nor deepen the stack.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n|\z))++'
 _QUOTED_FIELD = r'(?:"[^"]*+")*+'

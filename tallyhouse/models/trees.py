@@ -73,9 +73,10 @@ class TreeModel:
         pairs = zip(self.input_names, shares, strict=True)
         return dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with its preparation and input order, in place of an earlier one."""
-        self.stages.write().overwrite().save(path)
+        storage.require_replaceable(spark, path, ["metadata", "stages"])
+        self.stages.write().session(spark).overwrite().save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":

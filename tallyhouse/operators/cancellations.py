@@ -16,7 +16,7 @@ from tallyhouse.operators.columns import (
     select_columns,
 )
 from tallyhouse.operators.imputation import medians, modes
-from tallyhouse.operators.joins import join_with_suffixes
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.order_facts import distinct_orders
 
 CANCELLED_STATUS = "CANCELED"
@@ -65,11 +65,13 @@ def cancellation_inputs(raw_orders: DataFrame, customers: DataFrame) -> DataFram
     typed = parse_numbers(raw_orders, existing_columns(raw_orders, FILLED_BY_MEDIAN))
     typed = parse_timestamps(typed, existing_columns(typed, ["createdat"]))
     sources = existing_columns(typed, ["createdat", *_ORDER_INPUTS])
-    orders = distinct_orders(typed, F.col("customer").alias("customer_id"), *sources, *label)
+    customer_id = F.col("customer").alias("customer_id")
+    orders = distinct_orders(typed, customer_id, *sources, *label)
 
     details = select_columns(customers, ["id", "gender", "dateofbirth", "status"], strict=False)
     details = rename_columns(details, {"id": "customer_id", "status": "customer_status"})
-    table = join_with_suffixes(orders, details, "customer_id", "customer_id")
+    raw_keys = raw_orders.select(customer_id)
+    table = balanced_join(orders, details, "customer_id", left_keys=raw_keys)
 
     if "createdat" in table.columns:
         table = calendar_features(table, "createdat")

@@ -26,7 +26,12 @@ _MATCHED = "_matched"
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, on: str, how: str = "left", skewed: Skew = "left"
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    how: str = "left",
+    skewed: Skew = "left",
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a 'left' or 'inner' join whose keys may be ``skewed``.
 
@@ -34,6 +39,9 @@ def balanced_join(
     each hot key are salted over several tasks, and that key's rows on the other side are copied
     to each of them. Adaptive execution cannot be left to do this: it never splits the right
     side of a left join, nor a join that directly follows an aggregation.
+
+    Looking for hot keys reads a skewed side once more. If ``left`` is costly to compute, pass a
+    cheaper table with much the same keys as ``left_keys``.
     """
     if how not in ("left", "inner"):
         raise InputError(f"how must be 'left' or 'inner', not {how!r}")
@@ -41,7 +49,7 @@ def balanced_join(
         return left.join(F.broadcast(right), on, how)
 
     right = right.where(named(on).isNotNull())
-    hot_left = hot_keys(left, on) if skewed != "right" else {}
+    hot_left = hot_keys(left if left_keys is None else left_keys, on) if skewed != "right" else {}
     hot_right = hot_keys(right, on) if skewed != "left" else {}
     salts = []
     if hot_left:

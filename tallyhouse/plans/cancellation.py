@@ -97,7 +97,7 @@ def train_cancellation_model(
     """Train, evaluate and save the boosted trees that predict which orders get cancelled."""
     output = OutputFolder(spark, output_dir)
     fitted = fit_cancellation_model(_labelled_inputs(spark, data_dir))
-    fitted.model.save(output.path(MODEL))
+    fitted.model.save(spark, output.path(MODEL))
 
     scored = fitted.model.score(fitted.rows, "probability")
     stored = output.write_table(
@@ -114,7 +114,7 @@ def saved_cancellation_model(
     """Load the model in ``output_dir``. Without that folder, train and save a new one first."""
     path = OutputFolder(spark, output_dir).path(MODEL)
     if output_dir is None:
-        fit_cancellation_model(_labelled_inputs(spark, data_dir)).model.save(path)
+        fit_cancellation_model(_labelled_inputs(spark, data_dir)).model.save(spark, path)
     return TreeModel.load(spark, path)
 
 

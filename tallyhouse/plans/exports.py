@@ -13,7 +13,7 @@ from tallyhouse.operators.profiling import table_profile
 from tallyhouse.operators.training_set import join_enrichment, with_customer_key
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import profile_csv_files, read_csv_files
-from tallyhouse.sources.deliveries import text_files, workbook_files
+from tallyhouse.sources.deliveries import csv_files, json_files, workbook_files
 from tallyhouse.sources.json_documents import document_field, parse_exports, select_fields
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
@@ -23,7 +23,7 @@ from tallyhouse.sources.workbooks import read_workbooks
 
 def scan_order_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed order facts from CSV files that each have their own separator and header layout."""
-    files = text_files(spark, data_dir, "orders")
+    files = csv_files(spark, data_dir, "orders")
     scan = read_csv_files(files, schemas.ORDER_FILE, required=list(FACT_NAMES))
     rows = OutputFolder(spark, output_dir).set_aside("orders", scan)
     return clean_orders(rows, keep=["file_name"]).select("file_name", *FACT_NAMES.values())
@@ -33,7 +33,7 @@ def scan_customer_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Customers from CSV files with differing separators and column sets, under one schema."""
-    files = text_files(spark, data_dir, "customers")
+    files = csv_files(spark, data_dir, "customers")
     scan = read_csv_files(files, schemas.CUSTOMER_FILE, required=["id"])
     rows = OutputFolder(spark, output_dir).set_aside("customers", scan)
     return rename_columns(rows, {"id": "customer_id", "dateofbirth": "date_of_birth"})
@@ -43,7 +43,7 @@ def scan_listing_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Typed listings from CSV files with display headers and currency text."""
-    files = text_files(spark, data_dir, "listings")
+    files = csv_files(spark, data_dir, "listings")
     scan = read_csv_files(files, schemas.TABLES["listings"], header_rule=snake_case_name)
     return clean_listings(OutputFolder(spark, output_dir).set_aside("listings", scan))
 
@@ -61,7 +61,7 @@ def scan_json_exports(
         "status": record["status"],
         "order_amount": record["totalAmount"],
     }
-    records = parse_exports(text_files(spark, data_dir, "order_json"))
+    records = parse_exports(json_files(spark, data_dir))
     rows = materialize(select_fields(records, ["file_name", "record_number", "is_malformed"], fields))
     reason = F.lit("not one JSON array of objects").alias("reason")
     malformed = rows.where("is_malformed").select("file_name", reason)
@@ -89,7 +89,7 @@ def enrich_from_open_workbooks(
 
 def profile_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered CSV file's separator, and each column's name, inferred type and fill."""
-    return profile_csv_files(text_files(spark, data_dir, "orders", "customers", "listings"))
+    return profile_csv_files(csv_files(spark, data_dir, "orders", "customers", "listings"))
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import distributions, listings, profiling
 from tallyhouse.operators.approximate_quantiles import approximate_quantiles
-from tallyhouse.operators.columns import cast_columns, snake_case_headers
+from tallyhouse.operators.columns import cast_columns
 from tallyhouse.operators.encoding import Codebook, category_counts, number_categories
 from tallyhouse.operators.listings import NUMERIC_COLUMNS, RENT, TEXT_COLUMNS
 from tallyhouse.operators.splitting import split_random
@@ -16,7 +16,7 @@ from tallyhouse.sources.tables import read_table
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings as typed rows, with the five money columns read from currency text."""
-    return listings.clean_listings(read_table(spark, data_dir, "listings", snake_case_headers))
+    return listings.clean_listings(read_table(spark, data_dir, "listings"))
 
 
 def explore_listings(

@@ -7,7 +7,7 @@ from tallyhouse.operators import customer_features as features
 from tallyhouse.operators import order_facts
 from tallyhouse.operators.columns import existing_columns, select_columns
 from tallyhouse.operators.customer_features import ROW_KEY
-from tallyhouse.plans.training_set import TRAINING_SET, build_training_set, unstored_training_set
+from tallyhouse.plans.training_set import TRAINING_SET, build_training_set, training_set_rows
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import read_table
@@ -32,11 +32,12 @@ def build_customer_features(
     output = OutputFolder(spark, output_dir)
     training_set = build_training_set(spark, data_dir, output.root)
     others = (name for name in training_set.columns if name not in ROW_KEY)
-    return store_customer_features(output).drop(*others)
+    return store_customer_features(spark, output.root).drop(*others)
 
 
-def store_customer_features(output: OutputFolder) -> DataFrame:
+def store_customer_features(spark: SparkSession, output_dir: str) -> DataFrame:
     """Add the features to the stored training set, store the result and report its segments."""
+    output = OutputFolder(spark, output_dir)
     table = features.build_customer_features(output.read_table(TRAINING_SET))
     stored = output.write_table(FEATURE_TABLE, table)
     output.report_rows("loyalty_segments", features.summarize_segments(stored))
@@ -80,7 +81,7 @@ def store_loyalty_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = [*ROW_KEY, "total_orders", "avg_order_value", "last_order_date"]
-    narrow = select_columns(unstored_training_set(spark, data_dir), needed, strict=False)
+    narrow = select_columns(training_set_rows(spark, data_dir), needed, strict=False)
     return features.rfm_measures(materialize(narrow))
 
 

@@ -9,6 +9,7 @@ from tallyhouse.operators import gram, matrices
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.least_squares import line_at, ols_fit, ols_predict
 from tallyhouse.operators.matrices import COLUMN, ROW, VALUE
+from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import read_table
 
 _NAME = "matrix_name"
@@ -84,11 +85,9 @@ def matrix_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved students (groups by subjects) times credits (subjects by skills)."""
-    entries = _entries(spark, data_dir)
-    approved, credits = (
-        matrices.matrix_from_entries(_named(entries, name)) for name in ("approved", "credits")
-    )
-    return matrices.matrix_multiply(approved, credits)
+    factors = _entries(spark, data_dir).where(F.col(_NAME).isin("approved", "credits"))
+    cells = materialize(matrices.matrix_from_entries(factors, [_NAME]), partition_by=[_NAME])
+    return matrices.matrix_multiply(_named(cells, "approved"), _named(cells, "credits"))
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

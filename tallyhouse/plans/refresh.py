@@ -1,6 +1,7 @@
 """The whole customer chain as stages linked by stored outputs, resumable after a stop."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +63,10 @@ def finished_stages(output: OutputFolder) -> tuple[str, ...]:
 
 def _run_stage(data_dir: str, output: OutputFolder, name: str) -> DataFrame:
     steps = {
-        "load": lambda: training_set.build_training_set(output.spark, data_dir, output.root),
-        "features": lambda: loyalty.store_customer_features(output),
-        "train": lambda: repurchase.store_repurchase_model(output),
-        "score": lambda: repurchase.store_repurchase_scores(output),
+        "load": partial(training_set.build_training_set, data_dir=data_dir),
+        "features": loyalty.store_customer_features,
+        "train": repurchase.store_repurchase_model,
+        "score": repurchase.store_repurchase_scores,
     }
     if name not in steps:
         raise InputError(f"the stage must be one of {', '.join(STAGES)}, not {name!r}")
@@ -74,7 +75,7 @@ def _run_stage(data_dir: str, output: OutputFolder, name: str) -> DataFrame:
     earlier = finished_stages(output)[: STAGES.index(name)]
     _record(output, earlier)
     log.info("running stage %s", name)
-    result = steps[name]()
+    result = steps[name](output.spark, output_dir=output.root)
     if len(earlier) == STAGES.index(name):
         _record(output, (*earlier, name))
     return result

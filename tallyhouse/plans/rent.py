@@ -67,7 +67,7 @@ def train_rent_model(
     """
     output = OutputFolder(spark, output_dir)
     fitted = fit_rent_model(_distinct_listings(spark, data_dir))
-    fitted.model.save(output.path(MODEL))
+    fitted.model.save(spark, output.path(MODEL))
 
     predicted = fitted.model.predict(fitted.rows, "predicted_rent")
     stored = output.write_table(
@@ -96,7 +96,7 @@ def rent_model_roundtrip(
     path = OutputFolder(spark, output_dir).path(MODEL)
     homes = _distinct_listings(spark, data_dir)
     model = fit_rent_model(homes).model
-    model.save(path)
+    model.save(spark, path)
 
     before = model.predict(homes, "predicted_before")
     reordered = before.select("id", RENT, "predicted_before", *reversed(model.input_names))
@@ -130,7 +130,7 @@ def saved_rent_model(spark: SparkSession, data_dir: str, output_dir: str | None)
     """Load the model in ``output_dir``. Without that folder, train and save a new one first."""
     path = OutputFolder(spark, output_dir).path(MODEL)
     if output_dir is None:
-        fit_rent_model(_distinct_listings(spark, data_dir)).model.save(path)
+        fit_rent_model(_distinct_listings(spark, data_dir)).model.save(spark, path)
     return TreeModel.load(spark, path)
 
 

@@ -14,7 +14,7 @@ from tallyhouse.operators.scaling import fit_scales, standard_scale
 from tallyhouse.plans import loyalty
 from tallyhouse.plans.customers import CONTACT_COLUMNS
 from tallyhouse.plans.model_reports import report_classifier
-from tallyhouse.plans.training_set import unstored_training_set
+from tallyhouse.plans.training_set import training_set_rows
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
 
@@ -25,7 +25,7 @@ CONTACT_LIST_LENGTHS = range(5, 51)
 
 def repurchase_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repurchase label and numeric inputs, without the columns that give the label away."""
-    training_set = unstored_training_set(spark, data_dir)
+    training_set = training_set_rows(spark, data_dir)
     texts = set(select_by_type(training_set, "string").columns) - set(row_key(training_set))
     return repurchase_matrix(build_customer_features(materialize(training_set.drop(*texts))))
 
@@ -47,14 +47,17 @@ def train_repurchase_model(
     """Build the features, then train, evaluate and save the model of who is an active buyer."""
     output = OutputFolder(spark, output_dir)
     loyalty.build_customer_features(spark, data_dir, output.root)
-    return store_repurchase_model(output)
+    return store_repurchase_model(spark, output.root)
 
 
 def score_repurchase_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score and rank every customer with the saved model, which is trained first if missing."""
-    scores = store_repurchase_scores(_with_model(spark, data_dir, output_dir))
+    """Score and rank every customer with the saved repurchase model.
+
+    ``output_dir`` is that of an earlier training run. Without it, a model is trained first.
+    """
+    scores = store_repurchase_scores(spark, _with_model(spark, data_dir, output_dir).root)
     return scores.select(*row_key(scores), LABEL, "propensity", "prediction", "propensity_rank")
 
 
@@ -73,12 +76,13 @@ def top_repurchase_contacts(
     return format_phones(best) if "phone" in best.columns else best
 
 
-def store_repurchase_model(output: OutputFolder) -> DataFrame:
+def store_repurchase_model(spark: SparkSession, output_dir: str) -> DataFrame:
     """Train on the stored feature table, save the model and report its hold-out quality."""
+    output = OutputFolder(spark, output_dir)
     matrix = repurchase_matrix(output.read_table(loyalty.FEATURE_TABLE))
     key = row_key(matrix)
     fitted = fit_repurchase_model(matrix, "label", key)
-    fitted.model.save(output.path(MODEL))
+    fitted.model.save(spark, output.path(MODEL))
 
     scored = fitted.model.score(fitted.rows, "propensity").select(
         *key, F.col("label").alias(LABEL), "is_test", "propensity", "prediction"
@@ -88,8 +92,9 @@ def store_repurchase_model(output: OutputFolder) -> DataFrame:
     return stored
 
 
-def store_repurchase_scores(output: OutputFolder) -> DataFrame:
+def store_repurchase_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     """Score the stored feature table with the saved model, and store the ranked scores."""
+    output = OutputFolder(spark, output_dir)
     scored = _score_stored_features(output)
     kept = [*row_key(scored), "loyalty_segment", LABEL, "target", "propensity", "prediction"]
     scores = materialize(select_columns(scored, kept, strict=False))

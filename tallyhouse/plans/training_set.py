@@ -25,7 +25,7 @@ def build_training_set(
 ) -> DataFrame:
     """Store the customers with their order metrics, enrichment and repurchase target."""
     output = OutputFolder(spark, output_dir)
-    return output.write_table(TRAINING_SET, unstored_training_set(spark, data_dir))
+    return output.write_table(TRAINING_SET, training_set_rows(spark, data_dir))
 
 
 def training_set_from_files(
@@ -93,8 +93,8 @@ def merge_training_set(
     return select_columns(table.read(), [*ROW_KEY, *metrics], strict=False)
 
 
-def unstored_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``build_training_set``, for jobs that need only some of its columns."""
+def training_set_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set without storing it, for uses that need only some of its columns."""
     orders = clean_orders(read_table(spark, data_dir, "order_rows"))
     table = training_set.build_training_set(orders, *_customers_and_sheet(spark, data_dir))
     key = existing_columns(table, ROW_KEY)

@@ -1,7 +1,7 @@
 """Delivered CSV files, each with its own separator, column order and header spelling.
 
-The input is a table of whole files, ``(file_name, content)``. Nothing here shuffles, and all
-parsing stays in the JVM.
+The input is a table of ``(file_name, content)``, each a whole file or a piece with its header.
+Records are never shuffled, and all parsing stays in the JVM.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import InputError
 from tallyhouse.functions import delimited
 from tallyhouse.functions.columns import named, once
 from tallyhouse.functions.numbers import is_integer_text, parse_number
 from tallyhouse.operators.cleaning import parse_as
 from tallyhouse.sources.rejects import Scan
+from tallyhouse.sources.schemas import MAX_COLUMNS
 
 HeaderRule = Callable[[Column], Column]
 
@@ -27,42 +29,59 @@ def read_csv_files(
     schema: str,
     required: Sequence[str] = (),
     header_rule: HeaderRule = delimited.plain_name,
+    strict: bool = False,
 ) -> Scan:
     """Read the columns of ``schema`` from every file, finding them by their header names.
 
     A column that a file lacks is null there, unless it is ``required``: then the file is
     rejected, as is one that repeats a name. Short records are padded with nulls, and records
-    with more fields than the header are rejected.
+    with more fields than the header are rejected. If ``strict``, any reject fails the job.
     """
+
+    def accepted(checked: DataFrame) -> DataFrame:
+        is_sound = F.col("reason").isNull()
+        if strict:
+            is_sound = F.assert_true(is_sound, F.concat_ws(": ", "file_name", "reason")).isNull()
+        return checked.where(is_sound).drop("reason")
+
     declared = StructType.fromDDL(schema)
     headed = _with_header(files, header_rule).withColumn("reason", once(_header_fault(required)))
 
     places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in declared.names))
-    records = _records(headed.where("reason IS NULL").withColumn("places", places))
-    overlong = F.size("fields") > F.col("width")
-
-    texts = records.where(~overlong).select(
-        "file_name",
-        *(
-            delimited.field_text(F.get("fields", F.col("places")[at])).alias(name)
-            for at, name in enumerate(declared.names)
-        ),
-    )
-    too_many = F.format_string("%d fields under %d headers", F.size("fields"), "width")
-    rejects = (
-        records.where(overlong)
-        .select("file_name", too_many.alias("reason"), "record_number", "record")
-        .unionByName(
-            headed.where("reason IS NOT NULL").select("file_name", "reason"),
-            allowMissingColumns=True,
-        )
+    overlong = F.when(F.size("fields") > F.col("width"), "more fields than the header")
+    records = _records(accepted(headed).withColumn("places", places)).withColumn("reason", overlong)
+
+    fields = {name: F.get("fields", F.col("places")[at]) for at, name in enumerate(declared.names)}
+    texts = (
+        accepted(records)
+        .select("file_name", *(field.alias(name) for name, field in fields.items()))
+        .withColumns({name: delimited.field_text(named(name)) for name in fields})
     )
+    bad_files = headed.where("reason IS NOT NULL").select("file_name", "reason").distinct()
+    bad_records = records.where("reason IS NOT NULL").select("file_name", "reason", "record")
+    rejects = bad_records.unionByName(bad_files, allowMissingColumns=True)
     return Scan(parse_as(texts, declared), rejects)
 
 
+def column_names(files: DataFrame, header_rule: HeaderRule = delimited.plain_name) -> list[str]:
+    """Every name that any file has in its header, by its earliest position."""
+    found = (
+        _with_header(files, header_rule)
+        .select(F.posexplode("names").alias("position", "name"))
+        .where("name != ''")
+        .groupBy("name")
+        .agg(F.min("position").alias("position"))
+        .orderBy("position", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(found) > MAX_COLUMNS:
+        raise InputError(f"the files hold over {MAX_COLUMNS} column names; do they have headers?")
+    return [column.name for column in found]
+
+
 def profile_csv_files(files: DataFrame) -> DataFrame:
     """One row per file and column: its name, the narrowest type that fits it, and its fill."""
-    headed = _with_header(files, delimited.plain_name).where("text != ''")
+    headed = _with_header(files, delimited.plain_name).where("header != ''")
 
     # The header travels as record 0, so that columns without any record are listed too.
     records = _records(headed, with_header=True).where(F.size("fields") <= F.col("width"))
@@ -124,10 +143,14 @@ def _header_fault(required: Sequence[str]) -> Column:
     names = F.col("names")
     missing = F.array_except(F.lit(list(required)).cast("array<string>"), names)
     repeated = F.filter(names, lambda name, at: F.array_position(names, name) <= at)
-    return F.when(
-        F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", "))
-    ).when(
-        F.size(repeated) > 0, F.concat(F.lit("repeated columns: "), F.array_join(repeated, ", "))
+
+    def listed(fault: str, columns: Column) -> Column:
+        return F.concat(F.lit(f"{fault} columns: "), F.array_join(columns, ", "))
+
+    return (
+        F.when(F.col("header") == "", "no header")
+        .when(F.size(missing) > 0, listed("missing", missing))
+        .when(F.size(repeated) > 0, listed("repeated", repeated))
     )
 
 

@@ -4,6 +4,7 @@ A data folder holds them either packed, in the tables ``export_files`` and ``wor
 or loose, in one subfolder per dataset: orders, customers, listings, order_json and workbooks.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,18 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import InputError
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.sources import storage
-from tallyhouse.sources.tables import has_table, read_table, scan_binary_files, scan_text_files
+from tallyhouse.sources.files import scan_binary_files, scan_csv_pieces, scan_text_files
+from tallyhouse.sources.tables import has_table, read_table
 
 
-def text_files(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
-    """The CSV or JSON files of the given datasets."""
-    if has_table(spark, data_dir, "export_files"):
-        packed = read_table(spark, data_dir, "export_files")
-        return packed.where(F.col("dataset").isin(*datasets)).select("file_name", "content")
-    folders = [f"{data_dir}/{dataset}" for dataset in datasets]
-    loose = [scan_text_files(spark, folder) for folder in folders if storage.exists(spark, folder)]
-    if not loose:
-        raise InputError(f"{data_dir} holds no export_files table and no {datasets[0]} folder")
-    return reduce(DataFrame.union, loose)
+def csv_files(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
+    """The CSV files of the given datasets."""
+    return _text_files(spark, data_dir, datasets, scan_csv_pieces)
+
+
+def json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bulk JSON order exports."""
+    return _text_files(spark, data_dir, ("order_json",), scan_text_files)
 
 
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,19 @@ def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if storage.exists(spark, folder):
         return scan_binary_files(spark, folder, "*.xlsx")
     return literal_table(spark, [], "file_name string, content binary")
+
+
+def _text_files(
+    spark: SparkSession,
+    data_dir: str,
+    datasets: tuple[str, ...],
+    scan_folder: Callable[[SparkSession, str], DataFrame],
+) -> DataFrame:
+    if has_table(spark, data_dir, "export_files"):
+        packed = read_table(spark, data_dir, "export_files")
+        return packed.where(F.col("dataset").isin(*datasets)).select("file_name", "content")
+    folders = [f"{data_dir}/{dataset}" for dataset in datasets]
+    loose = [scan_folder(spark, folder) for folder in folders if storage.exists(spark, folder)]
+    if not loose:
+        raise InputError(f"{data_dir} holds no export_files table and no {datasets[0]} folder")
+    return reduce(DataFrame.union, loose)

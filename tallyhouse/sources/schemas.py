@@ -1,5 +1,8 @@
 """The declared shapes of the raw inputs, in Spark DDL."""
 
+# The most columns that an inferred schema may have, which is also the width of a sheet.
+MAX_COLUMNS = 16_384
+
 _DELIVERIES = "delivery_id bigint, received_at timestamp_ntz, body string"
 
 TABLES = {

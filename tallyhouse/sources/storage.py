@@ -5,10 +5,12 @@ Everything goes through Hadoop's file system API, so any path that Spark can rea
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.errors import ConfigurationError
+from tallyhouse.errors import ConfigurationError, InputError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +38,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table in the shared folder, and read it from there.
 
     The table survives the loss of any executor. Unlike a checkpoint it is columnar and tells
@@ -44,7 +46,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
-    df.write.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
@@ -66,6 +68,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def require_replaceable(spark: SparkSession, folder: str, own_entries: Sequence[str]) -> None:
+    """Guard an overwrite: the folder may hold only entries that match these name patterns.
+
+    A mistyped output path must not cost anyone their files.
+    """
+    names = (path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/*"))
+    foreign = [name for name in names if not any(fnmatch(name, own) for own in own_entries)]
+    if foreign or (exists(spark, folder) and not is_folder(spark, folder)):
+        raise InputError(f"{folder} is not an earlier output of this kind, so it is not replaced")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file."""
     file_system, path = _locate(spark, location)

@@ -1,34 +1,33 @@
-"""Reading and writing tables with Spark's own file sources."""
-
-from collections.abc import Callable
+"""Reading and writing tables: Parquet, CSV and JSON."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import InputError
+from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.delimited import plain_name, snake_case_name
 from tallyhouse.operators.cleaning import parse_as
 from tallyhouse.operators.columns import normalize_headers
 from tallyhouse.sources import schemas, storage
+from tallyhouse.sources.csv_files import HeaderRule, column_names, read_csv_files
+from tallyhouse.sources.files import scan_csv_pieces
 
+MALFORMED = "malformed_text"
 
-def read_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    headers: Callable[[DataFrame], DataFrame] = normalize_headers,
-) -> DataFrame:
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw input: ``<name>.parquet`` in ``data_dir``, or else ``<name>.csv``.
 
     Either may be a file or a folder of files. CSV columns get the table's declared types.
     """
     parquet, csv = table_path(data_dir, name), table_path(data_dir, name, "csv")
     if storage.exists(spark, parquet):
-        return headers(spark.read.parquet(parquet))
+        return scan_parquet(spark, parquet)
     if name in schemas.TABLES and storage.exists(spark, csv):
-        declared = StructType.fromDDL(schemas.TABLES[name])
-        return parse_as(headers(scan_csv_sniffed(spark, csv)), declared)
+        return scan_csv_sniffed(spark, csv, schemas.TABLES[name], snake_case_name)
     raise InputError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
@@ -44,36 +43,71 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A stored table, with its column names trimmed and lower-cased."""
     try:
         return normalize_headers(spark.read.parquet(path))
-    except AnalysisException as error:
-        raise InputError(f"no readable Parquet table at {path}") from error
+    except (AnalysisException, Py4JJavaError) as error:
+        raise InputError(f"there is no readable Parquet table at {path}") from error
 
 
 def sink_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a table in place of the previous one, and return it as stored."""
+    storage.require_replaceable(df.sparkSession, path, ["part-*", "_*"])
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scan_csv(
-    spark: SparkSession, path: str, sep: str = ",", schema: str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    schema: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    options = {"header": True, "sep": sep, "escape": '"', "multiLine": multiline}
-    return spark.read.options(**options).csv(path, schema=schema)
+    """CSV files that share one header and separator. Without a schema, types are inferred.
 
+    Turn ``multiline`` off if no field holds a line break, so that Spark can split large files.
+    """
+    return spark.read.csv(
+        path,
+        schema,
+        sep=sep,
+        header=True,
+        escape='"',
+        multiLine=multiline,
+        inferSchema=schema is None,
+        enforceSchema=False,
+    )
 
-def scan_csv_sniffed(spark: SparkSession, path: str) -> DataFrame:
-    first = spark.read.text(path).head()
-    return scan_csv(spark, path, ";" if first and ";" in first.value else ",")
 
+def scan_csv_sniffed(
+    spark: SparkSession, path: str, schema: str | None = None, header_rule: HeaderRule = plain_name
+) -> DataFrame:
+    """CSV files that may each have their own separator, ';' or ',', and their own columns.
 
-def scan_text_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``(file_name, content)`` for each UTF-8 file below a folder whose name matches."""
-    return scan_binary_files(spark, folder, pattern).withColumn(
-        "content", F.col("content").cast("string")
-    )
+    The result has every column that any file has: typed if ``schema`` declares it, else text.
+    A file or record that cannot be read fails the job rather than going missing.
+    """
+    files = scan_csv_pieces(spark, path)
+    names = column_names(files, header_rule)
+    if not names:
+        raise InputError(f"there is no CSV header at {path}")
+    all_text = ", ".join(f"{quoted(name)} string" for name in names)
+    texts = read_csv_files(files, all_text, header_rule=header_rule, strict=True).rows
+    texts = texts.drop("file_name")
+    return parse_as(texts, StructType.fromDDL(schema)) if schema else texts
+
+
+def scan_json_records(
+    spark: SparkSession, path: str, schema: str | None = None, lines: bool = False
+) -> DataFrame:
+    """JSON exports as a table: an array of objects per file, or with ``lines`` an object per line.
+
+    Input that cannot be read gives a row with its text in ``malformed_text``.
+    """
+    reader = spark.read.options(multiLine=not lines, columnNameOfCorruptRecord=MALFORMED)
+    declared = StructType.fromDDL(schema) if schema else reader.json(path).drop(MALFORMED).schema
+    return reader.json(path, declared.add(MALFORMED, "string"))
 
 
-def scan_binary_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``(file_name, content)`` for each file below a folder whose name matches the pattern."""
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+def scan_json_nested(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Files of nested JSON documents as rows of structs and arrays, with their ``file_name``."""
+    documents = scan_json_records(spark, path, schema)
+    return documents.withColumn("file_name", F.col("_metadata.file_name"))

@@ -23,6 +23,7 @@ from tallyhouse.errors import InputError
 from tallyhouse.functions.numbers import parse_number, parse_whole_number
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.rejects import Scan
+from tallyhouse.sources.schemas import MAX_COLUMNS
 from tallyhouse.sources.storage import materialize
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -30,8 +31,6 @@ cloudpickle.register_pickle_by_value(xlsx)
 # The day that date serials count from, and the serials of the years 1 to 9999.
 _SERIAL_EPOCH = "1899-12-30"
 _SERIAL_RANGE = (-693_593, 2_958_465)
-# The most columns that one sheet can have.
-_MAX_COLUMNS = 16_384
 
 
 def decode_sheets(files: DataFrame) -> Scan:
@@ -85,10 +84,10 @@ def infer_schema(sheet_rows: DataFrame, identifiers: Sequence[str] = ()) -> Stru
         .groupBy("header")
         .agg(F.max(F.struct("uses", "kind", "has_fraction")).alias("commonest"))
         .orderBy("header")
-        .take(_MAX_COLUMNS + 1)
+        .take(MAX_COLUMNS + 1)
     )
-    if len(columns) > _MAX_COLUMNS:
-        raise InputError(f"the workbooks hold over {_MAX_COLUMNS} headers; declare a schema")
+    if len(columns) > MAX_COLUMNS:
+        raise InputError(f"the workbooks hold over {MAX_COLUMNS} headers; declare a schema")
 
     def data_type(header: str, commonest) -> DataType:
         number = DoubleType() if commonest.has_fraction else LongType()

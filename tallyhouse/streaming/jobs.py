@@ -5,7 +5,7 @@ be dropped for being late. Jobs whose rows follow from a single record hold no s
 table's key absorbs redeliveries.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.rent import quote, validate_requests
@@ -70,7 +70,7 @@ def stream_order_upserts(
     """
     output = OutputFolder(spark, output_dir)
     orders = KeyedTable(output, "latest_orders", _LATEST_ORDER, ["order_id"], VERSION_ORDER)
-    rejects = KeyedTable(output, "rejected_deliveries", _SET_ASIDE, ["delivery_id"])
+    rejects = _rejected_deliveries(output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -93,6 +93,11 @@ def stream_order_upserts(
     return orders.read()
 
 
+def rejected_order_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The deliveries that ``stream_order_upserts`` has set aside, unchanged and with the reason."""
+    return _rejected_deliveries(OutputFolder(spark, output_dir)).read()
+
+
 def stream_rent_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -128,5 +133,9 @@ def stream_cancellation_risk(
     return table.read()
 
 
-def _first_wins() -> list:
+def _rejected_deliveries(output: OutputFolder) -> KeyedTable:
+    return KeyedTable(output, "rejected_deliveries", _SET_ASIDE, ["delivery_id"])
+
+
+def _first_wins() -> list[Column]:
     return [-F.col(BATCH)]

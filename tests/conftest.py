@@ -3,8 +3,11 @@ import os
 import pytest
 
 from tallyhouse.operators.columns import literal_table
+from tallyhouse.plans.cancellation import train_cancellation_model
+from tallyhouse.plans.rent import train_rent_model
 from tallyhouse.session import build_session
-from tests import odd_rows
+from tallyhouse.sources.outputs import OutputFolder
+from tests import odd_files, odd_rows
 from tests.support import TABLES, write_tables
 
 
@@ -51,9 +54,30 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.tables(), **odd_files.tables())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def rent_output(spark, sample_dir, tmp_path_factory):
+    """The output folder of a training run of the rent model."""
+    output = OutputFolder(spark, tmp_path_factory.mktemp("rent"))
+    train_rent_model(spark, sample_dir, output.root)
+    return output
+
+
+@pytest.fixture(scope="session")
+def cancellation_output(spark, sample_dir, tmp_path_factory):
+    """The output folder of a training run of the cancellation model."""
+    output = OutputFolder(spark, tmp_path_factory.mktemp("cancellation"))
+    train_cancellation_model(spark, sample_dir, output.root)
+    return output

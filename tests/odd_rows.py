@@ -30,11 +30,11 @@ TIMES = [
     None,
 ]
 AMOUNTS = ["10", "10.0", " 57.9 ", "1e2", "-5", "-0.0", "0", ".5", "7.", "+3", "123456.78", None]
-AMOUNTS += ["57,90", "R$ 1.234,56", "1,2,3", "NaN", "inf", "1e999", "12d", "0x10", "٣", ""]
-CATEGORIES = ["APP", "APP", "app", "APP ", "", "São", "São", "😀", "～", "it's", None]
+AMOUNTS += ["57,90", "R$\xa01.234,56", "1,2,3", "NaN", "inf", "1e999", "12d", "0x10", "٣", ""]
+CATEGORIES = ["APP", "APP", "app", "APP ", "", "São", "Sa\u0303o", "😀", "～", "it's", None]
 PHONES = ["+55 (21) 99876-0001", "552133330001", "55998760001", "5555219987600012", "998760001"]
 PHONES += ["33330001", "123", "555555555555555", "0021998760001", "sem telefone", None]
-MONEY = ["R$1,200.50", "R$ 1.234,56", "R$ 900", "900", "0", "2500", "-40", "nan", "n/a", None]
+MONEY = ["R$1,200.50", "R$ 1.234,56", "R$\xa0900", "900", "0", "2500", "-40", "nan", "n/a", None]
 
 
 def tables():
