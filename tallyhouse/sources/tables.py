@@ -107,7 +107,7 @@ def scan_json_records(
     return reader.json(path, declared.add(MALFORMED, "string"))
 
 
-def scan_json_nested(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def scan_json_nested(spark: SparkSession, path: str, schema: str, lines: bool = False) -> DataFrame:
     """Files of nested JSON documents as rows of structs and arrays, with their ``file_name``."""
-    documents = scan_json_records(spark, path, schema)
+    documents = scan_json_records(spark, path, schema, lines)
     return documents.withColumn("file_name", F.col("_metadata.file_name"))

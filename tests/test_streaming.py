@@ -5,23 +5,15 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.plans import customers_sql, orders_sql, rent, training_set_sql
+from tallyhouse.plans import customers_sql, rent, training_set_sql
 from tallyhouse.plans.training_set import merge_order_batch
 from tallyhouse.sources.outputs import OutputFolder
-from tallyhouse.streaming import increments, jobs
+from tallyhouse.streaming import increments, jobs, jobs_sql
 from tallyhouse.streaming.keyed_table import KeyedTable
 from tallyhouse.streaming.runner import Pace
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_table, write_tables
 
-MONTHLY_REVENUE = f"""
-    SELECT date_trunc('month', order_date)::DATE, channel, count(*),
-           coalesce(sum(order_amount), 0), avg(order_amount)
-    FROM (SELECT DISTINCT * FROM ({orders_sql.CLEAN_ORDERS}))
-    WHERE order_date IS NOT NULL
-    GROUP BY ALL
-"""
-
 
 def shuffled_parts(data_dir, name, count):
     rows = read_rows(data_dir, name)
@@ -71,7 +63,7 @@ def test_customer_metrics_count_every_row_once(run_with_stops, odd_dir):
 
 def test_monthly_revenue_counts_redelivered_orders_once(run_with_stops, odd_dir):
     revenue = run_with_stops(jobs.stream_monthly_revenue, odd_dir, "order_rows")
-    assert_same_rows(revenue, rows_of(run_sql(MONTHLY_REVENUE, odd_dir)))
+    assert_same_rows(revenue, rows_of(run_sql(jobs_sql.MONTHLY_CHANNEL_REVENUE, odd_dir)))
 
 
 def test_only_the_latest_version_of_an_order_is_kept(spark, run_with_stops, data_dir, tmp_path):
