@@ -68,6 +68,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     """An option for each parameter, typed by its default. A dataclass lends its fields."""
     for name, default in _parameters(target).items():
         flag = "--" + name.replace("_", "-")
+        with_default = {"default": default, "help": "default: %(default)s"}
         if dataclasses.is_dataclass(default):
             _add_options(command, type(default))
         elif default is None or default is inspect.Parameter.empty:
@@ -75,9 +76,9 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         elif isinstance(default, bool):
             command.add_argument(flag, action="store_true")
         elif isinstance(default, tuple):
-            command.add_argument(flag, nargs="*", default=default, help="default: %(default)s")
+            command.add_argument(flag, nargs="*", **with_default)
         else:
-            command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
+            command.add_argument(flag, type=type(default), **with_default)
 
 
 def _arguments(target: Callable, options: dict) -> dict:

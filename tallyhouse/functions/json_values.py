@@ -15,11 +15,10 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    StringType,
     VariantType,
 )
 
-from tallyhouse.functions.numbers import finite
-
 
 @dataclass(frozen=True, eq=False)
 class JsonField:
@@ -35,25 +34,13 @@ class JsonField:
             return JsonField(self.root, self.declared.elementType, f"{self.path}[{step}]")
         return JsonField(self.root, self.declared[step].dataType, f"{self.path}['{step}']")
 
+    def variant(self) -> Column:
+        """The value as it is, whatever its type."""
+        return self._get("variant")
+
     def value(self) -> Column:
-        """The scalar in its declared type. Times come as their text, variants as JSON text."""
-        if isinstance(self.declared, BooleanType):
-            return self._if_stored_as("BOOLEAN", "boolean")
-        if isinstance(self.declared, IntegralType):
-            return self._if_stored_as("BIGINT", self.declared.simpleString())
-        if isinstance(self.declared, FractionalType):
-            return self.number()
-        if isinstance(self.declared, VariantType):
-            return F.to_json(self._get("variant"))
-        return self.text()
-
-    def text(self) -> Column:
-        """The value if it is a JSON string."""
-        return self._if_stored_as("STRING", "string")
-
-    def number(self) -> Column:
-        """The value if it is a finite JSON number."""
-        return F.when(~self._stored_as().isin("STRING", "BOOLEAN"), finite(self._get("double")))
+        """The ``scalar`` at this place."""
+        return scalar(self.variant(), self.declared)
 
     def elements(self) -> Column:
         """The elements as an array of variants, if the value is a JSON list."""
@@ -63,16 +50,29 @@ class JsonField:
         """One of ``elements``, seen through the declared element type."""
         return JsonField(variant, self.declared.elementType)
 
-    def _if_stored_as(self, variant_type: str, sql_type: str) -> Column:
-        return F.when(self._stored_as() == variant_type, self._get(sql_type))
-
-    def _stored_as(self) -> Column:
-        return F.schema_of_variant(self._get("variant"))
-
     def _get(self, sql_type: str) -> Column:
         return F.try_variant_get(self.root, self.path, sql_type)
 
 
+def scalar(variant: Column, declared: DataType) -> Column:
+    """A value in its declared type, if it has the JSON type for that.
+
+    Times come as their text, and values declared as variants as JSON text.
+    """
+    if isinstance(declared, VariantType):
+        return F.to_json(variant)
+    stored_as = F.schema_of_variant(variant)
+    if isinstance(declared, BooleanType):
+        fits = stored_as == "BOOLEAN"
+    elif isinstance(declared, IntegralType):
+        fits = stored_as == "BIGINT"
+    elif isinstance(declared, FractionalType):
+        fits = ~stored_as.isin("STRING", "BOOLEAN")
+    else:
+        fits, declared = stored_as == "STRING", StringType()
+    return F.when(fits, F.try_variant_get(variant, "$", declared.simpleString()))
+
+
 def is_object(variant: Column) -> Column:
     """Whether the variant is a JSON object, which alone can be cast to a struct."""
     return F.try_variant_get(variant, "$", "struct<_: boolean>").isNotNull()

@@ -103,7 +103,7 @@ def train_forest_classifier(train: TrainingRows, trees: int = 300, depth: int =
 
 
 def train_forest_regressor(train: TrainingRows, trees: int = 200, depth: int = 8) -> TreeModel:
-    """A random forest whose splits consider every input, and whose leaves hold five rows or more."""
+    """A random forest whose splits consider every input, with five rows or more per leaf."""
     forest = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", minInstancesPerNode=5
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import count_true, named
 from tallyhouse.functions.numbers import finite
+from tallyhouse.operators.cleaning import parse_numbers
 from tallyhouse.operators.quantiles import bin_by_value
 
 # A sketch's rank error is at most n / _ACCURACY.
@@ -57,7 +58,8 @@ def approximate_quantile_bins(
     ``key`` must hold integers, because ties at a boundary are settled by sketching the keys of
     the tied rows.
     """
-    measures = {name: finite(m.cast("double")) for name, m in {**by_value, **by_rank}.items()}
+    measures = {name: named(name) for name in [*by_value, *by_rank]}
+    df = parse_numbers(df.withColumns({**by_value, **by_rank}), measures)
     whole = df.agg(*(_sketch([m], ()).alias(name) for name, m in measures.items())).first()
     key_levels = [level for name in key for level in _as_doubles(named(name))]
     levels = {name: [measures[name], *key_levels] for name in by_rank if whole[name].tied}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import (
     calendar_features,
     customer_age,
+    parse_as,
     parse_numbers,
     parse_timestamps,
 )
@@ -76,8 +77,7 @@ def cancellation_inputs(raw_orders: DataFrame, customers: DataFrame) -> DataFram
     if "createdat" in table.columns:
         table = calendar_features(table, "createdat")
         if "dateofbirth" in table.columns:
-            table = parse_timestamps(table, ["dateofbirth"])
-            table = customer_age(table, "dateofbirth", "createdat")
+            table = customer_age(parse_as(table, "dateofbirth date"), "dateofbirth", "createdat")
     return select_columns(table, ["order_id", "customer_id", *INPUTS, LABEL], strict=False)
 
 

@@ -57,7 +57,7 @@ def parse_currency(df: DataFrame, columns: Iterable[str], decimal: str = ".") ->
     return parse_numbers(_convert(df, columns, strip), columns)
 
 
-def parse_as(df: DataFrame, schema: StructType) -> DataFrame:
+def parse_as(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Give text columns the types that ``schema`` declares. Other columns stay as they are."""
 
     def parse(text: Column, wanted: DataType) -> Column:
@@ -69,6 +69,7 @@ def parse_as(df: DataFrame, schema: StructType) -> DataFrame:
             return parse_time(text).cast(wanted)
         return text.try_cast(wanted)
 
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     texts = {field.name for field in df.schema if isinstance(field.dataType, StringType)}
     return df.withColumns(
         {f.name: parse(named(f.name), f.dataType) for f in schema if f.name in texts}
@@ -125,8 +126,9 @@ def calendar_features(df: DataFrame, time: str) -> DataFrame:
 
 def customer_age(df: DataFrame, birth: str, as_of: str) -> DataFrame:
     """Add ``customer_age``: completed years on the day of ``as_of``."""
-    age = completed_years(named(birth).cast("date"), named(as_of).cast("date"))
-    return df.withColumn("customer_age", age)
+    days = df.withColumns({"_born": named(birth).cast("date"), "_on": named(as_of).cast("date")})
+    age = completed_years(F.col("_born"), F.col("_on"))
+    return days.withColumn("customer_age", age).drop("_born", "_on")
 
 
 def _convert(

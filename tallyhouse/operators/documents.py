@@ -139,7 +139,9 @@ def _parent_table(documents: DataFrame, root: JsonField, key: str) -> DataFrame:
     return select_fields(documents, ["delivery_id", "received_at", key], fields)
 
 
-def _child_table(parents: DataFrame, links: list[str], members: JsonField, number: str) -> DataFrame:
+def _child_table(
+    parents: DataFrame, links: list[str], members: JsonField, number: str
+) -> DataFrame:
     rows, member = unnest(parents, members, number)
     fields = {
         f"listed_{name}" if name in links else name: field

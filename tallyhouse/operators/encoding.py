@@ -1,17 +1,22 @@
 """Turning categories into numbers, however many categories there are."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import look_up, named
-from tallyhouse.operators.columns import stack_columns
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.columns import select_columns, stack_columns
+from tallyhouse.operators.joins import balanced_join, broadcast_limit
 from tallyhouse.operators.ranking import rank_first
 
+# What a code and its row take up in a join's hash table, beside the category's own text.
+_BYTES_PER_CODE = 48
+
 
 def map_encode(
     df: DataFrame, column: str, mapping: Mapping[str, int], default: int = 0
@@ -69,22 +74,37 @@ class Codebook:
     codes: DataFrame
 
     def label_encode(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Add ``<column>_code`` for each column; null for null and unknown values."""
+        """Add ``<column>_code`` for each column; null for null and unknown values.
+
+        A column's codes are broadcast if their measured size allows. Only the others shuffle.
+        """
         encoded = df
         for name in columns:
             own = self.codes.where(F.col("column_name") == name).select(
                 F.col("value").alias(name), F.col("code").alias(f"{name}_code")
             )
-            encoded = balanced_join(encoded, own, name)
-        return encoded.select(*map(named, df.columns), *(named(f"{c}_code") for c in columns))
+            if self._sizes[name].bytes <= broadcast_limit(df.sparkSession):
+                encoded = encoded.join(F.broadcast(own), name, "left")
+            else:
+                encoded = balanced_join(encoded, own, name, left_keys=df)
+        return select_columns(encoded, [*df.columns, *(f"{name}_code" for name in columns)])
 
     def first_indicators(self, columns: Sequence[str]) -> list[int]:
         """Where each column's one-hot indicators start, followed by the number of all of them."""
-        sizes = dict(self.codes.groupBy("column_name").count().collect())
-        return list(accumulate((sizes.get(name, 0) for name in columns), initial=0))
+        return list(accumulate((self._sizes[name].codes for name in columns), initial=0))
+
+    @cached_property
+    def _sizes(self) -> dict[str, Row]:
+        """Per column, the number of ``codes`` and the ``bytes`` that they take in memory."""
+        sizes = self.codes.groupBy("column_name").agg(
+            F.count("*").alias("codes"),
+            F.sum(F.octet_length("value") + _BYTES_PER_CODE).alias("bytes"),
+        )
+        found = {size.column_name: size for size in sizes.collect()}
+        return defaultdict(lambda: Row(codes=0, bytes=0), found)
 
 
 def set_indicators(columns: Sequence[str], first_indicators: Sequence[int]) -> Column:
     """A label-encoded row's one-hot form: the ascending numbers of the indicators that it sets."""
-    numbers = (named(f"{c}_code") + first for c, first in zip(columns, first_indicators))
-    return F.array_compact(F.array(*numbers))
+    starts = zip(columns, first_indicators, strict=True)
+    return F.array_compact(F.array(*(named(f"{name}_code") + first for name, first in starts)))

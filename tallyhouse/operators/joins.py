@@ -3,13 +3,13 @@
 import math
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tallyhouse.errors import InputError
 from tallyhouse.functions.columns import look_up, named
-from tallyhouse.operators.columns import rename_columns
+from tallyhouse.operators.columns import rename_columns, select_columns
 
 Skew = Literal["left", "right", "both"]
 
@@ -45,7 +45,7 @@ def balanced_join(
     """
     if how not in ("left", "inner"):
         raise InputError(f"how must be 'left' or 'inner', not {how!r}")
-    if fits_broadcast(right):
+    if planned_bytes(right) <= broadcast_limit(right.sparkSession):
         return left.join(F.broadcast(right), on, how)
 
     right = right.where(named(on).isNotNull())
@@ -69,19 +69,39 @@ def balanced_join(
 
 
 def join_with_suffixes(
-    left: DataFrame, right: DataFrame, left_on: str, right_on: str, skewed: Skew = "left"
+    left: DataFrame,
+    right: DataFrame,
+    left_on: str,
+    right_on: str,
+    skewed: Skew = "left",
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """A balanced left join that keeps every column, marking clashing names '_x' and '_y'.
+    """A left ``balanced_join`` that keeps every column, marking clashing names '_x' and '_y'.
 
     A key of the same name on both sides appears once. Keys of unlike types, such as a number
     and text, are compared as text. Null keys match nothing.
     """
-    left_key, right_key = _comparable_keys(left, left_on, right, right_on)
+    types = left.schema[left_on].dataType, right.schema[right_on].dataType
+    alike = types[0] == types[1] or all(isinstance(each, NumericType) for each in types)
     shared_key = [left_on] if left_on == right_on else []
+    # Joining on the key column itself lets a following join on it reuse the partitioning.
+    on = left_on if shared_key and alike else _KEY
+
+    def keyed(df: DataFrame, key: str) -> DataFrame:
+        return df.withColumn(on, named(key) if alike else named(key).cast("string"))
+
     clashes = set(left.columns).intersection(right.columns).difference(shared_key)
-    left = rename_columns(left.withColumn(_KEY, left_key), {c: f"{c}_x" for c in clashes})
-    right = rename_columns(right.withColumn(_KEY, right_key), {c: f"{c}_y" for c in clashes})
-    return balanced_join(left, right.drop(*shared_key), _KEY, skewed=skewed).drop(_KEY)
+    left_names = {name: f"{name}_x" if name in clashes else name for name in left.columns}
+    right_names = {name: f"{name}_y" if name in clashes else name for name in right.columns}
+    added = [name for name in right_names.values() if name not in shared_key]
+    joined = balanced_join(
+        rename_columns(keyed(left, left_on), left_names),
+        select_columns(rename_columns(keyed(right, right_on), right_names), [on, *added]),
+        on,
+        skewed=skewed,
+        left_keys=None if left_keys is None else keyed(left_keys, left_on),
+    )
+    return select_columns(joined, [*left_names.values(), *added])
 
 
 def attach_global_stats(df: DataFrame, **aggregates: Column) -> DataFrame:
@@ -95,10 +115,14 @@ def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
     return attached.withColumns({name: F.col("_row")[name] for name in row.columns}).drop("_row")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the planner's size of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast: ``spark.sql.autoBroadcastJoinThreshold``."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """The planner's size of a table, which follows from the sizes of the files behind it."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
@@ -141,12 +165,3 @@ def _copy(df: DataFrame, on: str, hot: dict[object, int], salt: str) -> DataFram
 
 def _pieces(on: str, hot: dict[object, int]) -> Column:
     return look_up(named(on), {key: n for key, n in hot.items() if key is not None}, 1)
-
-
-def _comparable_keys(
-    left: DataFrame, left_on: str, right: DataFrame, right_on: str
-) -> tuple[Column, Column]:
-    types = left.schema[left_on].dataType, right.schema[right_on].dataType
-    if types[0] == types[1] or all(isinstance(each, NumericType) for each in types):
-        return named(left_on), named(right_on)
-    return named(left_on).cast("string"), named(right_on).cast("string")

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import count_true, named
-from tallyhouse.functions.numbers import finite, floor_divide
-from tallyhouse.operators.columns import stack_columns
+from tallyhouse.functions.numbers import floor_divide
+from tallyhouse.operators.cleaning import parse_numbers
+from tallyhouse.operators.columns import select_columns, stack_columns
 from tallyhouse.operators.joins import attach_row, balanced_join
 from tallyhouse.operators.ranking import SortedSlices
 from tallyhouse.sources.storage import materialize
@@ -24,7 +25,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], parts: int) -> DataFr
 
     Only finite values count, and a column without any has no row.
     """
-    boundaries = _boundaries(_value_counts(df, {c: named(c) for c in columns}, []), parts, [])
+    boundaries = _boundaries(_value_counts(parse_numbers(df, columns), columns, []), parts, [])
     return boundaries.select("column_name", F.col("boundaries.quantile").alias("quantiles"))
 
 
@@ -57,48 +58,50 @@ def quantile_bins(
     """
     by_value, by_rank = by_value or {}, by_rank or {}
     groups = [within] if within else []
-    tie_break = F.struct(*key) if key else F.lit(0)
+    tie_break = (F.struct(*key) if key else F.lit(0)).alias("key")
+    # Until the last step, each new column holds its measure.
+    measured = parse_numbers(df.withColumns({**by_value, **by_rank}), [*by_value, *by_rank])
 
-    entries = [_value_counts(df, by_value, groups)] if by_value else []
+    entries = [_value_counts(measured, list(by_value), groups)] if by_value else []
     if by_rank:
-        measures = {name: finite(measure) for name, measure in by_rank.items()}
-        rows = stack_columns(df, measures, [*groups, tie_break.alias("key")])
+        rows = stack_columns(measured, list(by_rank), [*groups, tie_break])
         entries.append(rows.where("value IS NOT NULL").withColumn("rows", F.lit(1)))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
 
+    def edge(name: str, part: int) -> Column:
+        value = F.col("boundaries")[part]["quantile" if name in by_value else "last_row"]
+        return F.max(F.when(F.col("column_name") == name, value)).alias(f"_{name}_{part}")
+
+    def edges(name: str) -> list[Column]:
+        return [named(f"_{name}_{part}") for part in range(parts)]
+
     per_group = (
         _boundaries(stacked, parts, groups)
         .groupBy(*groups)
-        .agg(*(_boundaries_of(name) for name in [*by_value, *by_rank]))
+        .agg(*(edge(name, part) for name in [*by_value, *by_rank] for part in range(parts)))
     )
     if within:
-        bounded = balanced_join(df, materialize(per_group), within)
+        bounded = balanced_join(measured, materialize(per_group), within)
     else:
-        bounded = attach_row(df, per_group)
+        bounded = attach_row(measured, per_group)
 
-    bins = {}
-    for name, measure in by_value.items():
-        boundaries = F.col(f"_{name}_boundaries")
-        bins[name] = bin_by_value(measure, [boundaries[k].quantile for k in range(parts)])
-    for name, measure in by_rank.items():
-        boundaries = F.col(f"_{name}_boundaries")
-        row = F.struct(measure.cast("double").alias("value"), tie_break.alias("key"))
-        passed = (row > boundaries[k].last_row for k in range(1, parts))
-        bins[name] = F.when(finite(measure).isNotNull(), count_true(passed))
-    kept = (named(name) for name in df.columns if name not in bins)
-    return bounded.select(*kept, *(value.alias(name) for name, value in bins.items()))
+    bins = {name: bin_by_value(named(name), edges(name)) for name in by_value}
+    for name in by_rank:
+        row = F.struct(named(name).alias("value"), tie_break)
+        passed = count_true(row > last_row for last_row in edges(name)[1:])
+        bins[name] = F.when(named(name).isNotNull(), passed)
+    return select_columns(bounded.withColumns(bins), measured.columns)
 
 
 def bin_by_value(value: Column, edges: Sequence[Column]) -> Column:
     """The right-closed bin of a value among ascending ``edges`` that start at the minimum."""
     passed = ((previous < edge) & (edge < value) for previous, edge in pairwise(edges))
-    return F.when(finite(value).isNotNull(), count_true(passed))
+    return F.when(value.isNotNull(), count_true(passed))
 
 
-def _value_counts(df: DataFrame, measures: Mapping[str, Column], groups: list[str]) -> DataFrame:
+def _value_counts(df: DataFrame, columns: Sequence[str], groups: list[str]) -> DataFrame:
     return (
-        stack_columns(df, measures, groups)
-        .withColumn("value", finite(F.col("value")))
+        stack_columns(df, columns, groups)
         .where("value IS NOT NULL")
         .groupBy(*groups, "column_name", "value")
         .agg(F.count("*").alias("rows"))
@@ -115,29 +118,24 @@ def _boundaries(entries: DataFrame, parts: int, groups: list[str]) -> DataFrame:
     by = [*groups, "column_name"]
     order = [name for name in ("value", "key") if name in entries.columns]
 
-    def position(part: Column, total: Column) -> Column:
-        return floor_divide(part * (total - 1), parts)
-
-    def parts_touching(start: Column, end: Column, total: Column) -> Column:
-        every_part = F.sequence(F.lit(0), F.lit(parts))
-        return F.filter(every_part, lambda part: position(part, total).between(start - 1, end - 1))
+    def touches(part: Column, start: Column, end: Column, total: Column) -> Column:
+        return floor_divide(part * (total - 1), parts).between(start - 1, end - 1)
 
+    every_part = F.sequence(F.lit(0), F.lit(parts))
     slices = SortedSlices(entries, order, by, weights=["rows"])
     span = slices.span("rows")
-    nearby = slices.with_running_totals(F.size(parts_touching(span.start, span.end, span.total)) > 0)
+    nearby = slices.with_running_totals(
+        F.exists(every_part, lambda part: touches(part, span.start, span.end, span.total))
+    )
 
-    start, total = F.col("rows_before"), F.col("rows_total")
+    part, start, total = F.col("part"), F.col("rows_before"), F.col("rows_total")
     neighbours = (
-        nearby.withColumn("part", F.explode(parts_touching(start, start + F.col("rows"), total)))
+        nearby.withColumn("part", F.explode(every_part))
+        .where(touches(part, start, start + F.col("rows"), total))
         .groupBy(*by, "part", "rows_total")
         .agg(F.min(F.struct(*order)).alias("last_row"), F.max("value").alias("next_value"))
     )
-    lower, share = F.col("last_row.value"), F.col("part") * (total - 1) % parts / parts
+    lower, share = F.col("last_row.value"), part * (total - 1) % parts / parts
     quantile = F.when(share == 0, lower).otherwise(lower + (F.col("next_value") - lower) * share)
     boundary = F.struct("part", "last_row", quantile.alias("quantile"))
     return neighbours.groupBy(*by).agg(F.sort_array(F.collect_list(boundary)).alias("boundaries"))
-
-
-def _boundaries_of(name: str) -> Column:
-    own = F.when(F.col("column_name") == name, F.col("boundaries"))
-    return F.first(own, ignorenulls=True).alias(f"_{name}_boundaries")

@@ -113,7 +113,7 @@ def rank_average(
 ) -> DataFrame:
     """Rank by a column, largest first. Ties share their mean position; missing values get null.
 
-    Only the distinct values are sorted, and their ranks are joined back.
+    Only the distinct values are sorted. Their ranks are joined back, by broadcast if few enough.
     """
     valued = df.withColumn("_value", present_value(df, column))
     counts = valued.groupBy("_value").agg(F.count("_value").alias("ties")).where("ties > 0")
@@ -123,7 +123,7 @@ def rank_average(
         .with_running_totals()
         .select("_value", (F.col("ties_before") + (F.col("ties") + 1) / 2).alias(name))
     )
-    ranked = balanced_join(valued, ranks, "_value")
+    ranked = balanced_join(valued, materialize(ranks), "_value")
     return ranked.select(*map(named, df.columns), name)
 
 
@@ -143,10 +143,10 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows in the given order, numbered from 1 in a leading column.
 
-    Each task keeps only its own best rows, and the window sees just the final ``count``.
+    Each task keeps only its own best rows, so the table is never sorted as a whole.
     """
-    number = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(count).select(number.alias(position), "*")
+    best = df.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias(position), "*")
 
 
 def preview_rows(df: DataFrame, key: str, count: int = 5) -> DataFrame:

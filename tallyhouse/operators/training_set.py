@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import days_before, whole_days_between
 from tallyhouse.operators.cleaning import fill_constant
-from tallyhouse.operators.columns import normalize_headers, rename_columns, require_columns
+from tallyhouse.operators.columns import (
+    normalize_headers,
+    rename_columns,
+    require_columns,
+    select_columns,
+)
 from tallyhouse.operators.customer_features import NEVER_ORDERED_DAYS
 from tallyhouse.operators.joins import attach_global_stats, join_with_suffixes
 from tallyhouse.operators.order_facts import ACTIVE_DAYS, customer_order_metrics
@@ -32,9 +37,9 @@ def assemble_training_set(
     require_columns(customers, [_KEY], "the customer table")
     table = join_customer_metrics(customers.drop("target"), label_recent_purchase(metrics))
     if extra is not None:
-        table = join_enrichment(table, with_customer_key(extra).drop("target"))
-    target = F.coalesce("target", F.lit(0))
-    return table.withColumn("_last", target).drop("target").withColumnRenamed("_last", "target")
+        table = join_enrichment(table, with_customer_key(extra).drop("target"), keys=customers)
+    others = [name for name in table.columns if name != "target"]
+    return select_columns(fill_constant(table, {"target": 0}), [*others, "target"])
 
 
 def with_customer_key(df: DataFrame) -> DataFrame:
@@ -54,11 +59,16 @@ def join_customer_metrics(customers: DataFrame, metrics: DataFrame) -> DataFrame
     return join_with_suffixes(customers, metrics, _KEY, _KEY, skewed="left")
 
 
-def join_enrichment(df: DataFrame, extra: DataFrame, key: str = _KEY) -> DataFrame:
-    """Widen ``df`` by the columns of ``extra``, if that has the key. Repeated keys add rows."""
+def join_enrichment(
+    df: DataFrame, extra: DataFrame, key: str = _KEY, keys: DataFrame | None = None
+) -> DataFrame:
+    """Widen ``df`` by the columns of ``extra``, if that has the key. Repeated keys add rows.
+
+    ``keys`` may name a cheaper table with the keys of ``df``, in which to look for hot ones.
+    """
     if key not in extra.columns:
         return df
-    return join_with_suffixes(df, extra, key, key, skewed="both")
+    return join_with_suffixes(df, extra, key, key, skewed="both", left_keys=keys)
 
 
 def backtest_set(orders: DataFrame, customers: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:

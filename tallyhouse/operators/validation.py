@@ -1,12 +1,14 @@
 """Checking JSON records against a flat schema whose fields are all required."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import DoubleType, IntegralType, NumericType, StringType
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import named, once
 from tallyhouse.functions.numbers import parse_number, whole
-from tallyhouse.sources.json_documents import document_field, parse_documents
+from tallyhouse.sources.json_documents import document_field, parse_documents, select_fields
 
 
 def validate_records(df: DataFrame, schema: str, body: str = "body") -> DataFrame:
@@ -18,32 +20,25 @@ def validate_records(df: DataFrame, schema: str, body: str = "body") -> DataFram
     """
     record = document_field(schema)
     names = record.declared.names
-    numbers = [field for field in record.declared if isinstance(field.dataType, NumericType)]
-    passed = [named(name) for name in df.columns if name != body]
-
-    def number(name: str) -> Column:
-        return F.coalesce(record[name].number(), parse_number(named(name)))
-
-    # One projection per step, so that each value is extracted and parsed once.
-    as_read = {name: record[name].value() for name in names}
-    as_read |= {field.name: record[field.name].text() for field in numbers}
-    integers = {
-        field.name: whole(named(field.name), field.dataType.simpleString())
-        for field in numbers
-        if isinstance(field.dataType, IntegralType)
-    }
-    typed = (
-        parse_documents(df, body)
-        .withColumns(as_read)
-        .withColumns({field.name: number(field.name) for field in numbers})
-        .withColumns(integers)
-    )
+    passed = [name for name in df.columns if name != body]
+
+    # A number is read twice, as a JSON number and as text, of which at most one gives a value.
+    readings, numbers, integers = {}, {}, {}
+    for name in names:
+        field = readings[name] = record[name]
+        if isinstance(field.declared, NumericType):
+            readings[name] = replace(field, declared=DoubleType())
+            readings[f"_{name}_text"] = replace(field, declared=StringType())
+            numbers[name] = F.coalesce(named(name), parse_number(named(f"_{name}_text")))
+        if isinstance(field.declared, IntegralType):
+            integers[name] = whole(named(name), field.declared.simpleString())
+
     failed = F.concat_ws(",", *(F.when(named(name).isNull(), name) for name in names))
-    return typed.withColumn(
-        "failed_fields", F.when(F.col("is_valid"), failed).otherwise(body)
-    ).select(
-        *passed,
-        (F.col("failed_fields") == "").alias("is_valid"),
-        "failed_fields",
-        *map(named, names),
+    return (
+        select_fields(parse_documents(df, body), [*passed, "is_valid"], readings)
+        .withColumns(numbers)
+        .withColumns(integers)
+        .withColumn("failed_fields", once(F.when(F.col("is_valid"), failed).otherwise(body)))
+        .withColumn("is_valid", F.col("failed_fields") == "")
+        .select(*map(named, [*passed, "is_valid", "failed_fields", *names]))
     )

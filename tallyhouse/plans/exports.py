@@ -62,7 +62,7 @@ def scan_json_exports(
         "order_amount": record["totalAmount"],
     }
     records = parse_exports(json_files(spark, data_dir))
-    rows = materialize(select_fields(records, ["file_name", "record_number", "is_malformed"], fields))
+    rows = materialize(select_fields(records, records.drop("document").columns, fields))
     reason = F.lit("not one JSON array of objects").alias("reason")
     malformed = rows.where("is_malformed").select("file_name", reason)
     OutputFolder(spark, output_dir).write_table("rejected_order_json", malformed)
@@ -94,8 +94,10 @@ def profile_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the raw flat inputs: rows, columns, types and missing values."""
-    profiles = (
-        table_profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("order_rows", "customer_rows", "sheet_rows", "listings")
-    )
-    return reduce(DataFrame.union, profiles)
+
+    def profile(name: str) -> DataFrame:
+        columns = table_profile(read_table(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    names = ["order_rows", "customer_rows", "sheet_rows", "listings"]
+    return reduce(DataFrame.union, map(profile, names))

@@ -85,9 +85,12 @@ def matrix_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved students (groups by subjects) times credits (subjects by skills)."""
-    factors = _entries(spark, data_dir).where(F.col(_NAME).isin("approved", "credits"))
-    cells = materialize(matrices.matrix_from_entries(factors, [_NAME]), partition_by=[_NAME])
-    return matrices.matrix_multiply(_named(cells, "approved"), _named(cells, "credits"))
+    entries = _entries(spark, data_dir)
+    approved, credits = (
+        materialize(matrices.matrix_from_entries(_named(entries, name)))
+        for name in ("approved", "credits")
+    )
+    return matrices.matrix_multiply(approved, credits)
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,15 @@ def sales_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The headline figures and the latest month's alert are reported from the same scan.
     """
-    totals = materialize(sales.monthly_totals(clean_orders(spark, data_dir)))
+    scope = ["scope"]
+    orders = clean_orders(spark, data_dir).withColumn("scope", F.lit("all stores"))
+    totals = materialize(sales.monthly_totals(orders, scope))
     trend = (
         drop_null_keys(totals, ["sales_month"])
-        .transform(sales.fill_month_gaps)
+        .transform(sales.fill_month_gaps, scope)
         .transform(sales.with_mean_ticket)
-        .transform(sales.sales_trend_alert)
+        .transform(sales.sales_trend_alert, scope)
+        .drop(*scope)
     )
     output = OutputFolder(spark, output_dir)
     output.report_rows("sales_kpis", sales.with_mean_ticket(sales.roll_up(totals)))

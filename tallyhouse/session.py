@@ -16,6 +16,8 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             # Recording the Python call site of every column makes large plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The JVM compiles no larger method, so wide projections run faster split up.
+            "spark.sql.codegen.hugeMethodLimit": 8000,
             **(settings or {}),
         }
     )

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DateType,
+    FractionalType,
     StructField,
     StructType,
     TimestampNTZType,
 )
 
-from tallyhouse.functions.columns import once
-from tallyhouse.functions.json_values import JsonField, is_object
-from tallyhouse.operators.cleaning import parse_as
+from tallyhouse.functions.columns import named, once
+from tallyhouse.functions.json_values import JsonField, is_object, scalar
+from tallyhouse.operators.cleaning import parse_as, parse_numbers
 
+_TIMES = (TimestampNTZType, DateType)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -62,16 +64,20 @@ def document_field(schema: str) -> JsonField:
 def select_fields(
     df: DataFrame, keep: Sequence[str], fields: Mapping[str, JsonField | Column]
 ) -> DataFrame:
-    """The ``keep`` columns followed by the named fields, each in its declared type."""
-    declared = {name: f for name, f in fields.items() if isinstance(f, JsonField)}
-    values = {**fields, **{name: field.value() for name, field in declared.items()}}
-    times = [
-        StructField(name, field.declared)
-        for name, field in declared.items()
-        if isinstance(field.declared, TimestampNTZType | DateType)
-    ]
-    texts = df.select(*keep, *(value.alias(name) for name, value in values.items()))
-    return parse_as(texts, StructType(times))
+    """The ``keep`` columns followed by the named fields, each in its declared type.
+
+    Finding, checking and parsing a value are separate projections, so that each is done once.
+    """
+    types = {name: f.declared for name, f in fields.items() if isinstance(f, JsonField)}
+    found = ((f.variant() if name in types else f).alias(name) for name, f in fields.items())
+    fractions = [name for name, kind in types.items() if isinstance(kind, FractionalType)]
+    times = [StructField(name, kind) for name, kind in types.items() if isinstance(kind, _TIMES)]
+    return (
+        df.select(*map(named, keep), *found)
+        .withColumns({name: scalar(named(name), kind) for name, kind in types.items()})
+        .transform(parse_numbers, fractions)
+        .transform(parse_as, StructType(times))
+    )
 
 
 def unnest(
@@ -108,7 +114,7 @@ def _with_sole_value(df: DataFrame, text: str, value_type: str) -> DataFrame:
     is put in a list, followed by its own hash. Only a complete, single value lets the parser
     reach that hash as the second element.
     """
-    seal = F.format_string("[%d]", F.xxhash64(text))
+    seal = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
     sealed = F.concat(F.lit("["), F.col(text), F.lit(","), seal, F.lit("]"))
     pair = F.col("_pair")
     return (

@@ -92,7 +92,7 @@ def scan_csv_sniffed(
     all_text = ", ".join(f"{quoted(name)} string" for name in names)
     texts = read_csv_files(files, all_text, header_rule=header_rule, strict=True).rows
     texts = texts.drop("file_name")
-    return parse_as(texts, StructType.fromDDL(schema)) if schema else texts
+    return parse_as(texts, schema) if schema else texts
 
 
 def scan_json_records(

@@ -67,7 +67,8 @@ def read_workbooks(
         taken = field.name in ("file_name", "sheet_row")
         return value.alias(f"{field.name}_column" if taken else field.name)
 
-    return Scan(sheets.rows.select("file_name", "sheet_row", *map(column, declared)), sheets.rejects)
+    rows = sheets.rows.select("file_name", "sheet_row", *map(column, declared))
+    return Scan(rows, sheets.rejects)
 
 
 def infer_schema(sheet_rows: DataFrame, identifiers: Sequence[str] = ()) -> StructType:

@@ -19,7 +19,8 @@ def number(text):
 
 
 def whole(value, bits=32):
-    fits = value is not None and value == int(value) and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    fits = value is not None and value == int(value) and -limit <= value < limit
     return int(value) if fits else None
 
 
@@ -55,7 +56,8 @@ def csv_table(content):
     """The separator, the header, and the padded records that are neither empty nor overlong."""
     content = content.removeprefix("\ufeff")
     separator = ";" if ";" in content.partition("\n")[0] else ","
-    header, *records = list(csv.reader(io.StringIO(content, newline=""), delimiter=separator)) or [[]]
+    reader = csv.reader(io.StringIO(content, newline=""), delimiter=separator)
+    header, *records = list(reader) or [[]]
     padded = [
         [field or None for field in record] + [None] * (len(header) - len(record))
         for record in records
@@ -72,7 +74,8 @@ def csv_records(files, dataset, required=(), rename=str):
             names = list(map(rename, header))
             if len(set(names)) == len(names) and set(required) <= set(names):
                 for record in records:
-                    yield file["file_name"], defaultdict(lambda: None, zip(names, record, strict=True))
+                    fields = zip(names, record, strict=True)
+                    yield file["file_name"], defaultdict(lambda: None, fields)
 
 
 def order_csv(files):

@@ -27,7 +27,8 @@ def training_set(table):
 
 @pytest.fixture(scope="module")
 def feature_table(training_set):
-    return features.build_customer_features(training_set).orderBy("customer_id").toArrow().to_pydict()
+    table = features.build_customer_features(training_set)
+    return table.orderBy("customer_id").toArrow().to_pydict()
 
 
 def test_a_sheet_without_ids_is_skipped(training_set):

@@ -75,7 +75,8 @@ def test_normalized_tables_are_complete_and_linked(spark, odd_dir, tmp_path):
         "rejected_customer_docs": len(odd_files.NOT_ONE_OBJECT),
     }
     stored = OutputFolder(spark, tmp_path).read_table
-    options = stored("order_item_options").select("order_id", "item_number", "option_number", "name")
+    columns = ["order_id", "item_number", "option_number", "name"]
+    options = stored("order_item_options").select(columns)
     assert_same_rows(options, [("items", 1, 1, "x"), ("items", 1, 2, None), ("items", 1, 3, None)])
     assert rows_of(stored("customer_addresses")) == [(0, "c", 1, '{"street":"Rua A"}')]
     assert rows_of(stored("customer_segments")) == [(0, "c", 1, "s", "inner", None, "New", None)]

@@ -31,7 +31,9 @@ def test_sketched_rfm_scores_are_those_of_nearby_ranks(spark, data_dir):
     found = loyalty.approx_rfm_scores(spark, data_dir).toPandas()
     positions, slack = np.arange(len(exact)), len(exact) // 100
     for measure, score in [("frequency", "frequency_score"), ("monetary_value", "monetary_score")]:
-        wanted, got = (t.round(6).sort_values([measure, *key])[score].values for t in (exact, found))
+        wanted, got = (
+            scores.round(6).sort_values([measure, *key])[score].values for scores in (exact, found)
+        )
         assert (np.diff(got) >= 0).all()
         assert (wanted.take(positions - slack, mode="clip") <= got).all()
         assert (got <= wanted.take(positions + slack, mode="clip")).all()

@@ -46,8 +46,10 @@ def test_times_can_be_month_first(assert_maps):
 
 
 def test_numbers_are_finite_and_plainly_written(assert_maps):
-    unreadable = ["1,5", "R$ 10", "NaN", "inf", "12d", "1f", "0x1p3", "1e999", "9" * 400, "1\n", "."]
-    readable = {" 1.5 ": 1.5, "-2": -2.0, "+.5": 0.5, "7.": 7.0, "1E-2": 0.01, "0.123456789": 0.123456789}
+    unreadable = ["1,5", "R$ 10", "NaN", "inf", "12d", "1f", "0x1p3", "1e999", "9" * 400]
+    unreadable += ["1\n", "."]
+    readable = {" 1.5 ": 1.5, "-2": -2.0, "+.5": 0.5, "7.": 7.0, "1E-2": 0.01}
+    readable |= {"0.123456789": 0.123456789}
     assert_maps(parse_number, readable | dict.fromkeys(unreadable))
 
 

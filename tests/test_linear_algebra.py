@@ -108,7 +108,8 @@ def test_both_solvers_handle_chained_and_disconnected_levels(spark, direct_level
     rng = random.Random(3)
     chain = [(f"s{n}", f"c{n // 2 + step}") for n in range(8) for step in (0, 1)]
     islands = [("lone", "own"), ("far", "x"), ("far", "y"), ("farther", "x"), (None, "x")]
-    rows = [(*cell, rng.uniform(10, 90)) for cell in chain + islands for _ in range(rng.randint(1, 9))]
+    cells = chain + islands
+    rows = [(*cell, rng.uniform(10, 90)) for cell in cells for _ in range(rng.randint(1, 9))]
     df = spark.createDataFrame(rows, "store string, channel string, y double")
     fit = fit_additive_effects(df, "store", "channel", "y", direct_levels)
     assert_same_rows(fit, dense_additive_fit(rows), tolerance=1e-8)
@@ -116,4 +117,4 @@ def test_both_solvers_handle_chained_and_disconnected_levels(spark, direct_level
 
 def test_least_squares_of_empty_tables(spark, empty_dir):
     assert sales.store_channel_least_squares(spark, empty_dir).isEmpty()
-    assert [row[1:] for row in rows_of(rent.rent_least_squares(spark, empty_dir))] == [(None, 0)] * 9
+    assert rows_of(rent.rent_least_squares(spark, empty_dir).drop("term")) == [(None, 0)] * 9

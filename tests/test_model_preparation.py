@@ -64,7 +64,8 @@ def test_class_weights_balance_the_classes(table):
 
 def test_scaling_uses_the_population_deviation_of_the_training_rows(table):
     schema = "x double, constant double"
-    scales = scaling.fit_scales(table(schema, [(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)]), ["x", "constant"])
+    train = table(schema, [(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)])
+    scales = scaling.fit_scales(train, train.columns)
     scaled = scaling.standard_scale(table(schema, [(3.0, 0.1), (0.0, 1.1)]), scales)
     assert_same_rows(scaled, [(math.sqrt(1.5), 0.0), (-math.sqrt(6), 1.0)])
 
@@ -125,4 +126,5 @@ def test_a_class_that_is_only_predicted_scores_zero(table):
 
 def test_nine_rows_have_no_top_tenth(table):
     scored = table("id int, y int", [(n, 1) for n in range(9)])
-    assert rows_of(evaluation.top_fraction_rate(scored, "y", ["id"], ["id"])) == [("id", 0, None, 1)]
+    rates = evaluation.top_fraction_rate(scored, "y", ["id"], ["id"])
+    assert rows_of(rates) == [("id", 0, None, 1)]

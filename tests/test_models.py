@@ -59,15 +59,16 @@ def test_boosted_trees_beat_the_best_single_signal(cancellation_output, sample_d
 
 
 def test_the_rent_forest_beats_a_line_on_area(rent_output, sample_dir):
-    homes = run_sql(f"SELECT DISTINCT * FROM ({listings_sql.CLEAN_LISTINGS})", sample_dir).to_pandas()
+    homes = run_sql(listings_sql.CLEAN_LISTINGS, sample_dir).to_pandas().drop_duplicates()
     scored = rent_output.read_table("rent_holdout").toPandas().merge(homes, validate="1:1")
     assert len(scored) == homes.rent_amount.count()
     assert scored.is_test.sum() == math.ceil(len(scored) / 5)
-    assert scored.predicted_rent.between(*scored.query("~is_test").rent_amount.agg(["min", "max"])).all()
+    known_rents = scored.query("~is_test").rent_amount
+    assert scored.predicted_rent.between(known_rents.min(), known_rents.max()).all()
 
     train, test = (rows for _, rows in scored.dropna(subset="area").groupby("is_test"))
     line = np.polyval(np.polyfit(train.area, train.rent_amount, 1), test.area)
-    assert (test.predicted_rent - test.rent_amount).abs().mean() < abs(line - test.rent_amount).mean()
+    assert abs(test.predicted_rent - test.rent_amount).mean() < abs(line - test.rent_amount).mean()
 
     importance = rent_output.read_report("rent_importance")
     assert sum(importance.values()) == pytest.approx(1)
@@ -117,7 +118,8 @@ def test_categories_that_look_like_sql_are_just_text(spark, tmp_path):
     rows = [(n, names[n % 4], float(n % 4)) for n in range(80)]
     train = spark.createDataFrame(rows, "id int, name string, y double")
     inputs = [category_input("name", names, fill="__THIS__"), number_input("id")]
-    train_forest_regressor(TrainingRows(train, ["id"], "y", inputs), trees=1).save(spark, str(tmp_path))
+    fitted = train_forest_regressor(TrainingRows(train, ["id"], "y", inputs), trees=1)
+    fitted.save(spark, str(tmp_path))
 
     model = TreeModel.load(spark, str(tmp_path))
     later = spark.createDataFrame([(0, name) for name in [*names, None]], "id int, name string")
@@ -143,7 +145,11 @@ def test_contact_lists_have_five_to_fifty_rows(spark, odd_dir, count):
 
 @pytest.mark.parametrize(
     "job",
-    [rent.train_rent_model, cancellation.train_cancellation_model, backtest.backtest_repurchase_model],
+    [
+        rent.train_rent_model,
+        cancellation.train_cancellation_model,
+        backtest.backtest_repurchase_model,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_too_few_rows_are_an_error(spark, empty_dir, job):

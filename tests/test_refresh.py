@@ -95,7 +95,7 @@ def test_the_contact_list_holds_the_likeliest_buyers(spark, sample_dir, output,
     )
 
 
-def test_a_stage_that_is_run_again_invalidates_the_later_ones(spark, odd_dir, tmp_path, monkeypatch):
+def test_rerunning_a_stage_invalidates_the_later_ones(spark, odd_dir, tmp_path, monkeypatch):
     output = OutputFolder(spark, tmp_path)
     with pytest.raises(InputError, match="no finished training_set"):
         refresh_customer_analytics(spark, odd_dir, tmp_path, stage="features")

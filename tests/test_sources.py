@@ -55,7 +55,8 @@ def test_a_large_csv_file_is_cut_between_records(spark, tmp_path):
 
     pieces = scan_csv_pieces(in_blocks, str(tmp_path), whole_file_bytes=5000)
     assert max(len(content) for _, content in rows_of(pieces)) < 5000
-    assert_same_rows(read_csv_files(pieces, "id int, a string, b string").rows.drop("file_name"), rows)
+    scan = read_csv_files(pieces, "id int, a string, b string")
+    assert_same_rows(scan.rows.drop("file_name"), rows)
 
 
 def test_listings_may_come_as_csv_with_display_headers(spark, odd_dir, tmp_path):
@@ -70,10 +71,11 @@ def test_cancellation_inputs_may_be_semicolon_csv_without_optional_columns(spark
     orders = [(1, 7, "01/03/2024 9:00", "CANCELED", "10"), (2, None, None, "PLACED", None)]
     header = ["id", "customer", "createdAt", "status", "totalAmount"]
     write_csv(tmp_path / "order_rows.csv", header, orders, delimiter=";")
-    write_csv(tmp_path / "customer_rows.csv", ["id", "dateOfBirth"], [(7, "29/02/2000")], delimiter=";")
+    customers = [(7, "29/02/2000")]
+    write_csv(tmp_path / "customer_rows.csv", ["id", "dateOfBirth"], customers, delimiter=";")
     prepared = cancellation.prepare_cancellation_table(spark, str(tmp_path))
-    calendar = ["order_day_of_week", "order_hour", "order_month"]
-    assert prepared.columns == ["order_id", "totalamount", "customer_age", *calendar, "is_cancelled"]
+    derived = ["customer_age", "order_day_of_week", "order_hour", "order_month"]
+    assert prepared.columns == ["order_id", "totalamount", *derived, "is_cancelled"]
     assert_same_rows(prepared, [(1, 10.0, 24, 4, 9, 3, 1), (2, 10.0, None, None, None, None, 0)])
 
 

@@ -82,7 +82,9 @@ def test_streamed_quotes_equal_batch_quotes(spark, run_with_stops, odd_dir, rent
     assert_same_rows(quotes.drop("sent_at"), rows_of(in_batch))
 
 
-def test_streamed_risks_equal_batch_risks(run_with_stops, sample_dir, cancellation_output, tmp_path):
+def test_streamed_risks_equal_batch_risks(
+    run_with_stops, sample_dir, cancellation_output, tmp_path
+):
     write_table(tmp_path, "customer_rows", read_rows(sample_dir, "customer_rows"))
     risks = run_with_stops(
         jobs.stream_cancellation_risk, sample_dir, "order_rows", cancellation_output.root

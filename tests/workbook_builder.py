@@ -7,6 +7,7 @@ from xml.sax.saxutils import escape
 
 _SHEET_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_SHEETS = '<sheets><sheet r:id="data"/><sheet r:id="notes"/></sheets>'
 
 
 def workbook(rows, shared_strings=True):
@@ -43,7 +44,7 @@ def workbook(rows, shared_strings=True):
             sharedStrings="sharedStrings.xml",
             styles="styles.xml",
         ),
-        "xl/workbook.xml": _part("workbook", '<sheets><sheet r:id="data"/><sheet r:id="notes"/></sheets>'),
+        "xl/workbook.xml": _part("workbook", _SHEETS),
         "xl/worksheets/sheet1.xml": _part("worksheet", f"<sheetData>{row(1, [0])}</sheetData>"),
         "xl/worksheets/sheet2.xml": _part("worksheet", f"<sheetData>{data}</sheetData>"),
         "xl/sharedStrings.xml": _part("sst", "".join(strings)),
