@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ModelError
 from tallyhouse.functions.columns import named, quoted
 from tallyhouse.models.inputs import ModelInput
-from tallyhouse.operators.columns import require_columns
+from tallyhouse.operators.columns import require_columns, select_columns
 from tallyhouse.operators.splitting import SEED, balanced_class_weights
 from tallyhouse.sources import storage
 
@@ -26,8 +26,11 @@ _PREPARED = "_input_"
 _FEATURES = "_features"
 _PREDICTION = "_prediction"
 _PROBABILITY = "_probability"
+_WEIGHT = "class_weight"
 
 _MIN_BINS = 32
+# Every running task holds this much in split statistics, outside Spark's managed memory.
+_STATISTICS_MB_PER_TASK = 48
 # Below this many rows, a tree's bootstrap sample could come out empty.
 _MIN_BOOTSTRAP_ROWS = 30
 # Fitting runs hundreds of short stages, so a task needs this many row-tree visits to pay off.
@@ -97,7 +100,7 @@ def train_forest_classifier(train: TrainingRows, trees: int = 300, depth: int =
     """A random forest in which all classes weigh the same."""
     weighted = replace(train, rows=balanced_class_weights(train.rows, train.label))
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", weightCol="class_weight"
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", weightCol=_WEIGHT
     )
     return _fit(forest, weighted, trees_at_once=trees)
 
@@ -127,35 +130,35 @@ def _fit(estimator: Estimator, train: TrainingRows, trees_at_once: int) -> TreeM
 
     # A fixed layout makes the row sampling, and so the model, independent of the input's order.
     count = train.rows.count()
-    tasks = _task_count(spark, count, trees_at_once)
-    rows = prepare.transform(train.rows.repartition(tasks, *train.key))
+    arranged = train.rows.repartition(_task_count(spark, count, trees_at_once), *train.key)
+    rows = prepare.transform(arranged.sortWithinPartitions(*train.key))
     for name, each in prepared_as.items():
         if each.codes:
             rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": each.codes}})
-    weights = [estimator.getWeightCol()] if estimator.isSet("weightCol") else []
-    storage.shared_folder(spark)
-    vectors = (
-        assemble.transform(rows.sortWithinPartitions(*train.key))
-        .select(_FEATURES, train.label, *weights)
-        .checkpoint()
-    )
+    needed = [_FEATURES, train.label, _WEIGHT]
+    vectors = select_columns(assemble.transform(rows), needed, strict=False)
+
+    _configure(estimator, train, count)
+    trees = estimator.fit(storage.checkpoint(vectors))
+    if isinstance(trees, HasTrainingSummary):
+        # The summary would travel to every scoring task, and holds a session, which cannot.
+        trees._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return TreeModel(PipelineModel([prepare, assemble, trees]))
 
+
+def _configure(estimator: Estimator, train: TrainingRows, rows: int) -> None:
     estimator.setParams(
         featuresCol=_FEATURES,
         labelCol=train.label,
         predictionCol=_PREDICTION,
         maxBins=max(_MIN_BINS, *(each.codes for each in train.inputs)),
+        maxMemoryInMB=_STATISTICS_MB_PER_TASK,
         seed=SEED,
     )
     if estimator.hasParam("bootstrap"):
-        estimator.setParams(bootstrap=count >= _MIN_BOOTSTRAP_ROWS, cacheNodeIds=True)
+        estimator.setParams(bootstrap=rows >= _MIN_BOOTSTRAP_ROWS, cacheNodeIds=True)
     if estimator.hasParam("probabilityCol"):
         estimator.setProbabilityCol(_PROBABILITY).setRawPredictionCol("_raw_prediction")
-    trees = estimator.fit(vectors)
-    if isinstance(trees, HasTrainingSummary):
-        # The summary would travel to every scoring task, and holds a session, which cannot.
-        trees._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return TreeModel(PipelineModel([prepare, assemble, trees]))
 
 
 def _task_count(spark: SparkSession, rows: int, trees_at_once: int) -> int:

@@ -13,6 +13,7 @@ from tallyhouse.functions.columns import look_up, named
 from tallyhouse.operators.columns import select_columns, stack_columns
 from tallyhouse.operators.joins import balanced_join, broadcast_limit
 from tallyhouse.operators.ranking import rank_first
+from tallyhouse.sources.storage import materialize
 
 # What a code and its row take up in a join's hash table, beside the category's own text.
 _BYTES_PER_CODE = 48
@@ -73,6 +74,11 @@ class Codebook:
 
     codes: DataFrame
 
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Codebook":
+        """The codes of all values that the columns have in ``df``."""
+        return cls(materialize(number_categories(category_counts(df, columns))))
+
     def label_encode(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_code`` for each column; null for null and unknown values.
 
@@ -89,6 +95,11 @@ class Codebook:
                 encoded = balanced_join(encoded, own, name, left_keys=df)
         return select_columns(encoded, [*df.columns, *(f"{name}_code" for name in columns)])
 
+    def one_hot_encode(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``set_indicators``, the sparse form of one indicator per column and value."""
+        indicators = set_indicators(columns, self.first_indicators(columns)[:-1])
+        return self.label_encode(df, columns).select(*map(named, df.columns), indicators)
+
     def first_indicators(self, columns: Sequence[str]) -> list[int]:
         """Where each column's one-hot indicators start, followed by the number of all of them."""
         return list(accumulate((self._sizes[name].codes for name in columns), initial=0))
@@ -107,4 +118,5 @@ class Codebook:
 def set_indicators(columns: Sequence[str], first_indicators: Sequence[int]) -> Column:
     """A label-encoded row's one-hot form: the ascending numbers of the indicators that it sets."""
     starts = zip(columns, first_indicators, strict=True)
-    return F.array_compact(F.array(*(named(f"{name}_code") + first for name, first in starts)))
+    numbers = F.array(*(named(f"{name}_code") + first for name, first in starts))
+    return F.array_compact(numbers).alias("set_indicators")

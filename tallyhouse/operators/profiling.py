@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -16,12 +16,7 @@ from pyspark.sql.types import (
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import finite
 from tallyhouse.operators.cleaning import drop_null_keys, present_value
-from tallyhouse.operators.columns import (
-    literal_table,
-    one_row_per_name,
-    select_by_type,
-    stack_columns,
-)
+from tallyhouse.operators.columns import literal_table, select_by_type
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import rank_first
 
@@ -61,23 +56,23 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
     columns = columns or select_by_type(df, "numeric").columns
-    value = finite(F.col("value"))
-    moments = (
-        stack_columns(df, columns)
-        .groupBy("column_name")
-        .agg(
+
+    def moments_of(name: str) -> Column:
+        value = finite(named(name).cast("double"))
+        return F.struct(
+            F.lit(name).alias("column_name"),
             F.count(value).alias("value_count"),
-            F.count_if(value.isNull()).alias("null_count"),
+            (F.count("*") - F.count(value)).alias("null_count"),
             F.avg(value).alias("mean_value"),
             F.stddev_samp(value).alias("std_dev"),
         )
-    )
+
+    moments = df.agg(F.array(*map(moments_of, columns)).alias("all")).select(F.inline("all"))
     names = ["min_value", "q1", "q2", "q3", "max_value"]
     quartiles = exact_quantiles(df, columns, 4).select(
         "column_name", *(F.col("quantiles")[part].alias(name) for part, name in enumerate(names))
     )
-    summary = one_row_per_name(moments, columns).join(quartiles, "column_name", "left")
-    return summary.fillna(0, ["value_count", "null_count"])
+    return moments.join(quartiles, "column_name", "left")
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

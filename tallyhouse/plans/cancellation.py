@@ -150,7 +150,7 @@ def one_hot_orders(spark: SparkSession, data_dir: str, output_dir: str | None =
     return encoded.select(
         "order_id",
         F.lit(total).cast("bigint").alias("indicator_count"),
-        encoding.set_indicators(columns, starts).alias("set_indicators"),
+        encoding.set_indicators(columns, starts),
     )
 
 

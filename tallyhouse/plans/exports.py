@@ -1,6 +1,6 @@
 """Jobs that read and inspect delivered files. Bad files are set aside and never stop a job."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tallyhouse.operators.listings import clean_listings
 from tallyhouse.operators.order_facts import FACT_NAMES, clean_orders
 from tallyhouse.operators.profiling import table_profile
 from tallyhouse.operators.training_set import join_enrichment, with_customer_key
+from tallyhouse.session import run_together
 from tallyhouse.sources import schemas
 from tallyhouse.sources.csv_files import profile_csv_files, read_csv_files
 from tallyhouse.sources.deliveries import csv_files, json_files, workbook_files
@@ -87,6 +88,32 @@ def enrich_from_open_workbooks(
     return join_enrichment(customers, with_customer_key(sheets))
 
 
+def rejected_input_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check a whole delivery: how many files and records of each dataset are rejected, and why."""
+    output = OutputFolder(spark, output_dir)
+    scans = {
+        "orders": scan_order_csv,
+        "customers": scan_customer_csv,
+        "listings": scan_listing_csv,
+        "order_json": scan_json_exports,
+        "workbooks": scan_workbooks,
+    }
+
+    def rejects_of(dataset: str) -> DataFrame:
+        scans[dataset](spark, data_dir, output.root)
+        rejects = output.read_table(f"rejected_{dataset}")
+        return rejects.select(F.lit(dataset).alias("dataset"), "reason", "file_name")
+
+    rejects = run_together(spark, *(partial(rejects_of, dataset) for dataset in scans))
+    return (
+        reduce(DataFrame.union, rejects)
+        .groupBy("dataset", "reason")
+        .agg(F.count_distinct("file_name").alias("file_count"), F.count("*").alias("reject_count"))
+    )
+
+
 def profile_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered CSV file's separator, and each column's name, inferred type and fill."""
     return profile_csv_files(csv_files(spark, data_dir, "orders", "customers", "listings"))

@@ -1,8 +1,9 @@
 """Jobs that build the customer training set, from tables, files or documents, or by increments."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import training_set
@@ -12,8 +13,10 @@ from tallyhouse.operators.customer_features import ROW_KEY
 from tallyhouse.operators.documents import flatten_customers, flatten_orders, latest_versions
 from tallyhouse.operators.order_facts import clean_orders
 from tallyhouse.plans import exports
+from tallyhouse.session import run_together
 from tallyhouse.sources.json_documents import parse_documents
 from tallyhouse.sources.outputs import OutputFolder
+from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import has_table, read_table
 from tallyhouse.streaming.increments import IncrementalTrainingSet
 
@@ -36,9 +39,11 @@ def training_set_from_files(
     Rejected files and records are stored beside it, each with its reason.
     """
     output = OutputFolder(spark, output_dir)
-    orders = exports.scan_order_csv(spark, data_dir, output.root)
-    customers = exports.scan_customer_csv(spark, data_dir, output.root).drop("file_name")
-    sheets = exports.scan_workbooks(spark, data_dir, output.root).drop("file_name", "sheet_row")
+    scans = (exports.scan_order_csv, exports.scan_customer_csv, exports.scan_workbooks)
+    orders, customers, sheets = (
+        rows.drop("file_name", "sheet_row")
+        for rows in run_together(spark, *(partial(s, spark, data_dir, output.root) for s in scans))
+    )
     table = training_set.build_training_set(orders, customers, sheets)
     return output.write_table(TRAINING_SET, table)
 
@@ -46,7 +51,7 @@ def training_set_from_files(
 def document_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set from the JSON feeds, using the latest version of each document."""
 
-    def latest(table: str, flatten, key: str, *columns: str) -> DataFrame:
+    def latest(table: str, flatten: Callable, key: str, *columns: str) -> DataFrame:
         rows = flatten(parse_documents(read_table(spark, data_dir, table)))
         versions = drop_null_keys(rows, [key]).select(key, "updated_at", "delivery_id", *columns)
         return latest_versions(versions, [key]).select(key, *columns)
@@ -56,7 +61,7 @@ def document_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     customers = latest("customer_docs", flatten_customers, "customer_id", "name", "phone", "email")
     facts = drop_null_keys(orders, ["customer_id"]).withColumnRenamed("created_at", "order_date")
-    return training_set.build_training_set(facts, customers)
+    return training_set.build_training_set(facts, materialize(customers))
 
 
 def merge_order_batch(
@@ -82,13 +87,9 @@ def merge_training_set(
     """
     raw = read_table(spark, data_dir, "order_rows")
     customers, sheet = _customers_and_sheet(spark, data_dir)
-    batches = {f"before {end}": F.col("updatedat") < F.lit(end) for end in batch_ends}
-    batches["rest"] = F.lit(True)
-    batch_of_row = F.coalesce(*(F.when(belongs, name) for name, belongs in batches.items()))
-
     table = IncrementalTrainingSet(spark, OutputFolder(spark, output_dir).path("merged"))
-    for name in batches:
-        table.merge(name, clean_orders(raw.where(batch_of_row == name)), customers, sheet)
+    for name, belongs in _batches(batch_ends):
+        table.merge(name, clean_orders(raw.where(belongs)), customers, sheet)
     metrics = ["total_orders", "total_spent", "avg_order_value", "last_order_date", "target"]
     return select_columns(table.read(), [*ROW_KEY, *metrics], strict=False)
 
@@ -101,6 +102,16 @@ def training_set_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_columns(table, [*key, *(name for name in table.columns if name not in key)])
 
 
+def _batches(ends: Sequence[str]) -> Iterator[tuple[str, Column]]:
+    """Each batch's name and its orders, as a plain range that the scan can skip files by."""
+    changed = F.col("updatedat")
+    start, remaining = "the first order", F.lit(True)
+    for end in ends:
+        yield f"{start} to {end}", remaining & (changed < end)
+        start, remaining = end, changed >= end
+    yield f"from {start}", remaining | changed.isNull()
+
+
 def _customers_and_sheet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
     has_sheet = has_table(spark, data_dir, "sheet_rows")
     sheet = read_table(spark, data_dir, "sheet_rows") if has_sheet else None

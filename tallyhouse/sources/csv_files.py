@@ -17,9 +17,13 @@ from tallyhouse.functions.numbers import is_integer_text, parse_number
 from tallyhouse.operators.cleaning import parse_as
 from tallyhouse.sources.rejects import Scan
 from tallyhouse.sources.schemas import MAX_COLUMNS
+from tallyhouse.sources.storage import materialize
 
 HeaderRule = Callable[[Column], Column]
 
+_REASON = "_reason"
+_RECORD = "_record"
+
 # Inferred column types, each of which includes the ones before it.
 _INFERRED_TYPES = ("empty", "integer", "float", "text")
 
@@ -29,67 +33,41 @@ def read_csv_files(
     schema: str,
     required: Sequence[str] = (),
     header_rule: HeaderRule = delimited.plain_name,
-    strict: bool = False,
 ) -> Scan:
     """Read the columns of ``schema`` from every file, finding them by their header names.
 
     A column that a file lacks is null there, unless it is ``required``: then the file is
     rejected, as is one that repeats a name. Short records are padded with nulls, and records
-    with more fields than the header are rejected. If ``strict``, any reject fails the job.
-    """
-
-    def accepted(checked: DataFrame) -> DataFrame:
-        is_sound = F.col("reason").isNull()
-        if strict:
-            is_sound = F.assert_true(is_sound, F.concat_ws(": ", "file_name", "reason")).isNull()
-        return checked.where(is_sound).drop("reason")
-
-    declared = StructType.fromDDL(schema)
-    headed = _with_header(files, header_rule).withColumn("reason", once(_header_fault(required)))
-
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in declared.names))
-    overlong = F.when(F.size("fields") > F.col("width"), "more fields than the header")
-    records = _records(accepted(headed).withColumn("places", places)).withColumn("reason", overlong)
+    with more fields than the header are rejected.
 
-    fields = {name: F.get("fields", F.col("places")[at]) for at, name in enumerate(declared.names)}
-    texts = (
-        accepted(records)
-        .select("file_name", *(field.alias(name) for name, field in fields.items()))
-        .withColumns({name: delimited.field_text(named(name)) for name in fields})
-    )
-    bad_files = headed.where("reason IS NOT NULL").select("file_name", "reason").distinct()
-    bad_records = records.where("reason IS NOT NULL").select("file_name", "reason", "record")
-    rejects = bad_records.unionByName(bad_files, allowMissingColumns=True)
-    return Scan(parse_as(texts, declared), rejects)
+    The fields are stored once they are split. Rows and rejects then share one reading of the
+    files, and the values of a large file are typed by many tasks.
+    """
+    names = StructType.fromDDL(schema).names
+    split = materialize(_split(files, names, required, header_rule))
+    reason = F.col(_REASON)
+    rows = split.where(reason.isNull()).select("file_name", *map(named, names))
+    rejects = split.where(reason.isNotNull()).select("file_name", reason, _RECORD).distinct()
+    return Scan(parse_as(rows, schema), rejects.toDF("file_name", "reason", "record"))
 
 
-def column_names(files: DataFrame, header_rule: HeaderRule = delimited.plain_name) -> list[str]:
-    """Every name that any file has in its header, by its earliest position."""
-    found = (
-        _with_header(files, header_rule)
-        .select(F.posexplode("names").alias("position", "name"))
-        .where("name != ''")
-        .groupBy("name")
-        .agg(F.min("position").alias("position"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise InputError(f"the files hold over {MAX_COLUMNS} column names; do they have headers?")
-    return [column.name for column in found]
+def read_csv_texts(files: DataFrame, header_rule: HeaderRule = delimited.plain_name) -> DataFrame:
+    """Every column that any file has, as text. What ``read_csv_files`` rejects fails the job."""
+    names = _column_names(files, header_rule)
+    is_sound = F.assert_true(F.col(_REASON).isNull(), F.concat_ws(": ", "file_name", _REASON))
+    return _split(files, names, (), header_rule).where(is_sound.isNull()).select(*map(named, names))
 
 
 def profile_csv_files(files: DataFrame) -> DataFrame:
     """One row per file and column: its name, the narrowest type that fits it, and its fill."""
     headed = _with_header(files, delimited.plain_name).where("header != ''")
 
-    # The header travels as record 0, so that columns without any record are listed too.
-    records = _records(headed, with_header=True).where(F.size("fields") <= F.col("width"))
-    is_header = F.col("record_number") == 0
+    # The header travels with the records, so that columns without any record are listed too.
+    records = _records(headed).where(F.size("fields") <= F.col("width"))
     cells = records.select(
         "file_name",
         "separator",
-        is_header.alias("is_header"),
+        "is_header",
         "fields",
         F.explode(F.sequence(F.lit(1), "width")).alias("column_number"),
     ).withColumn("cell", delimited.field_text(F.try_element_at("fields", "column_number")))
@@ -122,6 +100,47 @@ def profile_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _split(
+    files: DataFrame, names: Sequence[str], required: Sequence[str], header_rule: HeaderRule
+) -> DataFrame:
+    """The texts of the named columns per record. A rejected file has one row, for its header."""
+    fault, is_header = F.col("fault"), F.col("is_header")
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in names))
+    headed = (
+        _with_header(files, header_rule)
+        .withColumns({"fault": _header_fault(required), "places": places})
+        .withColumn("text", F.when(fault.isNull(), F.col("text")).otherwise(""))
+    )
+    overlong = F.size("fields") > F.col("width")
+    return (
+        _records(headed)
+        .where(~is_header | fault.isNotNull())
+        .select(
+            "file_name",
+            F.when(overlong, "more fields than the header").otherwise(fault).alias(_REASON),
+            F.when(overlong, F.col("record")).alias(_RECORD),
+            *(F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(names)),
+        )
+        .withColumns({name: delimited.field_text(named(name)) for name in names})
+    )
+
+
+def _column_names(files: DataFrame, header_rule: HeaderRule) -> list[str]:
+    """Every name that any file has in its header, by its earliest position."""
+    found = (
+        _with_header(files, header_rule)
+        .select(F.posexplode("names").alias("position", "name"))
+        .where("name != ''")
+        .groupBy("name")
+        .agg(F.min("position").alias("position"))
+        .orderBy("position", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if not 0 < len(found) <= MAX_COLUMNS:
+        raise InputError(f"the CSV files must have headers with 1 to {MAX_COLUMNS} names in all")
+    return [column.name for column in found]
+
+
 def _with_header(files: DataFrame, header_rule: HeaderRule) -> DataFrame:
     """``file_name``, ``text``, ``separator``, the column ``names`` and their number, ``width``."""
 
@@ -154,13 +173,13 @@ def _header_fault(required: Sequence[str]) -> Column:
     )
 
 
-def _records(headed: DataFrame, with_header: bool = False) -> DataFrame:
-    """One row per ``record``, with its ``fields`` and its ``record_number`` from 1."""
+def _records(headed: DataFrame) -> DataFrame:
+    """One row per ``record``, with its ``fields`` and whether it ``is_header``."""
     body = F.substr("text", F.length("header") + 1)
     records = F.array_prepend(delimited.split_records(body), F.col("header"))
-    kept = (named(name) for name in headed.columns if name not in ("text", "header", "names"))
-    rows = headed.select(*kept, F.posexplode(records).alias("record_number", "record"))
-    if not with_header:
-        rows = rows.where("record_number > 0")
-    fields = delimited.split_fields(F.col("record"), F.col("separator"))
-    return rows.withColumn("fields", once(fields))
+    kept = headed.drop("text", "header", "names").columns
+    return (
+        headed.select(*kept, F.posexplode(records).alias("index", "record"))
+        .withColumn("is_header", F.col("index") == 0)
+        .withColumn("fields", once(delimited.split_fields(F.col("record"), F.col("separator"))))
+    )

@@ -28,7 +28,6 @@ def shared_folder(spark: SparkSession) -> str:
                 f"set {SHARED_FOLDER_SETTING} to a folder that all executors share"
             )
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -52,6 +51,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, where the partitions and the order within them must be kept."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
@@ -62,6 +69,11 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in sorted order."""
     file_system, path = _locate(spark, pattern)

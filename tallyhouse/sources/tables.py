@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import InputError
-from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.delimited import plain_name, snake_case_name
 from tallyhouse.operators.cleaning import parse_as
 from tallyhouse.operators.columns import normalize_headers
 from tallyhouse.sources import schemas, storage
-from tallyhouse.sources.csv_files import HeaderRule, column_names, read_csv_files
+from tallyhouse.sources.csv_files import HeaderRule, read_csv_texts
 from tallyhouse.sources.files import scan_csv_pieces
 
 MALFORMED = "malformed_text"
@@ -85,13 +84,7 @@ def scan_csv_sniffed(
     The result has every column that any file has: typed if ``schema`` declares it, else text.
     A file or record that cannot be read fails the job rather than going missing.
     """
-    files = scan_csv_pieces(spark, path)
-    names = column_names(files, header_rule)
-    if not names:
-        raise InputError(f"there is no CSV header at {path}")
-    all_text = ", ".join(f"{quoted(name)} string" for name in names)
-    texts = read_csv_files(files, all_text, header_rule=header_rule, strict=True).rows
-    texts = texts.drop("file_name")
+    texts = read_csv_texts(scan_csv_pieces(spark, path), header_rule)
     return parse_as(texts, schema) if schema else texts
 
 

@@ -1,6 +1,8 @@
 """Upserts from micro-batches on plain Parquet."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +12,28 @@ from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.documents import latest_versions
 from tallyhouse.sources import storage
 from tallyhouse.sources.outputs import OutputFolder
+from tallyhouse.sources.tables import sink_parquet
 
 # The micro-batch that wrote a row.
 BATCH = "_batch"
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+
+class _Folder(NamedTuple):
+    batch_id: int
+    path: str
+    size: int
 
 
 class KeyedTable:
     """A table with one row per ``key``: of all that were written, the greatest in ``order``.
 
-    A batch writes only its own rows, into a folder named after it, and readers resolve the keys.
-    Every ``snapshot_every`` batches the resolved table is written instead, and earlier folders
-    are no longer read. Folders without a success marker are ignored, and a batch that is replayed
-    after a stop is recognised by its marker, so each batch takes effect exactly once.
+    A batch writes only its own rows, to ``<batch>/changes``, and readers resolve the keys. Once
+    the changes outweigh the table that they apply to, a batch writes the resolved table to
+    ``<batch>/snapshot`` instead, and earlier folders are no longer read. So rewriting never costs
+    more than a constant multiple of the changes themselves.
+
+    Folders without a success marker are ignored, and a batch that is replayed after a stop is
+    recognised by its marker, so each batch takes effect exactly once.
     """
 
     def __init__(
@@ -34,7 +43,7 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         order: Sequence[str | Column] = (BATCH,),
-        snapshot_every: int = 50,
+        min_batches_per_snapshot: int = 20,
     ):
         self.columns = StructType.fromDDL(schema).names
         # Batch numbers mean nothing without the stream's checkpoint, so the two live together.
@@ -44,49 +53,64 @@ class KeyedTable:
         self._schema = f"{schema}, {BATCH} bigint"
         self._key = key
         self._order = order
-        self._snapshot_every = snapshot_every
+        self._min_batches_per_snapshot = min_batches_per_snapshot
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        return self._resolve(self._find_folders()).drop(BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or update rows with distinct keys. Has the signature ``foreachBatch`` wants."""
-        live = self._live_folders()
-        if any(written >= batch_id for written in live):
+        if self._folders and batch_id <= self._folders[-1].batch_id:
             # A stateful stream saves its state only if the batch is computed to the end.
             rows.write.format("noop").mode("append").save()
             return
         rows = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias(BATCH))
-        kind = _CHANGES
-        if len(live) >= self._snapshot_every:
-            rows, kind = self._resolve(self._scan(live).unionByName(rows)), _SNAPSHOT
-        rows.write.mode("overwrite").parquet(f"{self._root}/{batch_id}/{kind}")
+        kind, still_needed = "changes", self._folders
+        if self._is_snapshot_due():
+            kind, still_needed = "snapshot", []
+            rows = latest_versions(self._scan(self._folders).union(rows), self._key, self._order)
+        path = f"{self._root}/{batch_id}/{kind}"
+        sink_parquet(rows, path)
+        self._folders = [*still_needed, self._measure(batch_id, path)]
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Upsert the sums of ``increments`` and the stored rows with the same keys."""
         sums = (F.sum(name).alias(name) for name in self.columns if name not in self._key)
         totals = (
             increments.withColumn("_changed", F.lit(True))
-            .unionByName(self.read(), allowMissingColumns=True)
+            .unionByName(self._resolve(self._folders), allowMissingColumns=True)
             .groupBy(*self._key)
             .agg(*sums, F.max("_changed").alias("_changed"))
         )
         self.upsert(totals.where("_changed"), batch_id)
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        live = self._live_folders()
-        rows = self._scan(live)
-        return (self._resolve(rows) if len(live) > 1 else rows).drop(BATCH)
+    @cached_property
+    def _folders(self) -> list[_Folder]:
+        """The one writer's own record of the folders, so that it lists them only once."""
+        return self._find_folders()
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_versions(rows, self._key, self._order)
+    def _find_folders(self) -> list[_Folder]:
+        """The last snapshot and the finished batches since, in order."""
+        markers = storage.matching_paths(self._spark, f"{self._root}/[0-9]*/*/_SUCCESS")
+        found = sorted((int(m.split("/")[-3]), m.removesuffix("/_SUCCESS")) for m in markers)
+        start = max((batch for batch, path in found if path.endswith("/snapshot")), default=0)
+        return [self._measure(batch, path) for batch, path in found if batch >= start]
+
+    def _measure(self, batch_id: int, path: str) -> _Folder:
+        return _Folder(batch_id, path, storage.total_bytes(self._spark, path))
+
+    def _is_snapshot_due(self) -> bool:
+        if len(self._folders) < self._min_batches_per_snapshot:
+            return False
+        base, *changes = self._folders
+        return sum(folder.size for folder in changes) >= base.size
 
-    def _scan(self, folders: dict[int, str]) -> DataFrame:
+    def _resolve(self, folders: list[_Folder]) -> DataFrame:
+        rows = self._scan(folders)
+        return latest_versions(rows, self._key, self._order) if len(folders) > 1 else rows
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         if not folders:
             return literal_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders.values())
-
-    def _live_folders(self) -> dict[int, str]:
-        """The folders of the last snapshot and of the finished batches since, by batch."""
-        markers = storage.matching_paths(self._spark, f"{self._root}/[0-9]*/*/_SUCCESS")
-        folders = {int(m.split("/")[-3]): m.removesuffix("/_SUCCESS") for m in markers}
-        start = max((n for n, folder in folders.items() if folder.endswith(_SNAPSHOT)), default=0)
-        return {batch: folder for batch, folder in folders.items() if batch >= start}
+        return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))

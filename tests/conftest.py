@@ -17,7 +17,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -47,11 +49,6 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.tables(), **odd_files.tables())

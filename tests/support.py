@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -55,7 +56,7 @@ def run_ahead(request, spark, data_dir):
     users = (item for item in request.session.items if request.fixturename in item.fixturenames)
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        job: pool.submit(lambda job=job: job(spark, data_dir).toArrow())
+        job: pool.submit(lambda job=job: scalable(job(spark, data_dir)).toArrow())
         for job in (item.callspec.params["job"] for item in users)
     }
     pool.shutdown(cancel_futures=True)
@@ -93,6 +94,14 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scalable(df):
+    """Returns ``df`` if its plan has no cross join, per-row Python or whole-table window."""
+    whole_table_window = r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC))"
+    forbidden = f"CartesianProduct|NestedLoopJoin|BatchEvalPython|{whole_table_window}"
+    assert not re.findall(forbidden, plan_of(df))
+    return df
+
+
 def _order(row):
     fractions = [value for value in row if isinstance(value, float) and not math.isnan(value)]
     others = ["fraction" if isinstance(value, float) else repr(value) for value in row]

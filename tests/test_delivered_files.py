@@ -72,6 +72,15 @@ def test_open_workbooks_widen_customers_with_inferred_types(spark, odd_dir):
     assert enriched.where("customer_id = '8'").count() == 4
 
 
+def test_a_delivery_check_counts_the_rejects_of_every_dataset(spark, odd_dir):
+    summary = exports.rejected_input_summary(spark, odd_dir)
+    assert ("orders", "no header", 2, 2) in rows_of(summary)
+    assert_same_rows(
+        summary.groupBy("dataset").sum("reject_count"),
+        [("orders", 6), ("customers", 1), ("listings", 1), ("order_json", 7), ("workbooks", 4)],
+    )
+
+
 def expected_training_set(spark, data_dir):
     files = read_rows(data_dir, "export_files")
     orders = [(o[1], o[2], o[3], o[5]) for o in brute_force.order_csv(files)]

@@ -85,6 +85,12 @@ def test_later_records_get_the_stored_codes(spark, odd_dir, tmp_path):
     )
 
 
+def test_indicators_are_numbered_by_column_then_value(table):
+    df = table("a string, b string", [("y", "x"), ("x", None), (None, None), ("", "x")])
+    encoded = encoding.Codebook.fit(df, ["a", "b"]).one_hot_encode(df, ["b", "a"])
+    assert_same_rows(encoded.drop("b"), [("y", [0, 3]), ("x", [2]), (None, []), ("", [0, 1])])
+
+
 def test_only_common_categories_are_listed(table):
     values = table("a string, b string", [(letter, None) for letter in "zzzyyxxw"])
     assert encoding.commonest_categories(values, ["a", "b"], limit=2) == {"a": ["z", "x"], "b": []}

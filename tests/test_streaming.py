@@ -95,15 +95,24 @@ def test_streamed_risks_equal_batch_risks(
 
 
 def test_a_keyed_table_reads_only_finished_batches_since_its_snapshot(spark, table, tmp_path):
-    schema = "key string, total bigint"
-    totals = KeyedTable(OutputFolder(spark, tmp_path), "totals", schema, ["key"], snapshot_every=2)
-    for batch_id, key in enumerate(["a", None, "a", None]):
+    schema, output = "key string, total bigint", OutputFolder(spark, tmp_path)
+    totals = KeyedTable(output, "totals", schema, ["key"], min_batches_per_snapshot=3)
+    for batch_id, key in enumerate(["a", None, "a", "b", None]):
         totals.add(table(schema, [(key, 10**batch_id)]), batch_id)
-    assert_same_rows(totals.read(), [("a", 101), (None, 1010)])
-    assert {file.split("/")[-3] for file in totals.read().inputFiles()} == {"2", "3"}
+    assert_same_rows(totals.read(), [("a", 101), ("b", 1000), (None, 10_010)])
+    assert {file.split("/")[-3] for file in totals.read().inputFiles()} == {"3", "4"}
 
-    (tmp_path / "totals" / "3" / "changes" / "_SUCCESS").unlink()
-    assert_same_rows(totals.read(), [("a", 101), (None, 10)])
+    (tmp_path / "totals" / "4" / "changes" / "_SUCCESS").unlink()
+    assert_same_rows(totals.read(), [("a", 101), ("b", 1000), (None, 10)])
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    ids = KeyedTable(output, "ids", "id bigint", ["id"], min_batches_per_snapshot=1)
+    for batch_id, rows in enumerate([100_000, 1, 1]):
+        ids.upsert(spark.range(rows), batch_id)
+    assert ids.read().count() == 100_000
+    assert not list(tmp_path.glob("ids/*/snapshot"))
 
 
 def test_batches_merge_once_each_and_survive_a_stop(spark, odd_dir, tmp_path, monkeypatch):
