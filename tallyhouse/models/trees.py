@@ -34,7 +34,7 @@ _STATISTICS_MB_PER_TASK = 48
 # Below this many rows, a tree's bootstrap sample could come out empty.
 _MIN_BOOTSTRAP_ROWS = 30
 # Fitting runs hundreds of short stages, so a task needs this many row-tree visits to pay off.
-_MIN_VISITS_PER_TASK = 50_000
+_MIN_VISITS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 

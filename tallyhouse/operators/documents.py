@@ -1,6 +1,6 @@
 """Flat tables from the nested order and customer documents.
 
-Every function takes deliveries that ``parse_documents`` has read, and works row by row.
+The input is always deliveries that ``parse_documents`` has read. Only ``latest_versions`` shuffles.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import JsonField
 from tallyhouse.sources import schemas
-from tallyhouse.sources.json_documents import document_field, scalar_fields, select_fields, unnest
+from tallyhouse.sources.json_documents import (
+    document_field,
+    list_fields,
+    scalar_fields,
+    select_fields,
+    unnest,
+)
+from tallyhouse.sources.storage import materialize
 
 # Of two versions of a document, the one that is greater in these columns is the later.
 VERSION_ORDER = ("updated_at", "delivery_id")
@@ -32,7 +39,7 @@ def flatten_orders(documents: DataFrame) -> DataFrame:
         "order_amount": order["total"]["orderAmount"],
         "item_count": F.array_size(order["items"].elements()),
     }
-    return select_fields(documents, documents.drop("document").columns, fields)
+    return select_fields(documents, _delivery_columns(documents), fields)
 
 
 def flatten_customers(documents: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def flatten_customers(documents: DataFrame) -> DataFrame:
         "segment_count": F.array_size(customer["segmentCustomer"].elements()),
         "store_count": F.array_size(customer["customerStore"].elements()),
     }
-    return select_fields(chosen, documents.drop("document").columns, fields)
+    return select_fields(chosen, _delivery_columns(documents), fields)
 
 
 def flatten_order_items(documents: DataFrame) -> DataFrame:
@@ -81,42 +88,41 @@ def flatten_order_items(documents: DataFrame) -> DataFrame:
 
 
 def order_tables(documents: DataFrame) -> dict[str, DataFrame]:
-    """Every declared field of the valid orders, as tables linked by delivery and position."""
+    """Every declared field of the orders, as tables linked by delivery and list position."""
     order = document_field(schemas.ORDER_DOCUMENT)
-    orders = documents.where("is_valid").withColumn("order_id", order["id"].value())
-    links = ["delivery_id", "order_id"]
-    items, item = unnest(orders, order["items"], "item_number")
+    parts = _DocumentParts(documents, order, "order_id")
+    items, item = unnest(parts.valid, parts.lists["items"], "item_number")
     return {
-        "orders": _parent_table(orders, order, "order_id"),
-        "order_items": _child_table(orders, links, order["items"], "item_number"),
+        "orders": parts.parent_table(),
+        "order_items": parts.child_table("items", "item_number"),
         "order_item_options": _child_table(
-            items, [*links, "item_number"], item["options"], "option_number"
-        ),
-        "order_payments": _child_table(
-            orders, links, order["payments"]["methods"], "payment_number"
+            items, [*parts.links, "item_number"], item["options"], "option_number"
         ),
-        "order_actions": _child_table(orders, links, order["actions"], "action_number"),
+        "order_payments": parts.child_table("payments__methods", "payment_number"),
+        "order_actions": parts.child_table("actions", "action_number"),
+        "rejected_order_docs": malformed_deliveries(parts.stored),
     }
 
 
 def customer_tables(documents: DataFrame) -> dict[str, DataFrame]:
-    """Every declared field of the valid customers, as tables linked by delivery and position."""
-    customer = document_field(schemas.CUSTOMER_DOCUMENT)
-    customers = documents.where("is_valid").withColumn("customer_id", customer["id"].value())
-
-    def child(member: str, number: str) -> DataFrame:
-        return _child_table(customers, ["delivery_id", "customer_id"], customer[member], number)
-
+    """Every declared field of the customers, as tables linked by delivery and list position."""
+    parts = _DocumentParts(documents, document_field(schemas.CUSTOMER_DOCUMENT), "customer_id")
     return {
-        "customers": _parent_table(customers, customer, "customer_id"),
-        "customer_phones": child("customerPhone", "contact_number"),
-        "customer_emails": child("customerEmail", "contact_number"),
-        "customer_addresses": child("customerAddress", "contact_number"),
-        "customer_segments": child("segmentCustomer", "segment_number"),
-        "customer_stores": child("customerStore", "store_number"),
+        "customers": parts.parent_table(),
+        "customer_phones": parts.child_table("customer_phone", "contact_number"),
+        "customer_emails": parts.child_table("customer_email", "contact_number"),
+        "customer_addresses": parts.child_table("customer_address", "contact_number"),
+        "customer_segments": parts.child_table("segment_customer", "segment_number"),
+        "customer_stores": parts.child_table("customer_store", "store_number"),
+        "rejected_customer_docs": malformed_deliveries(parts.stored),
     }
 
 
+def malformed_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that are not one JSON object, as they were received."""
+    return deliveries.where("NOT is_valid").select("delivery_id", "received_at", "body")
+
+
 def latest_versions(
     df: DataFrame, key: Sequence[str], order: Sequence[str | Column] = VERSION_ORDER
 ) -> DataFrame:
@@ -134,9 +140,27 @@ def _preferred(contacts: JsonField) -> Column:
     return F.coalesce(F.get(defaults, 0), F.get(contacts.elements(), 0))
 
 
-def _parent_table(documents: DataFrame, root: JsonField, key: str) -> DataFrame:
-    fields = {name: field for name, field in scalar_fields(root).items() if name != "id"}
-    return select_fields(documents, ["delivery_id", "received_at", key], fields)
+class _DocumentParts:
+    """Documents stored with a column per scalar and per list, so each table reads only its own."""
+
+    def __init__(self, documents: DataFrame, root: JsonField, key: str):
+        scalars = {key if name == "id" else name: f for name, f in scalar_fields(root).items()}
+        lists = list_fields(root)
+        columns = scalars | {name: field.variant() for name, field in lists.items()}
+        self.stored = materialize(select_fields(documents, _delivery_columns(documents), columns))
+        self.valid = self.stored.where("is_valid")
+        self.links = ["delivery_id", key]
+        self.lists = {name: JsonField(F.col(name), field.declared) for name, field in lists.items()}
+
+    def parent_table(self) -> DataFrame:
+        return self.valid.drop("body", "is_valid", *self.lists)
+
+    def child_table(self, name: str, number: str) -> DataFrame:
+        return _child_table(self.valid, self.links, self.lists[name], number)
+
+
+def _delivery_columns(documents: DataFrame) -> list[str]:
+    return [name for name in documents.columns if name != "document"]
 
 
 def _child_table(

@@ -5,13 +5,16 @@ instead, so that a large group spans many of them. A row's place is then its pla
 slice plus what the earlier slices hold, which takes one small summary row per slice.
 """
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.cleaning import present_value
+from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.sources.storage import materialize
 
@@ -127,15 +130,30 @@ def rank_average(
     return ranked.select(*map(named, df.columns), name)
 
 
-def sort_order(by: str, ascending: bool = True, key: Sequence[str] = ()) -> list[Column]:
-    """An order on one column with nulls last in either direction, and ties settled by ``key``."""
+def sort_rows(df: DataFrame, by: str, ascending: bool = True, key: Sequence[str] = ()) -> DataFrame:
+    """Sort by one column, with nulls last in either direction and ties settled by ``key``."""
     first = named(by).asc_nulls_last() if ascending else named(by).desc_nulls_last()
-    return [first, *map(named, key)]
+    return df.orderBy(first, *map(named, key))
 
 
-def sort_rows(df: DataFrame, by: str, ascending: bool = True, key: Sequence[str] = ()) -> DataFrame:
-    """Sort the whole table in ``sort_order``."""
-    return df.orderBy(*sort_order(by, ascending, key))
+def number_as_written(stored: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows of a Parquet table from 1, in the order in which Spark wrote them.
+
+    Only the row count of each file is gathered. The numbers come in a leading column.
+    """
+
+    def writing_order(file_name: str) -> tuple[int, ...]:
+        return tuple(map(int, re.match(r"part-(\d+)-.*c(\d+)\.", file_name).groups()))
+
+    rows = stored.withColumns(
+        {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
+    )
+    sizes = dict(rows.groupBy("_file").count().collect())
+    files = sorted(sizes, key=writing_order)
+    firsts = zip(files, accumulate(map(sizes.get, files), initial=1), strict=False)
+    starts = literal_table(stored.sparkSession, list(firsts), "_file string, _first bigint")
+    position = (F.col("_first") + F.col("_index")).alias(name)
+    return rows.join(starts, "_file", "left").select(position, *map(named, stored.columns))
 
 
 def top_rows(

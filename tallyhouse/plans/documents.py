@@ -32,7 +32,7 @@ def ingest_customer_documents(
 
 def flatten_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of all order documents and their chosen options, as one table."""
-    return documents.flatten_order_items(parse_documents(read_table(spark, data_dir, "order_docs")))
+    return documents.flatten_order_items(_parsed(spark, data_dir, "order_docs"))
 
 
 def profile_document_structure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +51,14 @@ def normalize_documents(
 ) -> DataFrame:
     """Split the documents into linked, stored tables, and list these with their sizes.
 
-    Each body is parsed once into a stored variant, from which all tables are then cut. Every
-    delivery is kept, so a table's rows are linked by ``delivery_id`` and their list positions.
+    Each body is parsed once. Every delivery is kept, so rows are linked by ``delivery_id`` and
+    their list positions. Malformed bodies are stored aside.
     """
     output = OutputFolder(spark, output_dir)
-    splitters = {"order_docs": documents.order_tables, "customer_docs": documents.customer_tables}
-    tables = {}
-    for source, split in splitters.items():
-        parsed = materialize(parse_documents(read_table(spark, data_dir, source)))
-        tables |= split(parsed) | {f"rejected_{source}": _malformed(parsed)}
-
+    tables = {
+        **documents.order_tables(_parsed(spark, data_dir, "order_docs")),
+        **documents.customer_tables(_parsed(spark, data_dir, "customer_docs")),
+    }
     run_together(spark, *(partial(output.write_table, *table) for table in tables.items()))
     sizes = [(name, *output.read_report(f"{name}_shape").values()) for name in tables]
     return literal_table(spark, sizes, "table_name string, row_count bigint, column_count int")
@@ -73,10 +71,11 @@ def _ingest(
     source: str,
     flatten: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    rows = materialize(flatten(parse_documents(read_table(spark, data_dir, source))))
-    OutputFolder(spark, output_dir).write_table(f"rejected_{source}", _malformed(rows))
+    rows = materialize(flatten(_parsed(spark, data_dir, source)))
+    malformed = documents.malformed_deliveries(rows)
+    OutputFolder(spark, output_dir).write_table(f"rejected_{source}", malformed)
     return rows.drop("received_at", "body")
 
 
-def _malformed(deliveries: DataFrame) -> DataFrame:
-    return deliveries.where("NOT is_valid").select("delivery_id", "received_at", "body")
+def _parsed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    return parse_documents(read_table(spark, data_dir, source))

@@ -8,7 +8,7 @@ from tallyhouse.operators import order_facts
 from tallyhouse.operators.cleaning import parse_currency
 from tallyhouse.operators.joins import join_with_suffixes
 from tallyhouse.operators.quantiles import quantile_bins_by_value
-from tallyhouse.operators.ranking import preview_rows, rank_average, rank_first, sort_order
+from tallyhouse.operators.ranking import number_as_written, preview_rows, rank_average, sort_rows
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.tables import read_table
 
@@ -59,8 +59,8 @@ def order_amount_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sorted_order_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the clean orders by descending amount, missing amounts last, with their positions."""
+    """Store the clean orders by descending amount, missing ones last, and read them back."""
     orders = clean_orders(spark, data_dir)
-    order = sort_order("order_amount", ascending=False, key=["order_id"])
-    export = rank_first(orders, order, "sort_position").select("sort_position", *orders.columns)
-    return OutputFolder(spark, output_dir).write_table("sorted_orders", export)
+    ordered = sort_rows(orders, "order_amount", ascending=False, key=["order_id"])
+    export = OutputFolder(spark, output_dir).write_table("sorted_orders", ordered)
+    return number_as_written(export, "sort_position")

@@ -96,15 +96,20 @@ def unnest(
 
 def scalar_fields(field: JsonField) -> dict[str, JsonField]:
     """Every declared scalar outside lists, by its path in snake case: 'total__delivery_fee'."""
+    return {name: f for name, f in _leaves(field) if not isinstance(f.declared, ArrayType)}
 
-    def walk(inner: JsonField, path: tuple[str, ...]) -> Iterator[tuple[str, JsonField]]:
-        if isinstance(inner.declared, StructType):
-            for name in inner.declared.names:
-                yield from walk(inner[name], (*path, re.sub("(?=[A-Z])", "_", name).lower()))
-        elif not isinstance(inner.declared, ArrayType):
-            yield "__".join(path) or "value", inner
 
-    return dict(walk(field, ()))
+def list_fields(field: JsonField) -> dict[str, JsonField]:
+    """Every declared list outside other lists, named like ``scalar_fields``."""
+    return {name: f for name, f in _leaves(field) if isinstance(f.declared, ArrayType)}
+
+
+def _leaves(field: JsonField, path: tuple[str, ...] = ()) -> Iterator[tuple[str, JsonField]]:
+    if not isinstance(field.declared, StructType):
+        yield "__".join(path) or "value", field
+        return
+    for name in field.declared.names:
+        yield from _leaves(field[name], (*path, re.sub("(?=[A-Z])", "_", name).lower()))
 
 
 def _with_sole_value(df: DataFrame, text: str, value_type: str) -> DataFrame:

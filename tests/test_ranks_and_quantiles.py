@@ -58,6 +58,13 @@ def test_missing_values_sort_last_either_way(table, ascending, ids):
     assert [row.id for row in ordered.collect()] == ids
 
 
+def test_rows_are_numbered_across_the_files_of_each_task(spark, tmp_path):
+    ids = spark.range(1, 101, numPartitions=3)
+    ids.write.option("maxRecordsPerFile", 15).parquet(str(tmp_path / "ids"))
+    numbered = ranking.number_as_written(spark.read.parquet(str(tmp_path / "ids")))
+    assert_same_rows(numbered, [(n, n) for n in range(1, 101)])
+
+
 def test_exact_quantiles_interpolate_like_numpy(scores):
     found = dict(rows_of(quantiles.exact_quantiles(scores, ["id", "score"], 7)))
     for name, values in scores.select("id", "score").toPandas().items():
