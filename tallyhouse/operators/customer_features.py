@@ -146,15 +146,23 @@ def spending_trends(df: DataFrame, population: DataFrame | None = None) -> DataF
 
 
 def summarize_segments(features: DataFrame, **aggregates: Column) -> DataFrame:
-    """One row per loyalty segment, empty ones included, with ``customer_count`` and more."""
+    """One row per loyalty segment with its ``customer_count`` and the given ``aggregates``.
+
+    Every segment is given one blank row, which aggregates skip, so that empty ones appear too.
+    """
     listed = [(name, order) for order, name in enumerate(SEGMENTS, start=1)]
-    segments = literal_table(
-        features.sparkSession, listed, "loyalty_segment string, segment_order int"
-    )
-    found = features.groupBy("loyalty_segment").agg(
-        F.count("*").alias("customer_count"), *(a.alias(name) for name, a in aggregates.items())
+    schema = "loyalty_segment string, segment_order int"
+    blanks = literal_table(features.sparkSession, listed, schema)
+    return (
+        features.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("loyalty_segment")
+        .agg(
+            F.max("segment_order").alias("segment_order"),
+            F.count_if(F.col("segment_order").isNull()).alias("customer_count"),
+            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        )
+        .orderBy("segment_order")
     )
-    return segments.join(found, "loyalty_segment", "full").fillna(0, ["customer_count"])
 
 
 def _score_rules() -> dict[str, dict[str, Column]]:

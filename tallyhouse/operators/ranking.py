@@ -43,7 +43,7 @@ class SortedSlices:
         self._weights = weights
         self._is_grouped = bool(by)
         self._rows = materialize(
-            df.orderBy(*by, *order).withColumns(
+            _range_sort(df, [*by, *order]).withColumns(
                 {
                     # As a struct, a null group equals itself in the join below.
                     _GROUP: F.struct(*by) if by else F.lit(0),
@@ -133,7 +133,7 @@ def rank_average(
 def sort_rows(df: DataFrame, by: str, ascending: bool = True, key: Sequence[str] = ()) -> DataFrame:
     """Sort by one column, with nulls last in either direction and ties settled by ``key``."""
     first = named(by).asc_nulls_last() if ascending else named(by).desc_nulls_last()
-    return df.orderBy(first, *map(named, key))
+    return _range_sort(df, [first, *map(named, key)])
 
 
 def number_as_written(stored: DataFrame, name: str = "position") -> DataFrame:
@@ -172,5 +172,14 @@ def preview_rows(df: DataFrame, key: str, count: int = 5) -> DataFrame:
     return top_rows(df, [key], count, "preview_position")
 
 
+def _range_sort(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``orderBy``, except that a mass of equal rows can span several ranges.
+
+    They are told apart by the partition that they come from, which a repeated task reproduces.
+    """
+    marked = df.withColumn("_origin", F.spark_partition_id())
+    return marked.orderBy(*order, "_origin").drop("_origin")
+
+
 def _span_of(weight: str) -> str:
     return f"_span_{weight}"

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
+from tallyhouse.models.holdout import Fitted
 from tallyhouse.models.repurchase import LABEL, fit_repurchase_model, repurchase_matrix, row_key
 from tallyhouse.models.trees import TreeModel
 from tallyhouse.operators.cleaning import format_phones
 from tallyhouse.operators.columns import select_by_type, select_columns
 from tallyhouse.operators.customer_features import build_customer_features
 from tallyhouse.operators.ranking import rank_average, top_rows
-from tallyhouse.operators.scaling import fit_scales, standard_scale
+from tallyhouse.operators.scaling import Scale, fit_scales, standard_scale
 from tallyhouse.plans import loyalty
 from tallyhouse.plans.customers import CONTACT_COLUMNS
 from tallyhouse.plans.model_reports import report_classifier
@@ -19,6 +20,7 @@ from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
 
 MODEL = "repurchase_model"
+SCALES = "repurchase_scales"
 SCORES = "repurchase_scores"
 CONTACT_LIST_LENGTHS = range(5, 51)
 
@@ -37,10 +39,16 @@ def standardize_repurchase_features(
     matrix = materialize(repurchase_feature_matrix(spark, data_dir).drop("label"))
     scales = fit_scales(matrix, matrix.drop(*row_key(matrix)).columns)
     constants = {name: scale._asdict() for name, scale in scales.items()}
-    OutputFolder(spark, output_dir).report("repurchase_scales", constants)
+    OutputFolder(spark, output_dir).report(SCALES, constants)
     return standard_scale(matrix, scales)
 
 
+def saved_scales(spark: SparkSession, output_dir: str) -> dict[str, Scale]:
+    """The constants of ``standardize_repurchase_features``, for ``standard_scale``."""
+    constants = OutputFolder(spark, output_dir).read_report(SCALES)
+    return {name: Scale(**scale) for name, scale in constants.items()}
+
+
 def train_repurchase_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,11 +87,8 @@ def top_repurchase_contacts(
 def store_repurchase_model(spark: SparkSession, output_dir: str) -> DataFrame:
     """Train on the stored feature table, save the model and report its hold-out quality."""
     output = OutputFolder(spark, output_dir)
-    matrix = repurchase_matrix(output.read_table(loyalty.FEATURE_TABLE))
-    key = row_key(matrix)
-    fitted = fit_repurchase_model(matrix, "label", key)
-    fitted.model.save(spark, output.path(MODEL))
-
+    fitted = _fit_and_save(output)
+    key = row_key(fitted.rows)
     scored = fitted.model.score(fitted.rows, "propensity").select(
         *key, F.col("label").alias(LABEL), "is_test", "propensity", "prediction"
     )
@@ -101,6 +106,13 @@ def store_repurchase_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     return output.write_table(SCORES, rank_average(scores, "propensity", "propensity_rank"))
 
 
+def _fit_and_save(output: OutputFolder) -> Fitted:
+    matrix = repurchase_matrix(output.read_table(loyalty.FEATURE_TABLE))
+    fitted = fit_repurchase_model(matrix, "label", row_key(matrix))
+    fitted.model.save(output.spark, output.path(MODEL))
+    return fitted
+
+
 def _score_stored_features(output: OutputFolder) -> DataFrame:
     model = TreeModel.load(output.spark, output.path(MODEL))
     return model.score(output.read_table(loyalty.FEATURE_TABLE), "propensity")
@@ -110,5 +122,6 @@ def _with_model(spark: SparkSession, data_dir: str, output_dir: str | None) -> O
     """The folder of an earlier training run, or without one a new folder with a fresh model."""
     output = OutputFolder(spark, output_dir)
     if output_dir is None:
-        train_repurchase_model(spark, data_dir, output.root)
+        loyalty.build_customer_features(spark, data_dir, output.root)
+        _fit_and_save(output)
     return output

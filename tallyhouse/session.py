@@ -14,6 +14,7 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse").config(
         map={
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording the Python call site of every column makes large plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # The JVM compiles no larger method, so wide projections run faster split up.

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from tallyhouse.errors import InputError
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import parse_number, parse_whole_number
 from tallyhouse.sources import xlsx
 from tallyhouse.sources.rejects import Scan
@@ -60,14 +61,19 @@ def read_workbooks(
     sheets = decode_sheets(files)
     declared = StructType.fromDDL(schema) if schema else infer_schema(sheets.rows, identifiers)
 
-    def column(field: StructField) -> Column:
-        cell = F.try_element_at("cells", F.lit(field.name))
+    def name_of(field: StructField) -> str:
+        is_taken = field.name in ("file_name", "sheet_row")
+        return f"{field.name}_column" if is_taken else field.name
+
+    def value_of(field: StructField) -> Column:
+        cell = named(name_of(field))
         is_identifier = field.name in identifiers and isinstance(field.dataType, StringType)
-        value = _identifier(cell) if is_identifier else _typed(cell, field.dataType)
-        taken = field.name in ("file_name", "sheet_row")
-        return value.alias(f"{field.name}_column" if taken else field.name)
+        return _identifier(cell) if is_identifier else _typed(cell, field.dataType)
 
-    rows = sheets.rows.select("file_name", "sheet_row", *map(column, declared))
+    cells = (F.try_element_at("cells", F.lit(f.name)).alias(name_of(f)) for f in declared)
+    rows = sheets.rows.select("file_name", "sheet_row", *cells).withColumns(
+        {name_of(field): value_of(field) for field in declared}
+    )
     return Scan(rows, sheets.rejects)
 
 
@@ -99,27 +105,30 @@ def infer_schema(sheet_rows: DataFrame, identifiers: Sequence[str] = ()) -> Stru
 
 
 def _typed(cell: Column, wanted: DataType) -> Column:
-    number_text = _number_text(cell)
+    if isinstance(wanted, StringType):
+        return F.when(cell.kind == "text", cell.text)
     if isinstance(wanted, BooleanType):
         return F.when(cell.kind == "boolean", cell.text.try_cast("boolean"))
+    return F.when(_is_number(cell), _from_number(cell.text, wanted))
+
+
+def _from_number(text: Column, wanted: DataType) -> Column:
     if isinstance(wanted, IntegralType):
-        return parse_whole_number(number_text, wanted.simpleString())
+        return parse_whole_number(text, wanted.simpleString())
     if isinstance(wanted, FractionalType):
-        return parse_number(number_text).try_cast(wanted)
+        return parse_number(text).try_cast(wanted)
     if isinstance(wanted, DateType):
-        serial = F.floor(parse_number(number_text))
-        epoch = F.lit(_SERIAL_EPOCH).cast("date")
-        return F.when(serial.between(*_SERIAL_RANGE), F.date_add(epoch, serial.try_cast("int")))
-    if isinstance(wanted, StringType):
-        return F.when(cell.kind == "text", cell.text)
+        serial, epoch = text.try_cast("double"), F.lit(_SERIAL_EPOCH).cast("date")
+        day = F.date_add(epoch, F.floor(serial).cast("int"))
+        return F.when(serial.between(*_SERIAL_RANGE), day)
     raise InputError(f"a sheet column cannot have the type {wanted.simpleString()}")
 
 
 def _identifier(cell: Column) -> Column:
-    number = _number_text(cell).try_cast("double")
-    digits = cell.text.try_cast("decimal(38, 0)").cast("string")
-    return F.when(cell.kind == "text", cell.text).when(number == F.rint(number), digits)
+    number = cell.text.try_cast("double")
+    digits = F.when(number == F.rint(number), cell.text.try_cast("decimal(38, 0)").cast("string"))
+    return F.when(cell.kind == "text", cell.text).when(_is_number(cell), digits)
 
 
-def _number_text(cell: Column) -> Column:
-    return F.when(cell.kind.isin("number", "date"), cell.text)
+def _is_number(cell: Column) -> Column:
+    return cell.kind.isin("number", "date")

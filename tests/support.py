@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +91,12 @@ def auc(labels, scores):
     return (ranks[labels == 1].mean() - (positives + 1) / 2) / (len(labels) - positives)
 
 
+def largest_share(df):
+    """The share of all rows that the fullest partition holds."""
+    partitions = Counter(rows_of(df.select(F.spark_partition_id())))
+    return max(partitions.values()) / partitions.total()
+
+
 def plan_of(df):
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

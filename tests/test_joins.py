@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import (
     hot_keys,
     join_with_suffixes,
 )
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, largest_share, plan_of, rows_of
 
 
 def skewed(spark, name, rows, hot):
@@ -18,11 +18,6 @@ def skewed(spark, name, rows, hot):
     return spark.range(rows, numPartitions=8).select(key.alias("key"), F.col("id").alias(name))
 
 
-def largest_share(df):
-    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture(scope="module")
 def many_tasks(shuffling_spark):
     session = shuffling_spark.newSession()

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError, MissingColumnsError
 from tallyhouse.operators import encoding, evaluation, scaling, splitting
+from tallyhouse.plans import repurchase, repurchase_sql
 from tallyhouse.plans.cancellation import stratified_order_split
 from tallyhouse.plans.listings import label_encode_listings, listing_holdout_split
 from tallyhouse.sources.outputs import OutputFolder
-from tests.support import assert_same_rows, column_of, read_rows, rows_of
+from tests.support import assert_same_rows, column_of, read_rows, rows_of, run_sql
 
 
 def test_orders_are_split_exactly_and_in_proportion(spark, data_dir):
@@ -70,6 +71,13 @@ def test_scaling_uses_the_population_deviation_of_the_training_rows(table):
     assert_same_rows(scaled, [(math.sqrt(1.5), 0.0), (-math.sqrt(6), 1.0)])
 
 
+def test_later_rows_are_scaled_with_the_saved_constants(spark, odd_dir, tmp_path):
+    standardized = repurchase.standardize_repurchase_features(spark, odd_dir, tmp_path)
+    matrix = spark.createDataFrame(run_sql(repurchase_sql.FEATURE_MATRIX, odd_dir))
+    later = scaling.standard_scale(matrix, repurchase.saved_scales(spark, tmp_path))
+    assert_same_rows(later.drop("label"), rows_of(standardized))
+
+
 def test_a_feature_matrix_needs_its_label(table):
     with pytest.raises(MissingColumnsError, match="is_active"):
         scaling.feature_matrix(table("id int", []), "is_active", ["id"])

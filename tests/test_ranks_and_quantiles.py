@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import quantiles, ranking
 from tallyhouse.operators.approximate_quantiles import approximate_quantile_bins
-from tests.support import assert_same_rows, column_of, rows_of
+from tests.support import assert_same_rows, column_of, largest_share, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,12 @@ def test_missing_values_sort_last_either_way(table, ascending, ids):
     assert [row.id for row in ordered.collect()] == ids
 
 
+def test_copies_of_one_row_are_sorted_by_several_tasks(shuffling_spark):
+    value = F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id")).alias("x")
+    copies = shuffling_spark.range(8000, numPartitions=16).select(value)
+    assert largest_share(ranking.sort_rows(copies, "x")) < 0.4
+
+
 def test_rows_are_numbered_across_the_files_of_each_task(spark, tmp_path):
     ids = spark.range(1, 101, numPartitions=3)
     ids.write.option("maxRecordsPerFile", 15).parquet(str(tmp_path / "ids"))

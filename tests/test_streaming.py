@@ -1,6 +1,8 @@
 """Streams and increments give the batch results, whatever the arrival order and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,6 +58,26 @@ def test_an_empty_stream_gives_an_empty_table(spark, empty_dir):
     assert jobs.stream_monthly_revenue(spark, empty_dir).isEmpty()
 
 
+def test_a_paced_stream_keeps_watching_until_it_is_stopped(spark, tmp_path):
+    session, order = spark.newSession(), [{"id": 1, "customer": 7}]
+    write_table(tmp_path, "order_rows", order, "first")
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="1 second")
+        running = pool.submit(jobs.stream_customer_metrics, session, tmp_path, pace=pace)
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = session.streams.active
+        try:
+            query.processAllAvailable()
+            write_table(tmp_path, "order_rows", order, "_second")
+            arriving = tmp_path / "order_rows.parquet" / "_second.parquet"
+            arriving.rename(arriving.with_name("second.parquet"))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result().select("customer_id", "total_orders")) == [(7, 2)]
+
+
 def test_customer_metrics_count_every_row_once(run_with_stops, odd_dir):
     metrics = run_with_stops(jobs.stream_customer_metrics, odd_dir, "order_rows")
     assert_same_rows(metrics, rows_of(run_sql(customers_sql.CUSTOMER_ORDER_METRICS, odd_dir)))
