@@ -9,7 +9,7 @@ _ISO_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?+"
 
 _DAY_FIRST = rf"^\d\d?+/\d\d?+/{_YEAR}(?: \d\d?+:\d\d(?::\d\d)?+)?+\z"
 _ISO_IN_UTC = rf"^{_ISO_DATE}(?:{_ISO_CLOCK}Z?+)?+\z"
-_ISO_WITH_OFFSET = rf"^{_ISO_DATE}{_ISO_CLOCK}[+-]\d\d:\d\d\z"
+_ISO_WITH_OFFSET = rf"^{_ISO_DATE}{_ISO_CLOCK}[+-](?:[01]\d|2[0-3]):[0-5]\d\z"
 
 
 def parse_time(text: Column, dayfirst: bool = True) -> Column:
@@ -22,12 +22,12 @@ def parse_time(text: Column, dayfirst: bool = True) -> Column:
     year_first = F.regexp_replace(
         text, r"^(\d++)/(\d++)/(\d++)", "$3-$2-$1" if dayfirst else "$3-$1-$2"
     )
-    # The cast validates a zone offset but then drops it, so it is taken off by hand.
-    wall_clock = text.try_cast("timestamp_ntz")
+    # The cast would silently drop a zone offset, so it is cut off and subtracted.
+    wall_clock = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz")
     offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
     return (
         F.when(text.rlike(_DAY_FIRST), year_first.try_cast("timestamp_ntz"))
-        .when(text.rlike(_ISO_IN_UTC), wall_clock)
+        .when(text.rlike(_ISO_IN_UTC), text.try_cast("timestamp_ntz"))
         .when(text.rlike(_ISO_WITH_OFFSET), wall_clock - offset)
     )
 

@@ -40,10 +40,10 @@ def monthly_revenue(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return monthly_totals(drop_unreadable(orders, ["order_date"]), by)
 
 
-def roll_up(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``monthly_totals`` up to coarser groups, or to one row."""
-    sums = (F.sum(name).alias(name) for name in ("order_count", "revenue", "priced_orders"))
-    return totals.groupBy(*by).agg(*sums).fillna(0, ["order_count", "revenue", "priced_orders"])
+def grand_totals(totals: DataFrame) -> DataFrame:
+    """All ``monthly_totals`` added up to one row."""
+    names = ("order_count", "revenue", "priced_orders")
+    return totals.agg(*(F.sum(name).alias(name) for name in names)).fillna(0)
 
 
 def with_mean_ticket(totals: DataFrame) -> DataFrame:

@@ -45,11 +45,9 @@ def class_sizes(df: DataFrame, label: str) -> dict[object, int]:
     return sizes
 
 
-def balanced_class_weights(
-    df: DataFrame, label: str, sizes: Mapping[object, int] | None = None
-) -> DataFrame:
+def balanced_class_weights(df: DataFrame, label: str) -> DataFrame:
     """Add ``class_weight``, so that every class has the same total and all rows weigh n."""
-    sizes = class_sizes(df, label) if sizes is None else sizes
+    sizes = class_sizes(df, label)
     per_class = sum(sizes.values()) / max(len(sizes), 1)
     weights = {value: per_class / size for value, size in sizes.items()}
     return df.withColumn("class_weight", look_up(named(label), weights, 0.0))

@@ -21,6 +21,7 @@ from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.order_facts import distinct_orders
 from tallyhouse.operators.profiling import null_counts
 from tallyhouse.plans.model_reports import report_classifier
+from tallyhouse.session import run_together
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import read_table
@@ -82,10 +83,12 @@ def prepare_cancellation_table(
 ) -> DataFrame:
     """Orders with their customers' traits, filled gaps, calendar features and the label."""
     inputs = _labelled_inputs(spark, data_dir)
-    fills = cancellations.fill_values(inputs)
+    fills, missing = run_together(
+        spark, lambda: cancellations.fill_values(inputs), null_counts(inputs).collect
+    )
     gaps = [
         {"column": name, "before": count, "after": 0 if name in fills else count}
-        for name, count in null_counts(inputs).collect()
+        for name, count in missing
     ]
     OutputFolder(spark, output_dir).report("cancellation_missing_values", gaps)
     return fill_constant(inputs, fills)

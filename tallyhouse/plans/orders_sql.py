@@ -12,7 +12,7 @@ def number_sql(text: str) -> str:
 def time_sql(text: str) -> str:
     """A UTC timestamp from day-first or ISO text, else null."""
     bare = f"trim({text}, ' ')"
-    iso = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?)?"
+    iso = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?"
     return rf"""
         CASE WHEN regexp_full_match({bare}, '\d\d?/\d\d?/\d{{4}}( \d\d?:\d\d(:\d\d)?)?')
              THEN try_strptime({bare}, ['%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y'])

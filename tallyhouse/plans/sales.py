@@ -34,9 +34,11 @@ def sales_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
         .transform(sales.sales_trend_alert, scope)
         .drop(*scope)
     )
-    output = OutputFolder(spark, output_dir)
-    output.report_rows("sales_kpis", sales.with_mean_ticket(sales.roll_up(totals)))
-    output.report_rows("latest_month", trend.orderBy(F.desc("sales_month")).limit(1))
+    headlines = {
+        "sales_kpis": lambda: sales.with_mean_ticket(sales.grand_totals(totals)),
+        "latest_month": lambda: trend.orderBy(F.desc("sales_month")).limit(1),
+    }
+    OutputFolder(spark, output_dir).report_all(headlines)
     return trend
 
 

@@ -4,6 +4,7 @@ This module imports nothing from the package, so it can be shipped to executors
 """
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -30,10 +31,12 @@ _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
 )
@@ -44,10 +47,14 @@ def decode_workbooks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
             try:
-                rows = _data_rows(content.as_py())
+                decoded = _as_batch(name, _data_rows(content.as_py()))
             except _DAMAGE as error:
-                rows = [{"reason": f"{type(error).__name__}: {error}"}]
-            yield pa.RecordBatch.from_pylist([{"file_name": name, **r} for r in rows], SHEET_ROWS)
+                decoded = _as_batch(name, [{"reason": f"{type(error).__name__}: {error}"}])
+            yield decoded
+
+
+def _as_batch(file_name: str, rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"file_name": file_name, **row} for row in rows], SHEET_ROWS)
 
 
 def _data_rows(content: bytes) -> list[dict]:

@@ -1,11 +1,13 @@
 import os
+from functools import partial
 
 import pytest
 
 from tallyhouse.operators.columns import literal_table
+from tallyhouse.plans.backtest import backtest_repurchase_model
 from tallyhouse.plans.cancellation import train_cancellation_model
 from tallyhouse.plans.rent import train_rent_model
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, run_together
 from tallyhouse.sources.outputs import OutputFolder
 from tests import odd_files, odd_rows
 from tests.support import TABLES, write_tables
@@ -65,16 +67,9 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="session")
-def rent_output(spark, sample_dir, tmp_path_factory):
-    """The output folder of a training run of the rent model."""
-    output = OutputFolder(spark, tmp_path_factory.mktemp("rent"))
-    train_rent_model(spark, sample_dir, output.root)
-    return output
-
-
-@pytest.fixture(scope="session")
-def cancellation_output(spark, sample_dir, tmp_path_factory):
-    """The output folder of a training run of the cancellation model."""
-    output = OutputFolder(spark, tmp_path_factory.mktemp("cancellation"))
-    train_cancellation_model(spark, sample_dir, output.root)
+def trained(spark, sample_dir, tmp_path_factory):
+    """The output folder of training runs on the sample tables, which are made side by side."""
+    output = OutputFolder(spark, tmp_path_factory.mktemp("trained"))
+    jobs = (train_rent_model, train_cancellation_model, backtest_repurchase_model)
+    run_together(spark, *(partial(job, spark, sample_dir, output.root) for job in jobs))
     return output

@@ -32,8 +32,8 @@ def assert_stratified_quarter(scored, label):
     assert abs(test[label].sum() - len(test) * scored[label].mean()) <= 1
 
 
-def test_the_backtest_forest_forecasts_about_as_well_as_recency(spark, sample_dir):
-    scored = backtest.backtest_repurchase_model(spark, sample_dir).toPandas()
+def test_the_backtest_forest_forecasts_about_as_well_as_recency(trained, sample_dir):
+    scored = trained.read_table("backtest_holdout").toPandas()
     history = run_sql(backtest_sql.BACKTEST_SET, sample_dir).to_pandas()
     assert_stratified_quarter(scored, "target")
     test = scored.merge(history, validate="1:1").query("is_test")
@@ -41,8 +41,8 @@ def test_the_backtest_forest_forecasts_about_as_well_as_recency(spark, sample_di
     assert (scored.prediction == (scored.propensity > 0.5)).all()
 
 
-def test_boosted_trees_beat_the_best_single_signal(cancellation_output, sample_dir):
-    scored = cancellation_output.read_table("cancellation_holdout").toPandas()
+def test_boosted_trees_beat_the_best_single_signal(trained, sample_dir):
+    scored = trained.read_table("cancellation_holdout").toPandas()
     table = run_sql(cancellation_sql.CANCELLATION_TABLE, sample_dir).to_pandas()
     assert len(scored) == len(table)
     assert scored.probability.between(0, 1).all()
@@ -51,16 +51,16 @@ def test_boosted_trees_beat_the_best_single_signal(cancellation_output, sample_d
     test = scored.merge(table, validate="1:1").query("is_test")
     area = auc(test.is_cancelled, test.probability)
     assert area > auc(test.is_cancelled, test.deliverytime)
-    [metrics] = cancellation_output.read_report("cancellation_metrics")
+    [metrics] = trained.read_report("cancellation_metrics")
     assert metrics["auc"] == pytest.approx(area)
     assert metrics["accuracy"] == pytest.approx((test.is_cancelled == test.prediction).mean())
-    confusion = cancellation_output.read_report("cancellation_confusion")
+    confusion = trained.read_report("cancellation_confusion")
     assert sum(cell["row_count"] for cell in confusion) == len(test)
 
 
-def test_the_rent_forest_beats_a_line_on_area(rent_output, sample_dir):
+def test_the_rent_forest_beats_a_line_on_area(trained, sample_dir):
     homes = run_sql(listings_sql.CLEAN_LISTINGS, sample_dir).to_pandas().drop_duplicates()
-    scored = rent_output.read_table("rent_holdout").toPandas().merge(homes, validate="1:1")
+    scored = trained.read_table("rent_holdout").toPandas().merge(homes, validate="1:1")
     assert len(scored) == homes.rent_amount.count()
     assert scored.is_test.sum() == math.ceil(len(scored) / 5)
     known_rents = scored.query("~is_test").rent_amount
@@ -70,13 +70,13 @@ def test_the_rent_forest_beats_a_line_on_area(rent_output, sample_dir):
     line = np.polyval(np.polyfit(train.area, train.rent_amount, 1), test.area)
     assert abs(test.predicted_rent - test.rent_amount).mean() < abs(line - test.rent_amount).mean()
 
-    importance = rent_output.read_report("rent_importance")
+    importance = trained.read_report("rent_importance")
     assert sum(importance.values()) == pytest.approx(1)
     assert importance["area"] > importance["animal"]
 
 
-def test_requests_are_answered_from_the_saved_model(spark, rent_output, odd_dir):
-    quotes = sorted(rows_of(rent.quote_rent_requests(spark, odd_dir, rent_output.root)))
+def test_requests_are_answered_from_the_saved_model(spark, trained, odd_dir):
+    quotes = sorted(rows_of(rent.quote_rent_requests(spark, odd_dir, trained.root)))
     verdicts = brute_force.validated_requests(read_rows(odd_dir, "rent_requests"))
     assert [row[:3] for row in quotes] == sorted(row[:3] for row in verdicts)
     assert all((estimate is not None) == is_valid for _, is_valid, _, estimate in quotes)

@@ -98,21 +98,19 @@ def test_only_the_latest_version_of_an_order_is_kept(spark, run_with_stops, data
     assert_same_rows(set_aside, [(d["delivery_id"],) for d in deliveries if d["order_id"] is None])
 
 
-def test_streamed_quotes_equal_batch_quotes(spark, run_with_stops, odd_dir, rent_output):
-    quotes = run_with_stops(jobs.stream_rent_quotes, odd_dir, "rent_requests", rent_output.root)
-    in_batch = rent.quote_rent_requests(spark, odd_dir, rent_output.root)
+def test_streamed_quotes_equal_batch_quotes(spark, run_with_stops, odd_dir, trained):
+    quotes = run_with_stops(jobs.stream_rent_quotes, odd_dir, "rent_requests", trained.root)
+    in_batch = rent.quote_rent_requests(spark, odd_dir, trained.root)
     assert_same_rows(quotes.drop("sent_at"), rows_of(in_batch))
 
 
-def test_streamed_risks_equal_batch_risks(
-    run_with_stops, sample_dir, cancellation_output, tmp_path
-):
+def test_streamed_risks_equal_batch_risks(run_with_stops, sample_dir, trained, tmp_path):
     write_table(tmp_path, "customer_rows", read_rows(sample_dir, "customer_rows"))
     risks = run_with_stops(
-        jobs.stream_cancellation_risk, sample_dir, "order_rows", cancellation_output.root
+        jobs.stream_cancellation_risk, sample_dir, "order_rows", trained.root
     )
     columns = ["order_id", "probability", "prediction"]
-    in_batch = cancellation_output.read_table("cancellation_holdout")
+    in_batch = trained.read_table("cancellation_holdout")
     assert_same_rows(risks.select(columns), rows_of(in_batch.select(columns)))
 
 
