@@ -161,7 +161,8 @@ def summarize_segments(features: DataFrame, **aggregates: Column) -> DataFrame:
             F.count_if(F.col("segment_order").isNull()).alias("customer_count"),
             *(aggregate.alias(name) for name, aggregate in aggregates.items()),
         )
-        .orderBy("segment_order")
+        .coalesce(1)
+        .sortWithinPartitions("segment_order")
     )
 
 
