@@ -1,6 +1,6 @@
 """Small helpers for naming and evaluating columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once even where ``body`` uses it in a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def look_up(value: Column, mapping: Mapping, default) -> Column:
     """``mapping[value]``, or ``default`` for a null or unlisted value."""
     if not mapping:

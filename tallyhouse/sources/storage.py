@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from fnmatch import fnmatch
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,12 +44,44 @@ def materialize(df: DataFrame) -> DataFrame:
     The table survives the loss of any executor. Unlike a checkpoint it is columnar and tells
     the planner its true size. It is removed when the application ends.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    df.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return Scratch(df.sparkSession).store(df)
+
+
+class Scratch:
+    """Scratch tables that are needed only for a while: a ``with`` block removes them as it ends.
+
+    It removes nothing but the folders whose names it made up itself.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def new_folder(self) -> str:
+        """A path of its own in the shared folder."""
+        self._folders.append(new_folder(self._spark, "scratch"))
+        return self._folders[-1]
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the table can be read only until it is released."""
+        folder = self.new_folder()
+        df.write.parquet(folder)
+        file_system, path = _locate(self._spark, folder)
+        file_system.deleteOnExit(path)
+        return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+    def release(self, keep_last: int = 0) -> None:
+        """Remove the tables, except for the newest ``keep_last``."""
+        while len(self._folders) > keep_last:
+            file_system, path = _locate(self._spark, self._folders.pop(0))
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
