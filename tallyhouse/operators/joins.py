@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from tallyhouse.errors import InputError
-from tallyhouse.functions.columns import look_up, named
-from tallyhouse.operators.columns import rename_columns, select_columns
+from tallyhouse.functions.columns import named
+from tallyhouse.operators.columns import literal_table, rename_columns, select_columns
 
 Skew = Literal["left", "right", "both"]
 
@@ -23,6 +23,7 @@ _KEY = "_join_key"
 _LEFT_SALT = "_left_salt"
 _RIGHT_SALT = "_right_salt"
 _MATCHED = "_matched"
+_PIECES = "_pieces"
 
 
 def balanced_join(
@@ -54,7 +55,7 @@ def balanced_join(
     salts = []
     if hot_left:
         left = _scatter(left, on, hot_left, _LEFT_SALT)
-        right = _copy(right, on, hot_left, _LEFT_SALT)
+        right = _copy(right, on, hot_left, _LEFT_SALT).drop(_PIECES)
         salts.append(_LEFT_SALT)
     if hot_right:
         right = _scatter(right, on, hot_right, _RIGHT_SALT)
@@ -64,8 +65,8 @@ def balanced_join(
     joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [on, *salts], how)
     if hot_right:
         # A key that is hot on the right has matches, so an unmatched copy met an empty piece.
-        joined = joined.where(F.col(_MATCHED).isNotNull() | (_pieces(on, hot_right) == 1))
-    return joined.drop(_MATCHED, *salts)
+        joined = joined.where(F.col(_MATCHED).isNotNull() | (F.col(_PIECES) == 1))
+    return joined.drop(_MATCHED, _PIECES, *salts)
 
 
 def join_with_suffixes(
@@ -149,19 +150,32 @@ def _scatter(df: DataFrame, on: str, hot: dict[object, int], salt: str) -> DataF
     """Give each row of a hot key the number of one of its pieces.
 
     A task that is run again must send each row where it went before. So the number follows from
-    the row's values, except fractions, whose last digits may vary between runs, and from its
-    partition, which separates exact copies.
+    the row's integers, or failing these its texts, and from its partition, which separates exact
+    copies. Other columns are left alone, so that they can still be pruned.
     """
-    exact = (named(f.name) for f in df.schema if isinstance(f.dataType, IntegralType | StringType))
-    pieces = F.when(named(on).isNull(), hot.get(None, 1)).otherwise(_pieces(on, hot))
-    piece = F.pmod(F.hash(*exact, F.spark_partition_id()), pieces)
-    return df.withColumn(salt, F.when(pieces > 1, piece).otherwise(0))
+    integers, texts = (
+        [named(f.name) for f in df.schema if isinstance(f.dataType, kind) and f.name != on]
+        for kind in (IntegralType, StringType)
+    )
+    piece = F.pmod(F.hash(*(integers or texts), F.spark_partition_id()), F.col(_PIECES))
+    return _with_pieces(df, on, hot).withColumn(salt, piece).drop(_PIECES)
 
 
 def _copy(df: DataFrame, on: str, hot: dict[object, int], salt: str) -> DataFrame:
     """Repeat each row of a hot key once for every one of its pieces."""
-    return df.withColumn(salt, F.explode(F.sequence(F.lit(0), _pieces(on, hot) - 1)))
-
-
-def _pieces(on: str, hot: dict[object, int]) -> Column:
-    return look_up(named(on), {key: n for key, n in hot.items() if key is not None}, 1)
+    numbers = F.sequence(F.lit(0), F.col(_PIECES) - 1)
+    return _with_pieces(df, on, hot).withColumn(salt, F.explode(numbers))
+
+
+def _with_pieces(df: DataFrame, on: str, hot: dict[object, int]) -> DataFrame:
+    """Add the number of pieces of each row's key. ``hot_keys`` bounds what is broadcast."""
+    listed = [(key, pieces) for key, pieces in hot.items() if key is not None]
+    key_type = df.schema[on].dataType
+    key_type = "bigint" if isinstance(key_type, IntegralType) else key_type.simpleString()
+    table = literal_table(df.sparkSession, listed, f"_hot_key {key_type}, {_PIECES} int")
+    unlisted = F.when(named(on).isNull(), hot.get(None, 1)).otherwise(1)
+    return (
+        df.join(F.broadcast(table), named(on) == F.col("_hot_key"), "left")
+        .withColumn(_PIECES, F.coalesce(_PIECES, unlisted))
+        .drop("_hot_key")
+    )

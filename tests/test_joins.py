@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
 from tallyhouse.operators.joins import (
     attach_global_stats,
     balanced_join,
@@ -55,6 +56,14 @@ def test_a_hot_key_is_spread_over_tasks(many_tasks, hot):
     assert largest_share(balanced_join(keys, facts, "key", skewed="right")) < 0.1
 
 
+def test_the_plan_does_not_grow_with_the_hot_keys(shuffling_spark, monkeypatch):
+    ids = shuffling_spark.range(5000).select("id", F.col("id").cast("string").alias("text"))
+    monkeypatch.setattr(joins, "hot_keys", lambda *_: dict.fromkeys(range(3000), 2))
+    joined = balanced_join(ids, ids.select("id"), "id")
+    assert len(plan_of(joined)) < 5000
+    assert_same_rows(joined, rows_of(ids))
+
+
 def test_exact_copies_are_spread_too(many_tasks):
     copies = skewed(many_tasks, "a", 90_000, 1).drop("a")
     assert largest_share(balanced_join(copies, copies.distinct(), "key")) < 0.2
