@@ -16,7 +16,7 @@ from tallyhouse.operators.cleaning import drop_null_keys
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.gram import sparse_gram_matrix
 from tallyhouse.operators.joins import balanced_join
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import Scratch, materialize
 
 DIRECT_LEVELS = 500
 
@@ -97,13 +97,14 @@ def _solve_iteratively(cells: DataFrame) -> DataFrame:
         .withColumnRenamed("total", "residual")
         .withColumns({"effect": F.lit(0.0), "direction": gradient})
     )
-    error = _sum(state, residual * gradient)
+    error, trials = _sum(state, residual * gradient), Scratch(cells.sparkSession)
     for _ in range(_MAX_ITERATIONS):
         if error <= good_enough:
             return state.select("narrow", "effect")
         moved = balanced_join(cells, state.select("narrow", "direction"), "narrow")
         response = _absorbed_sums(moved, direction).select("narrow", "total")
-        trial = materialize(state.join(response, "narrow"))
+        trial = trials.store(state.join(response, "narrow"))
+        trials.release(keep_last=1)
         step = error / _sum(trial, direction * F.col("total"))
         state = trial.withColumns(
             {

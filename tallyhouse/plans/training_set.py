@@ -14,6 +14,7 @@ from tallyhouse.operators.documents import flatten_customers, flatten_orders, la
 from tallyhouse.operators.order_facts import clean_orders
 from tallyhouse.plans import exports
 from tallyhouse.session import run_together
+from tallyhouse.sources.deliveries import document_deliveries
 from tallyhouse.sources.json_documents import parse_documents
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
@@ -52,7 +53,7 @@ def document_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set from the JSON feeds, using the latest version of each document."""
 
     def latest(table: str, flatten: Callable, key: str, *columns: str) -> DataFrame:
-        rows = flatten(parse_documents(read_table(spark, data_dir, table)))
+        rows = flatten(parse_documents(document_deliveries(spark, data_dir, table)))
         versions = drop_null_keys(rows, [key]).select(key, "updated_at", "delivery_id", *columns)
         return latest_versions(versions, [key]).select(key, *columns)
 
@@ -79,15 +80,18 @@ def merge_training_set(
     data_dir: str,
     output_dir: str | None = None,
     batch_ends: Sequence[str] = ("2024-01-01", "2024-10-01"),
+    keep_versions: int = 0,
 ) -> DataFrame:
     """Backfill the training set batch by batch, never reading a merged order again.
 
     Orders are batched by their last change: one batch up to each of the ascending
     ``batch_ends``, and one for the rest. A second run picks up where the first one stopped.
+    With ``keep_versions``, the run keeps only so many of the versions that it writes.
     """
     raw = read_table(spark, data_dir, "order_rows")
     customers, sheet = _customers_and_sheet(spark, data_dir)
-    table = IncrementalTrainingSet(spark, OutputFolder(spark, output_dir).path("merged"))
+    folder = OutputFolder(spark, output_dir).path("merged")
+    table = IncrementalTrainingSet(spark, folder, keep_versions)
     for name, belongs in _batches(batch_ends):
         table.merge(name, clean_orders(raw.where(belongs)), customers, sheet)
     metrics = ["total_orders", "total_spent", "avg_order_value", "last_order_date", "target"]

@@ -50,7 +50,7 @@ def materialize(df: DataFrame) -> DataFrame:
 class Scratch:
     """Scratch tables that are needed only for a while: a ``with`` block removes them as it ends.
 
-    It removes nothing but the folders whose names it made up itself.
+    It removes nothing but folders that did not exist before it took charge of them.
     """
 
     def __init__(self, spark: SparkSession):
@@ -68,6 +68,11 @@ class Scratch:
         self._folders.append(new_folder(self._spark, "scratch"))
         return self._folders[-1]
 
+    def claim(self, folder: str) -> None:
+        """Take charge of a folder that is about to be written, unless it exists already."""
+        if not exists(self._spark, folder):
+            self._folders.append(folder)
+
     def store(self, df: DataFrame) -> DataFrame:
         """Like ``materialize``, but the table can be read only until it is released."""
         folder = self.new_folder()

@@ -17,11 +17,16 @@ class IncrementalTrainingSet:
     A version holds the running totals per customer, the ids of all batches in them, and the
     training set. That is written last, and its success marker makes the version current. So a
     stop leaves the previous version in force, and the next merge writes over the remains.
+
+    With ``keep_versions`` other than 0, only so many of the versions that this object has written
+    are kept. Versions of earlier runs are never touched.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int = 0):
         self._spark = spark
         self._root = root
+        self._keep_versions = keep_versions
+        self._own_versions = storage.Scratch(spark)
 
     def read(self) -> DataFrame:
         """The current training set."""
@@ -53,11 +58,14 @@ class IncrementalTrainingSet:
             totals = add_totals(stored, totals)
 
         version = previous + 1
+        self._own_versions.claim(f"{self._root}/{version}")
         totals = sink_parquet(totals, self._path(version, "totals"))
         batches = json.dumps([*merged, batch_id])
         storage.write_text(self._spark, self._path(version, "batches.json"), batches)
         table = assemble_training_set(metrics_from_totals(totals), customers, extra)
         sink_parquet(table, self._path(version, "training_set"))
+        if self._keep_versions > 0:
+            self._own_versions.release(keep_last=self._keep_versions)
         return True
 
     def _current_version(self) -> int:

@@ -5,7 +5,7 @@ be dropped for being late. Jobs whose rows follow from a single record hold no s
 table's key absorbs redeliveries.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.rent import quote, validate_requests
@@ -30,6 +30,10 @@ _LATEST_ORDER = """
     created_at timestamp_ntz, updated_at timestamp_ntz, order_amount double
 """
 _SET_ASIDE = "delivery_id bigint, received_at timestamp_ntz, body string, reason string"
+_QUOTES = """
+    request_id bigint, sent_at timestamp_ntz, is_valid boolean, failed_fields string,
+    predicted_rent double
+"""
 _RISK = "order_id bigint, customer_id bigint, probability double, prediction int"
 
 
@@ -39,8 +43,8 @@ def stream_customer_metrics(
     """Keep each customer's order metrics current as raw orders arrive."""
     orders = order_facts.clean_orders(read_stream(spark, data_dir, "order_rows", pace))
     metrics = order_facts.customer_order_metrics(orders)
-    output = OutputFolder(spark, output_dir)
-    table = KeyedTable(output, "customer_metrics", metrics.schema.toDDL(), ["customer_id"])
+    output, schema = OutputFolder(spark, output_dir), metrics.schema.toDDL()
+    table = KeyedTable(output, "customer_metrics", schema, ["customer_id"], expire=pace.expire)
     run_stream(metrics, table.upsert, table.checkpoint, pace)
     return table.read()
 
@@ -49,8 +53,8 @@ def stream_monthly_revenue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the revenue of each month and channel current, counting redelivered orders once."""
-    key = ["sales_month", "channel"]
-    table = KeyedTable(OutputFolder(spark, output_dir), "monthly_revenue", _MONTHLY_TOTALS, key)
+    output, key = OutputFolder(spark, output_dir), ["sales_month", "channel"]
+    table = KeyedTable(output, "monthly_revenue", _MONTHLY_TOTALS, key, expire=pace.expire)
 
     def add(new_orders: DataFrame, batch_id: int) -> None:
         table.add(sales.monthly_totals(new_orders, ["channel"]), batch_id)
@@ -69,8 +73,10 @@ def stream_order_upserts(
     Deliveries that are broken or name no order go to ``rejected_deliveries``.
     """
     output = OutputFolder(spark, output_dir)
-    orders = KeyedTable(output, "latest_orders", _LATEST_ORDER, ["order_id"], VERSION_ORDER)
-    rejects = _rejected_deliveries(output)
+    orders = KeyedTable(
+        output, "latest_orders", _LATEST_ORDER, ["order_id"], VERSION_ORDER, expire=pace.expire
+    )
+    rejects = _rejected_deliveries(output, pace.expire)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -104,14 +110,13 @@ def stream_rent_quotes(
     """Validate and answer rent requests as they arrive. A request keeps its first answer."""
     model = saved_rent_model(spark, data_dir, output_dir)
     requests = validate_requests(read_stream(spark, data_dir, "rent_requests", pace))
-    quotes = quote(model, requests)
-    output = OutputFolder(spark, output_dir)
-    table = KeyedTable(output, "rent_quotes", quotes.schema.toDDL(), ["request_id"], _first_wins())
+    table = _first_wins(OutputFolder(spark, output_dir), "rent_quotes", _QUOTES, "request_id", pace)
 
+    # The model's categories are joined on per batch, where hot ones can be found and spread.
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.distinct(), batch_id)
+        table.upsert(quote(model, batch.distinct()), batch_id)
 
-    run_stream(quotes, store, table.checkpoint, pace)
+    run_stream(requests, store, table.checkpoint, pace)
     return table.read()
 
 
@@ -121,7 +126,7 @@ def stream_cancellation_risk(
     """Score each arriving order's risk of cancellation. An order keeps its first score."""
     model = saved_cancellation_model(spark, data_dir, output_dir)
     output = OutputFolder(spark, output_dir)
-    table = KeyedTable(output, "cancellation_risk", _RISK, ["order_id"], _first_wins())
+    table = _first_wins(output, "cancellation_risk", _RISK, "order_id", pace)
 
     # Joining per batch sees the current customers, and lets hot customers be found and spread.
     def score(raw_orders: DataFrame, batch_id: int) -> None:
@@ -133,9 +138,9 @@ def stream_cancellation_risk(
     return table.read()
 
 
-def _rejected_deliveries(output: OutputFolder) -> KeyedTable:
-    return KeyedTable(output, "rejected_deliveries", _SET_ASIDE, ["delivery_id"])
+def _rejected_deliveries(output: OutputFolder, expire: bool = False) -> KeyedTable:
+    return KeyedTable(output, "rejected_deliveries", _SET_ASIDE, ["delivery_id"], expire=expire)
 
 
-def _first_wins() -> list[Column]:
-    return [-F.col(BATCH)]
+def _first_wins(output: OutputFolder, name: str, schema: str, key: str, pace: Pace) -> KeyedTable:
+    return KeyedTable(output, name, schema, [key], [-F.col(BATCH)], expire=pace.expire)

@@ -34,6 +34,9 @@ class KeyedTable:
 
     Folders without a success marker are ignored, and a batch that is replayed after a stop is
     recognised by its marker, so each batch takes effect exactly once.
+
+    With ``expire``, the folders that this writer made are removed two snapshots later, which
+    leaves readers time to finish. Folders of earlier runs are never touched.
     """
 
     def __init__(
@@ -44,6 +47,7 @@ class KeyedTable:
         key: Sequence[str],
         order: Sequence[str | Column] = (BATCH,),
         min_batches_per_snapshot: int = 20,
+        expire: bool = False,
     ):
         self.columns = StructType.fromDDL(schema).names
         # Batch numbers mean nothing without the stream's checkpoint, so the two live together.
@@ -54,6 +58,8 @@ class KeyedTable:
         self._key = key
         self._order = order
         self._min_batches_per_snapshot = min_batches_per_snapshot
+        self._expire = expire
+        self._superseded, self._current = storage.Scratch(self._spark), storage.Scratch(self._spark)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -71,7 +77,13 @@ class KeyedTable:
             kind, still_needed = "snapshot", []
             rows = latest_versions(self._scan(self._folders).union(rows), self._key, self._order)
         path = f"{self._root}/{batch_id}/{kind}"
+        owner = storage.Scratch(self._spark) if kind == "snapshot" else self._current
+        if self._expire:
+            owner.claim(f"{self._root}/{batch_id}")
         sink_parquet(rows, path)
+        if owner is not self._current:
+            self._superseded.release()
+            self._superseded, self._current = self._current, owner
         self._folders = [*still_needed, self._measure(batch_id, path)]
 
     def add(self, increments: DataFrame, batch_id: int) -> None:

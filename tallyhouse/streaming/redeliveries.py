@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALTS = 64
+
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """In update mode, each key's row once: in the micro-batch that first brings it.
+    """Each key's row once: in the micro-batch that first brings it.
 
-    Streaming ``dropDuplicates`` shuffles every copy of a key to one task. This aggregate folds
-    copies before the shuffle. A micro-batch has one current timestamp, which a replay keeps, so
-    a key is new while its first and its last sighting coincide.
+    Streaming ``dropDuplicates`` shuffles every copy of a key to one task. So the copies are first
+    thinned out in several tasks, by the partition that they come from.
     """
-    others = [name for name in stream.columns if name != key]
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            *(F.first(name).alias(name) for name in others),
-            (F.min("_seen") == F.max("_seen")).alias("_is_new"),
-        )
-        .where("_is_new")
-        .select(stream.columns)
-    )
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])

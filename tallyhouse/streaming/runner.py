@@ -23,10 +23,14 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: it catches up and ends, or with ``every`` it keeps watching."""
+    """How a stream runs: it catches up and ends, or with ``every`` it keeps watching.
+
+    With ``expire``, it removes the table versions that it has written and superseded itself.
+    """
 
     every: str | None = None
     files_per_batch: int = 1000
+    expire: bool = False
 
 
 CATCH_UP = Pace()

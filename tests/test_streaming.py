@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans import customers_sql, rent, training_set_sql
-from tallyhouse.plans.training_set import merge_order_batch
+from tallyhouse.plans.training_set import merge_order_batch, merge_training_set
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.streaming import increments, jobs, jobs_sql
-from tallyhouse.streaming.keyed_table import KeyedTable
+from tallyhouse.streaming.keyed_table import BATCH, KeyedTable
 from tallyhouse.streaming.runner import Pace
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_table, write_tables
@@ -126,6 +126,22 @@ def test_a_keyed_table_reads_only_finished_batches_since_its_snapshot(spark, tab
     assert_same_rows(totals.read(), [("a", 101), ("b", 1000), (None, 10)])
 
 
+def test_a_writer_expires_only_its_own_superseded_folders(spark, table, tmp_path):
+    schema, output = "key string, total bigint", OutputFolder(spark, tmp_path)
+    for batch_ids in ([0], range(1, 8)):
+        totals = KeyedTable(output, "totals", schema, ["key"], [BATCH], 3, expire=True)
+        for batch_id in batch_ids:
+            totals.add(table(schema, [("a", 1)]), batch_id)
+    assert rows_of(totals.read()) == [("a", 8)]
+    assert sorted(int(path.name) for path in tmp_path.glob("totals/*")) == [0, 3, 4, 5, 6, 7]
+
+
+def test_a_backfill_can_keep_just_its_last_version(spark, odd_dir, tmp_path):
+    merged = merge_training_set(spark, odd_dir, tmp_path, keep_versions=1)
+    assert_same_rows(merged, rows_of(run_sql(training_set_sql.TRAINING_SET_METRICS, odd_dir)))
+    assert [path.name for path in tmp_path.glob("merged/*")] == ["3"]
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     output = OutputFolder(spark, tmp_path)
     ids = KeyedTable(output, "ids", "id bigint", ["id"], min_batches_per_snapshot=1)
