@@ -24,8 +24,8 @@ def separator_of(text: Column) -> Column:
 
 
 def first_record(text: Column) -> Column:
-    """The record that the text starts with; empty text if its first line is empty."""
-    return F.regexp_extract(text, f"^{_RECORD}", 0)
+    """The first non-empty record, or empty text if there is none."""
+    return F.regexp_extract(text, _RECORD, 0)
 
 
 def split_records(text: Column) -> Column:
@@ -34,10 +34,11 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column, separator: Column) -> Column:
-    """A record's fields, with their quotes still on."""
-    field = F.concat(F.lit(f"({_QUOTED_FIELD}[^"), separator, F.lit("]*+)"), separator)
+    """A record's fields, with their quotes still on. The separator is no letter or digit."""
+    literal = F.concat(F.lit("\\"), separator)
+    field = F.concat(F.lit(f"({_QUOTED_FIELD}[^"), literal, F.lit("]*+)"), literal)
     around_quotes = F.regexp_extract_all(F.concat(record, separator), field, 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, separator))
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, literal))
 
 
 def field_text(field: Column) -> Column:

@@ -1,9 +1,9 @@
 """Flat tables from the nested order and customer documents.
 
-The input is always deliveries that ``parse_documents`` has read. Only ``latest_versions`` shuffles.
+The input is deliveries that ``parse_documents`` has read. Only ``latest_versions`` shuffles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +13,13 @@ from tallyhouse.sources import schemas
 from tallyhouse.sources.json_documents import (
     document_field,
     list_fields,
+    parse_documents,
     scalar_fields,
     select_fields,
+    stray_values,
     unnest,
 )
+from tallyhouse.sources.rejects import Scan
 from tallyhouse.sources.storage import materialize
 
 # Of two versions of a document, the one that is greater in these columns is the later.
@@ -88,7 +91,7 @@ def flatten_order_items(documents: DataFrame) -> DataFrame:
 
 
 def order_tables(documents: DataFrame) -> dict[str, DataFrame]:
-    """Every declared field of the orders, as tables linked by delivery and list position."""
+    """Every field of the orders, as tables linked by delivery and list position."""
     order = document_field(schemas.ORDER_DOCUMENT)
     parts = _DocumentParts(documents, order, "order_id")
     items, item = unnest(parts.valid, parts.lists["items"], "item_number")
@@ -100,12 +103,13 @@ def order_tables(documents: DataFrame) -> dict[str, DataFrame]:
         ),
         "order_payments": parts.child_table("payments__methods", "payment_number"),
         "order_actions": parts.child_table("actions", "action_number"),
+        "order_other_values": parts.other_values(),
         "rejected_order_docs": malformed_deliveries(parts.stored),
     }
 
 
 def customer_tables(documents: DataFrame) -> dict[str, DataFrame]:
-    """Every declared field of the customers, as tables linked by delivery and list position."""
+    """Every field of the customers, as tables linked by delivery and list position."""
     parts = _DocumentParts(documents, document_field(schemas.CUSTOMER_DOCUMENT), "customer_id")
     return {
         "customers": parts.parent_table(),
@@ -114,6 +118,7 @@ def customer_tables(documents: DataFrame) -> dict[str, DataFrame]:
         "customer_addresses": parts.child_table("customer_address", "contact_number"),
         "customer_segments": parts.child_table("segment_customer", "segment_number"),
         "customer_stores": parts.child_table("customer_store", "store_number"),
+        "customer_other_values": parts.other_values(),
         "rejected_customer_docs": malformed_deliveries(parts.stored),
     }
 
@@ -123,6 +128,20 @@ def malformed_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.where("NOT is_valid").select("delivery_id", "received_at", "body")
 
 
+def latest_documents(
+    deliveries: DataFrame, flatten: Callable[[DataFrame], DataFrame], key: str
+) -> Scan:
+    """The flat, latest version of each raw document. Malformed and id-less ones are rejected."""
+    has_no_id = F.col(key).isNull()
+    flat = flatten(parse_documents(deliveries.withColumn("_text", F.col("body")), "_text"))
+    rows = materialize(flat.drop("_text").withColumn("body", F.when(has_no_id, F.col("body"))))
+    reason = F.when(F.col("is_valid"), "no id").otherwise("not one JSON object").alias("reason")
+    return Scan(
+        latest_versions(rows.where(~has_no_id).drop("body", "is_valid"), [key]),
+        rows.where(has_no_id).select("delivery_id", "received_at", "body", reason),
+    )
+
+
 def latest_versions(
     df: DataFrame, key: Sequence[str], order: Sequence[str | Column] = VERSION_ORDER
 ) -> DataFrame:
@@ -147,13 +166,18 @@ class _DocumentParts:
         scalars = {key if name == "id" else name: f for name, f in scalar_fields(root).items()}
         lists = list_fields(root)
         columns = scalars | {name: field.variant() for name, field in lists.items()}
+        columns["_other"] = stray_values(root.root, root.declared, F.lit("$"))
         self.stored = materialize(select_fields(documents, _delivery_columns(documents), columns))
         self.valid = self.stored.where("is_valid")
         self.links = ["delivery_id", key]
         self.lists = {name: JsonField(F.col(name), field.declared) for name, field in lists.items()}
 
     def parent_table(self) -> DataFrame:
-        return self.valid.drop("body", "is_valid", *self.lists)
+        return self.valid.drop("body", "is_valid", "_other", *self.lists)
+
+    def other_values(self) -> DataFrame:
+        """The undeclared and the mistyped values, which no other table has a column for."""
+        return self.valid.select(*self.links, F.inline("_other"))
 
     def child_table(self, name: str, number: str) -> DataFrame:
         return _child_table(self.valid, self.links, self.lists[name], number)

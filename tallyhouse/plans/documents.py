@@ -10,10 +10,10 @@ from tallyhouse.operators import documents
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.document_structure import document_structure
 from tallyhouse.session import run_together
+from tallyhouse.sources.deliveries import document_deliveries
 from tallyhouse.sources.json_documents import parse_documents
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
-from tallyhouse.sources.tables import read_table
 
 
 def ingest_order_documents(
@@ -38,7 +38,7 @@ def flatten_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_document_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which paths occur in the documents, with which JSON types and how often."""
     orders, customers = (
-        document_structure(read_table(spark, data_dir, name)).select(
+        document_structure(document_deliveries(spark, data_dir, name)).select(
             F.lit(name).alias("source_table"), "*"
         )
         for name in ("order_docs", "customer_docs")
@@ -52,7 +52,8 @@ def normalize_documents(
     """Split the documents into linked, stored tables, and list these with their sizes.
 
     Each body is parsed once. Every delivery is kept, so rows are linked by ``delivery_id`` and
-    their list positions. Malformed bodies are stored aside.
+    their list positions. Values that have no column, or do not fit theirs, are kept by their JSON
+    path in two more tables. Malformed bodies are stored aside.
     """
     output = OutputFolder(spark, output_dir)
     tables = {
@@ -78,4 +79,4 @@ def _ingest(
 
 
 def _parsed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return parse_documents(read_table(spark, data_dir, source))
+    return parse_documents(document_deliveries(spark, data_dir, source))

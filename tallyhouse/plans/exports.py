@@ -12,14 +12,20 @@ from tallyhouse.operators.order_facts import FACT_NAMES, clean_orders
 from tallyhouse.operators.profiling import table_profile
 from tallyhouse.operators.training_set import join_enrichment, with_customer_key
 from tallyhouse.session import run_together
-from tallyhouse.sources import schemas
-from tallyhouse.sources.csv_files import profile_csv_files, read_csv_files
-from tallyhouse.sources.deliveries import csv_files, json_files, workbook_files
+from tallyhouse.sources import schemas, workbooks
+from tallyhouse.sources.csv_files import (
+    list_fields,
+    profile_csv_files,
+    read_csv_files,
+    read_csv_table,
+)
+from tallyhouse.sources.deliveries import csv_files, delivered_datasets, json_files, workbook_files
 from tallyhouse.sources.json_documents import document_field, parse_exports, select_fields
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import read_table
-from tallyhouse.sources.workbooks import read_workbooks
+
+_CSV_DATASETS = ("orders", "customers", "listings")
 
 
 def scan_order_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,7 +78,7 @@ def scan_json_exports(
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The first sheets of all enrichment workbooks as one typed table."""
-    scan = read_workbooks(workbook_files(spark, data_dir), schemas.ENRICHMENT_SHEET)
+    scan = workbooks.read_workbooks(workbook_files(spark, data_dir), schemas.ENRICHMENT_SHEET)
     rows = OutputFolder(spark, output_dir).set_aside("workbooks", scan)
     return rename_columns(rows, {"id": "customer_id", "lastcontact": "last_contact"})
 
@@ -80,10 +86,16 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None =
 def enrich_from_open_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Customers widened by whatever columns the workbooks hold, with their types inferred."""
+    """Customers widened by whatever columns the workbooks hold, with their types inferred.
+
+    Cells that do not fit their column's type are stored as ``unfit_cells``.
+    """
     output = OutputFolder(spark, output_dir)
     customers = scan_customer_csv(spark, data_dir, output.root).drop("file_name")
-    sheets = output.set_aside("workbooks", read_workbooks(workbook_files(spark, data_dir)))
+    rows = output.set_aside("workbooks", workbooks.decode_sheets(workbook_files(spark, data_dir)))
+    schema = workbooks.infer_schema(rows)
+    sheets = workbooks.type_cells(rows, schema)
+    output.write_table("unfit_cells", workbooks.unfit_cells(rows, schema))
     output.report("workbook_columns", dict(sheets.dtypes))
     return join_enrichment(customers, with_customer_key(sheets))
 
@@ -116,7 +128,23 @@ def rejected_input_summary(
 
 def profile_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered CSV file's separator, and each column's name, inferred type and fill."""
-    return profile_csv_files(csv_files(spark, data_dir, "orders", "customers", "listings"))
+    return profile_csv_files(csv_files(spark, data_dir, *_CSV_DATASETS))
+
+
+def infer_csv_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load CSV deliveries without a schema, keeping every column, and list their typed fields.
+
+    Each dataset is stored as ``typed_<dataset>``, with one column per header name.
+    """
+    output = OutputFolder(spark, output_dir)
+
+    def load(dataset: str) -> DataFrame:
+        scan = read_csv_table(csv_files(spark, data_dir, dataset), numbered=True)
+        table = output.write_table(f"typed_{dataset}", output.set_aside(dataset, scan))
+        return list_fields(table).select(F.lit(dataset).alias("dataset"), "*")
+
+    datasets = delivered_datasets(spark, data_dir, *_CSV_DATASETS)
+    return reduce(DataFrame.union, run_together(spark, *(partial(load, name) for name in datasets)))
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

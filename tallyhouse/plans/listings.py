@@ -14,9 +14,9 @@ from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import read_table
 
 
-def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw listings as typed rows, with the five money columns read from currency text."""
-    return listings.clean_listings(read_table(spark, data_dir, "listings"))
+    return listings.clean_listings(read_table(spark, data_dir, "listings", output_dir))
 
 
 def explore_listings(
@@ -24,7 +24,7 @@ def explore_listings(
 ) -> DataFrame:
     """Deliver the exploratory report on the listings, and return its summary statistics."""
     output = OutputFolder(spark, output_dir)
-    homes = materialize(clean_listings(spark, data_dir))
+    homes = materialize(clean_listings(spark, data_dir, output.root))
     charts = {
         "listing_columns": lambda: profiling.table_profile(homes),
         "rent_histogram": lambda: _histogram(homes),

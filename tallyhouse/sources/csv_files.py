@@ -1,20 +1,23 @@
 """Delivered CSV files, each with its own separator, column order and header spelling.
 
 The input is a table of ``(file_name, content)``, each a whole file or a piece with its header.
-Records are never shuffled, and all parsing stays in the JVM.
+Records are shuffled only to be numbered, and all parsing stays in the JVM.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tallyhouse.errors import InputError
 from tallyhouse.functions import delimited
 from tallyhouse.functions.columns import named, once
 from tallyhouse.functions.numbers import is_integer_text, parse_number
 from tallyhouse.operators.cleaning import parse_as
+from tallyhouse.operators.columns import existing_columns, stack_columns
+from tallyhouse.operators.ranking import rank_first
+from tallyhouse.sources.files import PIECE
 from tallyhouse.sources.rejects import Scan
 from tallyhouse.sources.schemas import MAX_COLUMNS
 from tallyhouse.sources.storage import materialize
@@ -23,6 +26,13 @@ HeaderRule = Callable[[Column], Column]
 
 _REASON = "_reason"
 _RECORD = "_record"
+_INDEX = "_index"
+# A header with one of these names gives a column with a suffix.
+_TAKEN = ("", "file_name", "record_number", _REASON, _RECORD, _INDEX, PIECE)
+_SUFFIX = "_column"
+
+# These columns stay text, so that leading zeros survive.
+IDENTIFIERS = ("id", "customer")
 
 # Inferred column types, each of which includes the ones before it.
 _INFERRED_TYPES = ("empty", "integer", "float", "text")
@@ -43,19 +53,50 @@ def read_csv_files(
     The fields are stored once they are split. Rows and rejects then share one reading of the
     files, and the values of a large file are typed by many tasks.
     """
-    names = StructType.fromDDL(schema).names
-    split = materialize(_split(files, names, required, header_rule))
-    reason = F.col(_REASON)
-    rows = split.where(reason.isNull()).select("file_name", *map(named, names))
-    rejects = split.where(reason.isNotNull()).select("file_name", reason, _RECORD).distinct()
-    return Scan(parse_as(rows, schema), rejects.toDF("file_name", "reason", "record"))
+    texts = _read_texts(files, StructType.fromDDL(schema).names, required, header_rule)
+    return Scan(parse_as(texts.rows.drop(PIECE, _INDEX), schema), texts.rejects)
+
+
+def read_csv_table(
+    files: DataFrame,
+    schema: str | None = None,
+    required: Sequence[str] = (),
+    header_rule: HeaderRule = delimited.plain_name,
+    numbered: bool = False,
+    identifiers: Sequence[str] = IDENTIFIERS,
+) -> Scan:
+    """Like ``read_csv_files``, with every other column of the accepted files too.
+
+    Such a column is ``bigint`` if all its fields are integers that fit, else ``double`` if all are
+    numbers, else text; ``identifiers`` are always text. With ``numbered``, ``record_number`` counts
+    each file's rows from 1.
+    """
+    declared = StructType.fromDDL(schema) if schema else StructType()
+    others = [n for n in column_names(files, header_rule, required) if n not in declared.names]
+    texts = _read_texts(files, [*declared.names, *others], required, header_rule)
+    inferred = _infer_types(texts.rows, [_label(n) for n in others if n not in identifiers])
+    rows = texts.rows
+    if numbered:
+        order = existing_columns(rows, [PIECE, _INDEX])
+        rows = rank_first(rows, order, "record_number", by=["file_name"])
+    typed = parse_as(rows.drop(PIECE, _INDEX), StructType([*declared, *inferred]))
+    return Scan(typed, texts.rejects)
+
 
+def list_fields(numbered: DataFrame) -> DataFrame:
+    """An inferred table as one row per non-null field, with its value in the column of its type."""
+    key = ["file_name", "record_number"]
+    kinds = {"bigint": "integer", "double": "float", "string": "text"}
+    headers = {_label(name): name for name in _TAKEN}
 
-def read_csv_texts(files: DataFrame, header_rule: HeaderRule = delimited.plain_name) -> DataFrame:
-    """Every column that any file has, as text. What ``read_csv_files`` rejects fails the job."""
-    names = _column_names(files, header_rule)
-    is_sound = F.assert_true(F.col(_REASON).isNull(), F.concat_ws(": ", "file_name", _REASON))
-    return _split(files, names, (), header_rule).where(is_sound.isNull()).select(*map(named, names))
+    def cell(name: str, value: Column, own: str) -> Column:
+        values = ((value if t == own else F.lit(None)).cast(t) for t in kinds)
+        return F.when(value.isNotNull(), F.struct(F.lit(name), F.lit(kinds[own]), *values))
+
+    cells = [cell(headers.get(n, n), named(n), own) for n, own in numbered.drop(*key).dtypes]
+    cells = F.array_compact(F.array(*cells or [cell("", F.lit(None), "string")]))
+    names = ["column_name", "inferred_type", *(f"{kind}_value" for kind in kinds.values())]
+    return numbered.select(*key, F.inline(cells)).toDF(*key, *names)
 
 
 def profile_csv_files(files: DataFrame) -> DataFrame:
@@ -100,6 +141,50 @@ def profile_csv_files(files: DataFrame) -> DataFrame:
     )
 
 
+def column_names(
+    files: DataFrame, header_rule: HeaderRule = delimited.plain_name, required: Sequence[str] = ()
+) -> list[str]:
+    """Every name that an accepted file has in its header, by its earliest position."""
+    found = (
+        _with_header(files, header_rule)
+        .where(_header_fault(required).isNull())
+        .select(F.posexplode("names").alias("position", "name"))
+        .groupBy("name")
+        .agg(F.min("position").alias("position"))
+        .orderBy("position", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(found) > MAX_COLUMNS:
+        raise InputError(f"the CSV files have over {MAX_COLUMNS} header names in all")
+    return [column.name for column in found]
+
+
+def _read_texts(
+    files: DataFrame, names: Sequence[str], required: Sequence[str], header_rule: HeaderRule
+) -> Scan:
+    split = materialize(_split(files, names, required, header_rule))
+    reason = F.col(_REASON)
+    rejects = split.where(reason.isNotNull()).select("file_name", reason, _RECORD)
+    rejects = rejects.toDF("file_name", "reason", "record")
+    # Each piece of a rejected file reports it. A rejected record counts as often as it occurs.
+    rejects = rejects.where("record IS NULL").distinct().union(rejects.where("record IS NOT NULL"))
+    return Scan(split.where(reason.isNull()).drop(_REASON, _RECORD), rejects)
+
+
+def _infer_types(texts: DataFrame, names: Sequence[str]) -> list[StructField]:
+    if not names:
+        return []
+    value, types = F.col("value"), (LongType(), DoubleType(), StringType())
+    is_integer = is_integer_text(value) & value.try_cast("bigint").isNotNull()
+    narrowest = F.when(is_integer, 0).when(parse_number(value).isNotNull(), 1).otherwise(2)
+    widest = stack_columns(texts, names, value_type="string").dropna().groupBy("column_name")
+    return [StructField(name, types[kind]) for name, kind in widest.agg(F.max(narrowest)).collect()]
+
+
+def _label(header: str) -> str:
+    return header + _SUFFIX if header in _TAKEN else header
+
+
 def _split(
     files: DataFrame, names: Sequence[str], required: Sequence[str], header_rule: HeaderRule
 ) -> DataFrame:
@@ -111,7 +196,7 @@ def _split(
         .withColumns({"fault": _header_fault(required), "places": places})
         .withColumn("text", F.when(fault.isNull(), F.col("text")).otherwise(""))
     )
-    overlong = F.size("fields") > F.col("width")
+    overlong, labels = F.size("fields") > F.col("width"), list(map(_label, names))
     return (
         _records(headed)
         .where(~is_header | fault.isNotNull())
@@ -119,39 +204,26 @@ def _split(
             "file_name",
             F.when(overlong, "more fields than the header").otherwise(fault).alias(_REASON),
             F.when(overlong, F.col("record")).alias(_RECORD),
-            *(F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(names)),
+            *existing_columns(files, [PIECE]),
+            F.col("index").alias(_INDEX),
+            *(F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(labels)),
         )
-        .withColumns({name: delimited.field_text(named(name)) for name in names})
+        .withColumns({name: delimited.field_text(named(name)) for name in labels})
     )
 
 
-def _column_names(files: DataFrame, header_rule: HeaderRule) -> list[str]:
-    """Every name that any file has in its header, by its earliest position."""
-    found = (
-        _with_header(files, header_rule)
-        .select(F.posexplode("names").alias("position", "name"))
-        .where("name != ''")
-        .groupBy("name")
-        .agg(F.min("position").alias("position"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if not 0 < len(found) <= MAX_COLUMNS:
-        raise InputError(f"the CSV files must have headers with 1 to {MAX_COLUMNS} names in all")
-    return [column.name for column in found]
-
-
 def _with_header(files: DataFrame, header_rule: HeaderRule) -> DataFrame:
-    """``file_name``, ``text``, ``separator``, the column ``names`` and their number, ``width``."""
+    """Add ``text``, the column ``names``, their number ``width``, and ``separator`` if absent."""
 
     def column_name(field: Column) -> Column:
         return header_rule(F.coalesce(delimited.field_text(field), F.lit("")))
 
     text = F.col("text")
+    separator = F.col("separator") if "separator" in files.columns else delimited.separator_of(text)
     header = delimited.split_fields(F.col("header"), F.col("separator"))
     return (
-        files.select("file_name", delimited.without_byte_order_mark(F.col("content")).alias("text"))
-        .withColumn("separator", delimited.separator_of(text))
+        files.withColumn("text", delimited.without_byte_order_mark(F.col("content")))
+        .select("file_name", *existing_columns(files, [PIECE]), text, separator.alias("separator"))
         .withColumn("header", delimited.first_record(text))
         .withColumn("names", F.transform(header, column_name))
         .withColumn("width", F.size("names"))
@@ -175,8 +247,8 @@ def _header_fault(required: Sequence[str]) -> Column:
 
 def _records(headed: DataFrame) -> DataFrame:
     """One row per ``record``, with its ``fields`` and whether it ``is_header``."""
-    body = F.substr("text", F.length("header") + 1)
-    records = F.array_prepend(delimited.split_records(body), F.col("header"))
+    body = F.slice(delimited.split_records(F.col("text")), 2, 2**30)
+    records = F.array_prepend(body, F.col("header"))
     kept = headed.drop("text", "header", "names").columns
     return (
         headed.select(*kept, F.posexplode(records).alias("index", "record"))

@@ -2,6 +2,7 @@
 
 A data folder holds them either packed, in the tables ``export_files`` and ``workbook_files``,
 or loose, in one subfolder per dataset: orders, customers, listings, order_json and workbooks.
+A loose file is named by its path below the data folder.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
+from tallyhouse.functions.delimited import without_byte_order_mark
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.sources import storage
 from tallyhouse.sources.files import scan_binary_files, scan_csv_pieces, scan_text_files
@@ -33,10 +35,38 @@ def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, "workbook_files")
     folder = f"{data_dir}/workbooks"
     if storage.exists(spark, folder):
-        return scan_binary_files(spark, folder, "*.xlsx")
+        return _in_subfolder(scan_binary_files(spark, folder, "*.xlsx"), "workbooks")
     return literal_table(spark, [], "file_name string, content binary")
 
 
+def document_deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name``, or else the folder of that name, with one document per .json file.
+
+    A file's path below the folder stands in for its ``delivery_id``.
+    """
+    folder = f"{data_dir}/{name}"
+    if has_table(spark, data_dir, name) or not storage.is_folder(spark, folder):
+        return read_table(spark, data_dir, name)
+    return scan_text_files(spark, folder, "*.json").select(
+        F.col("file_name").alias("delivery_id"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        without_byte_order_mark(F.col("content")).alias("body"),
+    )
+
+
+def delivered_datasets(spark: SparkSession, data_dir: str, *datasets: str) -> list[str]:
+    """Those of the datasets that the data folder may hold files of. There must be one."""
+    is_packed = has_table(spark, data_dir, "export_files")
+    found = [name for name in datasets if is_packed or storage.exists(spark, f"{data_dir}/{name}")]
+    if not found:
+        raise InputError(f"{data_dir} holds no export_files table and no {datasets[0]} folder")
+    return found
+
+
+def _in_subfolder(files: DataFrame, name: str) -> DataFrame:
+    return files.withColumn("file_name", F.concat(F.lit(f"{name}/"), "file_name"))
+
+
 def _text_files(
     spark: SparkSession,
     data_dir: str,
@@ -46,8 +76,8 @@ def _text_files(
     if has_table(spark, data_dir, "export_files"):
         packed = read_table(spark, data_dir, "export_files")
         return packed.where(F.col("dataset").isin(*datasets)).select("file_name", "content")
-    folders = [f"{data_dir}/{dataset}" for dataset in datasets]
-    loose = [scan_folder(spark, folder) for folder in folders if storage.exists(spark, folder)]
-    if not loose:
-        raise InputError(f"{data_dir} holds no export_files table and no {datasets[0]} folder")
-    return reduce(DataFrame.union, loose)
+    loose = (
+        _in_subfolder(scan_folder(spark, f"{data_dir}/{name}"), name)
+        for name in delivered_datasets(spark, data_dir, *datasets)
+    )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), loose)

@@ -1,42 +1,74 @@
-"""Loose files as tables of ``(file_name, content)``."""
+"""Loose files as tables of ``(file_name, content)``.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A file's name is its path below the scanned folder, so files of one name in two subfolders stay
+apart.
+"""
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import delimited
 from tallyhouse.functions.numbers import floor_divide
+from tallyhouse.operators.joins import balanced_join
+from tallyhouse.sources import storage
 
 # Larger CSV files are cut into pieces, so that no task has to hold or parse one on its own.
 WHOLE_FILE_BYTES = 32 * 2**20
+# The column that orders the pieces of a file.
+PIECE = "_piece"
+
 _LINES_PER_PIECE = 10_000
+# The size of such a file says little about that of its text.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|lz4|snappy|zst|zstd)$"
 
 
 def scan_binary_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The bytes of each file at or below ``path`` whose name matches the pattern."""
     files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select("_metadata.file_name", "content")
+    return files.select(_file_name(spark, path), "content")
 
 
-def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text of each UTF-8 file at or below ``path``."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_name", F.col("value").alias("content"))
+def scan_text_files(
+    spark: SparkSession, path: str, pattern: str = "*", lines: bool = False
+) -> DataFrame:
+    """The text of each UTF-8 file at or below ``path``, or with ``lines`` each of its lines."""
+    files = spark.read.text(path, not lines, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select(_file_name(spark, path), F.col("value").alias("content"))
 
 
 def scan_csv_pieces(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """CSV files of any size: a small one whole, a large one as pieces that repeat its header."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    """CSV files of any size: a small one whole, a large one as pieces that repeat its header.
+
+    Either way, a file gives the same records in the same order.
+    """
+    is_plain = ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_small = is_plain & (F.col("_metadata.file_size") <= whole_file_bytes)
+    name = _file_name(spark, path)
     whole = (
         spark.read.text(path, wholetext=True, recursiveFileLookup=True)
         .where(is_small)
-        .select("_metadata.file_name", F.col("value").alias("content"))
+        .select(name, F.col("value").alias("content"))
     )
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return whole if lines.isEmpty() else whole.union(_pieces(lines))
+    if lines.isEmpty():
+        return whole
+    pieces = _with_headers(storage.materialize(_pieces(lines, name)))
+    return whole.unionByName(pieces, allowMissingColumns=True)
+
 
+def _file_name(spark: SparkSession, path: str) -> Column:
+    fixed_part = re.split(r"[*?\[{]", storage.qualified(spark, path))[0]
+    folder = fixed_part if storage.is_folder(spark, path) else fixed_part.rpartition("/")[0]
+    depth = len(re.findall("[^/]+", folder))
+    below = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-def _pieces(text_lines: DataFrame) -> DataFrame:
+
+def _pieces(text_lines: DataFrame, name: Column) -> DataFrame:
     """Regroup the lines of splittable file blocks into pieces that end where a record ends.
 
     Spark reads a CSV file with quoted line breaks in a single task, since a block does not tell
@@ -45,38 +77,53 @@ def _pieces(text_lines: DataFrame) -> DataFrame:
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     lines = text_lines.select(
-        "_metadata.file_path",
-        "_metadata.file_name",
+        name,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         (quotes % 2).alias("toggles"),
         "value",
     )
-    block = ["file_path", "block"]
-    in_file = Window.partitionBy("file_path").orderBy("block")
+    block, in_file = ["file_name", "block"], Window.partitionBy("file_name")
     blocks = (
         lines.groupBy(block)
-        .agg(F.sum("toggles").alias("toggles"), F.min_by("value", "serial").alias("first_line"))
+        .agg(F.sum("toggles").alias("toggles"))
         .select(
             *block,
-            (F.sum("toggles").over(in_file) - F.col("toggles")).alias("before_block"),
-            F.first("first_line").over(in_file).alias("header"),
+            (F.sum("toggles").over(in_file.orderBy("block")) - F.col("toggles")).alias("earlier"),
+            floor_divide(F.sum("toggles").over(in_file), 2).alias("long_records"),
         )
     )
 
     in_block = Window.partitionBy(block).orderBy("serial")
-    before = F.col("before_block") + F.sum("toggles").over(in_block) - F.col("toggles")
-    is_own_record = (before % 2 == 0) & (F.col("toggles") == 0)
-    # One-line records are bundled. The lines of a longer one form a piece with a negative number.
-    piece = F.when(is_own_record, floor_divide(F.col("serial"), _LINES_PER_PIECE)).otherwise(
-        -1 - floor_divide(before, 2)
-    )
-    is_header = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
+    before = F.col("earlier") + F.sum("toggles").over(in_block) - F.col("toggles")
+    long_before, line_number = floor_divide(before, 2), F.row_number().over(in_block)
+    # A record of several lines is a piece of its own, and the lines between two such are bundled.
+    # A quote that is never closed starts no such record.
+    in_long = (before % 2 + F.col("toggles") > 0) & (long_before < F.col("long_records"))
+    bundle = F.array(2 * long_before, "block", floor_divide(line_number, _LINES_PER_PIECE))
     text = F.sort_array(F.collect_list(F.struct("block", "serial", "value"))).value
     return (
         lines.join(blocks, block)
-        .withColumns({"piece": piece, "value": F.when(~is_header, F.col("value"))})
-        .groupBy("file_path", "file_name", "header", "piece")
-        .agg(F.concat_ws("\n", "header", text).alias("content"))
-        .select("file_name", "content")
+        .withColumn(PIECE, F.when(in_long, F.array(2 * long_before + 1)).otherwise(bundle))
+        .groupBy("file_name", PIECE)
+        .agg(F.array_join(text, "\n").alias("content"))
+    )
+
+
+def _with_headers(pieces: DataFrame) -> DataFrame:
+    """Make every piece start as its file does: perhaps with an empty line, then with the header."""
+    piece, content, head = F.col(PIECE), F.col("content"), F.col("head")
+    text = delimited.without_byte_order_mark(content)
+    record = delimited.first_record(text)
+    lead = F.when(text.rlike(r"^\r?(\n|\z)"), "\n").otherwise("")
+    starts = pieces.groupBy("file_name").agg(
+        F.min_by(lead, piece).alias("lead"),
+        F.min(F.when(record != "", F.struct(piece, record.alias("record")))).alias("head"),
+    )
+    with_header = F.concat(head.record, F.lit("\r\n"), content)
+    headed = F.when(piece > head[PIECE], with_header).otherwise(text)
+    return (
+        balanced_join(pieces, storage.materialize(starts), "file_name")
+        .where(head.isNull() | (piece >= head[PIECE]))
+        .select("file_name", F.concat("lead", headed).alias("content"), PIECE)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    DataType,
     DateType,
     FractionalType,
     StructField,
@@ -14,12 +15,22 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tallyhouse.functions.columns import named, once
+from tallyhouse.functions.columns import let, named, once
 from tallyhouse.functions.json_values import JsonField, is_object, scalar
+from tallyhouse.functions.numbers import finite
+from tallyhouse.functions.times import parse_time
 from tallyhouse.operators.cleaning import parse_as, parse_numbers
 
 _TIMES = (TimestampNTZType, DateType)
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser recurses once per level, so deeper text could overflow a task's stack.
+MAX_DEPTH = 2000
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(MAX_DEPTH),
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def parse_documents(df: DataFrame, body: str = "body") -> DataFrame:
@@ -56,6 +67,53 @@ def parse_exports(files: DataFrame) -> DataFrame:
     )
 
 
+def split_objects(files: DataFrame) -> DataFrame:
+    """The ``text`` of each element of a file's JSON array, and whether it ``is_object``.
+
+    Any other content, be it one value or malformed, gives one row with all its text.
+    """
+    value = F.col("_value")
+
+    def part(text: Column, variant: Column) -> Column:
+        return F.struct(text.alias("text"), is_object(variant).alias("is_object"))
+
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    listed = F.transform(elements, lambda each: part(F.to_json(each), each))
+    parts = F.coalesce(listed, F.array(part(F.col("content"), value)))
+    return _with_sole_value(files, "content", "variant").select("file_name", F.inline(parts))
+
+
+def stray_values(value: Column, declared: DataType, path: Column) -> Column:
+    """The ``json_path`` and JSON ``value`` of all that a schema does not declare or cannot read."""
+    itself = F.array(_stray(path, value))
+    if isinstance(declared, StructType):
+
+        def in_members(members: Column) -> Column:
+            def below(name: Column | str) -> Column:
+                return F.concat(path, F.lit("."), F.lit(name))
+
+            unknown = F.map_entries(F.map_filter(members, lambda n, _: ~n.isin(declared.names)))
+            return F.concat(
+                F.transform(unknown, lambda member: _stray(below(member.key), member.value)),
+                *(stray_values(members[f.name], f.dataType, below(f.name)) for f in declared),
+            )
+
+        inside = let(F.try_variant_get(value, "$", "map<string, variant>"), in_members)
+    elif isinstance(declared, ArrayType):
+
+        def in_element(element: Column, at: Column) -> Column:
+            return stray_values(element, declared.elementType, F.format_string("%s[%d]", path, at))
+
+        inside = F.flatten(F.transform(F.try_variant_get(value, "$", "array<variant>"), in_element))
+    else:
+        read = scalar(value, declared)
+        read = let(read, parse_time) if isinstance(declared, _TIMES) else read
+        read = finite(read) if isinstance(declared, FractionalType) else read
+        inside = F.when(read.isNotNull(), F.array())
+    is_empty = value.isNull() | F.is_variant_null(value)
+    return F.when(is_empty, F.array()).otherwise(F.coalesce(inside, itself))
+
+
 def document_field(schema: str) -> JsonField:
     """The ``document`` column, seen through a declared schema."""
     return JsonField(F.col("document"), StructType.fromDDL(schema))
@@ -104,6 +162,10 @@ def list_fields(field: JsonField) -> dict[str, JsonField]:
     return {name: f for name, f in _leaves(field) if isinstance(f.declared, ArrayType)}
 
 
+def _stray(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("json_path"), F.to_json(value).alias("value"))
+
+
 def _leaves(field: JsonField, path: tuple[str, ...] = ()) -> Iterator[tuple[str, JsonField]]:
     if not isinstance(field.declared, StructType):
         yield "__".join(path) or "value", field

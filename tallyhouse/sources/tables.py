@@ -1,32 +1,46 @@
 """Reading and writing tables: Parquet, CSV and JSON."""
 
+import logging
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.errors import InputError
+from tallyhouse.functions.columns import once
 from tallyhouse.functions.delimited import plain_name, snake_case_name
-from tallyhouse.operators.cleaning import parse_as
 from tallyhouse.operators.columns import normalize_headers
 from tallyhouse.sources import schemas, storage
-from tallyhouse.sources.csv_files import HeaderRule, read_csv_texts
-from tallyhouse.sources.files import scan_csv_pieces
+from tallyhouse.sources.csv_files import HeaderRule, column_names, read_csv_table
+from tallyhouse.sources.files import scan_csv_pieces, scan_text_files
+from tallyhouse.sources.json_documents import split_objects
+from tallyhouse.sources.rejects import Scan
+
+log = logging.getLogger(__name__)
 
 MALFORMED = "malformed_text"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None
+) -> DataFrame:
     """A raw input: ``<name>.parquet`` in ``data_dir``, or else ``<name>.csv``.
 
-    Either may be a file or a folder of files. CSV columns get the table's declared types.
+    Either may be a file or a folder of files. CSV columns get the table's declared types. CSV
+    files and records that cannot be read are stored as ``rejected_<name>``, in ``output_dir`` or
+    else in a new subfolder of the shared folder.
     """
     parquet, csv = table_path(data_dir, name), table_path(data_dir, name, "csv")
     if storage.exists(spark, parquet):
         return scan_parquet(spark, parquet)
     if name in schemas.TABLES and storage.exists(spark, csv):
-        return scan_csv_sniffed(spark, csv, schemas.TABLES[name], snake_case_name)
+        scan = scan_csv_sniffed(spark, csv, schemas.TABLES[name], snake_case_name)
+        path = f"{output_dir or storage.new_folder(spark, 'output')}/rejected_{name}"
+        if rejected := sink_parquet(scan.rejects, path).count():
+            log.warning("%d files or records of %s are set aside in %s", rejected, csv, path)
+        return scan.rows
     raise InputError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
@@ -54,53 +68,62 @@ def sink_parquet(df: DataFrame, path: str) -> DataFrame:
 
 
 def scan_csv(
-    spark: SparkSession,
-    path: str,
-    sep: str = ",",
-    schema: str | None = None,
-    multiline: bool = True,
+    spark: SparkSession, path: str, sep: str = ",", schema: str | None = None
 ) -> DataFrame:
-    """CSV files that share one header and separator. Without a schema, types are inferred.
+    """Sound CSV files with a known separator. A large file is split, quoted line breaks or not.
 
-    Turn ``multiline`` off if no field holds a line break, so that Spark can split large files.
+    Columns are as in ``scan_csv_sniffed``. A file or record that cannot be read is an error.
     """
-    return spark.read.csv(
-        path,
-        schema,
-        sep=sep,
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        inferSchema=schema is None,
-        enforceSchema=False,
-    )
+    files = scan_csv_pieces(spark, path).withColumn("separator", F.lit(sep))
+    scan = _read_present_columns(files, schema, plain_name)
+    if fault := scan.rejects.first():
+        raise InputError(f"{fault.file_name}: {fault.reason}")
+    return scan.rows
 
 
 def scan_csv_sniffed(
     spark: SparkSession, path: str, schema: str | None = None, header_rule: HeaderRule = plain_name
-) -> DataFrame:
+) -> Scan:
     """CSV files that may each have their own separator, ';' or ',', and their own columns.
 
-    The result has every column that any file has: typed if ``schema`` declares it, else text.
-    A file or record that cannot be read fails the job rather than going missing.
+    The rows have every column that any accepted file has, in its declared or else inferred type.
     """
-    texts = read_csv_texts(scan_csv_pieces(spark, path), header_rule)
-    return parse_as(texts, schema) if schema else texts
+    return _read_present_columns(scan_csv_pieces(spark, path), schema, header_rule)
 
 
 def scan_json_records(
     spark: SparkSession, path: str, schema: str | None = None, lines: bool = False
 ) -> DataFrame:
-    """JSON exports as a table: an array of objects per file, or with ``lines`` an object per line.
+    """JSON exports as a table: ``scan_json_nested`` without the file names."""
+    return _read_json(spark, path, schema, lines).select("record.*")
+
+
+def scan_json_nested(spark: SparkSession, path: str, schema: str, lines: bool = False) -> DataFrame:
+    """JSON documents as rows of structs and arrays, with their ``file_name``.
 
-    Input that cannot be read gives a row with its text in ``malformed_text``.
+    A file, or with ``lines`` a line, must be exactly one object or one array of objects. Anything
+    else gives a row with its text in ``malformed_text``. A record with a mistyped value keeps its
+    other values, and has its own text there.
     """
-    reader = spark.read.options(multiLine=not lines, columnNameOfCorruptRecord=MALFORMED)
-    declared = StructType.fromDDL(schema) if schema else reader.json(path).drop(MALFORMED).schema
-    return reader.json(path, declared.add(MALFORMED, "string"))
+    return _read_json(spark, path, schema, lines).select("record.*", "file_name")
 
 
-def scan_json_nested(spark: SparkSession, path: str, schema: str, lines: bool = False) -> DataFrame:
-    """Files of nested JSON documents as rows of structs and arrays, with their ``file_name``."""
-    documents = scan_json_records(spark, path, schema, lines)
-    return documents.withColumn("file_name", F.col("_metadata.file_name"))
+def _read_present_columns(files: DataFrame, schema: str | None, header_rule: HeaderRule) -> Scan:
+    if schema:
+        present = column_names(files, header_rule)
+        fields = (StructField(f.name.lower(), f.dataType) for f in StructType.fromDDL(schema))
+        schema = StructType([field for field in fields if field.name in present]).toDDL()
+    scan = read_csv_table(files, schema, header_rule=header_rule, identifiers=())
+    return Scan(scan.rows.drop("file_name"), scan.rejects)
+
+
+def _read_json(spark: SparkSession, path: str, schema: str | None, lines: bool) -> DataFrame:
+    options = {"columnNameOfCorruptRecord": MALFORMED}
+    reader = spark.read.options(multiLine=not lines, recursiveFileLookup=True, **options)
+    declared = StructType.fromDDL(schema) if schema else reader.json(path).drop(MALFORMED).schema
+    declared = declared.add(MALFORMED, "string")
+    texts = scan_text_files(spark, path, lines=lines)
+    objects = split_objects(texts.where(F.col("content").rlike(r"\S")) if lines else texts)
+    malformed = F.from_json(F.lit("{}"), declared).withField(MALFORMED, F.col("text"))
+    record = F.when(F.col("is_object"), F.from_json("text", declared, options)).otherwise(malformed)
+    return objects.select("file_name", once(record).alias("record"))

@@ -1,7 +1,5 @@
 """Many xlsx workbooks as one table. Tasks decode the files, and Spark types the cells."""
 
-from collections.abc import Sequence
-
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +27,9 @@ from tallyhouse.sources.storage import materialize
 
 cloudpickle.register_pickle_by_value(xlsx)
 
+_IDENTIFIER = "id"
+_ANY_KIND = "takes_any_kind_of_cell"
+
 # The day that date serials count from, and the serials of the years 1 to 9999.
 _SERIAL_EPOCH = "1899-12-30"
 _SERIAL_RANGE = (-693_593, 2_958_465)
@@ -50,37 +51,46 @@ def decode_sheets(files: DataFrame) -> Scan:
     )
 
 
-def read_workbooks(
-    files: DataFrame, schema: str | None = None, identifiers: Sequence[str] = ("id",)
-) -> Scan:
-    """Typed sheet rows with their ``file_name`` and ``sheet_row``; unreadable files are rejected.
+def read_workbooks(files: DataFrame, schema: str | None = None) -> Scan:
+    """``type_cells`` under a schema, or an inferred one. Unreadable files are rejected."""
+    sheets = decode_sheets(files)
+    declared = StructType.fromDDL(schema) if schema else infer_schema(sheets.rows)
+    return Scan(type_cells(sheets.rows, declared), sheets.rejects)
+
+
+def type_cells(sheet_rows: DataFrame, schema: StructType) -> DataFrame:
+    """Typed sheet rows with their ``file_name`` and ``sheet_row``.
 
-    A cell of another kind than its column gives null. Text columns named in ``identifiers``
-    take whole numbers too, as plain digits. Without a ``schema``, one is inferred.
+    A cell of another kind than its column gives null. But a text column ``id`` takes whole numbers
+    too, as plain digits, and a text column that was inferred takes every cell.
     """
-    sheets = decode_sheets(files)
-    declared = StructType.fromDDL(schema) if schema else infer_schema(sheets.rows, identifiers)
 
     def name_of(field: StructField) -> str:
         is_taken = field.name in ("file_name", "sheet_row")
         return f"{field.name}_column" if is_taken else field.name
 
-    def value_of(field: StructField) -> Column:
-        cell = named(name_of(field))
-        is_identifier = field.name in identifiers and isinstance(field.dataType, StringType)
-        return _identifier(cell) if is_identifier else _typed(cell, field.dataType)
+    cells = (F.try_element_at("cells", F.lit(f.name)).alias(name_of(f)) for f in schema)
+    return sheet_rows.select("file_name", "sheet_row", *cells).withColumns(
+        {name_of(field): _value(named(name_of(field)), field) for field in schema}
+    )
+
 
-    cells = (F.try_element_at("cells", F.lit(f.name)).alias(name_of(f)) for f in declared)
-    rows = sheets.rows.select("file_name", "sheet_row", *cells).withColumns(
-        {name_of(field): value_of(field) for field in declared}
+def unfit_cells(sheet_rows: DataFrame, schema: StructType) -> DataFrame:
+    """The cells that ``type_cells`` loses, with their ``column_name``, ``kind`` and ``text``."""
+    name, cell = F.col("column_name"), F.col("cell")
+    fits = (F.when(name == field.name, _value(cell, field).isNotNull()) for field in schema)
+    return (
+        sheet_rows.select("file_name", "sheet_row", F.explode("cells").alias("column_name", "cell"))
+        .where(~F.coalesce(*fits, F.lit(False)))
+        .select("file_name", "sheet_row", name, "cell.*")
     )
-    return Scan(rows, sheets.rejects)
 
 
-def infer_schema(sheet_rows: DataFrame, identifiers: Sequence[str] = ()) -> StructType:
+def infer_schema(sheet_rows: DataFrame, unanimous: bool = False) -> StructType:
     """Every header that has a value anywhere, typed by its commonest kind of cell.
 
     Hand-kept sheets hold stray notes, and one of those should not turn a column into text.
+    With ``unanimous`` it does, so that no cell is lost.
     """
     cell = F.col("cell")
     has_fraction = parse_whole_number(cell.text, "bigint").isNull()
@@ -89,19 +99,31 @@ def infer_schema(sheet_rows: DataFrame, identifiers: Sequence[str] = ()) -> Stru
         .groupBy("header", cell.kind.alias("kind"))
         .agg(F.count("*").alias("uses"), F.bool_or(has_fraction).alias("has_fraction"))
         .groupBy("header")
-        .agg(F.max(F.struct("uses", "kind", "has_fraction")).alias("commonest"))
+        .agg(F.max(F.struct("uses", "kind", "has_fraction")), F.count("*"))
         .orderBy("header")
         .take(MAX_COLUMNS + 1)
     )
     if len(columns) > MAX_COLUMNS:
         raise InputError(f"the workbooks hold over {MAX_COLUMNS} headers; declare a schema")
 
-    def data_type(header: str, commonest) -> DataType:
+    def field(header: str, commonest, kinds: int) -> StructField:
         number = DoubleType() if commonest.has_fraction else LongType()
         by_kind = {"number": number, "date": DateType(), "boolean": BooleanType()}
-        return StringType() if header in identifiers else by_kind.get(commonest.kind, StringType())
+        if header == _IDENTIFIER:
+            return StructField(header, StringType())
+        if commonest.kind in by_kind and not (unanimous and kinds > 1):
+            return StructField(header, by_kind[commonest.kind])
+        return StructField(header, StringType(), metadata={_ANY_KIND: True})
+
+    return StructType([field(*column) for column in columns])
+
 
-    return StructType([StructField(c.header, data_type(c.header, c.commonest)) for c in columns])
+def _value(cell: Column, field: StructField) -> Column:
+    if _ANY_KIND in field.metadata:
+        date = F.when(cell.kind == "date", _typed(cell, DateType())).cast("string")
+        return F.coalesce(date, _typed(cell, BooleanType()).cast("string"), cell.text)
+    is_identifier = field.name == _IDENTIFIER and isinstance(field.dataType, StringType)
+    return _identifier(cell) if is_identifier else _typed(cell, field.dataType)
 
 
 def _typed(cell: Column, wanted: DataType) -> Column:

@@ -58,14 +58,17 @@ def _as_batch(file_name: str, rows: list[dict]) -> pa.RecordBatch:
 
 
 def _data_rows(content: bytes) -> list[dict]:
-    """The rows below the header that hold a value, with their cells by header name."""
+    """The rows below the header that hold a value, with their cells by header name.
+
+    A cell without a header goes by its column's number, as in '#12'.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         rows = dict(_sheet_rows(book))
     header = {at: text.strip().lower() for at, (_, text) in rows.pop(1, {}).items() if text.strip()}
     if len(set(header.values())) < len(header):
         raise ValueError("a header name is repeated")
     return [
-        {"sheet_row": number, "cells": [(header[at], cells[at]) for at in header if at in cells]}
+        {"sheet_row": number, "cells": {header.get(at, f"#{at}"): cells[at] for at in cells}}
         for number, cells in rows.items()
         if cells
     ]

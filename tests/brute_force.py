@@ -57,7 +57,7 @@ def csv_table(content):
     content = content.removeprefix("\ufeff")
     separator = ";" if ";" in content.partition("\n")[0] else ","
     reader = csv.reader(io.StringIO(content, newline=""), delimiter=separator)
-    header, *records = list(reader) or [[]]
+    header, *records = list(filter(None, reader)) or [[]]
     padded = [
         [field or None for field in record] + [None] * (len(header) - len(record))
         for record in records
@@ -127,6 +127,27 @@ def csv_profile(files):
                 yield file["file_name"], at + 1, separator, name, inferred(values), *counts
 
 
+def inferred_fields(files, dataset):
+    fields, numbers = defaultdict(list), Counter()
+    for file_name, record in csv_records(files, dataset):
+        numbers[file_name] += 1
+        for name, text in record.items():
+            if text is not None:
+                fields[name].append((file_name, numbers[file_name], text))
+
+    def integer(text):
+        return whole(int(text), 64) if re.fullmatch(r" *[+-]?[0-9]+ *", text) else None
+
+    for name, found in fields.items():
+        readers = {} if name in ("id", "customer") else {"integer": integer, "float": number}
+        fitting = (k for k, read in readers.items() if all(read(f[2]) is not None for f in found))
+        kind = next(fitting, "text")
+        for *place, text in found:
+            value = readers.get(kind, str)(text)
+            values = (value if kind == each else None for each in ("integer", "float", "text"))
+            yield dataset, *place, name, kind, *values
+
+
 def load(text, kind=dict):
     """The JSON value if the text is exactly one value of that kind."""
     try:

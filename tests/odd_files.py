@@ -41,6 +41,7 @@ TEXT_FILES = {
         "n/a,1.5,-1,inf,\n",
         "hoa (R$),HOA\n1,2\n",
         "unknown\nvalue\n",
+        "file_name,,a.b,wide,blank\n+1, 2 ,1.5,9223372036854775808,\n-1,x,2,1,\n",
     ],
     "order_json": [
         '[{"id": 1, "customer": 2, "createdAt": "03/04/2024", "totalAmount": 1e1, "extra": [1]},\n'
@@ -90,6 +91,8 @@ ORDERS = [
     {"id": "a", "updatedAt": "01/01/2024", "status": "OLD", "items": []},
     {"id": "b", "customer": {"id": "c"}, "createdAt": "01/03/2024", "total": {"orderAmount": 5}},
     {"id": "b", "customer": {"id": "c"}, "createdAt": "31/01/2024", "total": {"orderAmount": "5"}},
+    {"id": "e", "actions": [{"status": "PLACED", "createdAt": "01/03/2024 9:30", "user": "u"}]},
+    {"id": "f", "integrationId": None, "cancellation": {"by": [1]}, "items": [{"code": "k"}]},
     {"id": "", "customer": {"id": "unknown"}, "createdAt": "01/03/2024"},
     {"ID": "no id", "status": 3, "customer": "c", "merchant": [], "items": {}, "createdAt": 5},
     {"id": 7, "payments": {"methods": [{"method": "PIX"}, {}]}, "total": {"orderAmount": True}},

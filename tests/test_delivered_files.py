@@ -9,7 +9,8 @@ from tallyhouse.plans import exports
 from tallyhouse.plans.training_set import training_set_from_files
 from tallyhouse.sources.outputs import OutputFolder
 from tests import brute_force
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, write_tables
+from tests.workbook_builder import workbook
 
 READERS = {
     exports.scan_order_csv: brute_force.order_csv,
@@ -34,7 +35,6 @@ def test_rejected_files_and_records_are_stored_with_reasons(spark, odd_dir, tmp_
             ("orders-1", "more fields than the header", ",,,,,"),
             ("orders-4", "repeated columns: id", None),
             ("orders-5", "missing columns: createdat, saleschannel, totalamount", None),
-            ("orders-6", "no header", None),
             ("orders-7", "no header", None),
         ],
     )
@@ -63,6 +63,28 @@ def test_workbook_cells_come_back_as_written(spark, odd_dir, tmp_path):
     assert_same_rows(rejected.select("file_name"), [(name,) for name in names])
 
 
+def test_csv_types_are_inferred_across_all_files(spark, data_dir, tmp_path):
+    files, datasets = read_rows(data_dir, "export_files"), ("orders", "customers", "listings")
+    expected = [field for name in datasets for field in brute_force.inferred_fields(files, name)]
+    assert_same_rows(exports.infer_csv_types(spark, data_dir, tmp_path), expected)
+    assert dict(OutputFolder(spark, tmp_path).read_table("typed_orders").dtypes)["id"] == "string"
+
+
+def test_every_workbook_cell_is_kept_or_reported(spark, tmp_path):
+    sheet = [["id", "note", "rating"], [1, "a", 5], [2, "b", "high"], [3, 7.5, 4]]
+    sheet.append([4, True, 3, "x"])
+    customers = {"file_name": "c", "dataset": "customers", "content": "id\n1\n2\n3\n4\n"}
+    book = {"file_name": "w", "content": workbook(sheet)}
+    folder = write_tables(tmp_path, export_files=[customers], workbook_files=[book])
+    enriched = exports.enrich_from_open_workbooks(spark, folder, tmp_path / "output")
+    assert_same_rows(
+        enriched.select("note", "rating", "#4"),
+        [("a", 5, None), ("b", None, None), ("7.5", 4, None), ("true", 3, "x")],
+    )
+    unfit = OutputFolder(spark, tmp_path / "output").read_table("unfit_cells")
+    assert rows_of(unfit) == [("w", 3, "rating", "text", "high")]
+
+
 def test_open_workbooks_widen_customers_with_inferred_types(spark, odd_dir):
     enriched = exports.enrich_from_open_workbooks(spark, odd_dir)
     inferred = {"lastcontact": "date", "optin": "boolean", "rating": "double", "tier": "string"}
@@ -74,10 +96,10 @@ def test_open_workbooks_widen_customers_with_inferred_types(spark, odd_dir):
 
 def test_a_delivery_check_counts_the_rejects_of_every_dataset(spark, odd_dir):
     summary = exports.rejected_input_summary(spark, odd_dir)
-    assert ("orders", "no header", 2, 2) in rows_of(summary)
+    assert ("orders", "no header", 1, 1) in rows_of(summary)
     assert_same_rows(
         summary.groupBy("dataset").sum("reject_count"),
-        [("orders", 6), ("customers", 1), ("listings", 1), ("order_json", 7), ("workbooks", 4)],
+        [("orders", 5), ("customers", 1), ("listings", 1), ("order_json", 7), ("workbooks", 4)],
     )
 
 

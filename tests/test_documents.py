@@ -1,10 +1,14 @@
 """Reading nested documents and rent requests."""
 
+import json
+from datetime import datetime
+
 from tallyhouse.plans import documents, rent
+from tallyhouse.plans.cancellation import cancellation_table_from_documents
 from tallyhouse.plans.training_set import document_customer_metrics
 from tallyhouse.sources.outputs import OutputFolder
 from tests import brute_force, odd_files
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, write_tables
 
 
 def test_orders_are_flattened(spark, data_dir):
@@ -60,11 +64,13 @@ def test_metrics_use_the_latest_versions(spark, data_dir):
 def test_normalized_tables_are_complete_and_linked(spark, odd_dir, tmp_path):
     sizes = documents.normalize_documents(spark, odd_dir, tmp_path)
     assert dict(rows_of(sizes.select("table_name", "row_count"))) == {
-        "orders": 11,
-        "order_items": 6,
+        "orders": 13,
+        "order_items": 7,
         "order_item_options": 3,
         "order_payments": 4,
-        "order_actions": 0,
+        "order_actions": 1,
+        "order_other_values": 21,
+        "customer_other_values": 7,
         "customers": 5,
         "customer_phones": 5,
         "customer_emails": 3,
@@ -80,6 +86,60 @@ def test_normalized_tables_are_complete_and_linked(spark, odd_dir, tmp_path):
     assert_same_rows(options, [("items", 1, 1, "x"), ("items", 1, 2, None), ("items", 1, 3, None)])
     assert rows_of(stored("customer_addresses")) == [(0, "c", 1, '{"street":"Rua A"}')]
     assert rows_of(stored("customer_segments")) == [(0, "c", 1, "s", "inner", None, "New", None)]
+    placed_at = datetime(2024, 3, 1, 9, 30)
+    assert rows_of(stored("order_actions")) == [(5, "e", 1, "PLACED", placed_at, "u")]
+    others = stored("order_other_values").where("order_id IN ('b', 'f', 'items')")
+    assert dict(rows_of(others.select("json_path", "value"))) == {
+        "$.total.orderAmount": '"5"',
+        "$.integrationId": "null",
+        "$.cancellation": '{"by":[1]}',
+        "$.items[0].code": '"k"',
+        "$.items[0].options[2]": "4",
+        "$.items[1].productId": "1",
+        "$.items[1].quantity": '"2"',
+        "$.items[1].totalPrice": '"3"',
+        "$.items[2].quantity": "2.5",
+        "$.items[2].options": '"none"',
+        "$.items[3].quantity": "3000000000",
+        "$.items[5]": "[[1]]",
+    }
+
+
+def test_very_long_and_very_deep_documents_are_valid(spark, tmp_path):
+    bodies = [json.dumps({"note": "x" * 21_000_000}), '{"a": ' + "[" * 1200 + "]" * 1200 + "}"]
+    deliveries = [{"delivery_id": number, "body": body} for number, body in enumerate(bodies)]
+    folder = write_tables(tmp_path, order_docs=deliveries)
+    ingested = documents.ingest_order_documents(spark, folder)
+    assert rows_of(ingested.select("is_valid")) == [(True,), (True,)]
+
+
+def test_a_folder_of_documents_gives_the_cancellation_table(spark, tmp_path):
+    # These orders and customers are made up, and one file is cut off on purpose.
+    placed = {"createdAt": "01/03/2024 9:30", "customer": {"id": "c"}, "containerId": "s"}
+    files = {
+        "order_docs/1/a": {"id": "a", "total": {"orderAmount": 99}},
+        "order_docs/2/a": {"id": "a", "total": {"orderAmount": 10}, "status": "CANCELED"} | placed,
+        "order_docs/b": {"id": "b", "total": {"orderAmount": 20}, "takeOutTimeInSeconds": 2**31},
+        "order_docs/c": {"id": "c", "version": 2, "delivery": {"preparationTime": 5}},
+        "order_docs/no id": {},
+        "customer_docs/new": {"id": "c", "gender": "F", "dateOfBirth": "2000-02-29", "status": 1},
+        "customer_docs/early": {"id": "c", "gender": "M"},
+    }
+    for name, document in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"{name}.json").write_text(json.dumps(document, indent=2))
+    (tmp_path / "order_docs" / "cut.json").write_text('{"id": "d"')
+    output = OutputFolder(spark, tmp_path / "output")
+    assert_same_rows(
+        cancellation_table_from_documents(spark, str(tmp_path), output.root),
+        [
+            ("a", "s", None, None, None, None, 10.0, None, None, "F", 1, 24, 4, 9, 3, 1),
+            ("b", *[None] * 5, 20.0, None, None, "F", *[None] * 5, 0),
+            ("c", None, None, None, 5, None, 15.0, None, None, "F", *[None] * 5, 0),
+        ],
+    )
+    rejected = output.read_table("rejected_order_docs").select("delivery_id", "reason")
+    assert_same_rows(rejected, [("no id.json", "no id"), ("cut.json", "not one JSON object")])
 
 
 def test_requests_are_validated(spark, data_dir):

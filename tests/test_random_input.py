@@ -16,6 +16,8 @@ from tallyhouse.functions.numbers import parse_number, strip_currency
 from tallyhouse.functions.times import parse_time
 from tallyhouse.plans import documents, exports, rent
 from tallyhouse.sources import xlsx
+from tallyhouse.sources.csv_files import list_fields, read_csv_table
+from tallyhouse.sources.files import scan_csv_pieces
 from tests import brute_force, odd_files, odd_rows
 from tests.support import assert_same_rows, write_tables
 
@@ -55,6 +57,8 @@ def test_csv_files(spark, tmp_path):
 
     def content():
         header = ["ID", *rng.sample(["name", " Phone", "status", "other"], rng.randint(1, 4))]
+        # A line break before the first separator would hide that separator.
+        header = rng.sample(header, len(header)) + ["two\nlines"] * rng.randint(0, 1)
         records = [[field() for _ in range(rng.randint(0, 5))] for _ in range(rng.randint(0, 12))]
         text = io.StringIO()
         csv.writer(
@@ -62,8 +66,9 @@ def test_csv_files(spark, tmp_path):
             delimiter=rng.choice(";,"),
             lineterminator=rng.choice(["\n", "\r\n"]),
             quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
-        ).writerows([rng.sample(header, len(header)), *records])
-        return text.getvalue().rstrip(rng.choice(["", "\r\n"]))
+        ).writerows([header, *records])
+        lead = rng.choice(["", "", "\ufeff", "\n\r\n" if ";" not in text.getvalue() else ""])
+        return lead + text.getvalue().rstrip(rng.choice(["", "\r\n"]))
 
     names = map(str, range(500))
     files = [{"file_name": name, "dataset": "customers", "content": content()} for name in names]
@@ -71,6 +76,17 @@ def test_csv_files(spark, tmp_path):
     assert_same_rows(exports.scan_customer_csv(spark, folder), brute_force.customer_csv(files))
     assert_same_rows(exports.profile_csv_columns(spark, folder), brute_force.csv_profile(files))
 
+    (tmp_path / "loose").mkdir()
+    for file in files[:60]:
+        (tmp_path / "loose" / file["file_name"]).write_bytes(file["content"].encode())
+    in_blocks = spark.newSession()
+    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", 40)
+    in_blocks.conf.set("spark.sql.files.maxPartitionNum", 8)
+    expected = [field[1:] for field in brute_force.inferred_fields(files[:60], "customers")]
+    for whole_file_bytes in (0, 10**6):
+        pieces = scan_csv_pieces(in_blocks, str(tmp_path / "loose"), whole_file_bytes)
+        assert_same_rows(list_fields(read_csv_table(pieces, numbered=True).rows), expected)
+
 
 def test_json_bodies(spark, tmp_path):
     def deliveries(originals, key):

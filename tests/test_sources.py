@@ -14,6 +14,7 @@ from tallyhouse.sources import storage, tables
 from tallyhouse.sources.csv_files import read_csv_files
 from tallyhouse.sources.files import scan_csv_pieces
 from tallyhouse.sources.outputs import OutputFolder
+from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of
 
 NOTES = ["plain", "a;b,c", 'say "hi"', "two\nlines", '"\n\n"\n', "back\\slash", "é😀", None]
@@ -35,14 +36,47 @@ def test_csv_round_trip(spark, tmp_path, schema):
 def test_each_csv_file_may_have_its_own_layout(spark, tmp_path):
     write_csv(tmp_path / "a.csv", ["ID", "note"], [(1, "a;b")])
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"other; id \nx,y;2\n"))
-    scanned = tables.scan_csv_sniffed(spark, str(tmp_path), "id int")
+    scanned = tables.scan_csv_sniffed(spark, str(tmp_path), "id int").rows
     assert_same_rows(scanned.select("id", "note", "other"), [(1, "a;b", None), (2, None, "x,y")])
 
 
 def test_a_csv_table_loses_no_record_silently(spark, tmp_path):
-    path = write_csv(tmp_path / "t.csv", ["id"], [(1,), (2, "surplus")])
-    with pytest.raises(Exception, match="t.csv: more fields than the header"):
-        tables.scan_csv_sniffed(spark, path).collect()
+    rows = [(1, 0.5), (2, 1, "surplus"), (2, 1, "surplus")]
+    path = write_csv(tmp_path / "listings.csv", ["id", "undeclared"], rows)
+    assert rows_of(tables.read_table(spark, tmp_path, "listings", tmp_path)) == [(1, 0.5)]
+    rejected = OutputFolder(spark, tmp_path).read_table("rejected_listings")
+    assert rows_of(rejected) == [("listings.csv", "more fields than the header", "2,1,surplus")] * 2
+    with pytest.raises(InputError, match="listings.csv: more fields than the header"):
+        tables.scan_csv(spark, path)
+
+
+def test_loose_files_are_named_by_their_decoded_paths(spark, tmp_path):
+    names = ["01/export.csv", "02/export.csv", "my file+100%.csv"]
+    (tmp_path / "a delivery").mkdir()
+    for name in names:
+        write_csv(tmp_path / "a delivery" / name, ["id"], [(1,)])
+    files = scan_csv_pieces(spark, str(tmp_path / "a delivery"))
+    assert sorted(name for name, _ in rows_of(files)) == names
+
+
+def test_a_file_of_one_layout_is_parsed_by_many_tasks(shuffling_spark, tmp_path):
+    text = "id|note\n" + "".join(f'{n}|"two\nlines"\n' for n in range(2000))
+    (tmp_path / "t.csv.gz").write_bytes(gzip.compress(text.encode()))
+    scanned = tables.scan_csv(shuffling_spark, str(tmp_path), "|")
+    assert len(scanned.inputFiles()) > 1
+    assert_same_rows(scanned, [(n, "two\nlines") for n in range(2000)])
+
+
+def test_delivered_listing_files_are_explored_despite_their_dirt(spark, sample_dir, tmp_path):
+    files = [f for f in read_rows(sample_dir, "export_files") if f["dataset"] == "listings"]
+    write_csv(tmp_path / "listings.csv" / "overlong.csv", ["id"], [(1, 2)])
+    for file in files:
+        (tmp_path / "listings.csv" / file["file_name"]).write_bytes(file["content"].encode())
+    output = OutputFolder(spark, tmp_path / "output")
+    summary = listings.explore_listings(spark, str(tmp_path), output.root)
+    areas = [home[3] for home in brute_force.listing_csv(files) if home[3] is not None]
+    assert ("area", len(areas)) in [row[:2] for row in rows_of(summary)]
+    assert "overlong.csv" in [row[0] for row in rows_of(output.read_table("rejected_listings"))]
 
 
 def test_a_large_csv_file_is_cut_between_records(spark, tmp_path):
@@ -54,7 +88,7 @@ def test_a_large_csv_file_is_cut_between_records(spark, tmp_path):
     in_blocks.conf.set("spark.sql.files.maxPartitionBytes", 2000)
 
     pieces = scan_csv_pieces(in_blocks, str(tmp_path), whole_file_bytes=5000)
-    assert max(len(content) for _, content in rows_of(pieces)) < 5000
+    assert max(len(content) for _, content, _ in rows_of(pieces)) < 5000
     scan = read_csv_files(pieces, "id int, a string, b string")
     assert_same_rows(scan.rows.drop("file_name"), rows)
 
@@ -87,6 +121,25 @@ def test_json_records_keep_malformed_text(spark, tmp_path):
     assert_same_rows(scanned, [(1, None), (2, None), (None, '[{"id": 3')])
 
 
+def test_json_files_of_several_values_are_malformed_as_a_whole(spark, tmp_path):
+    # These files are malformed on purpose.
+    contents = ['{"id": 1}\n{"id": 2}\n{"id": 3}', '[{"id": 4}][{"id": 5}] junk']
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.json").write_text(content)
+    scanned = tables.scan_json_records(spark, str(tmp_path), "id int")
+    assert_same_rows(scanned, [(None, content) for content in contents])
+    by_line = tables.scan_json_records(spark, str(tmp_path), "id int", lines=True)
+    assert_same_rows(by_line, [(1, None), (2, None), (3, None), (None, contents[1])])
+
+
+def test_a_mistyped_json_value_marks_only_its_own_record(spark, tmp_path):
+    records = [{"id": n, "n": n} for n in range(1000)]
+    (tmp_path / "t.json").write_text(json.dumps([*records, {"id": "x", "n": 7}, 5]))
+    scanned = tables.scan_json_records(spark, str(tmp_path), "id int, n int")
+    odd = [(None, 7, '{"id":"x","n":7}'), (None, None, "5")]
+    assert_same_rows(scanned, [*((n, n, None) for n in range(1000)), *odd])
+
+
 def test_nested_documents_keep_their_structure(spark, tmp_path):
     (tmp_path / "order.json").write_text(json.dumps({"items": [{"name": "tea"}]}, indent=2))
     scanned = tables.scan_json_nested(spark, str(tmp_path), "items array<struct<name: string>>")
@@ -124,6 +177,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert storage.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_scratch_tables_remove_nothing_but_themselves(spark, tmp_path):
+    with storage.Scratch(spark) as scratch:
+        scratch.claim(str(tmp_path))
+        [file] = scratch.store(spark.range(3, numPartitions=1)).inputFiles()
+        assert storage.exists(spark, file)
+    assert tmp_path.exists() and not storage.exists(spark, file)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
