@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import whole_days_between
 from tallyhouse.operators.approximate_quantiles import approximate_quantile_bins
 from tallyhouse.operators.columns import existing_columns, literal_table, require_columns
-from tallyhouse.operators.joins import attach_global_stats, attach_row, balanced_join
+from tallyhouse.operators.joins import attach_row, balanced_join
 from tallyhouse.operators.order_facts import ACTIVE_DAYS, busiest_channel, channel_counts
 from tallyhouse.operators.quantiles import quantile_bins
 from tallyhouse.sources.storage import materialize
@@ -23,21 +23,29 @@ SEGMENTS = {"churned": 4, "neutral": 7, "loyal": 10, "vip": 12}
 
 # What tells the rows of a training set apart: a customer has one row per row of the sheet.
 ROW_KEY = ("customer_id", "sheet_row")
+# In delivered files, ids may repeat or be missing. There, a row is known by where it came from.
+FILE_ROW_KEY = ("customer_file", "customer_record", "sheet_file", "sheet_row")
 
 # Means are ranked at this precision, so that the order of summation cannot reorder them.
 RANKING_DECIMALS = 6
 
 
+def row_key(df: DataFrame) -> list[str]:
+    """The columns that identify a row of a customer table."""
+    return existing_columns(df, FILE_ROW_KEY if set(FILE_ROW_KEY) <= set(df.columns) else ROW_KEY)
+
+
 def build_customer_features(training_set: DataFrame) -> DataFrame:
     """The training set with its 14 features. It is read several times, so pass a stored one."""
     needed = ["customer_id", "total_orders", "avg_order_value", "last_order_date"]
     require_columns(training_set, needed, "the training set")
-    scored = rfm_scores(rfm_measures(training_set), existing_columns(training_set, ROW_KEY))
+    population = _population(training_set)
+    scored = rfm_scores(_with_measures(training_set, population["latest"]), row_key(training_set))
     return (
         scored.transform(top_channel, training_set)
         .transform(activity_flags)
         .transform(engagement_score)
-        .transform(spending_trends, training_set)
+        .transform(spending_trends, population)
         .withColumn("loyalty_segment", loyalty_segment(F.col("rfm_score")))
     )
 
@@ -48,20 +56,11 @@ def rfm_measures(metrics: DataFrame, within: str | None = None) -> DataFrame:
     Recency counts back from the latest order in the table, or in the row's ``within`` group,
     rather than from today. That keeps results repeatable.
     """
-    latest = F.max("last_order_date")
-    if within:
-        per_group = materialize(metrics.groupBy(within).agg(latest.alias("_latest")))
-        dated = balanced_join(metrics, per_group, within, skewed="left")
-    else:
-        dated = attach_global_stats(metrics, _latest=latest)
-    days = whole_days_between(F.col("last_order_date"), F.col("_latest"))
-    return dated.withColumns(
-        {
-            "recency_days": F.coalesce(days, F.lit(NEVER_ORDERED_DAYS)),
-            "frequency": F.coalesce("total_orders", F.lit(0)),
-            "monetary_value": F.coalesce("avg_order_value", F.lit(0.0)),
-        }
-    ).drop("_latest")
+    if not within:
+        return _with_measures(metrics, _population(metrics.select("last_order_date"))["latest"])
+    latest = materialize(metrics.groupBy(within).agg(F.max("last_order_date").alias("_latest")))
+    dated = balanced_join(metrics, latest, within, skewed="left")
+    return _with_measures(dated, F.col("_latest")).drop("_latest")
 
 
 def rfm_scores(
@@ -126,8 +125,8 @@ def engagement_score(df: DataFrame) -> DataFrame:
     return df.withColumn("engagement_score", (rfm_score(invert_recency=True) + 1).cast("double"))
 
 
-def spending_trends(df: DataFrame, population: DataFrame | None = None) -> DataFrame:
-    """Add two measures relative to ``population``, which defaults to ``df``.
+def spending_trends(df: DataFrame, population: Mapping[str, Column] | None = None) -> DataFrame:
+    """Add two measures relative to all rows, whose ``population`` figures may be known already.
 
     ``order_growth_est`` is ln(1 + orders) over the largest order count, and ``spending_index``
     the mean ticket over the mean of all mean tickets. Both are null without order metrics.
@@ -135,14 +134,13 @@ def spending_trends(df: DataFrame, population: DataFrame | None = None) -> DataF
     if not {"total_orders", "avg_order_value"} <= set(df.columns):
         unknown = F.lit(None).cast("double")
         return df.withColumns({"order_growth_est": unknown, "spending_index": unknown})
-    scales = (df if population is None else population).agg(
-        F.max("total_orders").alias("_most_orders"), F.avg("avg_order_value").alias("_mean_ticket")
+    population = population or _population(df)
+    return df.withColumns(
+        {
+            "order_growth_est": F.try_divide(F.log1p("total_orders"), population["most_orders"]),
+            "spending_index": F.try_divide("avg_order_value", population["mean_ticket"]),
+        }
     )
-    trends = {
-        "order_growth_est": F.try_divide(F.log1p("total_orders"), "_most_orders"),
-        "spending_index": F.try_divide("avg_order_value", "_mean_ticket"),
-    }
-    return attach_row(df, scales).withColumns(trends).drop(*scales.columns)
 
 
 def summarize_segments(features: DataFrame, **aggregates: Column) -> DataFrame:
@@ -166,6 +164,31 @@ def summarize_segments(features: DataFrame, **aggregates: Column) -> DataFrame:
     )
 
 
+def _population(metrics: DataFrame) -> dict[str, Column]:
+    """The whole-table figures that the table has columns for, as constants from one scan."""
+    figures = {
+        "latest": (F.max, "last_order_date"),
+        "most_orders": (F.max, "total_orders"),
+        "mean_ticket": (F.avg, "avg_order_value"),
+    }
+    wanted = (of(c).alias(name) for name, (of, c) in figures.items() if c in metrics.columns)
+    row = metrics.agg(*wanted)
+    # As text, a time passes through Python without meeting any time zone.
+    texts = row.select(*(F.col(name).cast("string") for name in row.columns)).first()
+    return {name: F.lit(texts[name]).cast(sql_type) for name, sql_type in row.dtypes}
+
+
+def _with_measures(metrics: DataFrame, latest: Column) -> DataFrame:
+    days = whole_days_between(F.col("last_order_date"), latest)
+    return metrics.withColumns(
+        {
+            "recency_days": F.coalesce(days, F.lit(NEVER_ORDERED_DAYS)),
+            "frequency": F.coalesce("total_orders", F.lit(0)),
+            "monetary_value": F.coalesce("avg_order_value", F.lit(0.0)),
+        }
+    )
+
+
 def _score_rules() -> dict[str, dict[str, Column]]:
     """Recency is binned by value. The other two tie so often that they are binned by rank."""
     return {

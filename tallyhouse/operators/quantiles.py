@@ -1,7 +1,8 @@
 """Exact quantiles and quantile bins.
 
-Spark's ``percentile`` gathers every distinct value of a column in one task. Here the values are
-sorted across the cluster, and only the rows on either side of each boundary are picked out.
+Spark's ``percentile`` gathers every distinct value of a column in one task. Here only the rows on
+either side of each boundary are picked out. For a whole table they are found by counting. Groups
+may be too many for that, so their values are sorted across the cluster.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import count_true, named
 from tallyhouse.functions.numbers import floor_divide
 from tallyhouse.operators.cleaning import parse_numbers
-from tallyhouse.operators.columns import select_columns, stack_columns
-from tallyhouse.operators.joins import attach_row, balanced_join
+from tallyhouse.operators.columns import literal_table, select_columns, stack_columns
+from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ranking import SortedSlices
+from tallyhouse.operators.selection import rows_at
 from tallyhouse.sources.storage import materialize
 
 
@@ -25,8 +27,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], parts: int) -> DataFr
 
     Only finite values count, and a column without any has no row.
     """
-    boundaries = _boundaries(_value_counts(parse_numbers(df, columns), columns, []), parts, [])
-    return boundaries.select("column_name", F.col("boundaries.quantile").alias("quantiles"))
+    found = _table_boundaries(stack_columns(parse_numbers(df, columns), columns), [], parts)
+    rows = [(name, [quantile for _, quantile in edges]) for name, edges in found.items()]
+    return literal_table(df.sparkSession, rows, "column_name string, quantiles array<double>")
 
 
 def quantile_bins_by_value(df: DataFrame, column: str, name: str, parts: int = 5) -> DataFrame:
@@ -50,40 +53,25 @@ def quantile_bins(
     within: str | None = None,
     parts: int = 5,
 ) -> DataFrame:
-    """Add several bin columns at the price of one narrow sort; ``df`` itself is never sorted.
+    """Add several bin columns at once; ``df`` itself is never sorted.
 
     ``by_value`` and ``by_rank`` map new column names to measures. Ranks ascend by the measure,
     then by ``key``. With ``within``, each non-null group gets its own boundaries. A missing
     measure gives a null bin. ``df`` is read several times, so store it if it is costly.
     """
     by_value, by_rank = by_value or {}, by_rank or {}
-    groups = [within] if within else []
+    names = [*by_value, *by_rank]
     tie_break = (F.struct(*key) if key else F.lit(0)).alias("key")
     # Until the last step, each new column holds its measure.
-    measured = parse_numbers(df.withColumns({**by_value, **by_rank}), [*by_value, *by_rank])
-
-    entries = [_value_counts(measured, list(by_value), groups)] if by_value else []
-    if by_rank:
-        rows = stack_columns(measured, list(by_rank), [*groups, tie_break])
-        entries.append(rows.where("value IS NOT NULL").withColumn("rows", F.lit(1)))
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
-
-    def edge(name: str, part: int) -> Column:
-        value = F.col("boundaries")[part]["quantile" if name in by_value else "last_row"]
-        return F.max(F.when(F.col("column_name") == name, value)).alias(f"_{name}_{part}")
-
-    def edges(name: str) -> list[Column]:
-        return [named(f"_{name}_{part}") for part in range(parts)]
-
-    per_group = (
-        _boundaries(stacked, parts, groups)
-        .groupBy(*groups)
-        .agg(*(edge(name, part) for name in [*by_value, *by_rank] for part in range(parts)))
-    )
+    measured = parse_numbers(df.withColumns({**by_value, **by_rank}), names)
     if within:
+        per_group = _group_edges(measured, list(by_value), list(by_rank), tie_break, within, parts)
         bounded = balanced_join(measured, materialize(per_group), within)
     else:
-        bounded = attach_row(measured, per_group)
+        bounded = measured.withColumns(_table_edges(measured, names, list(by_rank), key, parts))
+
+    def edges(name: str) -> list[Column]:
+        return [named(f"_{name}_{part}") for part in range(parts)]
 
     bins = {name: bin_by_value(named(name), edges(name)) for name in by_value}
     for name in by_rank:
@@ -99,6 +87,71 @@ def bin_by_value(value: Column, edges: Sequence[Column]) -> Column:
     return F.when(value.isNotNull(), count_true(passed))
 
 
+def _table_edges(
+    measured: DataFrame, names: list[str], by_rank: list[str], key: Sequence[str], parts: int
+) -> dict[str, Column]:
+    """``_<name>_<part>`` as constants: a quantile, or for ranks the last row before it."""
+    found = _table_boundaries(stack_columns(measured, names, key), key, parts)
+    blank = [((None,) * (1 + len(key)), None)] * parts
+
+    def edge(name: str, part: int) -> Column:
+        (value, *own_key), quantile = found.get(name, blank)[part]
+        if name not in by_rank:
+            return F.lit(quantile).cast("double")
+        fields = zip(own_key, measured.select(*key).schema, strict=True)
+        fields = [F.lit(each).cast(field.dataType).alias(field.name) for each, field in fields]
+        tie_break = F.struct(*fields) if key else F.lit(0)
+        return F.struct(F.lit(value).cast("double").alias("value"), tie_break.alias("key"))
+
+    return {f"_{name}_{part}": edge(name, part) for name in names for part in range(parts)}
+
+
+def _table_boundaries(entries: DataFrame, key: Sequence[str], parts: int) -> dict[str, list[tuple]]:
+    """Per ``column_name``, the last row and the quantile of each of the ``_boundaries``."""
+
+    def places(rows: int) -> list[tuple[int, int]]:
+        return [divmod(part * (rows - 1), parts) for part in range(parts + 1)]
+
+    def neighbours(rows: int) -> list[int]:
+        return [position for at, rest in places(rows) for position in (at, at + bool(rest))]
+
+    def boundary(found: Mapping[int, tuple], at: int, rest: int) -> tuple:
+        lower = found[at][0]
+        return found[at], lower + (found[at + 1][0] - lower) * (rest / parts) if rest else lower
+
+    selected = rows_at(entries.where("value IS NOT NULL"), ["value", *key], neighbours)
+    return {
+        name: [boundary(found, *place) for place in places(rows)]
+        for name, (rows, found) in selected.items()
+    }
+
+
+def _group_edges(
+    measured: DataFrame,
+    by_value: list[str],
+    by_rank: list[str],
+    tie_break: Column,
+    within: str,
+    parts: int,
+) -> DataFrame:
+    """The columns of ``_table_edges``, for every group."""
+    entries = [_value_counts(measured, by_value, [within])] if by_value else []
+    if by_rank:
+        rows = stack_columns(measured, by_rank, [within, tie_break])
+        entries.append(rows.where("value IS NOT NULL").withColumn("rows", F.lit(1)))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries)
+
+    def edge(name: str, part: int) -> Column:
+        value = F.col("boundaries")[part]["quantile" if name in by_value else "last_row"]
+        return F.max(F.when(F.col("column_name") == name, value)).alias(f"_{name}_{part}")
+
+    return (
+        _boundaries(stacked, parts, [within])
+        .groupBy(within)
+        .agg(*(edge(name, part) for name in [*by_value, *by_rank] for part in range(parts)))
+    )
+
+
 def _value_counts(df: DataFrame, columns: Sequence[str], groups: list[str]) -> DataFrame:
     return (
         stack_columns(df, columns, groups)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import quantiles, ranking
 from tallyhouse.operators.approximate_quantiles import approximate_quantile_bins
+from tallyhouse.operators.selection import rows_at
 from tests.support import assert_same_rows, column_of, largest_share, rows_of
 
 
@@ -121,3 +122,11 @@ def test_sketched_rank_bins_stay_within_half_a_percent(spark, rows):
     assert (np.diff(found) >= 0).all()
     assert (exact.take(positions - slack, mode="clip") <= found).all()
     assert (found <= exact.take(positions + slack, mode="clip")).all()
+
+
+@pytest.mark.parametrize("order", [["score"], ["team", "score", "id"]])
+def test_narrowing_by_samples_finds_the_rows_of_a_full_sort(scores, order):
+    entries = scores.withColumn("column_name", F.lit("all"))
+    found = rows_at(entries, order, lambda rows: [0, 1, rows // 2, rows - 1], sample_rows=60)
+    ordered = rows_of(scores.select(order).orderBy(order))
+    assert found == {"all": (600, {position: ordered[position] for position in (0, 1, 300, 599)})}
