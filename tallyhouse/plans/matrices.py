@@ -1,12 +1,9 @@
 """Linear algebra on course results: labelled matrices and the least-squares pass line."""
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import gram, matrices
-from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.least_squares import line_at, ols_fit, ols_predict
 from tallyhouse.operators.matrices import COLUMN, ROW, VALUE
 from tallyhouse.sources.storage import materialize
@@ -21,28 +18,27 @@ def group_matrix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     That is its transpose, its row and column sums, the doubled passes, and the dot product of
     passes and failures, all as cells of one table. A label that does not apply is empty.
     """
-    groups = read_table(spark, data_dir, "study_groups").withColumnRenamed("group_name", COLUMN)
-    groups = groups.withColumn("failed", F.col("total") - F.col("passed"))
-    rows = ["total", "passed", "failed"]
-    matrix = matrices.matrix_stack({r: groups.select(COLUMN, F.col(r).alias(VALUE)) for r in rows})
-    # Each row sum starts from a zero, so that it exists even without any group.
-    zeros = literal_table(spark, [(row, "", 0) for row in rows], matrix.schema.toDDL())
-
-    dot = matrices.dot_product(groups, "passed", "failed")
-    results = {
-        "matrix": matrix,
-        "transposed": matrices.matrix_transpose(matrix),
-        "row_sum": matrices.matrix_row_sums(matrix.union(zeros)),
-        "col_sum": matrices.matrix_col_sums(matrix),
-        "doubled": matrices.scalar_multiply(matrices.matrix_select_rows(matrix, ["passed"]), 2),
-        "dot": dot.withColumnRenamed("dot_product", VALUE),
-    }
-
-    def as_cells(name: str, result: DataFrame) -> DataFrame:
-        labels = (F.col(c) if c in result.columns else F.lit("").alias(c) for c in (ROW, COLUMN))
-        return result.select(F.lit(name).alias("result_name"), *labels, VALUE)
-
-    return reduce(DataFrame.union, (as_cells(*result) for result in results.items()))
+    groups = read_table(spark, data_dir, "study_groups")
+    group, total, passed = F.col("group_name"), F.col("total"), F.col("passed")
+    rows = {"total": total, "passed": passed, "failed": total - passed}
+
+    def cells(*listed: tuple) -> Column:
+        names = ("result_name", ROW, COLUMN, VALUE)
+        named = (zip(map(F.lit, cell), names, strict=True) for cell in listed)
+        return F.array(*(F.struct(*(part.alias(name) for part, name in cell)) for cell in named))
+
+    per_group = cells(
+        *(("matrix", row, group, value) for row, value in rows.items()),
+        *(("transposed", group, row, value) for row, value in rows.items()),
+        ("col_sum", "", group, sum(map(F.zeroifnull, rows.values()))),
+        ("doubled", "passed", group, 2 * passed),
+    )
+    overall = cells(
+        *(("row_sum", row, "", F.zeroifnull(F.sum(value))) for row, value in rows.items()),
+        ("dot", "", "", F.zeroifnull(F.sum(passed * rows["failed"]))),
+    )
+    sums = groups.agg(overall.alias("cells")).select(F.inline("cells"))
+    return groups.select(F.inline(per_group)).union(sums)
 
 
 def fit_pass_line(spark: SparkSession, data_dir: str, new_size: int = 200) -> DataFrame:

@@ -73,6 +73,10 @@ def test_shuffles_are_few_and_follow_a_partial_aggregate(plan, job, shuffles):
     assert all("partial_" in step for step in feeding)
 
 
+def test_the_group_report_scans_its_table_twice(plan):
+    assert plan(matrices.group_matrix_report).count("FileScan") == 2
+
+
 def test_the_plan_check_notices_what_would_not_scale(spark):
     ids = spark.range(10)
     for df in (ids.join(ids.toDF("other")), ids.select(F.rank().over(Window.orderBy("id")))):
