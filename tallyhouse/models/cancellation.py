@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.models.holdout import Fitted, hold_out_quarter
-from tallyhouse.models.inputs import MAX_CATEGORIES, category_input, number_input
+from tallyhouse.models.inputs import category_input, number_input
 from tallyhouse.models.trees import TrainingRows, train_boosted_classifier
 from tallyhouse.operators.cancellations import INPUTS, LABEL, fill_values
 from tallyhouse.operators.columns import select_by_type, select_columns
-from tallyhouse.operators.encoding import commonest_categories
 
 _KEY = ["order_id"]
 # Lies below every real value of the unfilled inputs, so that a tree can single their gaps out.
 _MISSING = -1.0
-# With fewer orders than this, a category's cancellation rate is mostly chance.
-_MIN_CATEGORY_ORDERS = 50
 
 
 def fit_cancellation_model(orders: DataFrame, **boosting) -> Fitted:
@@ -26,11 +23,9 @@ def fit_cancellation_model(orders: DataFrame, **boosting) -> Fitted:
     train = rows.where("NOT is_test")
     available = select_columns(train, INPUTS, strict=False)
     fills = fill_values(available)
-    categories = commonest_categories(
-        available, select_by_type(available, "string").columns, MAX_CATEGORIES, _MIN_CATEGORY_ORDERS
-    )
+    categories = select_by_type(available, "string").columns
     inputs = [
-        category_input(name, categories[name], fills.get(name))
+        category_input(name, fills.get(name))
         if name in categories
         else number_input(name, fills.get(name, _MISSING))
         for name in available.columns

@@ -4,25 +4,20 @@ Every fitted constant is written into a SQL expression. As a ``SQLTransformer``
 expressions are saved with the model and apply unchanged to batches and streams.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.scaling import Scale
 
-# A tree keeps statistics for every category at every node, so rarer ones share a code.
-MAX_CATEGORIES = 127
-
 _UNSCALED = Scale()
 
 
 @dataclass(frozen=True)
 class ModelInput:
-    """A column, the SQL that makes it a finite double, and its number of codes if it has any."""
+    """A column, and the SQL that makes it a finite double or, for a category, text."""
 
     name: str
     sql: str
-    codes: int = 0
 
 
 def number_input(name: str, fill: float = 0.0, scale: Scale = _UNSCALED) -> ModelInput:
@@ -32,14 +27,10 @@ def number_input(name: str, fill: float = 0.0, scale: Scale = _UNSCALED) -> Mode
     return ModelInput(name, f"({filled} - {_number(scale.mean)}) / {_number(scale.deviation)}")
 
 
-def category_input(name: str, categories: Sequence[str], fill: str | None = None) -> ModelInput:
-    """An unordered category, coded from 1. Any other value gets 0, as does an unfilled null."""
+def category_input(name: str, fill: str | None = None) -> ModelInput:
+    """An unordered category, compared as exact text, with ``fill`` in place of null."""
     value = f"CAST({quoted(name)} AS STRING)"
-    if fill is not None:
-        value = f"coalesce({value}, {_text(fill)})"
-    known = f"CAST(array({', '.join(map(_text, categories))}) AS ARRAY<STRING>)"
-    code = f"double(coalesce(array_position({known}, {value}), 0))"
-    return ModelInput(name, code, codes=len(categories) + 1)
+    return ModelInput(name, value if fill is None else f"coalesce({value}, {_text(fill)})")
 
 
 def _number(value: float) -> str:

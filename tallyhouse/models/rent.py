@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
 from tallyhouse.models.holdout import Fitted
-from tallyhouse.models.inputs import MAX_CATEGORIES, category_input, number_input
+from tallyhouse.models.inputs import category_input, number_input
 from tallyhouse.models.trees import TrainingRows, TreeModel, train_forest_regressor
 from tallyhouse.operators.cleaning import drop_null_keys
 from tallyhouse.operators.columns import require_columns
-from tallyhouse.operators.encoding import commonest_categories
 from tallyhouse.operators.imputation import medians
 from tallyhouse.operators.listings import RENT, RENT_PREDICTORS, TEXT_COLUMNS
 from tallyhouse.operators.splitting import split_random
@@ -17,8 +16,6 @@ from tallyhouse.operators.validation import validate_records
 from tallyhouse.sources.schemas import RENT_REQUEST
 
 _KEY = ["id"]
-# With fewer listings than this, a category is most likely a misspelling.
-_MIN_CATEGORY_LISTINGS = 10
 
 
 def fit_rent_model(listings: DataFrame, **forest) -> Fitted:
@@ -35,10 +32,9 @@ def fit_rent_model(listings: DataFrame, **forest) -> Fitted:
     train = rows.where("NOT is_test")
 
     fills = medians(train, RENT_PREDICTORS)
-    categories = commonest_categories(train, TEXT_COLUMNS, MAX_CATEGORIES, _MIN_CATEGORY_LISTINGS)
     inputs = [
         *(number_input(name, fills.get(name, 0.0)) for name in RENT_PREDICTORS),
-        *(category_input(name, categories[name]) for name in TEXT_COLUMNS),
+        *map(category_input, TEXT_COLUMNS),
     ]
     return Fitted(train_forest_regressor(TrainingRows(train, _KEY, RENT, inputs), **forest), rows)
 

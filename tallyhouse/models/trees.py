@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,25 +18,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
 from tallyhouse.functions.columns import named, quoted
+from tallyhouse.models.categories import fit_effects, with_effects
 from tallyhouse.models.inputs import ModelInput
-from tallyhouse.operators.columns import require_columns, select_columns
+from tallyhouse.operators.columns import require_columns, select_by_type, select_columns
+from tallyhouse.operators.encoding import Codebook
 from tallyhouse.operators.splitting import SEED, balanced_class_weights
 from tallyhouse.sources import storage
+from tallyhouse.sources.tables import sink_parquet
+
+REGRESSION_DEPTH = 12
+LEAF_ROWS = 5
 
 _PREPARED = "_input_"
 _FEATURES = "_features"
 _PREDICTION = "_prediction"
 _PROBABILITY = "_probability"
 _WEIGHT = "class_weight"
+_CATEGORIES = "categories"
 
-_MIN_BINS = 32
+_BINS = 32
 # Every running task holds this much in split statistics, outside Spark's managed memory.
 _STATISTICS_MB_PER_TASK = 48
-# Below this many rows, a tree's bootstrap sample could come out empty.
-_MIN_BOOTSTRAP_ROWS = 30
 # Fitting runs hundreds of short stages, so a task needs this many row-tree visits to pay off.
 _MIN_VISITS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_SMALL_FIT_TASKS = 8
+# A row takes this much memory, and a bag count and a node id more for each tree.
+_ROW_BYTES, _VISIT_BYTES = 200, 8
+_TASK_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -50,15 +59,16 @@ class TrainingRows:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ``PipelineModel`` of three stages: prepare the inputs, assemble them, predict."""
+    """Fitted stages that prepare the inputs, assemble them and predict, and category effects."""
 
     stages: PipelineModel
+    effects: Codebook | None = None
 
     @property
     def input_names(self) -> list[str]:
         """The columns that the model reads, in its own order."""
         assembler = self.stages.stages[1]
-        return [name.removeprefix(_PREPARED) for name in assembler.getInputCols()]
+        return [unquote(name.removeprefix(_PREPARED)) for name in assembler.getInputCols()]
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Add a classifier's probability of class 1, and ``prediction``: 1 above one half."""
@@ -72,96 +82,138 @@ class TreeModel:
 
     def feature_importance(self) -> dict[str, float]:
         """Each input's share of the trees' gain in purity, highest first."""
-        shares = self.stages.stages[-1].featureImportances.toArray().tolist()
+        shares = self.stages.stages[2].featureImportances.toArray().tolist()
         pairs = zip(self.input_names, shares, strict=True)
         return dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with its preparation and input order, in place of an earlier one."""
-        storage.require_replaceable(spark, path, ["metadata", "stages"])
+        storage.require_replaceable(spark, path, ["metadata", "stages", _CATEGORIES])
         self.stages.write().session(spark).overwrite().save(path)
+        if self.effects:
+            sink_parquet(self.effects.codes, f"{path}/{_CATEGORIES}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
         """Read a saved model, which needs none of its training data."""
         if not storage.exists(spark, path):
             raise ModelError(f"there is no saved model at {path}; train it first")
+        has_effects = storage.exists(spark, f"{path}/{_CATEGORIES}/_SUCCESS")
         try:
-            return cls(PipelineModel.read().session(spark).load(path))
+            effects = Codebook(spark.read.parquet(f"{path}/{_CATEGORIES}")) if has_effects else None
+            return cls(PipelineModel.read().session(spark).load(path), effects)
         except (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError) as error:
             raise ModelError(f"the model at {path} is incomplete or unreadable") from error
 
     def _transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, self.input_names, "the table to score")
-        return self.stages.transform(df)
+        prepare, assemble, *predict = self.stages.stages
+        rows = prepare.transform(df)
+        if categories := _category_columns(rows, assemble):
+            if not self.effects:
+                raise ModelError("the model is incomplete: its table of categories is missing")
+            rows = with_effects(rows, categories, self.effects)
+        return PipelineModel([assemble, *predict]).transform(rows)
 
 
-def train_forest_classifier(train: TrainingRows, trees: int = 300, depth: int = 8) -> TreeModel:
+def train_forest_classifier(
+    train: TrainingRows, trees: int = 300, depth: int = 8, max_fit_rows: int = 0
+) -> TreeModel:
     """A random forest in which all classes weigh the same."""
-    weighted = replace(train, rows=balanced_class_weights(train.rows, train.label))
+    rows = balanced_class_weights(_sampled(train, max_fit_rows).rows, train.label)
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", weightCol=_WEIGHT
     )
-    return _fit(forest, weighted, trees_at_once=trees)
+    return _fit(forest, replace(train, rows=rows), trees_at_once=trees)
 
 
-def train_forest_regressor(train: TrainingRows, trees: int = 200, depth: int = 8) -> TreeModel:
-    """A random forest whose splits consider every input, with five rows or more per leaf."""
+def train_forest_regressor(
+    train: TrainingRows, trees: int = 200, depth: int = REGRESSION_DEPTH, leaf_rows: int = LEAF_ROWS
+) -> TreeModel:
+    """A random forest whose splits consider every input, with ``leaf_rows`` or more per leaf.
+
+    The trees learn how far a label lies from the mean. One whose bootstrap sample happens to be
+    empty, which Spark lets predict 0, thus predicts the mean.
+    """
+    label = named(train.label).cast("double")
+    low, mean, high = train.rows.agg(F.min(label), F.avg(label).cast("float"), F.max(label)).first()
     forest = RandomForestRegressor(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", minInstancesPerNode=5
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", minInstancesPerNode=leaf_rows
+    )
+    centred = replace(train, rows=train.rows.withColumn(train.label, label - mean))
+    model = _fit(forest, centred, trees_at_once=trees)
+    estimate = f"least(greatest({_PREDICTION} + {mean!r}D, {low!r}D), {high!r}D)"
+    restore = SQLTransformer(
+        statement=f"SELECT * EXCEPT ({_PREDICTION}), {estimate} AS {_PREDICTION} FROM __THIS__"
     )
-    return _fit(forest, train, trees_at_once=trees)
+    return replace(model, stages=PipelineModel([*model.stages.stages, restore]))
 
 
 def train_boosted_classifier(
-    train: TrainingRows, trees: int = 100, depth: int = 3, learning_rate: float = 0.1
+    train: TrainingRows,
+    trees: int = 100,
+    depth: int = 3,
+    learning_rate: float = 0.1,
+    max_fit_rows: int = 0,
 ) -> TreeModel:
     """Gradient-boosted trees with logistic loss."""
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate)
-    return _fit(boosting, train, trees_at_once=1)
+    return _fit(boosting, _sampled(train, max_fit_rows), trees_at_once=1)
+
+
+def _sampled(train: TrainingRows, max_fit_rows: int) -> TrainingRows:
+    """All rows, or with a ``max_fit_rows`` other than 0 about that many, chosen by their keys."""
+    if not max_fit_rows:
+        return train
+    draw = F.pmod(F.xxhash64(F.lit("fit"), *map(named, train.key)), F.lit(train.rows.count()))
+    return replace(train, rows=train.rows.where(draw < max_fit_rows))
 
 
 def _fit(estimator: Estimator, train: TrainingRows, trees_at_once: int) -> TreeModel:
     spark = train.rows.sparkSession
-    prepared_as = {_PREPARED + each.name: each for each in train.inputs}
+    # Spark ML would take a dot in a column name for a nested field.
+    prepared_as = {_PREPARED + quote(each.name).replace(".", "%2E"): each for each in train.inputs}
     expressions = ", ".join(f"{each.sql} AS {quoted(n)}" for n, each in prepared_as.items())
     prepare = SQLTransformer(statement=f"SELECT *, {expressions} FROM __THIS__")
     assemble = VectorAssembler(inputCols=list(prepared_as), outputCol=_FEATURES)
 
-    # A fixed layout makes the row sampling, and so the model, independent of the input's order.
-    count = train.rows.count()
-    arranged = train.rows.repartition(_task_count(spark, count, trees_at_once), *train.key)
-    rows = prepare.transform(arranged.sortWithinPartitions(*train.key))
-    for name, each in prepared_as.items():
-        if each.codes:
-            rows = rows.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": each.codes}})
-    needed = [_FEATURES, train.label, _WEIGHT]
-    vectors = select_columns(assemble.transform(rows), needed, strict=False)
-
-    _configure(estimator, train, count)
+    rows, effects = prepare.transform(train.rows), None
+    if categories := _category_columns(rows, assemble):
+        effects, rows = fit_effects(rows, categories, train.label, train.key)
+    # A layout that follows from the rows alone makes their sampling, and so the model, the same
+    # for any order of the input and on any cluster.
+    arranged = rows.repartition(_task_count(train.rows.count(), trees_at_once), *train.key)
+    vectors = assemble.transform(arranged.sortWithinPartitions(*train.key))
+    vectors = select_columns(vectors, [_FEATURES, train.label, _WEIGHT], strict=False)
+
+    _configure(estimator, train.label)
     trees = estimator.fit(storage.checkpoint(vectors))
     if isinstance(trees, HasTrainingSummary):
         # The summary would travel to every scoring task, and holds a session, which cannot.
         trees._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return TreeModel(PipelineModel([prepare, assemble, trees]))
+    return TreeModel(PipelineModel([prepare, assemble, trees]), effects)
+
+
+def _category_columns(prepared: DataFrame, assemble: VectorAssembler) -> list[str]:
+    return select_by_type(select_columns(prepared, assemble.getInputCols()), "string").columns
 
 
-def _configure(estimator: Estimator, train: TrainingRows, rows: int) -> None:
+def _configure(estimator: Estimator, label: str) -> None:
     estimator.setParams(
         featuresCol=_FEATURES,
-        labelCol=train.label,
+        labelCol=label,
         predictionCol=_PREDICTION,
-        maxBins=max(_MIN_BINS, *(each.codes for each in train.inputs)),
+        maxBins=_BINS,
         maxMemoryInMB=_STATISTICS_MB_PER_TASK,
         seed=SEED,
     )
     if estimator.hasParam("bootstrap"):
-        estimator.setParams(bootstrap=rows >= _MIN_BOOTSTRAP_ROWS, cacheNodeIds=True)
+        estimator.setParams(cacheNodeIds=True)
     if estimator.hasParam("probabilityCol"):
         estimator.setProbabilityCol(_PROBABILITY).setRawPredictionCol("_raw_prediction")
 
 
-def _task_count(spark: SparkSession, rows: int, trees_at_once: int) -> int:
-    worthwhile = math.ceil(rows * trees_at_once / _MIN_VISITS_PER_TASK)
-    cores = spark.sparkContext.defaultParallelism
-    return max(min(worthwhile, cores), math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
+def _task_count(rows: int, trees_at_once: int) -> int:
+    worthwhile = min(math.ceil(rows * trees_at_once / _MIN_VISITS_PER_TASK), _SMALL_FIT_TASKS)
+    needed = math.ceil(rows * (_ROW_BYTES + trees_at_once * _VISIT_BYTES) / _TASK_BYTES)
+    return max(worthwhile, needed, 1)

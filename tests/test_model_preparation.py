@@ -99,12 +99,6 @@ def test_indicators_are_numbered_by_column_then_value(table):
     assert_same_rows(encoded.drop("b"), [("y", [0, 3]), ("x", [2]), (None, []), ("", [0, 1])])
 
 
-def test_only_common_categories_are_listed(table):
-    values = table("a string, b string", [(letter, None) for letter in "zzzyyxxw"])
-    assert encoding.commonest_categories(values, ["a", "b"], limit=2) == {"a": ["z", "x"], "b": []}
-    assert encoding.commonest_categories(values, ["a"], limit=9, min_rows=3) == {"a": ["z"]}
-
-
 def test_ties_count_half_in_the_auc(table):
     rows = [(1, 0.9, 1.0), (1, 0.8, 1.0), (0, 0.8, None), (0, 0.1, math.nan)]
     scored = table("y int, score double, one_sided double", rows)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError, MissingColumnsError, ModelError
+from tallyhouse.models.cancellation import fit_cancellation_model
+from tallyhouse.models.categories import fit_effects
 from tallyhouse.models.inputs import category_input, number_input
 from tallyhouse.models.rent import fit_rent_model
 from tallyhouse.models.repurchase import fit_repurchase_model
@@ -23,7 +25,7 @@ from tallyhouse.plans import (
     repurchase,
 )
 from tests import brute_force
-from tests.support import auc, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, auc, read_rows, rows_of, run_sql
 
 
 def assert_stratified_quarter(scored, label):
@@ -113,11 +115,52 @@ def test_fitting_is_repeatable_whatever_the_row_order(spark):
     assert propensities(spark.range(200)) == propensities(spark.range(199, -1, -1, 3))
 
 
+def test_the_layout_of_a_fit_follows_from_rows_and_trees_alone(spark, monkeypatch):
+    def propensities(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(3000, numPartitions=cores)
+        matrix = rows.select("id", (F.col("id") % 2).alias("y"), F.hash("id").alias("x"))
+        fitted = fit_repurchase_model(matrix, "y", ["id"], trees=40, depth=2)
+        return sorted(rows_of(fitted.model.score(fitted.rows, "p")))
+
+    assert_same_rows(propensities(2), propensities(4))
+
+
+def test_every_category_counts_however_many_there_are(spark, tmp_path):
+    # The 127 large stores say nothing. Of the 873 small ones, every other one always cancels.
+    number = F.col("id")
+    store = F.when(number < 12_700, number % 127).otherwise(127 + number % 873)
+    cancelled = F.pmod(F.when(store < 127, F.hash("id")).otherwise(store), F.lit(2))
+    orders = spark.range(12_700 + 873 * 16).select("id", store.cast("string"), cancelled)
+    fitted = fit_cancellation_model(orders.toDF("order_id", "containerid", "is_cancelled"), trees=3)
+    fitted.model.save(spark, str(tmp_path))
+
+    scored = TreeModel.load(spark, str(tmp_path)).score(fitted.rows, "p")
+    small = scored.where("is_test AND order_id >= 12700").toPandas()
+    assert (small.prediction == small.is_cancelled).mean() > 0.99
+
+
+def test_a_category_of_one_row_does_not_give_its_label_away(spark):
+    rows = spark.range(500).select("id", F.col("id").cast("string").alias("name"), F.hash("id"))
+    effects, coded = fit_effects(rows.toDF("id", "name", "y"), ["name"], "y", ["id"])
+    assert effects.codes.where("code != 0").count() == 500
+    assert rows_of(coded.select("name").distinct()) == [(0.0,)]
+
+
+def test_a_bounded_fit_still_scores_every_row(spark):
+    names = F.col("id").cast("string")
+    orders = spark.range(4000).select("id", names, F.col("id") % 2)
+    orders = orders.toDF("order_id", "containerid", "is_cancelled")
+    fitted = fit_cancellation_model(orders, trees=1, max_fit_rows=300)
+    assert 200 < fitted.model.effects.codes.count() < 400
+    assert fitted.model.score(fitted.rows, "p").where("p BETWEEN 0 AND 1").count() == 4000
+
+
 def test_categories_that_look_like_sql_are_just_text(spark, tmp_path):
     names = ["it's", "${spark.app.name}", "__THIS__", "back\\slash"]
     rows = [(n, names[n % 4], float(n % 4)) for n in range(80)]
     train = spark.createDataFrame(rows, "id int, name string, y double")
-    inputs = [category_input("name", names, fill="__THIS__"), number_input("id")]
+    inputs = [category_input("name", fill="__THIS__"), number_input("id")]
     fitted = train_forest_regressor(TrainingRows(train, ["id"], "y", inputs), trees=1)
     fitted.save(spark, str(tmp_path))
 
