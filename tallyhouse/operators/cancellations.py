@@ -19,6 +19,9 @@ from tallyhouse.operators.columns import (
 from tallyhouse.operators.imputation import medians, modes
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.order_facts import distinct_orders
+from tallyhouse.session import run_together
+from tallyhouse.sources.json_documents import document_field, select_fields
+from tallyhouse.sources.schemas import ORDER_DOCUMENT
 
 CANCELLED_STATUS = "CANCELED"
 LABEL = "is_cancelled"
@@ -68,11 +71,40 @@ def cancellation_inputs(raw_orders: DataFrame, customers: DataFrame) -> DataFram
     sources = existing_columns(typed, ["createdat", *_ORDER_INPUTS])
     customer_id = F.col("customer").alias("customer_id")
     orders = distinct_orders(typed, customer_id, *sources, *label)
+    return with_customer_traits(orders, customers, raw_orders.select(customer_id))
 
+
+def order_document_inputs(documents: DataFrame) -> DataFrame:
+    """What parsed order documents say about the inputs, under the names of the flat export."""
+    order = document_field(ORDER_DOCUMENT)
+    fields = {
+        "order_id": order["id"],
+        "customer_id": order["customer"]["id"],
+        "status": order["status"],
+        "createdat": order["createdAt"],
+        "updated_at": order["updatedAt"],
+        "containerid": order["containerId"],
+        "saleschannel": order["salesChannel"],
+        "version": order["version"],
+        "preparationtime": order["delivery"]["preparationTime"],
+        "takeouttimeinseconds": order["takeOutTimeInSeconds"],
+        "totalamount": order["total"]["orderAmount"],
+        "paymentmethod": order["payments"]["methods"][0]["method"],
+        "city": order["delivery"]["deliveryAddress"]["city"],
+    }
+    return select_fields(documents, documents.drop("document").columns, fields)
+
+
+def with_customer_traits(
+    orders: DataFrame, customers: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
+    """Complete typed orders by their customers' traits and the calendar, and keep the inputs.
+
+    ``keys`` may name a cheaper table with the orders' ``customer_id``, to look for hot ones in.
+    """
     details = select_columns(customers, ["id", "gender", "dateofbirth", "status"], strict=False)
     details = rename_columns(details, {"id": "customer_id", "status": "customer_status"})
-    raw_keys = raw_orders.select(customer_id)
-    table = balanced_join(orders, details, "customer_id", left_keys=raw_keys)
+    table = balanced_join(orders, details, "customer_id", left_keys=keys)
 
     if "createdat" in table.columns:
         table = calendar_features(table, "createdat")
@@ -83,7 +115,9 @@ def cancellation_inputs(raw_orders: DataFrame, customers: DataFrame) -> DataFram
 
 def fill_values(inputs: DataFrame) -> dict[str, float | str]:
     """The median or commonest value that stands in for each missing input."""
-    return {
-        **medians(inputs, existing_columns(inputs, FILLED_BY_MEDIAN)),
-        **modes(inputs, existing_columns(inputs, FILLED_BY_MODE)),
-    }
+    by_median, by_mode = run_together(
+        inputs.sparkSession,
+        lambda: medians(inputs, existing_columns(inputs, FILLED_BY_MEDIAN)),
+        lambda: modes(inputs, existing_columns(inputs, FILLED_BY_MODE)),
+    )
+    return by_median | by_mode

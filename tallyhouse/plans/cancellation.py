@@ -1,5 +1,7 @@
 """Jobs that explore, prepare and model order cancellations."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,14 @@ from tallyhouse.operators.cleaning import (
     parse_timestamps,
 )
 from tallyhouse.operators.columns import existing_columns, require_columns
-from tallyhouse.operators.evaluation import roc_auc
+from tallyhouse.operators.documents import flatten_customers, latest_documents
+from tallyhouse.operators.evaluation import holdout_metrics, roc_auc
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.order_facts import distinct_orders
 from tallyhouse.operators.profiling import null_counts
 from tallyhouse.plans.model_reports import report_classifier
 from tallyhouse.session import run_together
+from tallyhouse.sources.deliveries import document_deliveries
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import read_table
@@ -82,24 +86,45 @@ def prepare_cancellation_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Orders with their customers' traits, filled gaps, calendar features and the label."""
-    inputs = _labelled_inputs(spark, data_dir)
-    fills, missing = run_together(
-        spark, lambda: cancellations.fill_values(inputs), null_counts(inputs).collect
+    output = OutputFolder(spark, output_dir)
+    return _fill_and_report(_labelled_inputs(spark, data_dir, output.root), output)
+
+
+def cancellation_table_from_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the cancellation table from the latest versions of the order and customer documents.
+
+    Documents that are malformed or have no id are stored beside it, each with its reason.
+    """
+    output = OutputFolder(spark, output_dir)
+
+    def latest(source: str, flatten: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
+        scan = latest_documents(document_deliveries(spark, data_dir, source), flatten, key)
+        return materialize(output.set_aside(source, scan))
+
+    orders, customers = run_together(
+        spark,
+        lambda: latest("order_docs", cancellations.order_document_inputs, "order_id"),
+        lambda: latest("customer_docs", flatten_customers, "customer_id"),
     )
-    gaps = [
-        {"column": name, "before": count, "after": 0 if name in fills else count}
-        for name, count in missing
-    ]
-    OutputFolder(spark, output_dir).report("cancellation_missing_values", gaps)
-    return fill_constant(inputs, fills)
+    customers = customers.withColumnsRenamed({"customer_id": "id", "date_of_birth": "dateofbirth"})
+    inputs = cancellations.with_customer_traits(orders.select("*", cancellation_label()), customers)
+    table = _fill_and_report(materialize(inputs.drop("customer_id")), output)
+    return output.write_table("cancellation_table", table)
 
 
 def train_cancellation_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_fit_rows: int = 0
 ) -> DataFrame:
-    """Train, evaluate and save the boosted trees that predict which orders get cancelled."""
+    """Train, evaluate and save the boosted trees that predict which orders get cancelled.
+
+    Boosting reads its training rows some 300 times. A ``max_fit_rows`` other than 0 fits on about
+    that many of them, chosen by hash. Every order is scored all the same.
+    """
     output = OutputFolder(spark, output_dir)
-    fitted = fit_cancellation_model(_labelled_inputs(spark, data_dir))
+    inputs = _labelled_inputs(spark, data_dir, output.root)
+    fitted = fit_cancellation_model(inputs, max_fit_rows=max_fit_rows)
     fitted.model.save(spark, output.path(MODEL))
 
     scored = fitted.model.score(fitted.rows, "probability")
@@ -111,6 +136,14 @@ def train_cancellation_model(
     return stored
 
 
+def cancellation_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cancellation model's confusion matrix, scores and AUC on orders that it has not seen."""
+    fitted = fit_cancellation_model(_labelled_inputs(spark, data_dir))
+    scored = fitted.model.score(fitted.rows, "probability")
+    scored = materialize(scored.select(LABEL, "is_test", "probability", "prediction"))
+    return holdout_metrics(scored, LABEL, "probability")
+
+
 def saved_cancellation_model(
     spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> TreeModel:
@@ -162,12 +195,26 @@ def _labelled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(distinct_orders(raw, cancellation_label()))
 
 
-def _labelled_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "order_rows")
+def _labelled_inputs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    raw = read_table(spark, data_dir, "order_rows", output_dir)
     require_columns(raw, ["status"], "the order export")
-    return _stored_inputs(raw, data_dir)
+    return _stored_inputs(raw, data_dir, output_dir)
 
 
-def _stored_inputs(raw_orders: DataFrame, data_dir: str) -> DataFrame:
-    customers = read_table(raw_orders.sparkSession, data_dir, "customer_rows")
-    return materialize(cancellations.cancellation_inputs(raw_orders, customers).drop("customer_id"))
+def _stored_inputs(raw: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    customers = read_table(raw.sparkSession, data_dir, "customer_rows", output_dir)
+    return materialize(cancellations.cancellation_inputs(raw, customers).drop("customer_id"))
+
+
+def _fill_and_report(inputs: DataFrame, output: OutputFolder) -> DataFrame:
+    fills, missing = run_together(
+        output.spark, lambda: cancellations.fill_values(inputs), null_counts(inputs).collect
+    )
+    gaps = [
+        {"column": name, "before": count, "after": 0 if name in fills else count}
+        for name, count in missing
+    ]
+    output.report("cancellation_missing_values", gaps)
+    return fill_constant(inputs, fills)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.rent import fit_rent_model, quote, validate_requests
-from tallyhouse.models.trees import TreeModel
+from tallyhouse.models.trees import LEAF_ROWS, REGRESSION_DEPTH, TreeModel
 from tallyhouse.operators.cleaning import drop_null_keys
 from tallyhouse.operators.columns import literal_table
 from tallyhouse.operators.encoding import map_encode
-from tallyhouse.operators.evaluation import regression_metrics
-from tallyhouse.operators.joins import balanced_join
+from tallyhouse.operators.evaluation import regression_metrics, split_sizes
+from tallyhouse.operators.joins import attach_row, balanced_join
 from tallyhouse.operators.least_squares import line_at, multiple_ols_fit, ols_fit
 from tallyhouse.operators.listings import RENT, RENT_PREDICTORS
 from tallyhouse.operators.profiling import group_means
@@ -59,14 +59,19 @@ def rent_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rent_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depth: int = REGRESSION_DEPTH,
+    leaf_rows: int = LEAF_ROWS,
 ) -> DataFrame:
     """Train, evaluate, explain and save the forest that estimates rent.
 
     Actual and predicted rents are stored as ``rent_holdout``, with ``is_test`` on unseen rows.
     """
     output = OutputFolder(spark, output_dir)
-    fitted = fit_rent_model(_distinct_listings(spark, data_dir))
+    homes = _distinct_listings(spark, data_dir, output.root)
+    fitted = fit_rent_model(homes, depth=depth, leaf_rows=leaf_rows)
     fitted.model.save(spark, output.path(MODEL))
 
     predicted = fitted.model.predict(fitted.rows, "predicted_rent")
@@ -79,6 +84,14 @@ def train_rent_model(
     return stored
 
 
+def rent_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rent model's MAE, MSE and R squared on the listings that it has not seen."""
+    fitted = fit_rent_model(_distinct_listings(spark, data_dir))
+    test = fitted.model.predict(fitted.rows.where("is_test"), "predicted_rent")
+    errors = regression_metrics(test, RENT, ["predicted_rent"]).select("mae", "mse", "r2")
+    return attach_row(split_sizes(fitted.rows), errors)
+
+
 def rent_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs drive the rent model, most important first."""
     shares = fit_rent_model(_distinct_listings(spark, data_dir)).model.feature_importance()
@@ -134,5 +147,7 @@ def saved_rent_model(spark: SparkSession, data_dir: str, output_dir: str | None)
     return TreeModel.load(spark, path)
 
 
-def _distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(clean_listings(spark, data_dir).drop("total").distinct())
+def _distinct_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    return materialize(clean_listings(spark, data_dir, output_dir).drop("total").distinct())

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.models.holdout import Fitted
-from tallyhouse.models.repurchase import LABEL, fit_repurchase_model, repurchase_matrix, row_key
+from tallyhouse.models.repurchase import LABEL, fit_repurchase_model, repurchase_matrix
 from tallyhouse.models.trees import TreeModel
 from tallyhouse.operators.cleaning import format_phones
 from tallyhouse.operators.columns import select_by_type, select_columns
-from tallyhouse.operators.customer_features import build_customer_features
+from tallyhouse.operators.customer_features import build_customer_features, row_key
+from tallyhouse.operators.evaluation import holdout_metrics, top_fraction_rate
+from tallyhouse.operators.joins import attach_row
 from tallyhouse.operators.ranking import rank_average, top_rows
 from tallyhouse.operators.scaling import Scale, fit_scales, standard_scale
 from tallyhouse.plans import loyalty
@@ -58,6 +60,18 @@ def train_repurchase_model(
     return store_repurchase_model(spark, output.root)
 
 
+def repurchase_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repurchase model's confusion matrix, scores, AUC and top-decile rate on unseen rows."""
+    matrix = materialize(repurchase_feature_matrix(spark, data_dir))
+    key = row_key(matrix)
+    fitted = fit_repurchase_model(matrix, "label", key)
+    scored = fitted.model.score(fitted.rows, "propensity")
+    scored = materialize(scored.select(*key, "label", "is_test", "propensity", "prediction"))
+    best = top_fraction_rate(scored.where("is_test"), "label", ["propensity"], key)
+    metrics = holdout_metrics(scored, "label", "propensity")
+    return attach_row(metrics, best.select("top_count", "top_rate"))
+
+
 def score_repurchase_propensity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
