@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.llm.arrays import chunks, pack, row_numbers, run_offsets, unpack
+from tallyhouse.llm.arrays import chunks, pack, ranges, row_numbers, run_offsets, unpack
 from tallyhouse.llm.corpus import Steps, stored, texts_of
 from tallyhouse.llm.weights import load_weights, save_weights
 from tallyhouse.llm.words import Words
@@ -29,6 +29,8 @@ ENDINGS = 4093
 OWN_SYMBOLS = 61_440
 _FIRST_OWN = 1 + ENDINGS
 _COUNT_BLOCK = 1 << 14
+# Training keeps the states of every token of a sequence, so it takes a text in runs of this many.
+TRAINING_RUN = 512
 
 
 class Parameters(NamedTuple):
@@ -74,9 +76,7 @@ class HiddenMarkovModel:
         counts, types = _symbol_totals(vocabulary, own_tokens, texts.count())
         model = cls(vocabulary, own_tokens, counts, types, _first_guess(counts, states, seed))
         with Steps(docs.sparkSession) as steps:
-            # Texts are advanced side by side, which is fastest among those of similar length.
-            by_length = model._encode(texts).select("symbols")
-            sequences = steps.store(by_length.sortWithinPartitions(F.length("symbols")))
+            sequences = steps.store(model._encode(texts).select("symbols"))
             for _ in range(iterations):
                 model = model._reestimate(sequences)
         return model
@@ -187,7 +187,7 @@ def _normalize(counts: Parameters, symbol_totals: np.ndarray) -> Parameters:
 
 
 def _count_words(batches):
-    for chunk in chunks(batches, "text", 8 << 20):
+    for chunk in chunks(batches, "text", 32 << 20):
         counted = pc.value_counts(
             pa.chunked_array(Words(part["text"]).strings() for part in chunks([chunk], "text"))
         )
@@ -282,7 +282,9 @@ def _expected_counts(batches, parameters):
     initial, transition, emission = (np.zeros(part.shape) for part in model)
     score, backwards = np.zeros(1), np.ascontiguousarray(model.transition.T)
     for chunk in chunks(batches, "symbols"):
-        steps = list(_forward(*unpack(chunk["symbols"], np.uint16), model))
+        symbols, offsets = unpack(chunk["symbols"], np.uint16)
+        runs = np.flatnonzero(ranges(0, np.diff(offsets)) % TRAINING_RUN == 0)
+        steps = list(_forward(symbols, np.append(runs, len(symbols)), model))
         later = np.zeros((0, len(initial)), np.float32)
         for _, seen, alpha, scale in reversed(steps):
             # Alpha becomes the posterior in place. Texts that end here have a beta of 1.
@@ -292,11 +294,13 @@ def _expected_counts(batches, parameters):
             later = model.emission.take(seen, axis=0)
             later /= scale[:, None]
             later[: len(beta)] *= beta
-        initial += steps[0][2].sum(axis=0)
-        _, seen, posterior, scales = map(np.concatenate, zip(*steps, strict=True))
-        score += np.log10(scales).sum(dtype=np.float64)
-        for state, weights in enumerate(posterior.T):
-            emission[:, state] += np.bincount(seen, weights, len(emission))
+        _, seen, posteriors, scales = zip(*steps, strict=True)
+        initial += posteriors[0].sum(axis=0)
+        score += np.log10(np.concatenate(scales)).sum(dtype=np.float64)
+        by_state = np.empty((len(initial), len(symbols)), np.float32)
+        np.concatenate([posterior.T for posterior in posteriors], axis=1, out=by_state)
+        seen = np.concatenate(seen, dtype=np.int64)
+        emission += np.transpose([np.bincount(seen, each, len(emission)) for each in by_state])
     if initial.any():
         flat = np.concatenate([initial, transition * model.transition, emission, score], axis=None)
         cuts = run_offsets(np.arange(len(flat)) // _COUNT_BLOCK)
