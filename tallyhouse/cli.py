@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,9 +21,9 @@ from tallyhouse.streaming import jobs as streaming_jobs
 Job = Callable[..., DataFrame]
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> int:
     """Run one job. Returns 0, or 1 after printing what was wrong with its input."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(find_jobs(modules)).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
@@ -37,12 +38,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def find_jobs() -> dict[str, Job]:
-    """The public functions of the job modules that return a table, by name."""
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Job]:
+    """The public functions that return a table, of these modules or else the analytics jobs."""
     names = (f"{plans.__name__}.{module.name}" for module in pkgutil.iter_modules(plans.__path__))
     return {
         name: function
-        for module in (*map(importlib.import_module, names), streaming_jobs)
+        for module in modules or (*map(importlib.import_module, names), streaming_jobs)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -50,10 +51,10 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
