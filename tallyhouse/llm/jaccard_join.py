@@ -103,8 +103,8 @@ class _GroupedJoin:
             .select("leader", F.col("centre.leader").alias("centre"))
             .distinct()
         )
-        expanded = self._members.join(group_pairs, "leader").select("centre", "member")
-        return expanded.union(self._members.select("leader", "member"))
+        expanded = self._members.join(group_pairs, "leader").select("member", "centre")
+        return expanded.union(self._members.select("member", "leader"))
 
     def pairs_across(self, members: DataFrame) -> DataFrame:
         """Every pair of members in different components whose groups pass the filters."""
@@ -141,7 +141,11 @@ class _GroupedJoin:
         return expanded.select("a", "b")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of members that link."""
+        """The pairs of members that link.
+
+        The end that many pairs share comes second. Its join then sees rows that carry their sets,
+        so adaptive execution splits a hot one by its true weight.
+        """
         sets = self.candidates.select("doc_id", F.struct("n_shingles", "shared"))
         x, y = F.col("x"), F.col("y")
         overlap = F.size(F.array_intersect(x.shared, y.shared))
