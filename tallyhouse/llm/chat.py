@@ -16,8 +16,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import let, look_up
-from tallyhouse.llm.corpus import require_columns
+from tallyhouse.functions.columns import let, look_up, once
+from tallyhouse.operators.columns import require_columns
 
 BEGIN = "<s>"
 ASSISTANT = "assistant"
@@ -36,6 +36,19 @@ _LEVELS = ([], _CONTROLS, [*reversed(ESCAPES.values()), *_CONTROLS])
 _TURN = ("role", "text")
 
 
+def render_turns(turns: DataFrame) -> DataFrame:
+    """Every turn, rendered and proved where it lies, without any shuffle.
+
+    Its text is ``opened`` followed by ``closer``, at that ``level`` of escaping. A conversation is
+    ``BEGIN`` and these texts in order, so one that is too long for a row can be written from here.
+    """
+    require_columns(turns, ["conv_id", "turn", *_TURN], "the conversations")
+    role, text = (F.make_valid_utf8(F.coalesce(F.col(n).cast("string"), F.lit(""))) for n in _TURN)
+    return turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).select(
+        "conv_id", "turn", "role", F.inline(F.array(_render_faithfully(*map(F.col, _TURN))))
+    )
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Per ``conv_id``: the ``formatted`` text, its ``loss_spans``, and ``n_escaped`` turns.
 
@@ -43,14 +56,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     spans are the assistant texts, as ``start`` and ``length`` in UTF-8 bytes. A null role or text
     is an empty one, and rows without a ``conv_id`` form one conversation. Every row is a turn,
     repeats too: null turn numbers come last, and ties go by role and text. Texts of any length
-    count whole, and an empty table gives no rows. Turns are rendered and proved where they lie;
-    only the joining of one conversation's text, which is one row, happens in one task.
+    count whole, and an empty table gives no rows. A conversation becomes one row, so it must fit
+    one task.
     """
-    require_columns(turns, "the conversations", "conv_id", "turn", "role", "text")
-    role, text = (F.make_valid_utf8(F.coalesce(F.col(n).cast("string"), F.lit(""))) for n in _TURN)
-    rendered = turns.select("conv_id", "turn", role.alias("role"), text.alias("text")).select(
-        "conv_id", "turn", "role", F.inline(F.array(_render_faithfully(*map(F.col, _TURN))))
-    )
     so_far = (
         Window.partitionBy("conv_id")
         .orderBy(F.asc_nulls_last("turn"), "role", "opened")
@@ -66,7 +74,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     answers = F.filter("turns", lambda turn: turn.role == ASSISTANT)
     placed = F.struct("start", "role", "opened", "closer")
     return (
-        rendered.withColumn("start", len(BEGIN) + F.sum(size).over(so_far) - size)
+        render_turns(turns)
+        .withColumn("start", len(BEGIN) + F.sum(size).over(so_far) - size)
         .groupBy("conv_id")
         .agg(
             F.sort_array(F.collect_list(placed)).alias("turns"),
@@ -81,6 +90,26 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
+def digest_chats(formatted: DataFrame) -> DataFrame:
+    """Counts and SHA-256 digests of the turns and the loss text, read back from formatted chats."""
+    text, line_end = F.col("formatted"), F.lit("\n")
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
+    return (
+        formatted.withColumn("formatted", once(text))
+        .withColumn("turns", once(parse_conversation(text)))
+        .withColumn("loss", once(F.array_join(masked_texts(text, F.col("loss_spans")), "")))
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length("loss").cast("long").alias("loss_chars"),
+            F.sha2("loss", 256).alias("loss_sha256"),
+            F.length(text).cast("long").alias("formatted_chars"),
+            "n_escaped",
+        )
+    )
+
+
 def parse_conversation(formatted: Column) -> Column:
     """The turns of a formatted text as ``role`` and ``text``, or null if it breaks the grammar."""
     turns = _parse_turns(F.substring(formatted, len(BEGIN) + 1, 2**31 - 1))

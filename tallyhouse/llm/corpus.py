@@ -14,8 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingColumnsError
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.columns import require_columns
 from tallyhouse.sources.storage import Scratch
 from tallyhouse.sources.tables import sink_parquet
 
@@ -56,14 +56,9 @@ def stored(df: DataFrame) -> DataFrame:
     return Steps(df.sparkSession).store(df)
 
 
-def require_columns(df: DataFrame, table: str, *names: str) -> None:
-    if missing := [name for name in names if name not in df.columns]:
-        raise MissingColumnsError(table, missing)
-
-
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One whole row per ``doc_id``. Texts are shuffled only if some id repeats."""
-    require_columns(docs, "the corpus", "doc_id", "text")
+    require_columns(docs, ["doc_id", "text"], "the corpus")
     docs = docs.where(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").count().where("count > 1").count() == 0:
         return docs
@@ -74,7 +69,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null, and the named other columns."""
-    require_columns(docs, "the corpus", *others)
+    require_columns(docs, others, "the corpus")
     return distinct_documents(docs).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

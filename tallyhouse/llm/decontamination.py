@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.llm.arrays import chunks, offsets_of, ranges, run_offsets
-from tallyhouse.llm.corpus import require_columns, stored, text_bytes, texts_of, without
+from tallyhouse.llm.arrays import chunks, ranges, run_offsets
+from tallyhouse.llm.corpus import stored, text_bytes, texts_of, without
 from tallyhouse.llm.spans import merge_spans
 from tallyhouse.llm.words import Words, letter_or_digit, pattern_hashes
+from tallyhouse.operators.columns import require_columns
 
 BLOCK_BYTES = 4 << 20
 _OVERLAPS = "doc_id long, item_id long, start long, stop long"
@@ -71,7 +72,7 @@ def find_overlaps(
     ``item_id`` is null or repeats. Texts of any length count whole, the corpus rules apply, and an
     empty table on either side gives no rows.
     """
-    require_columns(benchmark, "the benchmark", "item_id", "text")
+    require_columns(benchmark, ["item_id", "text"], "the benchmark")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
     texts, blocks = texts_of(docs), text_bytes(items) // block_bytes + 1
     found = []

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import once
-from tallyhouse.llm import chat
+from tallyhouse.llm.chat import format_conversations
 from tallyhouse.llm.decontamination import contamination_report
 from tallyhouse.llm.fuzzy_passages import fuzzy_passages
 from tallyhouse.llm.hmm import HiddenMarkovModel
@@ -16,7 +15,7 @@ from tallyhouse.llm.spans import cut_bytes
 from tallyhouse.llm.suffix_dedup import repeated_spans
 from tallyhouse.llm.token_store import write_token_store
 from tallyhouse.llm.tokenizing import Encoder
-from tallyhouse.sources.storage import Scratch
+from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.sources.tables import read_table
 
 
@@ -78,34 +77,14 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as one training text, with the spans of its loss mask."""
-    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
-
-
-def digest_chats(formatted: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of the turns and the loss text, read back from formatted chats."""
-    text, line_end = F.col("formatted"), F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
-    return (
-        formatted.withColumn("formatted", once(text))
-        .withColumn("turns", once(chat.parse_conversation(text)))
-        .withColumn("loss", once(F.array_join(chat.masked_texts(text, F.col("loss_spans")), "")))
-        .select(
-            "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            F.length(text).cast("long").alias("formatted_chars"),
-            "n_escaped",
-        )
-    )
+    return format_conversations(read_table(spark, data_dir, "conversations"))
 
 
 def store_token_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None
 ) -> DataFrame:
     """Write all token ids to a store, and read every document back through its index."""
-    folder = f"{output_dir}/token_store" if output_dir else Scratch(spark).new_folder()
+    folder = OutputFolder(spark, output_dir).path("token_store")
     docs = read_table(spark, data_dir, "documents")
     store = write_token_store(docs, folder, Encoder.from_file(tokenizer))
     return store.look_up(store.keys(spark), with_ids=False)

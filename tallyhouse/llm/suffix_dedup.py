@@ -8,13 +8,12 @@ differ. There, one copy of each context is fetched and compared byte by byte.
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import let
-from tallyhouse.llm.arrays import row_numbers, run_offsets, unpack, whole_groups
+from tallyhouse.llm.arrays import unpack, whole_groups
 from tallyhouse.llm.corpus import Steps, stored, texts_of
 from tallyhouse.llm.spans import cut_texts, merge_spans
 from tallyhouse.llm.suffix_index import PREFIX, SuffixIndex, occurrences

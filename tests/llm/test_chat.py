@@ -4,8 +4,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.chat import format_conversations, parse_conversation
-from tallyhouse.llm.jobs import digest_chats
+from tallyhouse.llm.chat import digest_chats, format_conversations, parse_conversation
 from tests.support import assert_same_rows, plan_of, rows_of
 
 # All turns in this file are made up for the tests.

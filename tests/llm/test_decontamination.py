@@ -43,7 +43,8 @@ def test_overlaps_are_those_of_comparing_all_windows(corpus, table, block_bytes)
     for n in range(150):
         words = [w for item in chance.choices(items, k=2) for w in item.split()[n % 3 :]]
         texts[n] = ", ".join(substituted(words, chance.choices(range(len(words)), k=n % 7)))
-    found = find_overlaps(corpus(texts), table(BENCHMARK, enumerate(items)), block_bytes=block_bytes)
+    benchmark = table(BENCHMARK, enumerate(items))
+    found = find_overlaps(corpus(texts), benchmark, block_bytes=block_bytes)
     covered = {n: set() for n in texts}
     for doc_id, start, stop in rows_of(merge_spans(found)):
         covered[doc_id].update(range(start, stop))

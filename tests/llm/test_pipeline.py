@@ -47,7 +47,7 @@ def test_the_decisions_of_every_stage_take_effect(table, folder):
         ("packing", set()),
     ],
 )
-def test_each_stage_takes_odd_and_empty_tables(stage, dropped, odd_docs, odd_texts, no_docs, folder):
+def test_stages_take_odd_and_empty_tables(stage, dropped, odd_docs, odd_texts, no_docs, folder):
     spark = odd_docs.sparkSession
     kept = STAGES[stage](spark, odd_docs, folder)
     assert {row.doc_id for row in kept.collect()} == set(odd_texts) - dropped
