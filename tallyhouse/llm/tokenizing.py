@@ -9,17 +9,20 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyhouse.errors import ConfigurationError
-from tallyhouse.llm.arrays import chunks
+from tallyhouse.llm.arrays import chunks, offsets_of, pack, unpack
+from tallyhouse.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 80 << 20
 
-_SPACING_PROBE = " It's  one\ttest,\r\n\n( 12 3 )\x0b́e\x0c's - X "
+_SLOT_BITS = 23
+_SPACING_PROBE = " It's  one\ttest,\r\n\n( 12 3 )\x0b\u0301e\x0c's - X "
 
 
 @dataclass(frozen=True)
@@ -48,42 +51,91 @@ class Encoder:
         return texts.mapInArrow(lambda batches: function(encode(batches)), schema)
 
 
+class _Shelf:
+    """A binary column that grows at its end."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), bytearray(8)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 8 - 1
+
+    def size(self) -> int:
+        return len(self._data) + len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = unpack(values)
+        self._offsets += (offsets[1:] + len(self._data)).data
+        self._data += data.data
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(rows)
+
+
 class _RememberingTokenizer:
-    """Encodes each distinct word once, if the tokenizer ignores what lies between words."""
+    """Encodes each distinct word once, if the tokenizer ignores what lies between words.
+
+    A word's hash names two slots that may point to its entry. The entry is compared with the word,
+    so a collision costs time but never gives wrong ids.
+    """
 
     def __init__(self, definition: str, id_type: str):
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._learned = 0
-        probe = [_SPACING_PROBE.encode()]
-        self.encode = self._by_words if self._by_words(probe) == self._whole(probe) else self._whole
-
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
-        texts = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings]
-
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        words, known = [text.split() for text in texts], self._known
-        for new in batched(set().union(*words).difference(known), 256):
-            self._learn(new)
-        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
-        # The words met first are the common ones, so they stay, until they too may be stale.
-        while len(known) > REMEMBERED_WORDS:
-            known.popitem()
-        if self._learned > 16 * REMEMBERED_WORDS:
-            self._known, self._learned = {}, 0
-        return encoded
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        strings = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type)
-        cuts = (np.searchsorted(encoding.word_ids, range(len(words) + 1)) * ids.itemsize).tolist()
-        self._known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:]))))
-        self._learned += len(words)
+        self._forget()
+        probe = pa.array([_SPACING_PROBE])
+        by_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
+        self.encode = self._by_words if by_words else self._whole
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
+        ids = [np.array(encoding.ids, self._id_type) for encoding in encodings]
+        return np.concatenate(ids), offsets_of(list(map(len, ids)))
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._words.size() + self._ids.size() > REMEMBERED_BYTES:
+            self._forget()
+        words = Words(texts, keep_case=True)
+        strings, hashes = words.strings(), words.hashes()
+        entries, new = np.zeros(len(hashes), np.int32), np.arange(len(hashes))
+        for choice in (0, 1):
+            entries[new] = found = self._slots[_slots(hashes, choice)]
+            differs = pc.indices_nonzero(pc.not_equal(self._words.take(found), strings)).to_numpy()
+            new, strings, hashes = new[differs], strings.take(differs), hashes[differs]
+
+        distinct = strings.dictionary_encode()
+        entries[new] = added = distinct.indices.to_numpy() + len(self._words)
+        self._learn(distinct.dictionary)
+        for choice in (0, 1):
+            slots = _slots(hashes, choice)
+            self._slots[slots] = np.where(self._slots[slots], self._slots[slots], added)
+            left_out = self._slots[slots] != added
+            hashes, added = hashes[left_out], added[left_out]
+        ids, offsets = unpack(self._ids.take(entries), self._id_type)
+        return ids, offsets[words.offsets]
+
+    def _learn(self, words: pa.Array) -> None:
+        self._words.extend(words)
+        for some in batched(_decoded(words), 512):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            self._ids.extend(pack(np.array(encoding.ids, self._id_type), offsets))
+
+    def _forget(self) -> None:
+        """Entry 0, to which all free slots point, is the empty word."""
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = _Shelf(), _Shelf()
+        self._learn(pa.array([b""]))
+
+
+def _slots(hashes: np.ndarray, choice: int) -> np.ndarray:
+    return (hashes << choice * _SLOT_BITS >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in np.asarray(texts.cast(pa.binary()))]
 
 
 def _encode(batches, shared, end_id: int, id_type: str):
@@ -91,7 +143,7 @@ def _encode(batches, shared, end_id: int, id_type: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if "tokenizer" not in shared.value:
         shared.value["tokenizer"] = _RememberingTokenizer(shared.value["definition"], id_type)
-    end = np.array([end_id], id_type).tobytes()
-    for chunk in chunks(batches, "text", 1 << 17):
-        encoded = shared.value["tokenizer"].encode(chunk["text"].cast(pa.binary()).tolist())
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": [ids + end for ids in encoded]})
+    for chunk in chunks(batches, "text", 1 << 19):
+        ids, offsets = shared.value["tokenizer"].encode(chunk["text"])
+        ended = pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ended})

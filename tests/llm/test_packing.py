@@ -53,7 +53,7 @@ def test_pieces_of_a_hot_length_all_get_their_own_slots(table):
 
 
 def test_odd_documents_are_cut_only_beyond_the_capacity(odd_docs, odd_texts, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 1000)
     expected = [
         (doc_id, at // 4096, at, len(ids[at : at + 4096]), checksum(ids[at : at + 4096]))
         for doc_id, ids in token_ids(odd_texts).items()
