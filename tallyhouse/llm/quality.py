@@ -45,6 +45,7 @@ SIGNALS = {
     "symbols": Signal("n_symbols", "word_chars", least_margin=0.03),
     "non_letters": Signal("n_non_letters", "word_chars", least_margin=0.25),
     "capitals": Signal("n_capitals", "word_chars", least_margin=0.25),
+    "echoes": Signal("n_echo_words", "n_words", least_margin=0.15),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", least_margin=0.45),
 }
 
@@ -96,7 +97,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
     ``word_chars`` counts the code points in words, and ``n_symbols`` those of ``#*$%&|<>``. Only
     lines with a word count; ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie
-    in a window of five words that the text holds more than once.
+    in a window of five words that the text holds more than once, and ``n_echo_words`` equal the
+    word before them.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
 
@@ -110,6 +112,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": let(words, _words_in_repeated_windows),
         "n_lines": F.size(lines),
+        "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_non_letters": code_points(r"[^\p{L}\p{M}\s]"),
         "n_capitals": code_points(r"\p{Lu}"),
     }

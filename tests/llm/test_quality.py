@@ -56,6 +56,7 @@ def test_thresholds_follow_the_language_and_source(table):
         (with_symbols(1), "en", "news", ["symbols"]),
         (text(1, 100).upper(), "en", "news", ["capitals"]),
         (" ".join(text(1, 300).replace(" ", "")[::3]), "en", "news", ["word_length"]),
+        (" ".join(f"{word} {word}" for word in prose(1, 50)), "en", "news", ["echoes"]),
         (with_symbols(1), "en", "blog", ["symbols"]),
         (with_symbols(1), "xx", "blog", []),
     ]
