@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 from pathlib import Path
+from string import punctuation
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.errors import ConfigurationError
@@ -48,7 +50,8 @@ class Encoder:
         """``mapInArrow`` over ``doc_id`` and ``ids``: a text's raw ids, then the end id."""
         shared = texts.sparkSession.sparkContext.broadcast({"definition": self.definition})
         encode = partial(_encode, shared=shared, end_id=self.end_id, id_type=self.id_type)
-        return texts.mapInArrow(lambda batches: function(encode(batches)), schema)
+        valid = texts.withColumn("text", F.make_valid_utf8("text"))
+        return valid.mapInArrow(lambda batches: function(encode(batches)), schema)
 
 
 class _Shelf:
@@ -74,7 +77,7 @@ class _Shelf:
 
 
 class _RememberingTokenizer:
-    """Encodes each distinct word once, if the tokenizer ignores what lies between words.
+    """Encodes each distinct word once, if a probe shows that the tokenizer keeps words apart.
 
     A word's hash names two slots that may point to its entry. The entry is compared with the word,
     so a collision costs time but never gives wrong ids.
@@ -85,7 +88,8 @@ class _RememberingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        probe = pa.array([_SPACING_PROBE])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_SPACING_PROBE, *added, *(f"and{mark}so{mark}." for mark in punctuation)])
         by_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
         self.encode = self._by_words if by_words else self._whole
 
@@ -97,7 +101,7 @@ class _RememberingTokenizer:
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._words.size() + self._ids.size() > REMEMBERED_BYTES:
             self._forget()
-        words = Words(texts, keep_case=True)
+        words = Words(_with_marks_set_off(texts), keep_case=True)
         strings, hashes = words.strings(), words.hashes()
         entries, new = np.zeros(len(hashes), np.int32), np.arange(len(hashes))
         for choice in (0, 1):
@@ -130,12 +134,21 @@ class _RememberingTokenizer:
         self._learn(pa.array([b""]))
 
 
+def _with_marks_set_off(texts: pa.Array) -> pa.Array:
+    """A space before each mark that follows a letter, so that 'word.' is no new word."""
+    data, offsets = unpack(texts)
+    is_mark = (data - ord("!") <= ord("/") - ord("!")) & (data != ord("'"))
+    marks = 1 + np.flatnonzero((data[:-1] - ord("a") < 26) & is_mark[1:])
+    spaced = pack(np.insert(data, marks, ord(" ")), offsets + np.searchsorted(marks, offsets))
+    return spaced.view(pa.string())
+
+
 def _slots(hashes: np.ndarray, choice: int) -> np.ndarray:
     return (hashes << choice * _SLOT_BITS >> 64 - _SLOT_BITS).view(np.int64)
 
 
 def _decoded(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in np.asarray(texts.cast(pa.binary()))]
+    return np.asarray(texts.cast(pa.string())).tolist()
 
 
 def _encode(batches, shared, end_id: int, id_type: str):

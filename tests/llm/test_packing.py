@@ -1,5 +1,8 @@
+import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -40,6 +43,16 @@ def test_planning_on_counts_equals_placing_piece_by_piece(lengths):
     assert sorted(fills) == best_fit_decreasing(lengths, 20)
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    chance = random.Random(10)
+    pieces = [*"abZé.,'!/-|<1 \n\xa0\u0301\u2003Σİ\x1c", "'s", "'ll", "<|endoftext|>", "word"]
+    texts = pa.array(["".join(chance.choices(pieces, k=n % 30)) for n in range(20_000)])
+    tokenizer = tokenizing._RememberingTokenizer(Encoder.from_file().definition, "<u2")
+    assert tokenizer.encode == tokenizer._by_words
+    for some in (texts[:10_000], texts):
+        np.testing.assert_equal(tokenizer.encode(some), tokenizer._whole(some))
+
+
 def test_the_plan_does_not_grow_with_the_counts():
     assert len(plan_patterns({n: 10**9 + n**2 for n in range(1, 513)}, 512)) <= 2 * 512
     with pytest.raises(InputError):
