@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.columns import require_columns
+from tallyhouse.operators.joins import broadcast_limit, planned_bytes
 from tallyhouse.sources.storage import Scratch
 from tallyhouse.sources.tables import sink_parquet
 
+DECISION_BYTES = 16 << 20
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,6 +59,17 @@ def stored(df: DataFrame) -> DataFrame:
     return Steps(df.sparkSession).store(df)
 
 
+def decisions(df: DataFrame) -> DataFrame:
+    """A stored table to join to the texts.
+
+    It is broadcast if its files are small enough, which spares the far larger texts a shuffle.
+    Beyond that, or in a session that forbids broadcasts, the join is an ordinary one.
+    """
+    table = stored(df)
+    is_small = broadcast_limit(df.sparkSession) >= 0 and planned_bytes(table) <= DECISION_BYTES
+    return F.broadcast(table) if is_small else table
+
+
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One whole row per ``doc_id``. Texts are shuffled only if some id repeats."""
     require_columns(docs, ["doc_id", "text"], "the corpus")
@@ -83,5 +97,6 @@ def text_bytes(texts: DataFrame) -> int:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``rejected``, with their own columns."""
-    kept = distinct_documents(docs).join(stored(rejected.select("doc_id")), "doc_id", "left_anti")
+    rejected = decisions(rejected.select("doc_id"))
+    kept = distinct_documents(docs).join(rejected, "doc_id", "left_anti")
     return kept.select(*map(named, docs.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import let, named
-from tallyhouse.llm.corpus import distinct_documents, stored, texts_of
+from tallyhouse.llm.corpus import decisions, distinct_documents, texts_of
 
 
 def cut_bytes(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 def _runs(spans: DataFrame) -> DataFrame:
     run = F.struct(*(F.col(end).cast("int").alias(end) for end in ("start", "stop")))
     per_document = merge_spans(spans).groupBy("doc_id")
-    return stored(per_document.agg(F.sort_array(F.collect_list(run)).alias("runs")))
+    return decisions(per_document.agg(F.sort_array(F.collect_list(run)).alias("runs")))
 
 
 def _remainder(text: Column, whole_characters: bool) -> Column:
