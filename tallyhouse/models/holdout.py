@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.errors import ModelError
 from tallyhouse.models.trees import TreeModel
-from tallyhouse.operators.splitting import class_sizes, split_stratified
+from tallyhouse.operators.splitting import split_stratified
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,9 @@ class Fitted:
 
 def hold_out_quarter(df: DataFrame, label: str, key: Sequence[str]) -> DataFrame:
     """Mark a stratified quarter as ``is_test``, once sure that both classes can be learnt."""
-    sizes = class_sizes(df, label)
-    if set(sizes) != {0, 1} or min(sizes.values()) < 2:
-        raise ModelError(f"{label} needs at least two rows each of 0 and of 1, but has {sizes}")
-    return split_stratified(df, label, key, test=0.25)
+
+    def check(sizes: dict[object, int]) -> None:
+        if set(sizes) != {0, 1} or min(sizes.values()) < 2:
+            raise ModelError(f"{label} needs at least two rows each of 0 and of 1, but has {sizes}")
+
+    return split_stratified(df, label, key, test=0.25, check=check)

@@ -8,7 +8,7 @@ each scan, so no row is ever sorted or shuffled.
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import InputError
 from tallyhouse.functions.columns import look_up, named
 
+SizeCheck = Callable[[dict[object, int]], None] | None
+
 SEED = 42
 MAX_CLASSES = 100
 
@@ -28,14 +30,22 @@ def split_random(
     df: DataFrame, key: Sequence[str], test: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """Add ``is_test``, true for exactly ceil(n * test) of the n rows if ``key`` is unique."""
-    return _split(df, F.lit(0), key, test, seed)
+    return _split(df, F.lit(0), key, test, seed, None)
 
 
 def split_stratified(
-    df: DataFrame, label: str, key: Sequence[str], test: float = 0.25, seed: int = SEED
+    df: DataFrame,
+    label: str,
+    key: Sequence[str],
+    test: float = 0.25,
+    seed: int = SEED,
+    check: SizeCheck = None,
 ) -> DataFrame:
-    """Like ``split_random``, with each class getting its proportional share of the test rows."""
-    return _split(df, named(label), key, test, seed)
+    """Like ``split_random``, with each class getting its proportional share of the test rows.
+
+    ``check`` is shown the sizes of the classes as soon as they are counted, and may raise.
+    """
+    return _split(df, named(label), key, test, seed, check)
 
 
 def class_sizes(df: DataFrame, label: str) -> dict[object, int]:
@@ -53,19 +63,25 @@ def balanced_class_weights(df: DataFrame, label: str) -> DataFrame:
     return df.withColumn("class_weight", look_up(named(label), weights, 0.0))
 
 
-def _split(df: DataFrame, label: Column, key: Sequence[str], test: float, seed: int) -> DataFrame:
+def _split(
+    df: DataFrame, label: Column, key: Sequence[str], test: float, seed: int, check: SizeCheck
+) -> DataFrame:
     if not 0 < test < 1:
         raise InputError(f"the test share must lie between 0 and 1, not {test}")
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(named, key)), 64 - _TICKET_BITS)
     tickets = df.select(label.alias("label"), ticket.alias("ticket"))
-    return df.withColumn("is_test", ticket < look_up(label, _ticket_limits(tickets, test), 0))
+    limits = _ticket_limits(tickets, test, check)
+    return df.withColumn("is_test", ticket < look_up(label, limits, 0))
 
 
-def _ticket_limits(tickets: DataFrame, test: float) -> dict[object, int]:
+def _ticket_limits(tickets: DataFrame, test: float, check: SizeCheck) -> dict[object, int]:
     """Per class, the number below which exactly its quota of tickets lies."""
     shift = _TICKET_BITS - _BITS_PER_SCAN
     buckets = _count_buckets(tickets, shift)
-    wanted = _quotas({label: sum(rows.values()) for label, rows in buckets.items()}, test)
+    sizes = {label: sum(rows.values()) for label, rows in buckets.items()}
+    if check:
+        check(sizes)
+    wanted = _quotas(sizes, test)
     limits = {}
     while buckets:
         to_divide = {}

@@ -10,6 +10,7 @@ from tallyhouse.operators.joins import join_with_suffixes
 from tallyhouse.operators.quantiles import quantile_bins_by_value
 from tallyhouse.operators.ranking import number_as_written, preview_rows, rank_average, sort_rows
 from tallyhouse.sources.outputs import OutputFolder
+from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.tables import read_table
 
 
@@ -52,7 +53,7 @@ def order_amount_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_amount_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's exact quintile band by amount. Bands whose edges coincide are merged."""
-    amounts = clean_orders(spark, data_dir).select("order_id", "order_amount")
+    amounts = materialize(clean_orders(spark, data_dir).select("order_id", "order_amount"))
     return quantile_bins_by_value(amounts, "order_amount", "amount_bin")
 
 
