@@ -182,7 +182,8 @@ def _fit(estimator: Estimator, train: TrainingRows, trees_at_once: int) -> TreeM
         effects, rows = fit_effects(rows, categories, train.label, train.key)
     # A layout that follows from the rows alone makes their sampling, and so the model, the same
     # for any order of the input and on any cluster.
-    arranged = rows.repartition(_task_count(train.rows.count(), trees_at_once), *train.key)
+    tasks = _task_count(train.rows.count(), trees_at_once, estimator.getMaxDepth())
+    arranged = rows.repartition(tasks, *train.key)
     vectors = assemble.transform(arranged.sortWithinPartitions(*train.key))
     vectors = select_columns(vectors, [_FEATURES, train.label, _WEIGHT], strict=False)
 
@@ -213,7 +214,9 @@ def _configure(estimator: Estimator, label: str) -> None:
         estimator.setProbabilityCol(_PROBABILITY).setRawPredictionCol("_raw_prediction")
 
 
-def _task_count(rows: int, trees_at_once: int) -> int:
-    worthwhile = min(math.ceil(rows * trees_at_once / _MIN_VISITS_PER_TASK), _SMALL_FIT_TASKS)
+def _task_count(rows: int, trees_at_once: int, depth: int) -> int:
+    """Every task ships statistics for every node, so its rows should outnumber a tree's nodes."""
+    least_rows = max(_MIN_VISITS_PER_TASK / trees_at_once, 2 ** (depth + 1))
+    worthwhile = min(math.ceil(rows / least_rows), _SMALL_FIT_TASKS)
     needed = math.ceil(rows * (_ROW_BYTES + trees_at_once * _VISIT_BYTES) / _TASK_BYTES)
     return max(worthwhile, needed, 1)
