@@ -73,8 +73,9 @@ def find_overlaps(
     empty table on either side gives no rows.
     """
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
-    texts, blocks = texts_of(docs), text_bytes(items) // block_bytes + 1
+    valid = F.make_valid_utf8("text").alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), valid).where("text != ''").distinct()
+    texts, blocks = texts_of(docs).select("doc_id", valid), text_bytes(items) // block_bytes + 1
     found = []
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
