@@ -2,7 +2,7 @@
 
 A category is coded by its *effect*: how far the mean label of its training rows lies from the
 mean of all, shrunk towards 0 where the rows are few. The effects are a table that is saved with
-the model and joined on, so no category is pooled with others or brought to the driver. An unseen
+the model and joined on, so no category is pooled with others, and none is collected. An unseen
 or null category has the effect 0.
 """
 
