@@ -22,35 +22,38 @@ from tallyhouse.sources.tables import sink_parquet
 
 DECISION_BYTES = 16 << 20
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    # Spark would keep shuffle files until a garbage collection, so a job of many steps would need
+    # the disk space of all its shuffles at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have queries drop their shuffle files as they end.
-
-    Spark would keep those files until a garbage collection, so a job of many steps would need
-    the disk space of all its shuffles at once.
-    """
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+def _lean_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    for setting in _LEAN_SETTINGS.items():
+        spark.conf.set(*setting)
     try:
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for setting in before.items():
+            spark.conf.set(*setting)
 
 
 class Steps(Scratch):
     """Scratch tables that replace the shuffle files they were made from."""
 
     def store(self, df: DataFrame) -> DataFrame:
-        with _dropping_shuffle_files(df.sparkSession):
+        with _lean_settings(df.sparkSession):
             return super().store(df)
 
 
 def lean_write(df: DataFrame, path: str) -> DataFrame:
     """``sink_parquet``, leaving no shuffle files behind."""
-    with _dropping_shuffle_files(df.sparkSession):
+    with _lean_settings(df.sparkSession):
         return sink_parquet(df, path)
 
 
