@@ -99,7 +99,9 @@ class HiddenMarkovModel:
         schema = ", ".join(f"{name} double" for name in ["symbol_score", *per_symbol])
         with Steps(docs.sparkSession) as steps:
             encoded = steps.store(self._encode(texts_of(docs)))
-            by_symbols = encoded.select("doc_id", "symbols").mapInArrow(
+            # Texts are advanced side by side, which is fastest among those of similar length.
+            by_length = encoded.drop("rare").sortWithinPartitions(F.length("symbols"))
+            by_symbols = by_length.mapInArrow(
                 partial(_score_symbols, model=model), f"doc_id long, n_tokens long, {schema}"
             )
             rare = (
@@ -281,26 +283,25 @@ def _expected_counts(batches, parameters):
     model = Parameters(*(part.astype(np.float32) for part in parameters.value))
     initial, transition, emission = (np.zeros(part.shape) for part in model)
     score, backwards = np.zeros(1), np.ascontiguousarray(model.transition.T)
+    states = np.arange(len(initial))
     for chunk in chunks(batches, "symbols"):
         symbols, offsets = unpack(chunk["symbols"], np.uint16)
         runs = np.flatnonzero(ranges(0, np.diff(offsets)) % TRAINING_RUN == 0)
         steps = list(_forward(symbols, np.append(runs, len(symbols)), model))
-        later = np.zeros((0, len(initial)), np.float32)
+        later, emitted = (np.zeros((rows, len(states)), np.float32) for rows in (0, len(emission)))
         for _, seen, alpha, scale in reversed(steps):
             # Alpha becomes the posterior in place. Texts that end here have a beta of 1.
             going_on, beta = alpha[: len(later)], later @ backwards
             transition += going_on.T @ later
             going_on *= beta
+            cells = np.add.outer(seen * np.int64(len(states)), states)
+            np.add.at(emitted.ravel(), cells.ravel(), alpha.ravel())
+            score += np.log10(scale).sum()
             later = model.emission.take(seen, axis=0)
             later /= scale[:, None]
             later[: len(beta)] *= beta
-        _, seen, posteriors, scales = zip(*steps, strict=True)
-        initial += posteriors[0].sum(axis=0)
-        score += np.log10(np.concatenate(scales)).sum(dtype=np.float64)
-        by_state = np.empty((len(initial), len(symbols)), np.float32)
-        np.concatenate([posterior.T for posterior in posteriors], axis=1, out=by_state)
-        seen = np.concatenate(seen, dtype=np.int64)
-        emission += np.transpose([np.bincount(seen, each, len(emission)) for each in by_state])
+        initial += alpha.sum(axis=0)
+        emission += emitted
     if initial.any():
         flat = np.concatenate([initial, transition * model.transition, emission, score], axis=None)
         cuts = run_offsets(np.arange(len(flat)) // _COUNT_BLOCK)
