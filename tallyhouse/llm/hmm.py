@@ -22,6 +22,7 @@ from tallyhouse.llm.arrays import chunks, pack, ranges, row_numbers, run_offsets
 from tallyhouse.llm.corpus import Steps, stored, texts_of
 from tallyhouse.llm.weights import load_weights, save_weights
 from tallyhouse.llm.words import Words
+from tallyhouse.operators.selection import rows_at
 from tallyhouse.sources.tables import sink_parquet
 
 # Symbol 0 is the end token, then come the shared symbols, then the tokens' own. All fit 16 bits.
@@ -66,13 +67,12 @@ class HiddenMarkovModel:
         ``training_scores`` has the corpus's log10 symbol likelihood before each iteration. An
         empty table gives a model that knows no token.
         """
-        if states < 1 or not 0 <= own_symbols <= OWN_SYMBOLS:
-            raise InputError(f"a model needs a state, and at most {OWN_SYMBOLS} own symbols")
+        if states < 1 or not 0 < own_symbols <= OWN_SYMBOLS:
+            raise InputError(f"a model needs a state, and 1 to {OWN_SYMBOLS} own symbols")
         texts = texts_of(docs)
         counted = texts.select("text").mapInArrow(_count_words, "token binary, count long")
         vocabulary = stored(counted.groupBy("token").agg(F.sum("count").alias("count")))
-        commonest = vocabulary.orderBy(F.desc("count"), "token").limit(own_symbols)
-        own_tokens = pa.array([bytes(row.token) for row in commonest.collect()], pa.binary())
+        own_tokens = _commonest(vocabulary, own_symbols)
         counts, types = _symbol_totals(vocabulary, own_tokens, texts.count())
         model = cls(vocabulary, own_tokens, counts, types, _first_guess(counts, states, seed))
         with Steps(docs.sparkSession) as steps:
@@ -196,6 +196,19 @@ def _count_words(batches):
         yield pa.record_batch(counted.flatten(), ["token", "count"])
 
 
+def _commonest(vocabulary: DataFrame, count: int) -> pa.Array:
+    """The last one is found by counting. A plain top-k would gather k rows from every task."""
+    words = vocabulary.selectExpr("'' AS column_name", "-count AS rarity", "token")
+    found = rows_at(words, ["rarity", "token"], lambda size: [min(size, count) - 1])
+    if not found:
+        return pa.array([], pa.binary())
+    [(rarity, token)] = found[""][1].values()
+    last = F.struct(F.lit(rarity).cast("long"), F.lit(token))
+    chosen = words.where(F.struct("rarity", "token") <= last).toArrow()
+    in_order = chosen.sort_by([("rarity", "ascending"), ("token", "ascending")])
+    return in_order["token"].combine_chunks()
+
+
 def _symbols(tokens: pa.Array, own_tokens: pa.Array) -> np.ndarray:
     symbols = pc.index_in(tokens, own_tokens).fill_null(-1).to_numpy() + _FIRST_OWN
     rare = np.flatnonzero(symbols < _FIRST_OWN)
