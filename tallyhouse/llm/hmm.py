@@ -9,6 +9,7 @@ count, and only the matrices, whose size is fixed, are ever broadcast.
 
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -189,10 +190,8 @@ def _normalize(counts: Parameters, symbol_totals: np.ndarray) -> Parameters:
 
 
 def _count_words(batches):
-    for chunk in chunks(batches, "text", 32 << 20):
-        counted = pc.value_counts(
-            pa.chunked_array(Words(part["text"]).strings() for part in chunks([chunk], "text"))
-        )
+    for words in batched((Words(chunk["text"]).strings() for chunk in chunks(batches, "text")), 32):
+        counted = pc.value_counts(pa.chunked_array(words))
         yield pa.record_batch(counted.flatten(), ["token", "count"])
 
 
