@@ -9,7 +9,7 @@ count, and only the matrices, whose size is fixed, are ever broadcast.
 
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise, starmap
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
-from tallyhouse.llm.arrays import chunks, pack, ranges, row_numbers, run_offsets, unpack
+from tallyhouse.llm.arrays import chunks, offsets_of, pack, ranges, row_numbers, unpack
 from tallyhouse.llm.corpus import Steps, stored, texts_of
 from tallyhouse.llm.weights import load_weights, save_weights
 from tallyhouse.llm.words import Words
@@ -257,70 +257,94 @@ def _encode_texts(batches, own_tokens: pa.Array):
         )
 
 
-def _forward(symbols: np.ndarray, offsets: np.ndarray, parameters: Parameters):
-    """The scaled forward recursion over many texts at once, longest first.
+class _Lanes:
+    """Sequences side by side, longest first, so that one step advances all that still go on.
 
-    Each step yields the texts that still go on, their symbols, their distributions of states
-    given the symbols so far, and the scales: the probabilities of the latest symbols.
+    ``symbols`` holds the first symbol of each, then the second of each, and so on. ``steps`` has
+    the slice of each step, and ``sequences`` the sequence of each symbol.
     """
-    lengths = np.diff(offsets)
-    order = np.argsort(-lengths, kind="stable")
-    starts, ones = offsets[order], np.ones_like(parameters.initial)
-    predicted = parameters.initial[None, :]
-    for step, going in enumerate((len(order) - np.cumsum(np.bincount(lengths))[:-1]).tolist()):
-        seen = symbols[starts[:going] + step]
-        alpha = parameters.emission.take(seen, axis=0)
-        alpha *= predicted[:going]
-        scale = alpha @ ones
-        alpha /= scale[:, None]
-        predicted = alpha @ parameters.transition
-        yield order[:going], seen, alpha, scale
+
+    def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
+        lengths = np.diff(offsets)
+        going = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        cuts = offsets_of(going)
+        self.sequences = np.argsort(-lengths, kind="stable")[ranges(0, going)]
+        self.symbols = symbols[offsets[self.sequences] + row_numbers(cuts)].astype(np.intp)
+        self.steps = list(starmap(slice, pairwise(cuts.tolist())))
+
+
+def _forward(lanes: _Lanes, parameters: Parameters):
+    """The scaled forward recursion over many sequences at once.
+
+    Each step yields the distributions of states given the symbols so far, and the scales: the
+    probabilities of the latest symbols.
+    """
+    predicted, ones = parameters.initial[None, :], np.ones_like(parameters.transition)
+    for step in lanes.steps:
+        alpha = parameters.emission.take(lanes.symbols[step], axis=0)
+        alpha *= predicted[: len(alpha)]
+        # A row's sum in each of its places divides faster than one that is broadcast.
+        sums = alpha.dot(ones)
+        alpha /= sums
+        predicted = alpha.dot(parameters.transition)
+        yield alpha, sums[:, 0].copy()
 
 
 def _score_symbols(batches, model):
     *parameters, per_symbol = model.value
     for chunk in chunks(batches, "symbols", 4 << 20):
         symbols, offsets = unpack(chunk["symbols"], np.uint16)
-        score, rows = np.zeros(len(chunk)), row_numbers(offsets)
-        for texts, _, _, scale in _forward(symbols, offsets, Parameters(*parameters)):
-            score[texts] += np.log10(scale)
-        sums = {name: np.bincount(rows, values[symbols]) for name, values in per_symbol.items()}
-        yield pa.record_batch(
-            {"doc_id": chunk["doc_id"], "n_tokens": np.diff(offsets), "symbol_score": score} | sums
-        )
+        lanes = _Lanes(symbols, offsets)
+        scales = np.concatenate([scale for _, scale in _forward(lanes, Parameters(*parameters))])
+        sums = {"symbol_score": np.bincount(lanes.sequences, np.log10(scales))}
+        for name, values in per_symbol.items():
+            sums[name] = np.bincount(lanes.sequences, values[lanes.symbols])
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": np.diff(offsets)} | sums)
 
 
 def _expected_counts(batches, parameters):
-    """The expectation step for one partition, as blocks of one flat vector."""
+    """The expectation step for one partition, as blocks of one flat vector.
+
+    The backward pass needs no emissions: what a symbol and all later ones add to the knowledge
+    of a state is the ratio of its posterior to its prediction.
+    """
     model = Parameters(*(part.astype(np.float32) for part in parameters.value))
     initial, transition, emission = (np.zeros(part.shape) for part in model)
     score, backwards = np.zeros(1), np.ascontiguousarray(model.transition.T)
-    states = np.arange(len(initial))
     for chunk in chunks(batches, "symbols"):
         symbols, offsets = unpack(chunk["symbols"], np.uint16)
-        runs = np.flatnonzero(ranges(0, np.diff(offsets)) % TRAINING_RUN == 0)
-        steps = list(_forward(symbols, np.append(runs, len(symbols)), model))
-        later, emitted = (np.zeros((rows, len(states)), np.float32) for rows in (0, len(emission)))
-        for _, seen, alpha, scale in reversed(steps):
-            # Alpha becomes the posterior in place. Texts that end here have a beta of 1.
-            going_on, beta = alpha[: len(later)], later @ backwards
-            transition += going_on.T @ later
-            going_on *= beta
-            cells = np.add.outer(seen * np.int64(len(states)), states)
-            np.add.at(emitted.ravel(), cells.ravel(), alpha.ravel())
-            score += np.log10(scale).sum()
-            later = model.emission.take(seen, axis=0)
-            later /= scale[:, None]
-            later[: len(beta)] *= beta
-        initial += alpha.sum(axis=0)
+        run_counts = -(-np.diff(offsets) // TRAINING_RUN)
+        runs = np.repeat(offsets[:-1], run_counts) + ranges(0, run_counts) * TRAINING_RUN
+        lanes = _Lanes(symbols, np.append(runs, len(symbols)))
+        alphas, scales = zip(*_forward(lanes, model), strict=True)
+        score += np.log10(np.concatenate(scales)).sum(dtype=np.float64)
+        emitted, later = np.zeros_like(model.emission), alphas[-1][:0]
+        for step, alpha in zip(reversed(lanes.steps), reversed(alphas), strict=True):
+            # Alpha becomes the posterior in place. For runs that end here, it is that already.
+            going_on = alpha[: len(later)]
+            ratio = going_on.dot(model.transition)
+            np.divide(later, ratio, out=ratio)
+            transition += going_on.T.dot(ratio)
+            going_on *= ratio.dot(backwards)
+            _add_rows(emitted, lanes.symbols[step], alpha)
+            later = alpha
+        initial += later.sum(axis=0)
         emission += emitted
     if initial.any():
         flat = np.concatenate([initial, transition * model.transition, emission, score], axis=None)
-        cuts = run_offsets(np.arange(len(flat)) // _COUNT_BLOCK)
+        cuts = np.append(np.arange(0, len(flat), _COUNT_BLOCK), len(flat))
         blocks = pack(flat.astype(np.float32), cuts)
         yield pa.record_batch({"block": np.arange(len(blocks)), "counts": blocks})
 
 
+def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``np.add.at`` by flat cells, its fast form. A complex cell adds two columns at once."""
+    if totals.shape[1] % 2 == 0:
+        totals, values = totals.view(np.complex64), values.view(np.complex64)
+    cells = np.add.outer(np.arange(totals.shape[1]), rows * totals.shape[1])
+    np.add.at(totals.ravel(), cells.ravel(), values.T.ravel())
+
+
 def _sum_blocks(batches):
     sums: dict[int, np.ndarray] = {}
     for batch in batches:

@@ -1,7 +1,7 @@
 import math
 import random
 from collections import Counter
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 from types import SimpleNamespace
 
 import numpy as np
@@ -56,12 +56,15 @@ def test_the_score_is_the_sum_over_all_state_paths(corpus, tmp_path):
     assert score == pytest.approx(math.log10(expected), abs=1e-9)
 
 
-def test_expected_counts_are_those_of_all_state_paths():
-    parameters = hmm._first_guess(np.array([3, 1, 4, 1]), states=2, seed=1)
+@pytest.mark.parametrize("states", [1, 2, 3, 4])
+@pytest.mark.parametrize("run", [2, hmm.TRAINING_RUN])
+def test_expected_counts_are_those_of_all_state_paths(states, run, monkeypatch):
+    monkeypatch.setattr(hmm, "TRAINING_RUN", run)
+    parameters = hmm._first_guess(np.array([3, 1, 4, 1]), states, seed=1)
     sequences = [[1, 2, 3, 1, 0], [0], [2, 2, 0]]
     initial, transition, emission = (np.zeros_like(part) for part in parameters)
     score = 0.0
-    for symbols in sequences:
+    for symbols in (list(part) for each in sequences for part in batched(each, run)):
         total = sum(chance for _, chance in paths(parameters, symbols))
         score += math.log10(total)
         for path, chance in paths(parameters, symbols):
