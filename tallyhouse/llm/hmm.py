@@ -195,9 +195,20 @@ def _count_words(batches):
         yield pa.record_batch(counted.flatten(), ["token", "count"])
 
 
+def _count_floor(vocabulary: DataFrame, wanted: int) -> int:
+    """The highest power of two that the counts of ``wanted`` words reach, or else 1."""
+    sizes = vocabulary.groupBy(F.length(F.bin("count"))).count().collect()
+    for bits, size in sorted(sizes, reverse=True):
+        wanted -= size
+        if wanted <= 0:
+            return 1 << (bits - 1)
+    return 1
+
+
 def _commonest(vocabulary: DataFrame, count: int) -> pa.Array:
     """The last one is found by counting. A plain top-k would gather k rows from every task."""
-    words = vocabulary.selectExpr("'' AS column_name", "-count AS rarity", "token")
+    candidates = vocabulary.where(F.col("count") >= _count_floor(vocabulary, count))
+    words = candidates.selectExpr("'' AS column_name", "-count AS rarity", "token")
     found = rows_at(words, ["rarity", "token"], lambda size: [min(size, count) - 1])
     if not found:
         return pa.array([], pa.binary())

@@ -45,6 +45,13 @@ def test_counts_and_baseline_cover_every_token(odd_docs, odd_texts):
     assert all(-math.inf < score < 0 for (score,) in rows_of(scores.select("score")))
 
 
+@pytest.mark.parametrize("wanted", [1, 3, 5, 9])
+def test_the_commonest_words_are_exact_and_ties_go_by_spelling(table, wanted):
+    ranked = [(b"f", 9), (b"a", 7), (b"b", 4), (b"e", 4), (b"c", 3), (b"d", 1)]
+    vocabulary = table("token binary, count long", sorted(ranked))
+    assert hmm._commonest(vocabulary, wanted).to_pylist() == [word for word, _ in ranked[:wanted]]
+
+
 def test_the_score_is_the_sum_over_all_state_paths(corpus, tmp_path):
     docs = corpus({1: "a b a b a rang", 2: "b a sang rang"})
     HiddenMarkovModel.fit(docs, states=3, iterations=2, own_symbols=2).save(str(tmp_path))
