@@ -8,7 +8,7 @@ A corpus is a table with an integer ``doc_id`` and a ``text``. The *corpus rules
 - Other columns may have any name. Operators that return documents pass them through.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +32,10 @@ _LEAN_SETTINGS = {
 
 
 @contextmanager
-def _lean_settings(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
-    for setting in _LEAN_SETTINGS.items():
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings that hold until the ``with`` block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for setting in settings.items():
         spark.conf.set(*setting)
     try:
         yield
@@ -47,13 +48,13 @@ class Steps(Scratch):
     """Scratch tables that replace the shuffle files they were made from."""
 
     def store(self, df: DataFrame) -> DataFrame:
-        with _lean_settings(df.sparkSession):
+        with session_settings(df.sparkSession, _LEAN_SETTINGS):
             return super().store(df)
 
 
 def lean_write(df: DataFrame, path: str) -> DataFrame:
     """``sink_parquet``, leaving no shuffle files behind."""
-    with _lean_settings(df.sparkSession):
+    with session_settings(df.sparkSession, _LEAN_SETTINGS):
         return sink_parquet(df, path)
 
 

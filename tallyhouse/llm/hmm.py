@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InputError
 from tallyhouse.llm.arrays import chunks, offsets_of, pack, ranges, row_numbers, unpack
-from tallyhouse.llm.corpus import Steps, stored, texts_of
+from tallyhouse.llm.corpus import Steps, session_settings, stored, texts_of
 from tallyhouse.llm.weights import load_weights, save_weights
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.selection import rows_at
@@ -33,6 +33,11 @@ _FIRST_OWN = 1 + ENDINGS
 _COUNT_BLOCK = 1 << 14
 # Training keeps the states of every token of a sequence, so it takes a text in runs of this many.
 TRAINING_RUN = 512
+# Words are slow to sort. Spark joins them by hash if every partition of one side proves this small.
+_HASH_JOINS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "8m",
+}
 
 
 class Parameters(NamedTuple):
@@ -98,7 +103,7 @@ class HiddenMarkovModel:
         }
         model = docs.sparkSession.sparkContext.broadcast((*self.parameters, per_symbol))
         schema = ", ".join(f"{name} double" for name in ["symbol_score", *per_symbol])
-        with Steps(docs.sparkSession) as steps:
+        with Steps(docs.sparkSession) as steps, session_settings(docs.sparkSession, _HASH_JOINS):
             encoded = steps.store(self._encode(texts_of(docs)))
             # Texts are advanced side by side, which is fastest among those of similar length.
             by_length = encoded.drop("rare").sortWithinPartitions(F.length("symbols"))
