@@ -200,28 +200,24 @@ def _count_words(batches):
         yield pa.record_batch(counted.flatten(), ["token", "count"])
 
 
-def _count_floor(vocabulary: DataFrame, wanted: int) -> int:
-    """The highest power of two that the counts of ``wanted`` words reach, or else 1."""
-    sizes = vocabulary.groupBy(F.length(F.bin("count"))).count().collect()
-    for bits, size in sorted(sizes, reverse=True):
-        wanted -= size
-        if wanted <= 0:
-            return 1 << (bits - 1)
-    return 1
-
-
 def _commonest(vocabulary: DataFrame, count: int) -> pa.Array:
-    """The last one is found by counting. A plain top-k would gather k rows from every task."""
-    candidates = vocabulary.where(F.col("count") >= _count_floor(vocabulary, count))
-    words = candidates.selectExpr("'' AS column_name", "-count AS rarity", "token")
-    found = rows_at(words, ["rarity", "token"], lambda size: [min(size, count) - 1])
-    if not found:
-        return pa.array([], pa.binary())
-    [(rarity, token)] = found[""][1].values()
-    last = F.struct(F.lit(rarity).cast("long"), F.lit(token))
-    chosen = words.where(F.struct("rarity", "token") <= last).toArrow()
-    in_order = chosen.sort_by([("rarity", "ascending"), ("token", "ascending")])
-    return in_order["token"].combine_chunks()
+    """The last one is found by counting. A plain top-k would gather k rows from every task.
+
+    Words are classed by the bits of their counts, and only the last one's class is searched.
+    """
+    bits, order = F.length(F.bin("count")), ["rarity", "token"]
+    words = vocabulary.withColumns({"column_name": bits.cast("string"), "rarity": -F.col("count")})
+    for length, size in sorted(vocabulary.groupBy(bits).count().collect(), reverse=True):
+        if count <= size:
+            rivals = words.where(bits == length)
+            _, found = rows_at(rivals, order, lambda _: [count - 1])[str(length)]
+            rarity, token = found[count - 1]
+            last = F.struct(F.lit(rarity).cast("long"), F.lit(token))
+            words = words.where(F.struct(*order) <= last)
+            break
+        count -= size
+    chosen = words.select(order).toArrow().sort_by([(name, "ascending") for name in order])
+    return chosen["token"].combine_chunks()
 
 
 def _symbols(tokens: pa.Array, own_tokens: pa.Array) -> np.ndarray:
