@@ -24,7 +24,7 @@ from tallyhouse.errors import InputError
 from tallyhouse.llm.arrays import chunks, ranges, run_offsets
 from tallyhouse.llm.corpus import stored, text_bytes, texts_of, without
 from tallyhouse.llm.spans import merge_spans
-from tallyhouse.llm.words import Words, letter_or_digit, pattern_hashes
+from tallyhouse.llm.words import UnspacedWords, Words, letter_or_digit, pattern_hashes
 from tallyhouse.operators.columns import require_columns
 
 BLOCK_BYTES = 4 << 20
@@ -71,6 +71,10 @@ def find_overlaps(
     nothing. Null and empty texts overlap nothing. Every benchmark row counts, even if its
     ``item_id`` is null or repeats. Texts of any length count whole, the corpus rules apply, and an
     empty table on either side gives no rows.
+
+    Items in scripts without spaces, such as Chinese or Thai, are also searched with each character
+    of those as a token: if such characters are most of the item's tokens, or enough to fill a mask
+    in an item that is otherwise shorter than the window.
     """
     require_columns(benchmark, ["item_id", "text"], "the benchmark")
     valid = F.make_valid_utf8("text").alias("text")
@@ -79,7 +83,7 @@ def find_overlaps(
     found = []
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        index = docs.sparkSession.sparkContext.broadcast(_index_items(block.toArrow(), rule))
+        index = docs.sparkSession.sparkContext.broadcast(_index_block(block.toArrow(), rule))
         search = partial(_search, index=index, rule=rule)
         found.append(stored(texts.mapInArrow(search, _OVERLAPS).distinct()))
         index.destroy()
@@ -112,13 +116,23 @@ def drop_contaminated(
     return without(docs, find_overlaps(docs, benchmark, rule).select("doc_id").distinct())
 
 
-def _tokens(texts) -> Words:
-    return Words(pc.utf8_lower(texts), letter_or_digit)
+def _tokens(texts, kind: type[Words]) -> Words:
+    return kind(pc.utf8_lower(texts), letter_or_digit)
+
+
+def _index_block(items: pa.Table, rule: OverlapRule) -> dict[type[Words], dict]:
+    """An index for each kind of token that some of the items need."""
+    plain, split = (_tokens(items["text"], kind) for kind in (Words, UnspacedWords))
+    is_short = np.diff(plain.offsets) < rule.window
+    fills_mask = split.unspaced_counts > min(places[-1] for places in rule.places())
+    is_unspaced = (2 * split.unspaced_counts > np.diff(split.offsets)) | (is_short & fills_mask)
+    kinds = {Words: items, UnspacedWords: items.filter(is_unspaced)}
+    return {kind: _index_items(some, kind, rule) for kind, some in kinds.items() if len(some)}
 
 
-def _index_items(items: pa.Table, rule: OverlapRule) -> dict:
+def _index_items(items: pa.Table, kind: type[Words], rule: OverlapRule) -> dict:
     """The items' tokens, their sorted seeds per mask, and a filter that rules out most others."""
-    words = _tokens(items["text"])
+    words = _tokens(items["text"], kind)
     tokens, seeds, maybe = words.hashes(), [], np.zeros(1 << _FILTER_BITS, bool)
     for places in rule.places():
         starts, _ = words.window_starts(places[-1] + 1)
@@ -130,9 +144,13 @@ def _index_items(items: pa.Table, rule: OverlapRule) -> dict:
 
 
 def _search(batches, index, rule: OverlapRule):
-    index = index.value
     for chunk in chunks(batches, "text"):
-        words = _tokens(chunk["text"])
+        yield from _search_chunk(chunk, index.value, rule)
+
+
+def _search_chunk(chunk: pa.RecordBatch, indexes: dict[type[Words], dict], rule: OverlapRule):
+    for kind, index in indexes.items():
+        words = _tokens(chunk["text"], kind)
         tokens = words.hashes()
         hits = _join_seeds(tokens, index, rule)
         verified = [_verify(words, tokens, *some, index, rule) for some in hits]
@@ -140,7 +158,7 @@ def _search(batches, index, rule: OverlapRule):
             continue
         item, first, last = _fuse(*np.unique(np.hstack(verified), axis=1))
         # Lower-casing keeps the tokens, but not always their places.
-        as_written = Words(chunk["text"], letter_or_digit)
+        as_written = kind(chunk["text"], letter_or_digit)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(words.text_of(first)),

@@ -9,6 +9,28 @@ import pyarrow.compute as pc
 from tallyhouse.llm.arrays import ODD, eight_bytes, mix, offsets_of, pack, ranges, unpack
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Ascending ranges of code points, each without its end.
+_UNSPACED_SCRIPTS = [
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x1950, 0x1AB0),  # Tai scripts, Buginese
+    (0x1B00, 0x1B80),  # Balinese
+    (0x2E80, 0x3130),  # Radicals, kana, Bopomofo
+    (0x3190, 0xA4D0),  # Han, Yi
+    (0xA980, 0xAAE0),  # Javanese, Cham, more Myanmar and Tai
+    (0xF900, 0xFB00),  # Compatibility Han
+    (0xFF66, 0xFFA0),  # Half-width kana
+    (0x20000, 0x40000),  # Rare Han
+]
+_UNSPACED_PUNCTUATION = [
+    (0x2000, 0x2070),
+    (0x3000, 0x3005),
+    (0x3008, 0x3021),
+    (0xFF01, 0xFF10),
+    (0xFF1A, 0xFF21),
+    (0xFF3B, 0xFF41),
+    (0xFF5B, 0xFF66),
+]
 
 
 def not_space(data: np.ndarray) -> np.ndarray:
@@ -74,6 +96,35 @@ class Words:
         return ranges(self.offsets[:-1], counts), offsets_of(counts)
 
 
+class UnspacedWords(Words):
+    """``Words`` of valid UTF-8, where each character of a script without spaces stands alone."""
+
+    def __init__(
+        self, texts: pa.Array | pa.ChunkedArray, is_word: Callable[[np.ndarray], np.ndarray]
+    ):
+        super().__init__(texts, is_word)
+        inside = is_word(self._data)
+        inside[ranges(*_characters(self._data, _UNSPACED_PUNCTUATION))] = False
+        starts, sizes = _characters(self._data, _UNSPACED_SCRIPTS)
+        cuts = np.union1d(starts, starts + sizes)
+        cuts = cuts[inside[cuts - 1] & inside[cuts]]
+        edges = np.flatnonzero(np.diff(inside, prepend=False))
+        self._edges = np.sort(np.concatenate([edges, cuts, cuts]))
+        self._starts, self._stops = self._edges[0::2], self._edges[1::2]
+        self.offsets = np.searchsorted(self._starts, self._text_starts)
+        self.unspaced_counts = np.diff(np.searchsorted(starts[inside[starts]], self._text_starts))
+
+
+def _characters(data: np.ndarray, code_ranges) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the characters of three or four bytes that lie in these ranges."""
+    starts = np.flatnonzero(data >= 0xE0)
+    a, b, c, d = (data[starts + n].astype(np.int64) for n in range(4))
+    codes, is_long = (a & 15) << 12 | (b & 63) << 6 | c & 63, a >= 0xF0
+    codes = np.where(is_long, codes << 6 | d & 63, codes)
+    wanted = np.searchsorted(np.ravel(code_ranges), codes, "right") % 2 == 1
+    return starts[wanted], 3 + is_long[wanted]
+
+
 def pattern_hashes(hashes: np.ndarray, places: Sequence[int]) -> np.ndarray:
     """For every word, a hash of the words at the given distances after it."""
     padded = np.concatenate([hashes, np.zeros(max(places), np.uint64)])

@@ -60,6 +60,17 @@ def test_odd_documents_against_an_odd_benchmark(odd_docs, odd_texts, table):
     assert_same_rows(report, expected)
 
 
+def test_items_in_scripts_without_spaces_are_found(corpus, table):
+    # The questions and their altered copies are made up for the test.
+    chinese, thai = "小明有三个苹果又买了五个𠮷字糖他现在一共有几个", "แมวสามตัวกินปลากี่ตัว"
+    leaks = [chinese, chinese.replace("五", "七"), f"{chinese[:7]}， {chinese[7:]}", thai]
+    texts = [f"前面的话{leak}后面的话" for leak in [*leaks, chinese[::-1], "你好"]]
+    benchmark = table(BENCHMARK, enumerate([chinese, thai, "你好", text(1, 20)]))
+    report = contamination_report(corpus(dict(enumerate(texts))), benchmark)
+    expected = [(n, True, 1, len(leak.encode())) for n, leak in enumerate(leaks)]
+    assert_same_rows(report, [*expected, (4, False, 0, 0), (5, False, 0, 0)])
+
+
 def test_empty_tables_overlap_nothing(corpus, no_docs, table):
     assert rows_of(contamination_report(no_docs, table(BENCHMARK, [(1, text(1, 20))]))) == []
     assert rows_of(find_overlaps(corpus({1: text(1, 20)}), table(BENCHMARK, []))) == []
