@@ -3,13 +3,14 @@
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import ModelError
 from tallyhouse.models import trees
 from tallyhouse.models.forest import RegressionForest, flat_trees
 from tallyhouse.models.inputs import number_input
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def training_rows(ids):
@@ -41,3 +42,29 @@ def test_a_forest_is_saved_as_one_row_per_tree_and_needs_them_all(spark, tmp_pat
     spark.createDataFrame(saved[:5]).write.mode("overwrite").parquet(data)
     with pytest.raises(ModelError, match="incomplete"):
         trees.TreeModel.load(spark, str(tmp_path))
+
+
+@pytest.fixture
+def fitted_sizes(monkeypatch):
+    """Treats a few thousand rows as many, and records the trees and rows of each MLlib fit."""
+    sizes, fit = [], JavaEstimator._fit
+
+    def record_and_fit(estimator, rows):
+        sizes.append((estimator.getNumTrees(), rows.count()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(JavaEstimator, "_fit", record_and_fit)
+    monkeypatch.setattr(trees, "_TASK_BYTES", 200_000)
+    return sizes
+
+
+def test_a_large_forest_is_fitted_in_repeatable_groups_that_each_see_all_rows(spark, fitted_sizes):
+    train = training_rows(spark.range(1500))
+    model = trees.train_forest_regressor(train, trees=21)
+    assert sorted(fitted_sizes) == [(10, 1500), (11, 1500)]
+    assert len(set(map(tuple, model.stages.stages[2].trees["value"].to_pylist()))) == 21
+    estimates = model.predict(train.rows, "p")
+    assert estimates.agg(F.corr("p", "y")).first()[0] > 0.99
+
+    backwards = trees.train_forest_regressor(training_rows(spark.range(1499, -1, -1, 3)), trees=21)
+    assert_same_rows(backwards.predict(train.rows, "p"), rows_of(estimates))
