@@ -1,7 +1,10 @@
 """Large forests are fitted, stored and applied in a compact form, without loss."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from tallyhouse.errors import ModelError
 from tallyhouse.models import trees
 from tallyhouse.models.forest import RegressionForest, flat_trees
 from tallyhouse.models.inputs import number_input
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, auc, rows_of
 
 
 def training_rows(ids):
@@ -68,3 +71,19 @@ def test_a_large_forest_is_fitted_in_repeatable_groups_that_each_see_all_rows(sp
 
     backwards = trees.train_forest_regressor(training_rows(spark.range(1499, -1, -1, 3)), trees=21)
     assert_same_rows(backwards.predict(train.rows, "p"), rows_of(estimates))
+
+
+def test_every_tree_of_a_grouped_classifier_has_an_equal_say(spark, fitted_sizes, tmp_path):
+    train = training_rows(spark.range(1500))
+    train = replace(train, rows=train.rows.withColumn("y", (F.col("y") > 0.6).cast("int")))
+    trees.train_forest_classifier(train, trees=51, depth=4).save(spark, str(tmp_path))
+    assert sorted(fitted_sizes) == [(25, 1500), (26, 1500)]
+
+    model = trees.TreeModel.load(spark, str(tmp_path))
+    scored = model.score(train.rows, "p").toPandas()
+    assert auc(scored.y, scored.p) > 0.95
+    row = scored.iloc[abs(scored.p - 0.5).argmin()]
+    each_tree = [tree for group in model.stages.stages[2:] for tree in group.trees]
+    votes = [tree.predictProbability(Vectors.dense(row.a, row.b))[1] for tree in each_tree]
+    assert row.p == pytest.approx(sum(votes) / 51)
+    assert sum(model.feature_importance().values()) == pytest.approx(1)
