@@ -28,8 +28,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated 400-byte strings. Texts cut to nothing go; null and empty ones stay."""
-    return remove_repeats(docs)
+    """Cut out repeated 400-byte strings, and passages of 50 words that documents share.
+
+    Both are judged on the input. Texts cut to nothing go; null and empty ones stay.
+    """
+    return remove_repeats(docs, min_words=50)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

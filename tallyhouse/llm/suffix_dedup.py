@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import let
 from tallyhouse.llm.arrays import unpack, whole_groups
 from tallyhouse.llm.corpus import Steps, stored, texts_of
+from tallyhouse.llm.shared_passages import shared_passages
 from tallyhouse.llm.spans import cut_texts, merge_spans
 from tallyhouse.llm.suffix_index import PREFIX, SuffixIndex, occurrences
 
@@ -43,9 +44,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, batches: int = 4) -> D
         return spans_of_matches(matches, docs, min_bytes)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """The documents without their ``repeated_spans``. Those of which nothing is left go."""
-    return cut_texts(docs, repeated_spans(docs, min_bytes))
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int = 0) -> DataFrame:
+    """The documents without their ``repeated_spans``. Those of which nothing is left go.
+
+    With a ``min_words`` other than 0, their ``shared_passages`` go too, however few their bytes.
+    """
+    spans = repeated_spans(docs, min_bytes)
+    return cut_texts(docs, spans.union(shared_passages(docs, min_words)) if min_words else spans)
 
 
 def spans_of_matches(

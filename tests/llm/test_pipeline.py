@@ -33,6 +33,16 @@ def test_the_decisions_of_every_stage_take_effect(table, folder):
     assert_same_rows(pieces, [(n, checksum(ids)) for n, ids in token_ids(left).items()])
 
 
+def test_a_shared_passage_of_fifty_short_words_is_cut(corpus, folder):
+    long_enough, too_short = (" ".join(f"{n}w{at}" for at in range(n)) for n in (50, 49))
+    assert len(long_enough) < 400
+    passages = [long_enough, long_enough, too_short, too_short]
+    texts = {n: f"{text(n, 30)} <{n} {each} {n}>" for n, each in enumerate(passages)}
+    docs = corpus(texts)
+    kept = STAGES["repeated_strings"](docs.sparkSession, docs, folder)
+    assert_same_rows(kept, [(n, each.replace(long_enough, "")) for n, each in texts.items()])
+
+
 @pytest.mark.parametrize(
     "stage, dropped",
     [
