@@ -4,8 +4,10 @@ from collections import defaultdict
 
 import pytest
 
+from tallyhouse.llm.jobs import cut_repeated_strings
 from tallyhouse.llm.shared_passages import shared_passages
 from tests.llm.texts import prose, text
+from tests.support import assert_same_rows
 
 
 def covered_bytes(spans):
@@ -30,3 +32,12 @@ def test_shared_passages_equal_brute_force(corpus, odd_texts, width):
         texts[n] = f"{text(n, n % 30)} {' '.join(excerpt)}\n{text(-n, n % 7)}"
     found = shared_passages(corpus(texts), width).collect()
     assert covered_bytes(found) == covered_bytes(shared_windows(texts, width))
+
+
+def test_the_job_reports_passages_that_are_too_short_to_be_removed(corpus, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(55))
+    docs = corpus({1: f"one {passage} two", 2: f"three {passage}", 3: text(3, 80), 4: None})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = cut_repeated_strings(docs.sparkSession, str(tmp_path))
+    expected = [(1, 0, len(passage)), (2, 0, len(passage)), (3, 0, 0), (4, 0, 0)]
+    assert_same_rows(found.select("doc_id", "n_removed", "n_passage_bytes"), expected)
