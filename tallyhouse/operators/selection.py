@@ -93,10 +93,14 @@ def _in_cells(
         for name, search in searches.items()
     ]
     schema = f"column_name string, pivots array<{row_type.simpleString()}>, rates array<double>"
-    sides = F.transform("pivots", lambda p: F.when(p < row, 2).when(p == row, 1).otherwise(0))
-    passed = F.aggregate(sides, F.lit(0), lambda cell, side: cell + side)
     per_column = literal_table(rows.sparkSession, per_column, schema)
-    return rows.join(F.broadcast(per_column), "column_name").withColumn("cell", passed)
+    rows = rows.join(F.broadcast(per_column), "column_name").withColumn("below", F.lit(0))
+    # A binary search, written out: Spark compiles this, but would interpret a lambda per pivot.
+    below, most = F.col("below"), max(len(search.pivots) for search in searches.values())
+    for bit in reversed(range(most.bit_length())):
+        passes = F.get("pivots", below + (2**bit - 1)) < row
+        rows = rows.withColumn("below", below + F.when(passes, 2**bit).otherwise(0))
+    return rows.withColumn("cell", 2 * below + F.get("pivots", below).eqNullSafe(row).cast("int"))
 
 
 def _nulls_first(row: tuple) -> list[tuple]:

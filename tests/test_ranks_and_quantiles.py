@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import quantiles, ranking
+from tallyhouse.operators import quantiles, ranking, selection
 from tallyhouse.operators.approximate_quantiles import approximate_quantile_bins
 from tallyhouse.operators.selection import rows_at
 from tests.support import assert_same_rows, column_of, largest_share, rows_of
@@ -130,3 +130,12 @@ def test_narrowing_by_samples_finds_the_rows_of_a_full_sort(scores, order):
     found = rows_at(entries, order, lambda rows: [0, 1, rows // 2, rows - 1], sample_rows=60)
     ordered = rows_of(scores.select(order).orderBy(order))
     assert found == {"all": (600, {position: ordered[position] for position in (0, 1, 300, 599)})}
+
+
+def test_rows_are_placed_among_pivots_without_an_interpreted_loop(spark):
+    rows = spark.range(12).select(F.lit("n").alias("column_name"), F.struct("id").alias("row"))
+    search = selection._Search(12, [0])
+    search.pivots = [(n,) for n in (1, 3, 5, 7, 9)]
+    placed = selection._in_cells(rows, {"n": search}, {"n": [0.0] * 11}).select("row.id", "cell")
+    assert sorted(rows_of(placed)) == [(n, min(n, 10)) for n in range(12)]
+    assert "lambdafunction" not in placed._jdf.queryExecution().optimizedPlan().toString()
