@@ -18,7 +18,7 @@ from tallyhouse.operators.cleaning import parse_numbers
 from tallyhouse.operators.columns import literal_table, select_columns, stack_columns
 from tallyhouse.operators.joins import balanced_join
 from tallyhouse.operators.ranking import SortedSlices
-from tallyhouse.operators.selection import rows_at
+from tallyhouse.operators.selection import rows_at, values_at
 from tallyhouse.sources.storage import materialize
 
 
@@ -119,7 +119,8 @@ def _table_boundaries(entries: DataFrame, key: Sequence[str], parts: int) -> dic
         lower = found[at][0]
         return found[at], lower + (found[at + 1][0] - lower) * (rest / parts) if rest else lower
 
-    selected = rows_at(entries.where("value IS NOT NULL"), ["value", *key], neighbours)
+    known = entries.where("value IS NOT NULL")
+    selected = rows_at(known, ["value", *key], neighbours) if key else values_at(known, neighbours)
     return {
         name: [boundary(found, *place) for place in places(rows)]
         for name, (rows, found) in selected.items()

@@ -4,6 +4,8 @@ Pivots cut the order into cells: the rows equal to a pivot, and those between tw
 the cells, which tells the cell of each wanted position. A sample of that cell gives closer pivots,
 until the cell is a pivot or small enough to be read whole (Floyd and Rivest). Each pass shrinks a
 cell about twentyfold. The samples only steer the search, so the result is exact.
+
+Plain numbers need no samples, since arithmetic cuts their range into cells.
 """
 
 import math
@@ -12,12 +14,14 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import literal_table
 
 SAMPLE_ROWS = 5000
+# These bound the cells that a scan of numbers returns, however many distinct ones there are.
+_CELLS_PER_DOUBLING, _CELLS_PER_SPAN = 16, 2048
 
 
 def rows_at(
@@ -48,6 +52,50 @@ def rows_at(
     return {name: (sizes[name], search.found) for name, search in searches.items()}
 
 
+def values_at(
+    entries: DataFrame, positions: Callable[[int], Iterable[int]]
+) -> dict[str, tuple[int, dict[int, tuple]]]:
+    """``rows_at`` for an order that is just ``value``, a finite double.
+
+    The first scan counts the values by magnitude. Each further one divides the cells that hold
+    a wanted position evenly, until that position has its cell's least or greatest value.
+    """
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    magnitude = F.floor(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING)
+    counted = _count_cells(entries, "column_name", F.signum(value), magnitude)
+    sizes = {name: sum(rows for *_, rows in cells) for name, cells in counted.items()}
+    searches = [(name, 0, set(positions(sizes[name])), cells) for name, cells in counted.items()]
+    found = defaultdict(dict)
+    while True:
+        spans = defaultdict(list)
+        for name, start, wanted, cells in searches:
+            starts = list(accumulate((rows for *_, rows in cells), initial=start))
+            for position in wanted:
+                cell = bisect_right(starts, position) - 1
+                (least, greatest, rows), within = cells[cell], position - starts[cell]
+                if least == greatest or within in (0, rows - 1):
+                    found[name][position] = (greatest if within else least,)
+                else:
+                    spans[name, starts[cell], least, greatest].append(position)
+        if not spans:
+            return {name: (size, found[name]) for name, size in sizes.items()}
+        schema = "span int, column_name string, start long, low double, high double"
+        table = literal_table(entries.sparkSession, [(n, *s) for n, s in enumerate(spans)], schema)
+        inside = entries.join(F.broadcast(table), "column_name").where(value.between(low, high))
+        step = F.floor((value - low) / (high - low) * _CELLS_PER_SPAN)
+        counted = _count_cells(inside, "span", step)
+        searches = [(*span[:2], spans[span], counted[n]) for n, span in enumerate(spans)]
+
+
+def _count_cells(entries: DataFrame, owner: str, *cell: Column) -> dict[object, list[tuple]]:
+    """Per ``owner``, the least value, greatest value and rows of each cell, in ascending order."""
+    totals = entries.groupBy(owner, *cell).agg(F.min("value"), F.max("value"), F.count("*"))
+    cells = defaultdict(list)
+    for row in totals.collect():
+        cells[row[0]].append(row[-3:])
+    return {name: sorted(own) for name, own in cells.items()}
+
+
 class _Search:
     """One column's search. Cell 2i + 1 holds the rows equal to pivot i, cell 2i those before."""
 

@@ -139,3 +139,22 @@ def test_rows_are_placed_among_pivots_without_an_interpreted_loop(spark):
     placed = selection._in_cells(rows, {"n": search}, {"n": [0.0] * 11}).select("row.id", "cell")
     assert sorted(rows_of(placed)) == [(n, min(n, 10)) for n in range(12)]
     assert "lambdafunction" not in placed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_median_of_many_distinct_numbers_takes_two_scans(spark, monkeypatch):
+    rows, scans = spark.range(100_000).selectExpr("id / 8 AS x"), []
+    for name in ("collect", "toArrow"):
+        fetch = getattr(type(rows), name)
+        monkeypatch.setattr(type(rows), name, lambda df, fetch=fetch: scans.append(df) or fetch(df))
+    found = quantiles.exact_quantiles(rows, ["x"], 2)
+    assert len(scans) == 2
+    assert found.first().quantiles == [0, 99_999 / 16, 99_999 / 8]
+
+
+def test_values_are_found_by_position_among_extreme_and_crowded_numbers(table):
+    crowded = [1 + step * scale for step in range(9) for scale in (2**-52, 2**-30, 2**-9)]
+    values = [*crowded, 0.0, 5e-324, 1e-323, 1.75e308, 1.76e308, 1.77e308, *[7.0] * 9]
+    values += [-value for value in values]
+    entries = table("column_name string, value double", [("x", value) for value in values])
+    expected = dict(enumerate(zip(sorted(values), strict=True)))
+    assert selection.values_at(entries, range) == {"x": (len(values), expected)}
