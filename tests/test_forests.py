@@ -87,3 +87,11 @@ def test_every_tree_of_a_grouped_classifier_has_an_equal_say(spark, fitted_sizes
     votes = [tree.predictProbability(Vectors.dense(row.a, row.b))[1] for tree in each_tree]
     assert row.p == pytest.approx(sum(votes) / 51)
     assert sum(model.feature_importance().values()) == pytest.approx(1)
+
+
+def test_flat_trees_give_the_same_estimates_without_building_vectors(spark, monkeypatch):
+    train = training_rows(spark.range(300))
+    model = trees.train_forest_regressor(train, trees=3, depth=6)
+    through_vectors = rows_of(model.stages.transform(train.rows).select("id", "_prediction"))
+    monkeypatch.setattr(VectorAssembler, "_transform", lambda *_: pytest.fail("built vectors"))
+    assert rows_of(model.predict(train.rows, "p").select("id", "p")) == through_vectors
