@@ -83,11 +83,9 @@ def _find_splits(
 
     def count(own_blocks):
         held = [(b.bins, 1 + 1j * summable(b.labels, bound), b.tickets) for b in own_blocks]
+        zeros = empty_histogram(max(sizes) + 1, edges)
         for place, (number, tree, nodes) in enumerate(patches):
-            cells = tree.histogram(nodes, edges, _bootstrap(held, number)).ravel()
-            reached = cells.real > 0
-            cells = pick(cells, np.flatnonzero(reached))
-            yield place, (np.packbits(reached), cells.real.astype(np.uint32), cells.imag.copy())
+            yield place, _drained(tree.histogram(nodes, edges, _bootstrap(held, number), zeros))
 
     def choose(parts):
         totals = {}
@@ -106,6 +104,16 @@ def _find_splits(
     return found
 
 
+def _drained(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which cells have rows, as bits, and their weights and sums. The cells are then zero again."""
+    nodes, reached = np.flatnonzero(cells.real[:, 0].any(axis=1)), np.zeros(cells.shape, bool)
+    reached[nodes] = cells.real[nodes] > 0
+    places = np.flatnonzero(reached)
+    taken = pick(cells, places)
+    cells.ravel()[places] = 0
+    return np.packbits(reached), taken.real.astype(np.uint32), taken.imag.copy()
+
+
 def _bootstrap(blocks, number: int):
     """Of each block, the rows in that tree's sample, each adding as often as it was drawn."""
     scramble = np.random.default_rng([SEED, number]).integers(2**64, dtype=np.uint64) | np.uint64(1)

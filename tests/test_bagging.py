@@ -1,5 +1,6 @@
 """A forest grown from blocks of bins has the splits of MLlib's, and learns from every row."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -14,7 +15,7 @@ from tallyhouse.errors import ModelError
 from tallyhouse.models import bagging, trees
 from tallyhouse.models.bins import bin_edges
 from tallyhouse.models.forest import RegressionForest
-from tallyhouse.models.histograms import Tree, best_splits, summable
+from tallyhouse.models.histograms import Tree, best_splits, empty_histogram, summable
 from tallyhouse.operators.splitting import SEED
 from tests.support import rows_of
 from tests.test_forests import training_rows
@@ -90,3 +91,27 @@ def test_a_forest_from_bins_is_saved_and_loaded_without_loss(spark, from_bins, t
     model.save(spark, str(tmp_path))
     loaded = trees.TreeModel.load(spark, str(tmp_path))
     assert rows_of(loaded.predict(train.rows, "p")) == rows_of(model.predict(train.rows, "p"))
+
+
+def test_a_wide_level_is_split_without_copies_of_its_histogram():
+    chance = np.random.default_rng(2)
+    cells = 1 + 1j * chance.integers(-9, 9, (2000, 11, 32))
+    tracemalloc.start()
+    splits = best_splits(cells, leaf_rows=5)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < cells.nbytes / 4
+    assert all(split == best_splits(cells[n : n + 1], 5)[0] for n, split in enumerate(splits))
+
+
+def test_one_histogram_serves_patch_after_patch():
+    bins, edges = np.random.default_rng(3).integers(8, size=(3, 90), dtype=np.uint8), [range(7)] * 3
+    blocks, tree, zeros = [(bins, 1 + 1j * bins.sum(axis=0))], Tree(), empty_histogram(9, edges)
+    for _ in range(3):
+        tree = tree.grown(best_splits(tree.histogram(tree.open_nodes, edges, blocks), leaf_rows=1))
+    for nodes in (tree.open_nodes[:3], tree.open_nodes[3:]):
+        expected = tree.histogram(nodes, edges, blocks)
+        reached, weights, sums = bagging._drained(tree.histogram(nodes, edges, blocks, zeros))
+        assert np.array_equal(reached, np.packbits(expected != 0))
+        assert np.array_equal(weights + 1j * sums, expected[expected != 0])
+        assert not zeros.any()
