@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.errors import ModelError
 from tallyhouse.models.bins import Block, packed_blocks, task_count, unpacked
-from tallyhouse.models.histograms import Tree, best_splits, summable
+from tallyhouse.models.histograms import Tree, best_splits, pick, summable
 
 # Applying a few shallow trees again costs less than caching the margins after each of them.
 _TREES_PER_CACHE = 8
@@ -54,20 +54,49 @@ def boosted_trees(
 def _next_tree(
     blocks: RDD, recent: Sequence[Tree], count: int, edges: Sequence[np.ndarray], depth: int
 ) -> Tree:
-    """The tree that best fits what the cached margins and the ``recent`` trees leave."""
+    """The tree that best fits what the cached margins and the ``recent`` trees leave.
+
+    Of two sibling nodes only the smaller is counted. Sums are exact, so the cells of the larger
+    are those of their parent less these.
+    """
 
     def residuals(block: tuple) -> tuple:
         bins, signs, margins = _advance(block, recent)
         return bins, 1 + 1j * summable(2 * (signs - np.tanh(margins)), 4 * count)
 
-    def histogram(tree: Tree, own_blocks) -> list[np.ndarray]:
-        return [tree.histogram(tree.open_nodes, edges, map(residuals, own_blocks))]
+    def count_cells(tree: Tree, nodes: np.ndarray | None = None) -> np.ndarray:
+        def histogram(own_blocks) -> list[np.ndarray]:
+            if nodes is not None:
+                own_blocks = (_rows_in(block, tree, nodes) for block in own_blocks)
+            return [tree.histogram(tree.open_nodes, edges, map(residuals, own_blocks))]
+
+        return blocks.mapPartitions(histogram).reduce(add)
 
     tree = Tree()
-    while tree.open_nodes and tree.depth < depth:
-        cells = blocks.mapPartitions(partial(histogram, tree)).reduce(add)
-        tree = tree.grown(best_splits(cells, leaf_rows=1))
-    return tree
+    cells = count_cells(tree)
+    while True:
+        splits = best_splits(cells, leaf_rows=1)
+        tree = tree.grown(splits)
+        if not tree.open_nodes or tree.depth >= depth:
+            return tree
+        parents, splits = cells[splits["gain"] > 0], splits[splits["gain"] > 0]
+        smaller = _smaller_children(parents, splits)
+        cells = count_cells(tree, tree.open_nodes.start + smaller).copy()
+        cells[smaller ^ 1] = parents - cells[smaller]
+
+
+def _smaller_children(parents: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """For each parent's cells and split, the place of the child with fewer rows in its level."""
+    numbers = np.arange(len(parents))
+    rows_up_to = parents.real[numbers, splits["feature"]].cumsum(axis=1)
+    return 2 * numbers + (2 * rows_up_to[numbers, splits["bin"]] > rows_up_to[:, -1])
+
+
+def _rows_in(block: tuple, tree: Tree, nodes: np.ndarray) -> tuple:
+    wanted = np.zeros(len(tree.nodes), bool)
+    wanted[nodes] = True
+    rows = np.flatnonzero(pick(wanted, tree.leaves_of(block[0])))
+    return tuple(pick(values, rows, axis=-1) for values in block)
 
 
 def _start(block: Block) -> tuple:
@@ -80,5 +109,5 @@ def _start(block: Block) -> tuple:
 def _advance(block: tuple, trees: Sequence[Tree]) -> tuple:
     bins, signs, margins = block
     for tree in trees:
-        margins = margins + tree.nodes["mean"].take(tree.leaves_of(bins))
+        margins = margins + pick(tree.nodes["mean"], tree.leaves_of(bins))
     return bins, signs, margins

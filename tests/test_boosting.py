@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 from pyspark.sql import functions as F
 
-from tallyhouse.models import trees
+from tallyhouse.models import boosting, trees
+from tallyhouse.models.histograms import Tree, best_splits, summable
 from tallyhouse.models.inputs import category_input
 from tests.test_forests import training_rows
 
@@ -27,3 +29,22 @@ def test_boosting_from_bins_agrees_with_mllib_also_once_saved(spark, monkeypatch
     both = model.score(expected.score(rows, "expected"), "p")
     assert both.where("abs(p - expected) < 1e-9").count() == 25_000
     assert model.feature_importance() == pytest.approx(expected.feature_importance())
+
+
+def test_a_tree_is_the_same_when_only_the_smaller_siblings_are_counted(spark, monkeypatch):
+    chance, count, edges = np.random.default_rng(4), 3000, [np.arange(7)] * 3
+    bins = chance.integers(8, size=(3, count), dtype=np.uint8)
+    is_positive = (bins[0] > 1) & (bins.sum(axis=0) + chance.normal(size=count) > 9)
+    signs = np.where(is_positive, 1, -1).astype(np.int8)
+    expected = Tree()
+    for _ in range(4):
+        cells = expected.histogram(expected.open_nodes, edges, [(bins, 1 + 2j * signs)])
+        expected = expected.grown(best_splits(cells, leaf_rows=1))
+
+    counted = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(boosting, "summable", lambda x, b: counted.add(len(x)) or summable(x, b))
+    parts = np.split(np.arange(count), [1, 1000])
+    blocks = [(bins[:, rows], signs[rows], np.zeros(len(rows))) for rows in parts]
+    tree = boosting._next_tree(spark.sparkContext.parallelize(blocks, 4), (), count, edges, 4)
+    assert np.array_equal(tree.nodes, expected.nodes)
+    assert count < counted.value <= count + 3 * count / 2
