@@ -39,6 +39,8 @@ _ORDER_INPUTS = (
     "paymentmethod",
     "city",
 )
+# The columns of a raw order from which its inputs follow.
+INPUT_SOURCES = ("id", "customer", "createdat", *_ORDER_INPUTS)
 INPUTS = (
     *_ORDER_INPUTS,
     "gender",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.rent import quote, validate_requests
 from tallyhouse.operators import order_facts, sales
-from tallyhouse.operators.cancellations import cancellation_inputs
+from tallyhouse.operators.cancellations import INPUT_SOURCES, cancellation_inputs
 from tallyhouse.operators.cleaning import drop_unreadable
 from tallyhouse.operators.documents import VERSION_ORDER, flatten_orders, latest_versions
 from tallyhouse.plans.cancellation import saved_cancellation_model
@@ -131,10 +131,12 @@ def stream_cancellation_risk(
     # Joining per batch sees the current customers, and lets hot customers be found and spread.
     def score(raw_orders: DataFrame, batch_id: int) -> None:
         customers = read_table(raw_orders.sparkSession, data_dir, "customer_rows")
-        inputs = cancellation_inputs(raw_orders.drop("status"), customers)
+        inputs = cancellation_inputs(raw_orders, customers)
         table.upsert(model.score(inputs, "probability"), batch_id)
 
-    run_stream(read_stream(spark, data_dir, "order_rows", pace), score, table.checkpoint, pace)
+    # Every pass over a batch reads all columns of its stream, whichever of them it uses.
+    orders = read_stream(spark, data_dir, "order_rows", pace).select(*INPUT_SOURCES)
+    run_stream(orders, score, table.checkpoint, pace)
     return table.read()
 
 

@@ -114,6 +114,15 @@ def test_streamed_risks_equal_batch_risks(run_with_stops, sample_dir, trained, t
     assert_same_rows(risks.select(columns), rows_of(in_batch.select(columns)))
 
 
+def test_a_stream_of_risks_reads_only_what_its_inputs_need(spark, odd_dir, tmp_path, monkeypatch):
+    columns = set()
+    monkeypatch.setattr(jobs, "saved_cancellation_model", lambda *_: None)
+    monkeypatch.setattr(jobs, "run_stream", lambda stream, *_: columns.update(stream.columns))
+    jobs.stream_cancellation_risk(spark, odd_dir, str(tmp_path))
+    assert {"id", "customer", "createdat", "deliverytime"} < columns
+    assert not columns & {"status", "displayid", "extrainfo", "integrationid", "updatedat"}
+
+
 def test_a_keyed_table_reads_only_finished_batches_since_its_snapshot(spark, table, tmp_path):
     schema, output = "key string, total bigint", OutputFolder(spark, tmp_path)
     totals = KeyedTable(output, "totals", schema, ["key"], min_batches_per_snapshot=3)
