stream_monthly_revenue: shuffle each order once

Symptom: The stream wrote and read 65 MB of shuffle for 0.05 GB of orders.
Evidence: Two chained deduplications each moved every order (34 and 31 MB). The first only guards against hot ids, and dropped 13,230 of 1,459,723 rows.
Fix: Copies are thinned out per Arrow batch where they are read, so a hot id still cannot fill a task, and one stateful deduplication remains. Spark refuses checkpoints of the two-step plan, so an existing stream needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 390 s, shuffle 0.68 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1951 -> 1366 s, shuffle 4.02 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 577 -> 453 s, shuffle 0.68 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,16 +1,22 @@
 """Dropping redelivered rows from a stream, however late and however often they come."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator
 
-_SALTS = 64
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each key's row once: in the micro-batch that first brings it.
+    """Each key's row once: in the micro-batch that first brings it. Null is a key of its own.
 
     Streaming ``dropDuplicates`` shuffles every copy of a key to one task. So the copies are first
-    thinned out in several tasks, by the partition that they come from.
+    thinned out where they are read, to one per Arrow batch, which needs no shuffle and no state.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[key]
+            yield batch.take(pc.index_in(keys.unique(), value_set=keys))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,8 @@ from tallyhouse.plans.training_set import merge_order_batch, merge_training_set
 from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.streaming import increments, jobs, jobs_sql
 from tallyhouse.streaming.keyed_table import BATCH, KeyedTable
-from tallyhouse.streaming.runner import Pace
+from tallyhouse.streaming.redeliveries import first_deliveries
+from tallyhouse.streaming.runner import Pace, read_stream
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_table, write_tables
 
@@ -88,6 +90,53 @@ def test_monthly_revenue_counts_redelivered_orders_once(run_with_stops, odd_dir)
     assert_same_rows(revenue, rows_of(run_sql(jobs_sql.MONTHLY_CHANNEL_REVENUE, odd_dir)))
 
 
+@pytest.fixture
+def revenue_stream(spark, odd_dir, tmp_path, monkeypatch):
+    """The stream of new orders that ``stream_monthly_revenue`` adds up."""
+    streams = []
+    monkeypatch.setattr(jobs, "run_stream", lambda stream, *_: streams.append(stream))
+    jobs.stream_monthly_revenue(spark, odd_dir, str(tmp_path))
+    return streams[0]
+
+
+def test_monthly_revenue_shuffles_its_orders_once(revenue_stream, capsys):
+    revenue_stream.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_the_copies_of_a_hot_key_do_not_reach_the_shuffle(spark, tmp_path):
+    ids = [number if number % 3 else 0 for number in range(30_000)]
+    write_table(tmp_path, "order_rows", [{"id": each} for each in ids])
+    firsts = first_deliveries(read_stream(spark, tmp_path, "order_rows"), "id")
+    writer = firsts.writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    [progress] = query.recentProgress
+    assert progress.sink.numOutputRows == len(set(ids))
+    assert sum(s.customMetrics["numDroppedDuplicateRows"] for s in progress.stateOperators) < 10
+
+
+def test_monthly_revenue_keeps_the_first_usable_row_of_an_id(spark, tmp_path):
+    # The orders and their corrupted values are made up for the test.
+    columns = ["id", "customer", "createdat", "saleschannel", "totalamount"]
+    rows = [
+        (1, 7, "31/02/2024", "APP", "1"),
+        (1, None, "01/03/2024", "APP", "2"),
+        (1, 7, "2024-03-31T23:30:00-01:00", "APP", "4"),
+        (1, 7, "01/05/2024", "WEB", "8"),
+        (None, 7, "30/04/2024 23:59", None, "16"),
+        (None, 7, "02/04/2024", None, "32"),
+        (2, 7, "03/04/2024", "", "1,5"),
+        (3, 7, None, None, None),
+    ]
+    totals = [("APP", 1, 4.0, 4.0), (None, 1, 16.0, 16.0), ("", 1, 0.0, None)]
+    expected = [(date(2024, 4, 1), *each) for each in totals]
+    for part, arriving in {"first": rows, "empty": [], "again": rows[::-1]}.items():
+        orders = [dict(zip(columns, row, strict=True)) for row in arriving]
+        write_table(tmp_path, "order_rows", orders, part)
+        assert_same_rows(jobs.stream_monthly_revenue(spark, tmp_path, tmp_path / "out"), expected)
+
+
 def test_only_the_latest_version_of_an_order_is_kept(spark, run_with_stops, data_dir, tmp_path):
     orders = run_with_stops(jobs.stream_order_upserts, data_dir, "order_docs")
     deliveries = list(brute_force.order_documents(read_rows(data_dir, "order_docs")))
