stream_monthly_revenue: shuffle the month instead of the exact time

Symptom: The deduplication still shuffled 31 MB for 0.05 GB of orders.
Evidence: Each of its 1,450,743 rows carried the exact order time, which hardly compresses, although the totals use only the month.
Fix: The order time is cut to its month before the shuffle. The stored totals and the stream's state are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 601 -> 390 s, shuffle 0.68 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1951 -> 1366 s, shuffle 4.02 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 577 -> 453 s, shuffle 0.68 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -61,7 +61,9 @@ def stream_monthly_revenue(
 
     orders = order_facts.clean_orders(read_stream(spark, data_dir, "order_rows", pace))
     dated = drop_unreadable(orders.drop("customer_id"), ["order_date"])
-    run_stream(first_deliveries(dated, "order_id"), add, table.checkpoint, pace)
+    # The totals need only the month, which unlike the exact time compresses well in the shuffle.
+    by_month = dated.withColumn("order_date", sales.sales_month())
+    run_stream(first_deliveries(by_month, "order_id"), add, table.checkpoint, pace)
     return sales.with_mean_ticket(table.read())
 
 

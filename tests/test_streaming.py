@@ -14,7 +14,7 @@ from tallyhouse.sources.outputs import OutputFolder
 from tallyhouse.streaming import increments, jobs, jobs_sql
 from tallyhouse.streaming.keyed_table import BATCH, KeyedTable
 from tallyhouse.streaming.redeliveries import first_deliveries
-from tallyhouse.streaming.runner import Pace, read_stream
+from tallyhouse.streaming.runner import Pace, read_stream, run_stream
 from tests import brute_force
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_table, write_tables
 
@@ -104,6 +104,16 @@ def test_monthly_revenue_shuffles_its_orders_once(revenue_stream, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_monthly_revenue_shuffles_months_rather_than_times(revenue_stream, tmp_path):
+    days = set()
+
+    def note_days(batch, _):
+        days.update(rows_of(batch.selectExpr("day(order_date)")))
+
+    run_stream(revenue_stream, note_days, str(tmp_path / "checkpoint"))
+    assert days == {(1,)}
+
+
 def test_the_copies_of_a_hot_key_do_not_reach_the_shuffle(spark, tmp_path):
     ids = [number if number % 3 else 0 for number in range(30_000)]
     write_table(tmp_path, "order_rows", [{"id": each} for each in ids])
