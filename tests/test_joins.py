@@ -10,7 +10,9 @@ from tallyhouse.operators.joins import (
     hot_keys,
     join_with_suffixes,
 )
-from tests.support import assert_same_rows, largest_share, plan_of, rows_of
+from tallyhouse.plans.orders import join_orders_customers
+from tallyhouse.plans.orders_sql import ORDERS_WITH_CUSTOMERS
+from tests.support import assert_same_rows, largest_share, plan_of, rows_of, run_sql, write_tables
 
 
 def skewed(spark, name, rows, hot):
@@ -19,6 +21,20 @@ def skewed(spark, name, rows, hot):
     return spark.range(rows, numPartitions=8).select(key.alias("key"), F.col("id").alias(name))
 
 
+def steps_of(df, name):
+    """The steps of that name in a physical plan that is not adaptive."""
+    steps = [df._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        children = step.children()
+        steps.extend(children.apply(at) for at in range(children.size()))
+    return [step for step in steps if step.nodeName() == name]
+
+
+def total_of(df, name, metric):
+    """A metric's sum over the steps of that name, once ``df`` has been collected."""
+    return sum(step.metrics().apply(metric).value() for step in steps_of(df, name))
+
+
 @pytest.fixture(scope="module")
 def many_tasks(shuffling_spark):
     session = shuffling_spark.newSession()
@@ -77,6 +93,44 @@ def test_only_a_side_of_checked_size_is_broadcast(spark):
     assert "Broadcast" not in plan(10**9)
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("hot", [1, None, -1], ids=["repeated", "null", "unknown"])
+def test_broadcasting_dominant_keys_changes_no_row(shuffling_spark, table, how, hot):
+    odd = table("key bigint, b bigint", [(None, 1), (None, 1), (1, 2), (1, 2), (2, None)])
+    left = skewed(shuffling_spark, "a", 9_000, hot).union(odd)
+    for right in (odd, odd.limit(0)):
+        joined = balanced_join(left, right, "key", how, broadcast_dominant=True)
+        assert_same_rows(joined, rows_of(left.join(right, "key", how)))
+
+
+def test_orders_of_a_dominant_or_no_customer_are_not_shuffled(many_tasks, tmp_path):
+    buyers = [0] * 4000 + [None] * 100 + [*range(1, 8001)]
+    data_dir = write_tables(
+        tmp_path,
+        order_rows=[{"id": number, "customer": each} for number, each in enumerate(buyers)],
+        customer_rows=[{"id": number, "status": number % 2} for number in range(5000)],
+    )
+    joined = join_orders_customers(many_tasks, data_dir)
+    assert_same_rows(joined, rows_of(run_sql(ORDERS_WITH_CUSTOMERS, data_dir)))
+    other_orders, other_customers = 8000, 4999
+    assert total_of(joined, "Exchange", "shuffleRecordsWritten") == other_orders + other_customers
+    assert total_of(joined, "BroadcastExchange", "numOutputRows") == 1
+
+
+@pytest.mark.parametrize("dominant_rows", [0, 50_000])
+def test_lesser_hot_keys_are_salted_and_cause_no_second_scan(many_tasks, dominant_rows):
+    number = F.col("id")
+    key = F.when(number < dominant_rows, 0).when(number % 30 == 0, 1).otherwise(number)
+    facts = many_tasks.range(150_000).withColumn("key", key)
+    keys = many_tasks.range(10).select(number.alias("key"), number.alias("b"))
+    joined = balanced_join(facts, keys, "key", broadcast_dominant=True)
+    tasks = joined.select("key", F.spark_partition_id()).where("key = 1")
+    assert tasks.distinct().count() > 1
+    assert len(steps_of(joined, "Union")) == bool(dominant_rows)
+    checksum = [F.count("*"), F.sum(F.hash("id", "b"))]
+    assert joined.agg(*checksum).first() == facts.join(keys, "key", "left").agg(*checksum).first()
+
+
 def test_clashing_names_get_suffixes_and_unlike_keys_compare_as_text(table):
     orders = table("id int, customer string", [(1, "7"), (2, "07"), (3, None)])
     customers = table("id int, name string", [(7, "Ana"), (None, "Nobody")])
